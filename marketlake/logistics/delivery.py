@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.exact import amount, cents, exact_mean, mean_amount, percent
+from marketlake.functions.exact import amount, cents, exact_mean, mean_amount, percent, ratio
 from marketlake.functions.orders import missed_promised_time
+from marketlake.operators.frames import sum_by
 from marketlake.operators.joins import lookup
 from marketlake.operators.summaries import frequencies
 from marketlake.silver.shop import Shop
@@ -23,14 +24,24 @@ def _outcomes(shop: Shop) -> DataFrame:
     )
 
 
-def _performance_measures() -> list[Column]:
-    """Aggregates of ``_outcomes``. A delivery that cannot be shown to be on time counts as late."""
-    total, on_time = F.count("*"), F.count_if("is_on_time")
+def _tallies() -> list[Column]:
+    """Aggregates of ``_outcomes`` that can be added up further."""
     return [
-        total.alias("total_orders"),
-        exact_mean("actual_delivery_days").alias("avg_delivery_delay_days"),
-        percent(on_time, total).alias("on_time_rate_pct"),
-        (total - on_time).alias("late_orders"),
+        F.count("*").alias("total_orders"),
+        F.count_if("is_on_time").alias("on_time"),
+        F.sum("actual_delivery_days").alias("days"),
+        F.count("actual_delivery_days").alias("dated"),
+    ]
+
+
+def _performance_columns() -> list[Column]:
+    """The published measures, from ``_tallies``. A delivery that cannot be shown to be on time counts as late."""
+    total = F.col("total_orders")
+    return [
+        total,
+        ratio("days", "dated").alias("avg_delivery_delay_days"),
+        percent("on_time", total).alias("on_time_rate_pct"),
+        (total - F.col("on_time")).alias("late_orders"),
     ]
 
 
@@ -72,24 +83,27 @@ def late_days(shop: Shop) -> DataFrame:
 
 def by_customer_state(shop: Shop) -> DataFrame:
     """Orders, mean delivery time and punctuality by the state of known customers, fastest first."""
+    customers = shop.per_customer(_outcomes(shop), *_tallies(), how="inner")
     return (
-        shop.with_customer(_outcomes(shop), how="inner")
-        .groupBy("customer_state")
-        .agg(*_performance_measures())
+        sum_by(customers.select("customer_state", "total_orders", "on_time", "days", "dated"), "customer_state")
+        .select("customer_state", *_performance_columns())
         .orderBy(F.asc_nulls_last("avg_delivery_delay_days"), "customer_state")
     )
 
 
 def by_seller(shop: Shop) -> DataFrame:
     """Delivery time, punctuality and freight of each known seller. Every measure counts lines, not orders."""
-    freight_cents = F.sum(cents("freight_value"))
-    performance = (
+    return (
         lookup(shop.lines, _outcomes(shop), "order_id", how="inner")
         .groupBy("seller_id")
-        .agg(
-            *_performance_measures(),
-            amount(freight_cents).alias("total_freight_value"),
-            mean_amount(freight_cents, F.count("*")).alias("avg_freight_value"),
+        .agg(*_tallies(), F.sum(cents("freight_value")).alias("freight_cents"))
+        .join(shop.sellers, "seller_id")
+        .select(
+            "seller_id",
+            "seller_city",
+            "seller_state",
+            *_performance_columns(),
+            amount("freight_cents").alias("total_freight_value"),
+            mean_amount("freight_cents", "total_orders").alias("avg_freight_value"),
         )
     )
-    return shop.sellers.select("seller_id", "seller_city", "seller_state").join(performance, "seller_id")

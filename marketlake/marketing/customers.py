@@ -48,8 +48,8 @@ def loyalty(weighted: DataFrame) -> DataFrame:
 
 def loyalty_safe(shop: Shop) -> DataFrame:
     """The number of persons for each number of delivered orders, with its loyalty segment."""
-    persons = _by_person(shop.with_customer(shop.delivered_orders))
-    return _distribution(persons, F.count("*")).withColumn("segment", _segment())
+    records = shop.per_customer(shop.delivered_orders, F.count("*").alias("orders"))
+    return _distribution(_by_person(records), F.sum("orders")).withColumn("segment", _segment())
 
 
 def loyalty_segments(distribution: DataFrame) -> DataFrame:
@@ -62,6 +62,11 @@ def loyalty_segments(distribution: DataFrame) -> DataFrame:
     )
 
 
+def first_purchases(shop: Shop) -> DataFrame:
+    """Each customer record with a delivered order, with its person and its earliest purchase time."""
+    return shop.per_customer(shop.delivered_orders, F.min(PURCHASED_AT).alias(PURCHASED_AT))
+
+
 def acquisition(purchases: DataFrame) -> DataFrame:
     """New persons per month of first purchase, with a centred three-month mean and the monthly change.
 
@@ -82,12 +87,16 @@ def acquisition(purchases: DataFrame) -> DataFrame:
 
 def person_totals(shop: Shop) -> DataFrame:
     """Per person: delivered orders, their prices in cents, and the first and last purchase time."""
-    return _by_person(shop.with_customer(facts.order_sales(shop))).agg(
-        F.count("*").alias("order_count"),
+    totals = [
+        F.sum("order_count").alias("order_count"),
         F.zeroifnull(F.sum("price_cents")).alias("price_cents"),
-        F.min(PURCHASED_AT).alias("first_purchase"),
-        F.max(PURCHASED_AT).alias("last_purchase"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    ]
+    orders = facts.order_sales(shop).withColumns(
+        {"order_count": F.lit(1), "first_purchase": F.col(PURCHASED_AT), "last_purchase": F.col(PURCHASED_AT)}
     )
+    return _by_person(shop.per_customer(orders, *totals)).agg(*totals)
 
 
 def value_per_person(shop: Shop) -> DataFrame:

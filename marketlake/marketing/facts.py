@@ -88,9 +88,18 @@ def weighted_categories(shop: Shop) -> DataFrame:
     return with_weights(category_sales(shop), shop)
 
 
+def weighted_customers(shop: Shop) -> DataFrame:
+    """The wide table summed by customer record, with the record's person and address."""
+    orders = weighted_orders(shop)
+    return shop.per_customer(orders, *(F.sum(name).alias(name) for name in _weight_columns(orders)))
+
+
 def shared_weights(shop: Shop) -> DataFrame:
     """``weighted_categories`` with customers, computed once for a job that makes many reports of it."""
     rows = shop.with_customer(weighted_categories(shop))
-    weights = [name for name in rows.columns if name.startswith("wide_")]
-    needed = rows.select(PURCHASED_AT, "is_late", CATEGORY, "customer_unique_id", "customer_state", *weights)
-    return materialize(needed, "marketing-weights")
+    labels = (PURCHASED_AT, "is_late", CATEGORY, "customer_unique_id", "customer_state")
+    return materialize(rows.select(*labels, *_weight_columns(rows)), "marketing-weights")
+
+
+def _weight_columns(weighted: DataFrame) -> list[str]:
+    return [name for name in weighted.columns if name.startswith("wide_")]

@@ -68,14 +68,12 @@ def standardised_category_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Customer states ranked by revenue, with volume and mean score, weighted by rows of the wide table."""
-    shop = Shop.from_exports(spark, folder)
-    return sales.by_state(shop.with_customer(facts.weighted_orders(shop)))
+    return sales.by_state(facts.weighted_customers(Shop.from_exports(spark, folder)))
 
 
 def customer_geography_safe(spark: SparkSession, folder: str) -> DataFrame:
     """True revenue, orders and rating of each customer state and city."""
-    shop = Shop.from_exports(spark, folder)
-    return sales.by_place_safe(shop.with_customer(facts.with_reviews(facts.order_sales(shop), shop)))
+    return sales.by_place_safe(Shop.from_exports(spark, folder))
 
 
 def monthly_evolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +126,7 @@ def loyalty_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyalty_by_person(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons have one, two or more rows in the wide table."""
-    shop = Shop.from_exports(spark, folder)
-    return customers.loyalty(shop.with_customer(facts.weighted_orders(shop)))
+    return customers.loyalty(facts.weighted_customers(Shop.from_exports(spark, folder)))
 
 
 def loyalty_by_person_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,8 +141,7 @@ def loyalty_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_acquisition(spark: SparkSession, folder: str) -> DataFrame:
     """New customers month by month, with the trend and the monthly change."""
-    shop = Shop.from_exports(spark, folder)
-    return customers.acquisition(shop.with_customer(shop.delivered_orders))
+    return customers.acquisition(customers.first_purchases(Shop.from_exports(spark, folder)))
 
 
 def customer_value_mart(spark: SparkSession, folder: str) -> DataFrame:

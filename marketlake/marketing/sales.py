@@ -55,12 +55,27 @@ def by_category_safe(reviewed_categories: DataFrame) -> DataFrame:
     return reviewed_categories.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(*_safe_measures())
 
 
-def by_place_safe(reviewed_orders: DataFrame) -> DataFrame:
+def by_place_safe(shop: Shop) -> DataFrame:
     """Revenue, orders and mean order score at two ``level``s: by state, and by state and city."""
     state, city = "customer_state", "customer_city"
-    level = F.when(F.grouping(city) == 1, "state").otherwise("city").alias("level")
-    totals = reviewed_orders.groupingSets([[state], [state, city]], state, city).agg(level, *_safe_measures())
-    return totals.select("level", state, city, "revenue", "order_count", "avg_rating")
+    tallies = {
+        "price_cents": F.sum("price_cents"),
+        "orders": F.count("*"),
+        "score_sum": F.sum("order_score"),
+        "scored": F.count("order_score"),
+    }
+    orders = facts.with_reviews(facts.order_sales(shop), shop)
+    return (
+        shop.per_customer(orders, *(tally.alias(name) for name, tally in tallies.items()))
+        .groupingSets([[state], [state, city]], state, city)
+        .agg(
+            F.when(F.grouping(city) == 1, "state").otherwise("city").alias("level"),
+            amount(F.zeroifnull(F.sum("price_cents"))).alias("revenue"),
+            F.sum("orders").alias("order_count"),
+            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_rating"),
+        )
+        .select("level", state, city, "revenue", "order_count", "avg_rating")
+    )
 
 
 def by_month_safe(reviewed_orders: DataFrame) -> DataFrame:

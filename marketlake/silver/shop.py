@@ -91,6 +91,10 @@ class Shop:
         """Add the English category of each row's ``product_id``; null if unknown or untranslated."""
         return lookup(rows, self.catalogue.select("product_id", CATEGORY), "product_id")
 
-    def with_customer(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the person and address of each row's ``customer_id``."""
-        return lookup(rows, self.customers, "customer_id", how=how)
+    def with_customer(self, rows: DataFrame) -> DataFrame:
+        """Add the person and address of each row's ``customer_id``; null if it is unknown."""
+        return lookup(rows, self.customers, "customer_id")
+
+    def per_customer(self, rows: DataFrame, *aggregates: Column, how: str = "left") -> DataFrame:
+        """``with_customer`` after aggregating by ``customer_id``, so that no customer can skew the join."""
+        return rows.groupBy("customer_id").agg(*aggregates).join(self.customers, "customer_id", how)

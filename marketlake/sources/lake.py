@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.sources import storage
 from marketlake.sources.scratch import scratch_folder
-from marketlake.sources.tables import LazyTables, Tables
+from marketlake.sources.tables import LazyTables, Tables, declared_columns
 
 
 class IncompleteLayerError(RuntimeError):
@@ -46,7 +46,7 @@ class Layer:
 
     def tables(self, schemas: Mapping[str, StructType]) -> Tables:
         """The stored tables, each with exactly its declared columns."""
-        return LazyTables(schemas, lambda name: self.read(name, schemas[name]).select(*schemas[name].names))
+        return LazyTables(schemas, lambda name: declared_columns(self.read(name, schemas[name]), schemas[name]))
 
     def rebuilding(self) -> AbstractContextManager[None]:
         """Mark the layer while its tables are replaced, so that a mix of old and new ones is never accepted."""

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from marketlake.sources import storage
 from marketlake.sources.catalog import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -31,11 +33,27 @@ class LazyTables(Tables):
         return len(self._names)
 
 
+def declared_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the declared columns, in order. Partition folders add columns to a table or move them last."""
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
 def export_path(folder: str, table: str) -> str:
     """Where a folder of Parquet exports keeps a table, as one file or as a directory of files."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def open_exports(spark: SparkSession, folder: str) -> Tables:
-    """The uncleaned tables in a folder of Parquet exports, read with their declared schemas."""
-    return LazyTables(SCHEMAS, lambda table: spark.read.schema(SCHEMAS[table]).parquet(export_path(folder, table)))
+    """The uncleaned tables in a folder of Parquet exports, read with their declared schemas.
+
+    A table may also be a directory without the suffix, so a lake's bronze folder is such a folder too.
+    """
+
+    def open_table(table: str) -> DataFrame:
+        reader, path = spark.read.schema(SCHEMAS[table]), export_path(folder, table)
+        directory = path.removesuffix(".parquet")
+        if not storage.exists(spark, path) and storage.exists(spark, directory):
+            path = directory
+        return declared_columns(reader.parquet(path), SCHEMAS[table])
+
+    return LazyTables(SCHEMAS, open_table)

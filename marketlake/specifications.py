@@ -2,26 +2,28 @@
 
 Each lies in the ``sql`` folder of its report's package, under the report's name. They are written
 for clarity and not for scale: they build the wide table, pair up baskets and sort in one piece.
-Files whose name starts with an underscore hold the common table expressions that they share.
+A statement may select from another by its name. Files with a leading underscore are such shared steps.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-_SHARED = (
-    "silver/sql/_cleaned_tables.sql",
-    "accounting/sql/_paid_orders.sql",
-    "marketing/sql/_marketing_facts.sql",
-    "baskets/sql/_basket_pairs.sql",
-)
+_SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def specifications() -> dict[str, str]:
     """Self-contained SQL by report name, over views that are named after the exported tables."""
-    shared = ",\n".join((_PACKAGE / name).read_text(encoding="utf-8").strip() for name in _SHARED)
-    return {
-        path.stem: f"WITH\n{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/[!_]*.sql"))
-    }
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    texts = {path.stem.lstrip("_"): path.read_text(encoding="utf-8") for path in files}
+
+    def steps_of(name: str) -> list[str]:
+        inputs = (source for source in _SELECTED_FROM.findall(texts[name]) if source in texts)
+        return list(dict.fromkeys([*(step for source in inputs for step in steps_of(source)), name]))
+
+    def statement(name: str) -> str:
+        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in steps_of(name))
+        return f"WITH {steps}\nSELECT * FROM {name}"
+
+    return {path.stem: statement(path.stem) for path in files if not path.stem.startswith("_")}

@@ -18,14 +18,21 @@ from marketlake.sources.catalog import BIGINT, SOURCE_TABLES, TEXT, schema_of
 from marketlake.sources.csv_fields import DEFECT
 from marketlake.sources.delivery import Delivery, LooseDelivery, PackedDelivery
 from marketlake.sources.lake import Lake
+from marketlake.sources.tables import export_path
 from marketlake.streaming import runner
 from marketlake.threads import run_together
 
 ARRIVALS = "bronze_arrivals"
 
 
-def follow_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = runner.FILES_PER_BATCH) -> DataFrame:
-    """The ``file_id``, which is the path, and ``dataset`` of the files arriving in ``<folder>/<dataset>/``."""
+def follow_delivery(spark: SparkSession, folder: str, files_per_batch: int = runner.FILES_PER_BATCH) -> DataFrame:
+    """The CSV files that arrive in a raw folder.
+
+    These are the rows of its ``csv_files.parquet`` if it has one. Otherwise they are the files in
+    ``<folder>/<dataset>/``, as their ``dataset`` and, in ``file_id``, their path.
+    """
+    if storage.exists(spark, export_path(folder, "csv_files")):
+        return runner.follow_export(spark, folder, "csv_files", files_per_batch)
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -36,7 +43,7 @@ def follow_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def start_bronze_load(files: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Load a stream of packed files, or of the paths from ``follow_landing_folder``."""
+    """Load the files of ``follow_delivery`` into a lake whose bronze layer only this job writes."""
     state = lake.stream_state("bronze_load")
     if not storage.exists(lake.spark, state.folder):
         if storage.exists(lake.spark, lake.bronze.folder):

@@ -16,6 +16,7 @@ from marketlake.functions.exact import ratio
 from marketlake.marketing.satisfaction import score_level
 from marketlake.operators.frames import sum_by
 from marketlake.silver.cleaning import CLEANING
+from marketlake.silver.shop import Shop
 from marketlake.sources import storage
 from marketlake.sources.catalog import BIGINT, DOUBLE, TEXT, schema_of
 from marketlake.sources.lake import Lake
@@ -37,14 +38,19 @@ class RunningReport:
     totals: Callable[[DataFrame, DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
 
-    def start(self, stream: DataFrame, delivered_orders: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-        """Keep the table current. A row counts if its order is among the given ones, however late it comes."""
+    def start(
+        self, stream: DataFrame, open_shop: Callable[[], Shop], lake: Lake, interval: str | None = None
+    ) -> StreamingQuery:
+        """Keep the table current. A row counts, however late it comes, if its order is delivered by then.
+
+        The orders are opened anew for each micro-batch, so other jobs may update them in between.
+        """
         state, mart = lake.stream_state(self.name), lake.gold(LIVE_MART)
 
         def add(batch: DataFrame, batch_id: int) -> None:
             # The sums alternate between two tables, so a repeated batch finds its predecessor's intact.
             own, previous = (f"totals_{number % 2}" for number in (batch_id, batch_id - 1))
-            totals = self.totals(batch, delivered_orders)
+            totals = self.totals(batch, open_shop().delivered_orders)
             if batch_id > 0:
                 totals = sum_by(totals.unionByName(state.read(previous, totals.schema)), totals.columns[0])
             mart.write(self.name, self.present(state.write(own, totals)))

@@ -34,8 +34,8 @@ def stream_latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, folder: str, table: str, report: RunningReport) -> DataFrame:
-    lake, delivered_orders = Lake.temporary(spark), Shop.from_exports(spark, folder).delivered_orders
-    report.start(follow_export(spark, folder, table), delivered_orders, lake).awaitTermination()
+    lake = Lake.temporary(spark)
+    report.start(follow_export(spark, folder, table), lambda: Shop.from_exports(spark, folder), lake).awaitTermination()
     return report.read(lake)
 
 
