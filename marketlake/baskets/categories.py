@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.cooccurrence import unfold_pairs
 from marketlake.operators.summaries import equal_width_histogram, rank_by
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import category_baskets
@@ -26,10 +27,8 @@ def affinity(shop: Shop) -> DataFrame:
     set of categories, which the fixed list of translations keeps short, is unfolded into pairs.
     """
     mixes = category_baskets(shop).where(F.size("categories") > 1).groupBy("categories").count()
-    later_categories = F.slice("categories", F.col("index") + 2, F.size("categories"))
     return (
-        mixes.select("*", F.posexplode("categories").alias("index", "categorie_1"))
-        .withColumn("categorie_2", F.explode(later_categories))
+        unfold_pairs(mixes, "categories", "categorie_1", "categorie_2")
         .groupBy("categorie_1", "categorie_2")
         .agg(F.sum("count").alias("achetes_ensemble"))
         .orderBy(F.desc("achetes_ensemble"), "categorie_1", "categorie_2")

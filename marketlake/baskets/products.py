@@ -2,48 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.components import connected_components
-from marketlake.operators.cooccurrence import repeated_pairs
+from marketlake.operators.cooccurrence import Cooccurrence, find_cooccurrence
 from marketlake.operators.joins import lookup
 from marketlake.silver.shop import Shop
-from marketlake.sources.scratch import materialize
 
 MIN_SHARED_BASKETS = 2
 
 
-def _members(shop: Shop) -> DataFrame:
-    pairs = shop.lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    return materialize(pairs.distinct(), "basket-members")
+def _joint_purchases(shop: Shop, min_shared: int) -> Cooccurrence:
+    return find_cooccurrence(shop.lines.select("order_id", "product_id").toDF("basket", "item"), min_shared)
 
 
 def suggestions(shop: Shop, top: int = 5, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Each product's ``top`` partners by shared baskets, then by id, with the share of its baskets they are in."""
-    members = _members(shop)
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "partner")
-    # With a limit on the rank, Spark keeps only each task's best partners before it shuffles.
-    best_first = Window.partitionBy("item").orderBy(F.desc("shared"), "partner")
-    return (
-        repeated_pairs(members, min_shared)
-        .select(both_ways, "shared")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= top)
-        .join(members.groupBy("item").agg(F.count("*").alias("baskets")), "item")
-        .select(
-            F.col("item").alias("product_id"),
-            F.col("rank").cast("bigint").alias("rang"),
-            F.col("partner").alias("suggested_product_id"),
-            F.col("shared").alias("orders_together"),
-            (F.col("shared") / F.col("baskets")).alias("confidence"),
-        )
+    purchases = _joint_purchases(shop, min_shared)
+    partners = purchases.best_partners(top).join(purchases.basket_counts, "item")
+    return partners.select(
+        F.col("item").alias("product_id"),
+        F.col("rank").cast("bigint").alias("rang"),
+        F.col("partner").alias("suggested_product_id"),
+        F.col("shared").alias("orders_together"),
+        (F.col("shared") / F.col("baskets")).alias("confidence"),
     )
 
 
 def families(shop: Shop, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Products connected by chains of repeated joint purchases, each group named after its least product id."""
-    products = connected_components(repeated_pairs(_members(shop), min_shared), "item_a", "item_b")
+    products = connected_components(_joint_purchases(shop, min_shared).spanning_links(), "item_a", "item_b")
     sizes = products.groupBy("component").agg(F.count("*").alias("group_size"))
     return lookup(products, sizes, "component").select(
         F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size"

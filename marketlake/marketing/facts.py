@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.exact import wide
 from marketlake.functions.orders import PURCHASED_AT
-from marketlake.operators.joins import join_children, lookup
+from marketlake.operators.joins import crowded_keys, join_children, lookup
 from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import line_totals, payment_totals, review_totals
 from marketlake.sources.scratch import materialize
@@ -34,7 +34,8 @@ def wide_table(shop: Shop) -> DataFrame:
     )
     payments = shop.payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
     reviews = shop.reviews.select("order_id", "review_id", "review_score")
-    return join_children(orders, [lines, payments, reviews], "order_id")
+    crowded = crowded_keys([shop.lines, payments, reviews], "order_id")
+    return join_children(orders, [lines, payments, reviews], "order_id", crowded)
 
 
 def order_sales(shop: Shop) -> DataFrame:

@@ -1,58 +1,173 @@
-"""Which items share at least two baskets, found without pairing up the items of the largest baskets.
+"""Which items share baskets repeatedly, exactly, without pairing up the items of a large basket.
 
-This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Order the
-baskets by size. Two items that share two baskets share one that is not the largest of either, so
-each item can leave its largest basket out of the search for partners. An enormous basket is the
-largest of all its items and so yields no pairs at all. One key lookup per candidate then makes the
-count exact.
+Only *small* baskets are unfolded into pairs, which bounds the work per row. For the others, the
+*bulk* baskets, items that lie in just the same ones are *twins*: they are interchangeable there,
+so the least of them, their *leader*, stands in for all. A basket with a third of all rows, or a
+wholesale order placed every week, thereby shrinks to a few leaders.
+
+Two items share their small baskets in common plus the bulk baskets that their leaders have in common.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
+from marketlake.operators.ordered import top_per_key
+from marketlake.sources.scratch import materialize
+
+SMALL_BASKET_ROWS = 100
 
 
-def repeated_pairs(members: DataFrame, min_shared: int = 2) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` in at least ``min_shared`` baskets, with the number ``shared``.
+@dataclass(frozen=True)
+class Twins:
+    """The bulk baskets in condensed form.
 
-    ``members`` holds distinct rows of ``basket`` and ``item``. It is read several times, so it
-    should be a stored table.
+    ``items`` has each ``item`` with its ``leader`` and its number of bulk ``baskets``. ``links`` has
+    the leaders ``item_a`` < ``item_b`` that have enough of these in common, with the number ``shared``.
     """
+
+    items: DataFrame
+    links: DataFrame
+
+
+@dataclass(frozen=True)
+class Cooccurrence:
+    """Items are linked if they share at least ``min_shared`` baskets.
+
+    ``pairs`` lists the links ``item_a`` < ``item_b`` that involve a small basket, with all baskets
+    ``shared``. The links through bulk baskets alone can be far too many to list; ``twins`` implies them.
+    """
+
+    min_shared: int
+    basket_counts: DataFrame
+    pairs: DataFrame
+    twins: Twins | None
+
+    def best_partners(self, top: int) -> DataFrame:
+        """Each ``item``'s ``top`` linked ``partner``s, with a ``rank`` by most baskets ``shared`` and then by id."""
+        partners = _both_ways(self.pairs)
+        if self.twins:
+            offers = partners.unionByName(self._bulk_partners(top))
+            partners = offers.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        return _best(partners, top)
+
+    def spanning_links(self) -> DataFrame:
+        """Few enough links, as ``item_a`` and ``item_b``, that still connect whatever all links connect."""
+        links = self.pairs.select("item_a", "item_b")
+        if not self.twins:
+            return links
+        to_leaders = self._linked_twins().select(F.col("leader").alias("item_a"), F.col("item").alias("item_b"))
+        return links.unionByName(to_leaders).unionByName(self.twins.links.select("item_a", "item_b"))
+
+    def _linked_twins(self) -> DataFrame:
+        return self.twins.items.where(F.col("baskets") >= self.min_shared)
+
+    def _bulk_partners(self, top: int) -> DataFrame:
+        """The best partners by bulk baskets. Twins have the same ones, so one list with a spare serves them all."""
+        twins = self._linked_twins()
+        own_twins = twins.where(F.col("item") == F.col("leader")).select("item", "leader", "baskets")
+        leaders = _both_ways(self.twins.links).union(own_twins).withColumnRenamed("partner", "leader")
+        least_twins = top_per_key(twins, "leader", top + 1, "item").select("leader", F.col("item").alias("partner"))
+        lists = _best(lookup(leaders, least_twins, "leader"), top + 1).select(
+            F.col("item").alias("leader"), "partner", "shared"
+        )
+        offers = lookup(twins, lists, "leader").select("item", "partner", "shared")
+        return offers.where(F.col("item") != F.col("partner"))
+
+
+def find_cooccurrence(rows: DataFrame, min_shared: int = 2, small_rows: int = SMALL_BASKET_ROWS) -> Cooccurrence:
+    """Analyse rows of non-null ``basket`` and ``item``. Repeated rows count once."""
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2: a single shared basket links all of its items")
 
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup(members, sizes, "basket", how="inner")
-    largest_baskets = (
-        sized.groupBy("item")
-        .agg(F.max(F.struct("size", "basket")).alias("largest"), F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_shared)
-    )
-    probes = lookup(sized, largest_baskets, "item", how="inner").where(F.col("basket") != F.col("largest.basket"))
-    left, right = (
-        probes.select("basket", F.col("item").alias(f"item_{side}"), F.col("largest").alias(f"largest_{side}"))
-        for side in "ab"
-    )
-    candidates = (
-        left.join(right, "basket")
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "largest_a", "largest_b")
-        .agg(F.count("*").alias("shared"))
-    )
+    sizes = rows.groupBy("basket").count()
+    bulk_ids = materialize(sizes.where(F.col("count") > small_rows).select("basket"), "bulk-baskets")
+    is_enough = F.col("shared") >= min_shared
+    if bulk_ids.isEmpty():
+        members, pairs = _unfold(rows)
+        return Cooccurrence(min_shared, _basket_counts(members), pairs.where(is_enough), None)
 
-    # Of the two baskets left out, only the smaller one can hold both items.
-    a_is_smaller = F.col("largest_a") <= F.col("largest_b")
-    open_questions = candidates.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
+    members, pairs = _unfold(lookup(rows, bulk_ids, "basket", how="left_anti"))
+    bulk = materialize(lookup(rows, bulk_ids, "basket", how="left_semi").distinct(), "bulk-items")
+    twins = materialize(_find_twins(bulk), "twins")
+    leaders = twins.where(F.col("item") == F.col("leader")).drop("leader")
+    condensed = materialize(lookup(bulk, leaders, "item", how="inner"), "bulk-leaders")
+
+    def links(candidates: DataFrame) -> DataFrame:
+        return _add_bulk_baskets(candidates, twins, condensed).where(is_enough)
+
+    leader_links = links(_leader_candidates(condensed.where(F.col("baskets") >= min_shared)))
+    counts = _basket_counts(members.unionByName(bulk.select("item")))
+    return Cooccurrence(min_shared, counts, links(pairs), Twins(twins, leader_links))
+
+
+def unfold_pairs(sets: DataFrame, column: str, first: str, second: str) -> DataFrame:
+    """One row for every two elements, ``first`` before ``second``, of an array that the caller keeps short."""
+    later_elements = F.slice(column, F.col("_index") + 2, F.size(column))
     return (
-        lookup(open_questions, members.withColumn("found", F.lit(1)), "basket", "item")
-        .select("item_a", "item_b", (F.col("shared") + F.zeroifnull("found")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        sets.select("*", F.posexplode(column).alias("_index", first))
+        .withColumn(second, F.explode(later_elements))
+        .drop("_index", column)
+    )
+
+
+def _unfold(small_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An ``item`` row for each small basket that holds it, and the number of them ``shared`` by each pair."""
+    baskets = small_rows.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    pairs = unfold_pairs(baskets, "items", "item_a", "item_b").groupBy("item_a", "item_b")
+    return baskets.select(F.explode("items").alias("item")), pairs.agg(F.count("*").alias("shared"))
+
+
+def _basket_counts(members: DataFrame) -> DataFrame:
+    return members.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def _find_twins(bulk: DataFrame) -> DataFrame:
+    """An item can lie in any number of baskets, so their sets are compared by a 128-bit fingerprint."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    items = bulk.groupBy("item").agg(F.count("*").alias("baskets"), F.concat_ws(" ", *halves).alias("fingerprint"))
+    leaders = items.groupBy("fingerprint").agg(F.min("item").alias("leader"))
+    return lookup(items, leaders, "fingerprint").drop("fingerprint")
+
+
+def _leader_candidates(condensed: DataFrame) -> DataFrame:
+    """The pairs of leaders that may share two bulk baskets, by the prefix filter of set-similarity joins.
+
+    Of two shared baskets, the smaller is neither leader's largest (Chaudhuri, Ganti and Kaushik,
+    2006). So every leader stays out of its largest basket, and the largest of all yields no pair.
+    """
+    sized = lookup(condensed, condensed.groupBy("basket").count(), "basket")
+    largest = sized.groupBy("item").agg(F.max(F.struct("count", "basket"))["basket"].alias("largest"))
+    probes = lookup(condensed, largest, "item").where(F.col("basket") != F.col("largest"))
+    left, right = (probes.select("basket", F.col("item").alias(name)) for name in ("item_a", "item_b"))
+    pairs = left.join(right, "basket").where(F.col("item_a") < F.col("item_b"))
+    return pairs.select("item_a", "item_b", F.lit(0).alias("shared")).distinct()
+
+
+def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame) -> DataFrame:
+    """Add to ``shared`` the bulk baskets of each pair, by looking up those of its rarer item for the other."""
+    for side in "ab":
+        twin = twins.select(F.col("item").alias(f"item_{side}"), F.struct("baskets", "leader").alias(side))
+        pairs = lookup(pairs, twin, f"item_{side}")
+    both_in_bulk = F.col("a").isNotNull() & F.col("b").isNotNull()
+    rarer, other = (F.when(both_in_bulk, pick("a", "b")["leader"]) for pick in (F.least, F.greatest))
+    pairs = materialize(pairs.select("item_a", "item_b", "shared", rarer.alias("rarer"), other.alias("other")), "pairs")
+
+    baskets_of_rarer, baskets_of_other = (condensed.select("basket", F.col("item").alias(n)) for n in ("rarer", "other"))
+    questions = pairs.select("rarer", "other").dropna().distinct().join(baskets_of_rarer, "rarer")
+    in_common = lookup(questions, baskets_of_other, "basket", "other", how="left_semi").groupBy("rarer", "other").count()
+    return lookup(pairs, in_common, "rarer", "other").select(
+        "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
     )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "partner"), "shared")
+
+
+def _best(partners: DataFrame, top: int) -> DataFrame:
+    return top_per_key(partners, "item", top, F.desc("shared"), "partner")

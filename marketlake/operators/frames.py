@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,10 +19,15 @@ def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> DataFrame:
+    """A few constant rows as part of the plan. ``createDataFrame`` would start Python workers to read them."""
+    by_column = (F.lit(list(values)) for values in zip(*rows, strict=True))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*by_column))).toDF(*columns)
+
+
 def with_blank_rows(rows: DataFrame, column: str, labels: Iterable[str | int]) -> DataFrame:
     """Add one otherwise null row per label, so that grouping by ``column`` also reports the empty groups."""
-    blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
-    return rows.unionByName(blanks, allowMissingColumns=True)
+    return rows.unionByName(literal_rows(rows.sparkSession, [column], zip(labels)), allowMissingColumns=True)
 
 
 def aggregate_into_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]]) -> DataFrame:

@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
+from marketlake.sources.scratch import materialize
 
 COMBINATIONS_PER_TASK = 1_000_000
-MAX_SALTED_KEYS = 10_000
-MAX_SLICES = 10_000
+MAX_SLICES = 100_000
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join rows to a dimension that has at most one row per key. Null keys match nothing.
+    """Join rows to a dimension that has one row, or a fixed few, per key. Null keys match nothing.
 
     Spark broadcasts the dimension if it finds it small enough. Otherwise adaptive execution splits
     the partitions of hot keys, but only if both sides come straight from a shuffle and nothing
@@ -36,57 +37,54 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
     return rows.join(keyed, same_key, how).drop(*aliases.values())
 
 
-def join_children(
-    parents: DataFrame,
-    children: Sequence[DataFrame],
-    key: str,
-    combinations_per_task: int = COMBINATIONS_PER_TASK,
-) -> DataFrame:
-    """Left-join parents, unique by ``key``, to child tables: one row per combination of their children.
+def crowded_keys(children: Sequence[DataFrame], key: str, per_task: int = COMBINATIONS_PER_TASK) -> DataFrame:
+    """The keys whose child rows make more than ``per_task`` combinations, and how ``join_children`` salts them.
 
-    Adaptive execution cannot split the right side of a left join, nor foresee that a few thousand
-    rows will multiply into billions, so crowded keys are salted. The key's largest child table is
-    dealt out over several slices, and its parent and other children are copied to each slice.
+    Only the key column of the children is read.
     """
-    crowded = F.broadcast(_crowded_keys(children, key, combinations_per_task))
-    joined = _in_slices(parents, crowded, key, side=0)
-    for side, child in enumerate(children, start=1):
-        joined = joined.join(_in_slices(child, crowded, key, side), [key, "_slice"], "left")
-
-    # A slice that was dealt no row must not pass for a parent without children.
-    marks = [f"_dealt_side_{side}" for side in range(len(children) + 1)]
-    is_real = F.col(marks[0]).isNull()
-    for side, mark in enumerate(marks[1:], start=1):
-        is_real |= F.col(mark) == side
-    return joined.where(is_real).drop("_slice", *marks)
-
-
-def _crowded_keys(children: Sequence[DataFrame], key: str, combinations_per_task: int) -> DataFrame:
-    """At most ``MAX_SALTED_KEYS`` keys to salt, largest first. Any other key is joined whole in one slice."""
     sides = range(1, len(children) + 1)
     keys = union_all(child.select(key, F.lit(side).alias("side")) for side, child in zip(sides, children, strict=True))
     sizes = F.array(*(F.count_if(F.col("side") == side) for side in sides))
     combinations = math.prod(F.greatest(F.element_at("sizes", side), F.lit(1)).cast("double") for side in sides)
-    slices = F.least(F.col("combinations") / combinations_per_task, F.array_max("sizes"), F.lit(MAX_SLICES))
-    return (
+    slices = F.least(combinations / per_task, F.array_max("sizes"), F.lit(MAX_SLICES))
+    crowded = (
         keys.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(sizes.alias("sizes"))
-        .withColumn("combinations", combinations)
-        .where(F.col("combinations") > combinations_per_task)
-        .orderBy(F.desc("combinations"), key)
-        .limit(MAX_SALTED_KEYS)
+        .where(combinations > per_task)
         .select(
             key,
             F.ceil(slices).cast("int").alias("_slices"),
             F.array_position("sizes", F.array_max("sizes")).cast("int").alias("_dealt_side"),
         )
     )
+    return materialize(crowded, "crowded-keys")
+
+
+def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str, crowded: DataFrame) -> DataFrame:
+    """Left-join parents, unique by ``key``, to child tables: one row per combination of their children.
+
+    Adaptive execution cannot split the right side of a left join, nor foresee that a few thousand
+    rows will multiply into billions, so the ``crowded_keys`` are salted. Such a key's largest child
+    table is dealt out over several slices, and its parent and other children are copied to each.
+    """
+    if crowded.isEmpty():
+        return reduce(lambda joined, child: joined.join(child, key, "left"), children, parents)
+
+    sliced = [_in_slices(rows, crowded, key, side) for side, rows in enumerate([parents, *children])]
+    joined = reduce(lambda joined, child: joined.join(child, [key, "_slice"], "left"), sliced)
+
+    # A slice that was dealt no row must not pass for a parent without children.
+    marks = [f"_dealt_side_{side}" for side in range(len(sliced))]
+    is_real = F.col(marks[0]).isNull()
+    for side, mark in enumerate(marks[1:], start=1):
+        is_real |= F.col(mark) == side
+    return joined.where(is_real).drop("_slice", *marks)
 
 
 def _in_slices(rows: DataFrame, crowded: DataFrame, key: str, side: int) -> DataFrame:
     # The partition number separates exact copies and, unlike a random salt, is the same on a retry.
-    salted = rows.withColumn("_salt", F.hash(*rows.columns, F.spark_partition_id())).join(crowded, key, "left")
+    salted = lookup(rows.withColumn("_salt", F.hash(*rows.columns, F.spark_partition_id())), crowded, key)
     own_slice = F.array(F.pmod("_salt", "_slices"))
     every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
     return salted.select(

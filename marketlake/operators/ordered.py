@@ -1,7 +1,7 @@
-"""Running totals, ranks and exact percentiles over tables too large for one window partition.
+"""Work that depends on the order of rows, for groups too large for one window partition.
 
-All three cut the order into blocks, work on the blocks in parallel, and add to each block what the
-blocks before it hold. Only the one total per block passes through a single task.
+Running totals, ranks and exact percentiles cut the order into blocks, work on the blocks in parallel,
+and add to each block what those before it hold. Only the one total per block passes through a single task.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions import ColumnOrName
 from marketlake.functions.exact import wide
 from marketlake.sources.scratch import materialize
 
@@ -20,6 +21,15 @@ VALUES_PER_BLOCK = 2**16
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
 
+def top_per_key(rows: DataFrame, key: str, top: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``top`` rows of each key by ``order``, with their ``rank`` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a hot key sends on few rows.
+    """
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("rank") <= top)
+
+
 def _total_before(value: str, within: Sequence[str], order: str) -> Column:
     earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(value).over(earlier))

@@ -66,8 +66,7 @@ def run_batch(
 
 
 def _bronze(lake: Lake, raw_folder: str) -> DataFrame:
-    load_bronze(open_delivery(lake.spark, raw_folder), lake)
-    return row_counts(stored_bronze(lake)).select(F.lit("bronze"), "*")
+    return row_counts(load_bronze(open_delivery(lake.spark, raw_folder), lake)).select(F.lit("bronze"), "*")
 
 
 def _silver(lake: Lake) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from marketlake.operators.frames import union_all
 from marketlake.operators.profiling import null_counts
 from marketlake.quality.rules import referential_integrity
-from marketlake.sources.catalog import SOURCE_SCHEMAS
-from marketlake.sources.csv_fields import DEFECT, defects_of, infer_types, parse_records
+from marketlake.sources.catalog import SOURCE_SCHEMAS, SOURCE_TABLES
+from marketlake.sources.csv_fields import DEFECT, defects_of, infer_types, parse_records, rows_of
 from marketlake.sources.delivery import Delivery
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
 
@@ -21,45 +23,52 @@ MALFORMED_RECORDS = "csv_records"
 ORPHAN_LINES = "bronze_orphan_lines"
 
 
-def parse_dataset(delivery: Delivery, dataset: str) -> DataFrame:
-    """The typed rows of one data set, with ``_defect`` set on those from malformed records."""
-    return parse_records(delivery.records(dataset), SOURCE_SCHEMAS[dataset])
+def parse_delivery(delivery: Delivery, datasets: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """The records of these data sets, each parsed by its declared schema."""
+    return parse_records(delivery.records(datasets), {dataset: SOURCE_SCHEMAS[dataset] for dataset in datasets})
 
 
-def malformed_records(parsed: Tables) -> DataFrame:
-    """The malformed records of parsed data sets, with their reason and raw text."""
-    return union_all(defects_of(rows, dataset) for dataset, rows in parsed.items())
+def bronze_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+    """A data set's declared columns, traced by the ``file_id`` of each row and an ``is_malformed`` flag."""
+    rows = rows_of(parsed, dataset, SOURCE_SCHEMAS[dataset])
+    return rows.withColumn("is_malformed", F.col(DEFECT).isNotNull()).drop(DEFECT)
 
 
-def quarantine_malformed(parsed: Tables, lake: Lake) -> DataFrame:
-    """Replace the quarantine with the malformed records of parsed data sets, and return it as stored."""
-    return lake.quarantine.write(MALFORMED_RECORDS, malformed_records(parsed))
+def write_bronze(delivery: Delivery, lake: Lake, datasets: Sequence[str] = SOURCE_TABLES, part: str = "") -> Tables:
+    """Replace bronze tables and the quarantine, or the subfolder ``part`` of each. Returns the tables as stored.
 
-
-def load_bronze(delivery: Delivery, lake: Lake) -> DataFrame:
-    """Replace the nine bronze tables, the quarantine and the report of orphan lines.
-
-    The CSV text is parsed once: malformed records stay in their table, and the quarantine is copied
-    from its ``_defect`` column. Returns rows, nulls and malformed records for every stored column.
+    The delivery is read and parsed once, however its data sets are mixed. Malformed records stay in
+    their table and are also copied to the quarantine with their raw text.
     """
+    parsed = materialize(parse_delivery(delivery, datasets), "parsed-records", partition_by="dataset")
 
-    def load(dataset: str) -> DataFrame:
-        return lake.bronze.write(dataset, parse_dataset(delivery, dataset))
+    def write(dataset: str) -> DataFrame:
+        return lake.bronze.write(f"{dataset}/{part}", bronze_rows(parsed, dataset))
 
     with lake.bronze.rebuilding():
-        tables = run_together(lake.spark, *(partial(load, dataset) for dataset in SOURCE_SCHEMAS))
-    stored = dict(zip(SOURCE_SCHEMAS, tables, strict=True))
-    run_together(
-        lake.spark,
-        lambda: quarantine_malformed(stored, lake),
-        lambda: lake.reports.write(ORPHAN_LINES, referential_integrity(stored, "order_items")),
+        *stored, _ = run_together(
+            lake.spark,
+            *(partial(write, dataset) for dataset in datasets),
+            lambda: lake.quarantine.write(f"{MALFORMED_RECORDS}/{part}", defects_of(parsed)),
+        )
+    return dict(zip(datasets, stored, strict=True))
+
+
+def load_bronze(delivery: Delivery, lake: Lake) -> Tables:
+    """Replace the nine bronze tables, the quarantine and the report of orphan lines. Returns the tables as stored."""
+    stored = write_bronze(delivery, lake)
+    lake.reports.write(ORPHAN_LINES, referential_integrity(stored, "order_items"))
+    return stored
+
+
+def arrivals(stored: Tables) -> DataFrame:
+    """Rows, nulls and malformed records for every declared column of the tables that ``load_bronze`` returns."""
+    return union_all(
+        null_counts(rows, SOURCE_SCHEMAS[dataset].names, malformed_records=F.count_if("is_malformed")).select(
+            F.lit(dataset).alias("dataset"), "*"
+        )
+        for dataset, rows in stored.items()
     )
-    return union_all(_arrivals(rows, dataset) for dataset, rows in stored.items())
-
-
-def _arrivals(rows: DataFrame, dataset: str) -> DataFrame:
-    counts = null_counts(rows, SOURCE_SCHEMAS[dataset].names, malformed_records=F.count(f"{DEFECT}.reason"))
-    return counts.select(F.lit(dataset).alias("dataset"), "*")
 
 
 def stored_bronze(lake: Lake) -> Tables:
@@ -70,8 +79,5 @@ def stored_bronze(lake: Lake) -> Tables:
 
 def inferred_schemas(delivery: Delivery) -> DataFrame:
     """The type that each delivered column's values suggest, set against the declared one."""
-    inferred = union_all(
-        infer_types(delivery.records(dataset), schema).select(F.lit(dataset).alias("dataset"), "*")
-        for dataset, schema in SOURCE_SCHEMAS.items()
-    )
+    inferred = infer_types(delivery.records(SOURCE_TABLES), SOURCE_SCHEMAS)
     return inferred.where(F.col("dataset").isin(delivery.datasets()))

@@ -14,8 +14,7 @@ from marketlake.plans.gold import build_mart
 from marketlake.plans.marts import MARTS
 from marketlake.plans.silver import build_silver, write_silver
 from marketlake.silver.shop import Shop
-from marketlake.sources.catalog import SOURCE_SCHEMAS
-from marketlake.sources.csv_fields import DEFECT
+from marketlake.sources.csv_fields import defects_of
 from marketlake.sources.delivery import open_delivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
@@ -28,21 +27,18 @@ def raw_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery in a raw folder into bronze, and report rows, nulls and malformed records."""
-    return bronze.load_bronze(open_delivery(spark, folder), Lake.temporary(spark))
+    return bronze.arrivals(bronze.load_bronze(open_delivery(spark, folder), Lake.temporary(spark)))
 
 
 def bronze_reviews_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered reviews with their file, their comments intact, and a flag on malformed records."""
-    reviews = bronze.parse_dataset(open_delivery(spark, folder), "order_reviews")
-    is_malformed = F.col(DEFECT).isNotNull().alias("is_malformed")
-    return reviews.select("file_id", *SOURCE_SCHEMAS["order_reviews"].names, is_malformed)
+    return bronze.bronze_rows(bronze.parse_delivery(open_delivery(spark, folder), ["order_reviews"]), "order_reviews")
 
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine a delivery's malformed records and list them with the reason, for repair at the source."""
-    delivery = open_delivery(spark, folder)
-    parsed = {dataset: bronze.parse_dataset(delivery, dataset) for dataset in SOURCE_SCHEMAS}
-    return bronze.quarantine_malformed(parsed, Lake.temporary(spark)).drop("raw_record")
+    malformed = defects_of(bronze.parse_delivery(open_delivery(spark, folder)))
+    return Lake.temporary(spark).quarantine.write(bronze.MALFORMED_RECORDS, malformed).drop("raw_record")
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ lose their leading zero, and lets one bad value change a column's type.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -17,7 +18,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, BIGINT, DOUBLE, TIMESTAMP = StringType(), IntegerType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, BOOLEAN, TIMESTAMP = StringType(), BooleanType(), TimestampNTZType()
+INT, BIGINT, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
 def schema_of(**types: DataType) -> StructType:

@@ -1,7 +1,12 @@
-"""Reading raw CSV records with a declared schema, and inferring one to check the declaration."""
+"""Reading raw CSV records with their declared schemas, and inferring types to check the declarations.
+
+Records of all data sets are handled in one pass, each by the schema that its ``dataset`` names.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -10,73 +15,107 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.parsing import TEXT_SHAPES, read_as
-from marketlake.operators.frames import aggregate_into_rows
+from marketlake.operators.frames import literal_rows
+
+DEFECT = "defect"
 
-DEFECT = "_defect"
+Schemas = Mapping[str, StructType]
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^",]++'
 
 
-def _with_text_fields(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add each declared column as text, by position. Empty and missing fields are null."""
-    fields = F.from_csv("raw_record", ", ".join(f"`{name}` string" for name in schema.names), _DIALECT)
+def _slot(position: int, type_name: str = "string") -> str:
+    """The column that holds the field at a position, counted from 0, as a type."""
+    return f"{type_name}_{position}"
+
+
+def _text_slots(schemas: Schemas) -> list[str]:
+    return [_slot(position) for position in range(max(map(len, schemas.values())))]
+
+
+def _with_text_fields(records: DataFrame, schemas: Schemas) -> DataFrame:
+    """Add the fields as text. Empty and missing ones are null."""
+    fields = F.from_csv("raw_record", ", ".join(f"{name} string" for name in _text_slots(schemas)), _DIALECT)
     # Behind a generator the record is parsed once; as a projection it would be once per use in a filter.
     return records.select("*", F.inline(F.array(fields)))
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row per record, with null for missing and unreadable fields and surplus fields dropped.
+def _of_dataset(values: Mapping[str, object]) -> Column:
+    return F.coalesce(*(F.when(F.col("dataset") == dataset, F.lit(value)) for dataset, value in values.items()))
 
-    Two further columns trace its origin: ``file_id``, and ``_defect``, which is null for a sound record
-    and holds the ``first_field``, ``field_count``, ``reason`` and ``raw_record`` of a malformed one.
+
+def parse_records(records: DataFrame, schemas: Schemas) -> DataFrame:
+    """Parse every record, for ``rows_of`` and ``defects_of`` to pick from.
+
+    ``defect`` is null for a sound record. For a malformed one it holds the ``first_field``,
+    ``field_count``, ``reason`` and ``raw_record``.
     """
-    values = {field.name: read_as(field.name, field.dataType.simpleString()) for field in schema}
-    is_unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in values.items()))
+    datasets_by_slot = defaultdict(list)
+    for dataset, schema in schemas.items():
+        for position, field in enumerate(schema):
+            if (type_name := field.dataType.simpleString()) != "string":
+                datasets_by_slot[position, type_name].append(dataset)
+
+    values, failures = {}, []
+    for (position, type_name), datasets in datasets_by_slot.items():
+        is_due = F.col("dataset").isin(datasets) & F.col(_slot(position)).isNotNull()
+        values[_slot(position, type_name)] = F.when(is_due, read_as(_slot(position), type_name))
+        failures.append(is_due & F.col(_slot(position, type_name)).isNull())
+
+    field_count = F.length(F.regexp_replace("raw_record", _ALL_BUT_SEPARATORS, "")) + 1
+    width = _of_dataset({dataset: len(schema) for dataset, schema in schemas.items()})
     reason = (
-        F.when(F.col("field_count") < len(schema), "too_few_fields")
-        .when(F.col("field_count") > len(schema), "too_many_fields")
-        .when(is_unreadable, "unreadable_value")
+        F.when(F.col("field_count") < F.col("width"), "too_few_fields")
+        .when(F.col("field_count") > F.col("width"), "too_many_fields")
+        .when(reduce(or_, failures, F.lit(False)), "unreadable_value")
     )
-    defect = F.struct(F.col(schema.names[0]).alias("first_field"), "field_count", "reason", "raw_record")
-    counted = records.withColumn("field_count", F.length(F.regexp_replace("raw_record", _ALL_BUT_SEPARATORS, "")) + 1)
+    defect = F.struct(F.col(_slot(0)).alias("first_field"), "field_count", "reason", "raw_record")
     return (
-        _with_text_fields(counted, schema)
+        _with_text_fields(records.withColumns({"field_count": field_count, "width": width}), schemas)
+        .withColumns(values)
         .withColumn("reason", reason)
-        .select(
-            *(value.alias(name) for name, value in values.items()),
-            "file_id",
-            F.when(F.col("reason").isNotNull(), defect).alias(DEFECT),
-        )
+        .withColumn(DEFECT, F.when(F.col("reason").isNotNull(), defect))
+        .select("dataset", "file_id", *_text_slots(schemas), *values, DEFECT)
     )
 
 
-def defects_of(parsed: DataFrame, dataset: str) -> DataFrame:
-    """The malformed records among parsed rows, with the name of their data set."""
-    return parsed.where(F.col(DEFECT).isNotNull()).select("file_id", F.lit(dataset).alias("dataset"), f"{DEFECT}.*")
+def rows_of(parsed: DataFrame, dataset: str, schema: StructType) -> DataFrame:
+    """The parsed records of one data set: their ``file_id``, the declared columns and their ``defect``.
 
+    Missing and unreadable fields are null, and surplus fields are dropped.
+    """
+    columns = (F.col(_slot(index, field.dataType.simpleString())).alias(field.name) for index, field in enumerate(schema))
+    return parsed.where(F.col("dataset") == dataset).select("file_id", *columns, DEFECT)
 
-def infer_types(records: DataFrame, schema: StructType) -> DataFrame:
-    """For each column, the narrowest type that fits all its values and whether that is the declared one."""
 
-    def narrowest_type(column: str) -> Column:
-        values = F.count(column)
-        fits = (F.when((values > 0) & (F.count(read_as(column, name)) == values), name) for name in TEXT_SHAPES)
-        return F.coalesce(*fits, F.lit("string"))
+def defects_of(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed records."""
+    return parsed.where(F.col(DEFECT).isNotNull()).select("file_id", "dataset", f"{DEFECT}.*")
 
-    columns = (
-        {
-            "column_name": F.lit(field.name),
-            "position": F.lit(position),
-            "inferred": narrowest_type(field.name),
-            "declared": F.lit(field.dataType.simpleString()),
-        }
-        for position, field in enumerate(schema, start=1)
+
+def infer_types(records: DataFrame, schemas: Schemas) -> DataFrame:
+    """For each declared column, the narrowest type that fits all its values and whether that is the declared one."""
+    cells = _with_text_fields(records, schemas).select(
+        "dataset", F.posexplode(F.array(*_text_slots(schemas))).alias("index", "text")
+    )
+    fits = (F.when(F.bool_and(read_as("text", name).isNotNull()), name) for name in TEXT_SHAPES)
+    found = cells.where(F.col("text").isNotNull()).groupBy("dataset", "index").agg(F.coalesce(*fits).alias("inferred"))
+    declared = literal_rows(
+        records.sparkSession,
+        ("dataset", "index", "column_name", "declared"),
+        [
+            (dataset, index, field.name, field.dataType.simpleString())
+            for dataset, schema in schemas.items()
+            for index, field in enumerate(schema)
+        ],
     )
-    return aggregate_into_rows(_with_text_fields(records, schema), columns).select(
+    inferred = F.coalesce("inferred", F.lit("string"))
+    return declared.join(found, ["dataset", "index"], "left").select(
+        "dataset",
         "column_name",
-        "position",
-        F.replace("inferred", F.lit("_ntz")).alias("inferred_type"),
-        (F.col("inferred") == F.col("declared")).alias("matches_declared"),
+        (F.col("index") + 1).alias("position"),
+        F.replace(inferred, F.lit("_ntz")).alias("inferred_type"),
+        (inferred == F.col("declared")).alias("matches_declared"),
     )

@@ -8,42 +8,59 @@ break then ends a record exactly if an even number of quotes comes before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.frames import union_all
 from marketlake.operators.ordered import with_total_before
 
 WHOLE_FILE_BYTES = 64 * 2**20
+RECORDS_PER_CHUNK = 1000
 
 # A non-empty run of plain text, quoted text, and carriage returns that end no line.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
 
 
-def records_of_texts(files: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``raw_record`` of every record after the header of each whole ``csv_text``."""
+def _split(files: DataFrame) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("index", "raw_record")
-    return files.select("file_id", records).where(F.col("index") > 0).drop("index")
+    return files.select("dataset", "file_id", records).where(F.col("index") > 0)
+
 
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The ``dataset``, ``file_id`` and ``raw_record`` of every record after the header of each ``csv_text``.
+
+    Texts can differ widely in size, so their records are dealt out in chunks before anything parses them.
+    """
+    return _split(files).repartition("file_id", F.floor(F.col("index") / RECORDS_PER_CHUNK)).drop("index")
 
-def records_of_files(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``records_of_texts`` for the files at or below ``paths``, with the path as ``file_id``.
+
+def records_of_files(
+    spark: SparkSession, paths: Mapping[str, Sequence[str]], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``records_of_texts`` for the files at or below each data set's ``paths``, with the path as ``file_id``.
 
     Files of up to ``whole_file_bytes`` are read whole and need no shuffle. Larger ones are read by
     many tasks at once.
     """
-    path, size = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size")
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    small_files = texts.where(size <= whole_file_bytes).select(path, F.col("value").alias("csv_text"))
-    large_file_lines = lines.where(size > whole_file_bytes).select(
-        path,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    return records_of_texts(small_files).unionByName(_join_lines(large_file_lines))
+
+    def read(**options: str | bool) -> DataFrame:
+        return union_all(
+            spark.read.text(list(dataset_paths), recursiveFileLookup=True, **options).select(
+                F.lit(dataset).alias("dataset"),
+                F.col("_metadata.file_path").alias("file_id"),
+                F.col("_metadata.file_size").alias("size"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.col("value").alias("text"),
+            )
+            for dataset, dataset_paths in paths.items()
+        )
+
+    small_files = read(wholetext=True).where(F.col("size") <= whole_file_bytes).withColumnRenamed("text", "csv_text")
+    lines = read(lineSep="\n").where(F.col("size") > whole_file_bytes)
+    large_file_records = _join_lines(lines.withColumn("line", F.monotonically_increasing_id()))
+    return _split(small_files).drop("index").unionByName(large_file_records)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -52,14 +69,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes either opens or closes a record of several lines. Counting
     such lines from the start of the file tells which, and gives each of these records a number.
     """
-    first_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line")) == 1
+    file = ["dataset", "file_id"]
+    first_in_block = F.row_number().over(Window.partitionBy(*file, "block").orderBy("line")) == 1
     counted = with_total_before(
         lines.withColumn("toggles", F.regexp_count("text", F.lit('"')) % 2),
         "toggles_before",
         value="toggles",
         block="block",
         order="line",
-        within=["file_id"],
+        within=file,
     ).withColumn("is_header", first_in_block & (F.col("block") == 0))
     body = counted.where(~F.col("is_header"))
 
@@ -67,13 +85,13 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     joined = (
         body.where(~stands_alone)
-        .groupBy("file_id", F.shiftright("toggles_before", 1))
+        .groupBy(*file, F.shiftright("toggles_before", 1))
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
     return (
         body.where(stands_alone)
-        .select("file_id", "text")
-        .unionByName(joined.select("file_id", "text"))
-        .select("file_id", F.regexp_replace("text", r"\r\z", "").alias("raw_record"))
+        .select(*file, "text")
+        .unionByName(joined.select(*file, "text"))
+        .select(*file, F.regexp_replace("text", r"\r\z", "").alias("raw_record"))
         .where(F.col("raw_record") != "")
     )

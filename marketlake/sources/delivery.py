@@ -27,8 +27,8 @@ class Delivery(Protocol):
     def datasets(self) -> list[str]:
         """The source tables for which there is a file."""
 
-    def records(self, dataset: str) -> DataFrame:
-        """The ``file_id`` and ``raw_record`` of every record of a data set; no rows if it has no file."""
+    def records(self, datasets: Sequence[str]) -> DataFrame:
+        """The ``dataset``, ``file_id`` and ``raw_record`` of every record of these data sets."""
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ class PackedDelivery:
         known = self.files.select("dataset").where(F.col("dataset").isin(*SOURCE_TABLES))
         return sorted(row.dataset for row in known.distinct().collect())
 
-    def records(self, dataset: str) -> DataFrame:
-        """The records of a data set."""
-        return records_of_texts(self.files.where(F.col("dataset") == dataset))
+    def records(self, datasets: Sequence[str]) -> DataFrame:
+        """The records of these data sets."""
+        return records_of_texts(self.files.where(F.col("dataset").isin(*datasets)))
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,10 @@ class LooseDelivery:
         """The source tables for which there is a file."""
         return sorted(dataset for dataset, paths in self.paths.items() if paths)
 
-    def records(self, dataset: str) -> DataFrame:
-        """The records of a data set."""
-        return records_of_files(self.spark, self.paths.get(dataset, ()), self.whole_file_bytes)
+    def records(self, datasets: Sequence[str]) -> DataFrame:
+        """The records of these data sets."""
+        paths = {dataset: self.paths.get(dataset, ()) for dataset in datasets}
+        return records_of_files(self.spark, paths, self.whole_file_bytes)
 
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:

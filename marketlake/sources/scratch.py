@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once into scratch Parquet and continue from the files.
 
     This cuts the lineage. Unlike a checkpoint it also leaves readers with column pruning and the
@@ -42,5 +42,5 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.frames import sum_by, union_all
-from marketlake.plans.bronze import MALFORMED_RECORDS, malformed_records, parse_dataset
+from marketlake.plans.bronze import write_bronze
 from marketlake.sources import storage
-from marketlake.sources.catalog import BIGINT, SOURCE_TABLES, TEXT, schema_of
-from marketlake.sources.csv_fields import DEFECT
+from marketlake.sources.catalog import BIGINT, BOOLEAN, SOURCE_TABLES, TEXT, schema_of
 from marketlake.sources.delivery import Delivery, LooseDelivery, PackedDelivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import export_path
 from marketlake.streaming import runner
-from marketlake.threads import run_together
 
 ARRIVALS = "bronze_arrivals"
 
@@ -62,24 +60,11 @@ def _delivery_of(files: DataFrame) -> Delivery:
 
 
 def _load_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    partition = f"batch={batch_id}"
-    files = batch.where(F.col("dataset").isin(*SOURCE_TABLES)).persist()
-    try:
-        counts = files.groupBy("dataset").agg(F.count("*").alias("file_count"))
-        datasets = [row.dataset for row in lake.reports.write(f"{ARRIVALS}/{partition}", counts).collect()]
-        if not datasets:
-            return
-        delivery = _delivery_of(files)
-
-        def append(dataset: str) -> DataFrame:
-            return lake.bronze.write(f"{dataset}/{partition}", parse_dataset(delivery, dataset))
-
-        with lake.bronze.rebuilding():
-            stored = run_together(lake.spark, *(partial(append, dataset) for dataset in datasets))
-        defects = malformed_records(dict(zip(datasets, stored, strict=True)))
-        lake.quarantine.write(f"{MALFORMED_RECORDS}/{partition}", defects)
-    finally:
-        files.unpersist()
+    part = f"batch={batch_id}"
+    files = batch.where(F.col("dataset").isin(*SOURCE_TABLES))
+    counts = lake.reports.write(f"{ARRIVALS}/{part}", files.groupBy("dataset").agg(F.count("*").alias("file_count")))
+    if datasets := [row.dataset for row in counts.collect()]:
+        write_bronze(_delivery_of(files), lake, datasets, part)
 
 
 def loaded_so_far(lake: Lake) -> DataFrame:
@@ -87,7 +72,7 @@ def loaded_so_far(lake: Lake) -> DataFrame:
     arrivals = lake.reports.read(ARRIVALS, schema_of(dataset=TEXT, file_count=BIGINT))
     tallies = [arrivals.select("dataset", "file_count", F.lit(0), F.lit(0))]
     for dataset in SOURCE_TABLES:
-        records = lake.bronze.read(dataset, schema_of(**{DEFECT: schema_of(reason=TEXT)}))
-        tallies.append(records.select(F.lit(dataset), F.lit(0), F.lit(1), F.col(DEFECT).isNotNull().cast("int")))
+        records = lake.bronze.read(dataset, schema_of(is_malformed=BOOLEAN))
+        tallies.append(records.select(F.lit(dataset), F.lit(0), F.lit(1), F.col("is_malformed").cast("int")))
     columns = ("dataset", "file_count", "row_count", "malformed_records")
     return sum_by(union_all(tally.toDF(*columns) for tally in tallies), "dataset")

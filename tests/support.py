@@ -22,6 +22,9 @@ Row = Sequence | Mapping
 
 SPECIFICATIONS = specifications()
 
+# Keeps small inputs in several partitions, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def arrow_table(schema: StructType, rows: Iterable[Row]) -> pa.Table:
     """Rows as tuples, or as dictionaries in which missing columns are null."""
@@ -53,6 +56,14 @@ def add_part(folder: Path, table: str, rows: Iterable[Row]) -> None:
     pq.write_table(arrow_table(SCHEMAS[table], rows), directory / f"part-{len(list(directory.iterdir()))}.parquet")
 
 
+def write_csv_files(folder: Path, files: Iterable[tuple[int, str, str]]) -> str:
+    """Lay out packed CSV files as a raw folder with one subfolder per data set."""
+    for file_id, dataset, text in files:
+        (folder / dataset).mkdir(parents=True, exist_ok=True)
+        (folder / dataset / f"export {file_id}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB over a folder of exports."""
     with duckdb.connect() as connection:
