@@ -37,7 +37,7 @@ def nearest_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Colu
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int = 2) -> Column:
     """A quotient of integers to ``digits`` decimals; null if the denominator is 0."""
-    return nearest_quotient(wide(numerator) * 10**digits, denominator) / 10**digits
+    return nearest_quotient(wide(numerator) * 10**digits, wide(denominator)) / 10**digits
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column:

@@ -33,7 +33,8 @@ def arrow_table(schema: StructType, rows: Iterable[Row]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Row]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(StructType.fromDDL(schema) if isinstance(schema, str) else schema, rows))
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(declared, rows), declared)
 
 
 def tables(spark: SparkSession, **rows: Iterable[Row]) -> dict[str, DataFrame]:

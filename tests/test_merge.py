@@ -4,13 +4,13 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from marketlake.operators.merge import KeyedTable
 from marketlake.sources import storage
+from marketlake.sources.catalog import INT, TEXT, schema_of
 from tests.support import file_stamps, frame, rows_of
 
-SCHEMA = StructType.fromDDL("id string, version int, text string, month string")
+SCHEMA = schema_of(id=TEXT, version=INT, text=TEXT, month=TEXT)
 STORED = [("a", None, "first", "2024-01"), ("b", 5, "first", "2024-01"), ("c", 1, "first", "2024-02")]
 CHANGES = [
     ("a", 1, "second", "2024-01"),
