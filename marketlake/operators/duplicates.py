@@ -6,7 +6,9 @@ shuffle, so a key with a billion rows sends on one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import ColumnOrName, as_column
@@ -26,6 +28,16 @@ def best_per_key(rows: DataFrame, key: str, *preference: ColumnOrName) -> DataFr
     return best.select(*(name if name == key else F.col("_best")[name].alias(name) for name in rows.columns))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand in for a row, so that comparing rows shuffles 16 bytes of each.
+
+    Among a trillion rows, the chance that any two different ones agree is about one in 10**15.
+    """
+    # The hash skips nulls, so each value is preceded by whether it is there.
+    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Null equals null."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.operators.duplicates import best_per_key
 from marketlake.sources import storage
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,14 @@ class KeyedTable:
         """
         self.prepare()
         stored = self.read()
-        winners = materialize(self._newer_than_stored(changes, stored), "merge")
-        touched = self._partitions_of(winners)
-        if not touched:
-            return
-        neighbours = stored.where(F.col(self.partition).isin(touched)).join(winners, self.key, "left_anti")
-        rewritten = neighbours.unionByName(winners).hint("rebalance", self.partition)
-        rewritten.write.mode("overwrite").parquet(self._journal)
+        with scratch_scope(self.spark):
+            winners = materialize(self._newer_than_stored(changes, stored), "merge")
+            touched = self._partitions_of(winners)
+            if not touched:
+                return
+            neighbours = stored.where(F.col(self.partition).isin(touched)).join(winners, self.key, "left_anti")
+            rewritten = neighbours.unionByName(winners).hint("rebalance", self.partition)
+            rewritten.write.mode("overwrite").parquet(self._journal)
         self._apply_journal()
 
     def append_new(self, rows: DataFrame) -> None:
@@ -69,12 +70,13 @@ class KeyedTable:
         """
         self.prepare()
         stored = self.read()
-        arrivals = materialize(rows, "append")
-        is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
-        versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
-        known = self._among(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals)
-        new_rows = arrivals.join(known, self.key, "left_anti").hint("rebalance", self.partition)
-        new_rows.write.partitionBy(self.partition).mode("append").parquet(self.path)
+        with scratch_scope(self.spark):
+            arrivals = materialize(rows, "append")
+            is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
+            versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
+            known = self._among(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals)
+            new_rows = arrivals.join(known, self.key, "left_anti").hint("rebalance", self.partition)
+            new_rows.write.partitionBy(self.partition).mode("append").parquet(self.path)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marketlake.operators.duplicates import COPIES, count_copies
+from marketlake.operators.duplicates import COPIES, count_copies, fingerprint
 from marketlake.operators.frames import aggregate_into_rows, union_all, with_blank_rows
 
 
@@ -35,7 +37,8 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, **aggrega
 def duplicate_counts(rows: DataFrame) -> DataFrame:
     """One row: ``row_count``, and the ``duplicate_rows`` that repeat another in every column."""
     row_count = F.zeroifnull(F.sum(COPIES))
-    return count_copies(rows).agg(row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows"))
+    versions = count_copies(rows.select(*fingerprint(rows.columns)))
+    return versions.agg(row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows"))
 
 
 def key_repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -43,14 +46,15 @@ def key_repeats(rows: DataFrame, key: str) -> DataFrame:
 
     ``duplicated_keys`` occur more than once; ``conflicting_keys`` do so on rows that differ.
     """
-    versions = count_copies(rows.where(F.col(key).isNotNull()))
-    per_key = versions.groupBy(key).agg(F.sum(COPIES).alias("rows"), F.count("*").alias("versions"))
+    keyed = rows.where(F.col(key).isNotNull()).select(key, *fingerprint(rows.columns))
+    differs = reduce(or_, (F.min(half) != F.max(half) for half in keyed.columns[1:]))
+    per_key = keyed.groupBy(key).agg(F.count("*").alias("rows"), differs.alias("differs"))
     n_rows = F.zeroifnull(F.sum("rows"))
     return per_key.agg(
         n_rows.alias("n_rows"),
         F.count_if(F.col("rows") > 1).alias("duplicated_keys"),
         (n_rows - F.count("*")).alias("surplus_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
+        F.count_if("differs").alias("conflicting_keys"),
     )
 
 

@@ -12,46 +12,51 @@ from marketlake.operators.frames import union_all
 from marketlake.operators.profiling import null_counts
 from marketlake.quality.rules import referential_integrity
 from marketlake.sources.catalog import SOURCE_SCHEMAS, SOURCE_TABLES
-from marketlake.sources.csv_fields import DEFECT, defects_of, infer_types, parse_records, rows_of
+from marketlake.sources.csv_fields import DEFECT, infer_types, parse_records
 from marketlake.sources.delivery import Delivery
 from marketlake.sources.lake import Lake
-from marketlake.sources.scratch import materialize
-from marketlake.sources.tables import Tables
+from marketlake.sources.scratch import scratch_scope
+from marketlake.sources.tables import LazyTables, Tables
 from marketlake.threads import run_together
 
 MALFORMED_RECORDS = "csv_records"
 ORPHAN_LINES = "bronze_orphan_lines"
 
 
-def parse_delivery(delivery: Delivery, datasets: Sequence[str] = SOURCE_TABLES) -> DataFrame:
-    """The records of these data sets, each parsed by its declared schema."""
-    return parse_records(delivery.records(datasets), {dataset: SOURCE_SCHEMAS[dataset] for dataset in datasets})
+def parse_dataset(delivery: Delivery, dataset: str) -> DataFrame:
+    """The records of one data set: their ``file_id``, the declared columns, and the ``defect`` of malformed ones."""
+    return parse_records(delivery.records([dataset]), SOURCE_SCHEMAS[dataset])
 
 
-def bronze_rows(parsed: DataFrame, dataset: str) -> DataFrame:
-    """A data set's declared columns, traced by the ``file_id`` of each row and an ``is_malformed`` flag."""
-    rows = rows_of(parsed, dataset, SOURCE_SCHEMAS[dataset])
-    return rows.withColumn("is_malformed", F.col(DEFECT).isNotNull()).drop(DEFECT)
+def parse_delivery(delivery: Delivery, datasets: Sequence[str] = SOURCE_TABLES) -> Tables:
+    """``parse_dataset`` for several data sets, reading every file once."""
+    records = delivery.records_by_dataset(datasets)
+    return LazyTables(datasets, lambda dataset: parse_records(records[dataset], SOURCE_SCHEMAS[dataset]))
+
+
+def malformed_records(parsed: Tables) -> DataFrame:
+    """The malformed records of parsed or stored tables, with their file, data set, reason and raw text."""
+    return union_all(
+        rows.where(F.col(DEFECT).isNotNull()).select("file_id", F.lit(dataset).alias("dataset"), f"{DEFECT}.*")
+        for dataset, rows in parsed.items()
+    )
 
 
 def write_bronze(delivery: Delivery, lake: Lake, datasets: Sequence[str] = SOURCE_TABLES, part: str = "") -> Tables:
     """Replace bronze tables and the quarantine, or the subfolder ``part`` of each. Returns the tables as stored.
 
-    The delivery is read and parsed once, however its data sets are mixed. Malformed records stay in
-    their table and are also copied to the quarantine with their raw text.
+    Malformed records stay in their table, from where they are copied to the quarantine, so nothing is parsed twice.
     """
-    parsed = materialize(parse_delivery(delivery, datasets), "parsed-records", partition_by="dataset")
+    with scratch_scope(lake.spark):
+        parsed = parse_delivery(delivery, datasets)
 
-    def write(dataset: str) -> DataFrame:
-        return lake.bronze.write(f"{dataset}/{part}", bronze_rows(parsed, dataset))
+        def write(dataset: str) -> tuple[str, DataFrame]:
+            return dataset, lake.bronze.write(f"{dataset}/{part}", parsed[dataset])
 
-    with lake.bronze.rebuilding():
-        *stored, _ = run_together(
-            lake.spark,
-            *(partial(write, dataset) for dataset in datasets),
-            lambda: lake.quarantine.write(f"{MALFORMED_RECORDS}/{part}", defects_of(parsed)),
-        )
-    return dict(zip(datasets, stored, strict=True))
+        with lake.bronze.rebuilding():
+            stored = dict(run_together(lake.spark, *(partial(write, dataset) for dataset in datasets)))
+            lake.quarantine.write(f"{MALFORMED_RECORDS}/{part}", malformed_records(stored))
+    return stored
 
 
 def load_bronze(delivery: Delivery, lake: Lake) -> Tables:
@@ -64,7 +69,7 @@ def load_bronze(delivery: Delivery, lake: Lake) -> Tables:
 def arrivals(stored: Tables) -> DataFrame:
     """Rows, nulls and malformed records for every declared column of the tables that ``load_bronze`` returns."""
     return union_all(
-        null_counts(rows, SOURCE_SCHEMAS[dataset].names, malformed_records=F.count_if("is_malformed")).select(
+        null_counts(rows, SOURCE_SCHEMAS[dataset].names, malformed_records=F.count(f"{DEFECT}.reason")).select(
             F.lit(dataset).alias("dataset"), "*"
         )
         for dataset, rows in stored.items()

@@ -12,6 +12,7 @@ from marketlake.operators.frames import union_all, with_blank_rows
 from marketlake.plans.marts import MARTS, DataSet
 from marketlake.silver.shop import Shop
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import scratch_scope
 from marketlake.threads import run_together
 
 
@@ -35,9 +36,10 @@ def build_mart(lake: Lake, mart: str) -> DataFrame:
             F.col(dataset.control_column).cast("decimal(38,2)").alias("control"),
         )
 
-    datasets = MARTS[mart].datasets(Shop.from_silver(lake))
-    with layer.rebuilding():
-        stored = run_together(lake.spark, *(partial(write, dataset) for dataset in datasets))
+    with scratch_scope(lake.spark):
+        datasets = MARTS[mart].datasets(Shop.from_silver(lake))
+        with layer.rebuilding():
+            stored = run_together(lake.spark, *(partial(write, dataset) for dataset in datasets))
     return (
         with_blank_rows(union_all(stored), "dataset", (dataset.name for dataset in datasets))
         .groupBy("dataset")

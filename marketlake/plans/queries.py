@@ -14,7 +14,7 @@ from marketlake.plans.gold import build_mart
 from marketlake.plans.marts import MARTS
 from marketlake.plans.silver import build_silver, write_silver
 from marketlake.silver.shop import Shop
-from marketlake.sources.csv_fields import defects_of
+from marketlake.sources.csv_fields import DEFECT
 from marketlake.sources.delivery import open_delivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
@@ -32,12 +32,13 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_reviews_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered reviews with their file, their comments intact, and a flag on malformed records."""
-    return bronze.bronze_rows(bronze.parse_delivery(open_delivery(spark, folder), ["order_reviews"]), "order_reviews")
+    reviews = bronze.parse_dataset(open_delivery(spark, folder), "order_reviews")
+    return reviews.withColumn("is_malformed", F.col(DEFECT).isNotNull()).drop(DEFECT)
 
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine a delivery's malformed records and list them with the reason, for repair at the source."""
-    malformed = defects_of(bronze.parse_delivery(open_delivery(spark, folder)))
+    malformed = bronze.malformed_records(bronze.parse_delivery(open_delivery(spark, folder)))
     return Lake.temporary(spark).quarantine.write(bronze.MALFORMED_RECORDS, malformed).drop("raw_record")
 
 

@@ -11,10 +11,11 @@ from marketlake.operators.joins import lookup
 from marketlake.quality.rules import is_impossible_freight, is_impossible_price
 from marketlake.silver.cleaning import CLEANING
 from marketlake.sources.lake import Lake
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, scratch_scope
 from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
 
+ACCEPTED = "accepted"
 ACCEPTED_LINES = "accepted_order_items"
 REJECTED_LINES = "rejected_order_items"
 
@@ -30,31 +31,33 @@ def assess_lines(bronze: Tables) -> DataFrame:
         .when(is_impossible_freight(), "bad_freight")
         .when(F.col("in_products").isNull(), "unknown_product")
         .when(F.col("in_sellers").isNull(), "unknown_seller")
-        .otherwise("accepted")
+        .otherwise(ACCEPTED)
     )
     return lines.withColumn("verdict", verdict).drop("in_products", "in_sellers")
 
 
+def _held_back(assessed: DataFrame) -> DataFrame:
+    """Every copy of the unsound lines, and all copies but one of the sound ones."""
+    is_sound = F.col("verdict") == ACCEPTED
+    verdict = F.when(is_sound, "duplicate").otherwise(F.col("verdict"))
+    return restore_copies(assessed.withColumns({"verdict": verdict, COPIES: F.col(COPIES) - is_sound.cast("int")}))
+
+
 def gate_lines(bronze: Tables, lake: Lake) -> DataFrame:
     """Write accepted lines to silver and all others to the quarantine, replacing both.
 
     Returns the number of written lines and their summed price for each verdict.
     """
-    assessed = materialize(assess_lines(bronze), "assessed-lines")
-    is_sound = F.col("verdict") == "accepted"
-    held_back = assessed.withColumns(
-        {
-            "verdict": F.when(is_sound, "duplicate").otherwise(F.col("verdict")),
-            COPIES: F.col(COPIES) - is_sound.cast("int"),
-        }
-    )
-    accepted, rejected = run_together(
-        lake.spark,
-        lambda: lake.silver.write(ACCEPTED_LINES, assessed.where(is_sound).drop("verdict", COPIES)),
-        lambda: lake.quarantine.write(REJECTED_LINES, restore_copies(held_back)),
-    )
+    with scratch_scope(lake.spark):
+        assessed = materialize(assess_lines(bronze), "assessed-lines")
+        sound = assessed.where(F.col("verdict") == ACCEPTED).drop("verdict", COPIES)
+        accepted, rejected = run_together(
+            lake.spark,
+            lambda: lake.silver.write(ACCEPTED_LINES, sound),
+            lambda: lake.quarantine.write(REJECTED_LINES, _held_back(assessed)),
+        )
     return (
-        accepted.withColumn("verdict", F.lit("accepted"))
+        accepted.withColumn("verdict", F.lit(ACCEPTED))
         .unionByName(rejected)
         .groupBy("verdict")
         .agg(F.count("*").alias("row_count"), amount(F.zeroifnull(F.sum(cents("price")))).alias("price_total"))

@@ -7,7 +7,6 @@ lose their leading zero, and lets one bad value change a column's type.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -18,7 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, BOOLEAN, TIMESTAMP = StringType(), BooleanType(), TimestampNTZType()
+TEXT, TIMESTAMP = StringType(), TimestampNTZType()
 INT, BIGINT, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 

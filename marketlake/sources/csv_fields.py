@@ -1,105 +1,67 @@
-"""Reading raw CSV records with their declared schemas, and inferring types to check the declarations.
-
-Records of all data sets are handled in one pass, each by the schema that its ``dataset`` names.
-"""
+"""Reading raw CSV records with a declared schema, and inferring types to check the declaration."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.parsing import TEXT_SHAPES, read_as
 from marketlake.operators.frames import literal_rows
+from marketlake.sources.catalog import INT, TEXT, schema_of
 
 DEFECT = "defect"
-
-Schemas = Mapping[str, StructType]
+DEFECT_SCHEMA = schema_of(first_field=TEXT, field_count=INT, reason=TEXT, raw_record=TEXT)
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^",]++'
 
 
-def _slot(position: int, type_name: str = "string") -> str:
-    """The column that holds the field at a position, counted from 0, as a type."""
-    return f"{type_name}_{position}"
-
-
-def _text_slots(schemas: Schemas) -> list[str]:
-    return [_slot(position) for position in range(max(map(len, schemas.values())))]
-
-
-def _with_text_fields(records: DataFrame, schemas: Schemas) -> DataFrame:
-    """Add the fields as text. Empty and missing ones are null."""
-    fields = F.from_csv("raw_record", ", ".join(f"{name} string" for name in _text_slots(schemas)), _DIALECT)
+def _with_text_fields(records: DataFrame, width: int) -> tuple[DataFrame, list[str]]:
+    """The records with their first ``width`` fields as text, null if empty or missing, and the fields' names."""
+    names = [f"_text_{position}" for position in range(width)]
+    fields = F.from_csv("raw_record", ", ".join(f"{name} string" for name in names), _DIALECT)
     # Behind a generator the record is parsed once; as a projection it would be once per use in a filter.
-    return records.select("*", F.inline(F.array(fields)))
-
+    return records.select("*", F.inline(F.array(fields))), names
 
-def _of_dataset(values: Mapping[str, object]) -> Column:
-    return F.coalesce(*(F.when(F.col("dataset") == dataset, F.lit(value)) for dataset, value in values.items()))
 
+def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records of one data set as their ``file_id``, the declared columns and their ``defect``.
 
-def parse_records(records: DataFrame, schemas: Schemas) -> DataFrame:
-    """Parse every record, for ``rows_of`` and ``defects_of`` to pick from.
-
-    ``defect`` is null for a sound record. For a malformed one it holds the ``first_field``,
-    ``field_count``, ``reason`` and ``raw_record``.
+    Missing and unreadable fields are null, and surplus fields are dropped. ``defect`` is null for a
+    sound record; for a malformed one it says what is wrong and keeps the raw text.
     """
-    datasets_by_slot = defaultdict(list)
-    for dataset, schema in schemas.items():
-        for position, field in enumerate(schema):
-            if (type_name := field.dataType.simpleString()) != "string":
-                datasets_by_slot[position, type_name].append(dataset)
-
-    values, failures = {}, []
-    for (position, type_name), datasets in datasets_by_slot.items():
-        is_due = F.col("dataset").isin(datasets) & F.col(_slot(position)).isNotNull()
-        values[_slot(position, type_name)] = F.when(is_due, read_as(_slot(position), type_name))
-        failures.append(is_due & F.col(_slot(position, type_name)).isNull())
+    fields, texts = _with_text_fields(records, len(schema))
+    columns = list(zip(texts, schema, strict=True))
+    values = {column.name: read_as(text, column.dataType.simpleString()) for text, column in columns}
+    failures = (F.col(text).isNotNull() & F.isnull(column.name) for text, column in columns if column.dataType != TEXT)
 
     field_count = F.length(F.regexp_replace("raw_record", _ALL_BUT_SEPARATORS, "")) + 1
-    width = _of_dataset({dataset: len(schema) for dataset, schema in schemas.items()})
     reason = (
-        F.when(F.col("field_count") < F.col("width"), "too_few_fields")
-        .when(F.col("field_count") > F.col("width"), "too_many_fields")
+        F.when(F.col("field_count") < len(schema), "too_few_fields")
+        .when(F.col("field_count") > len(schema), "too_many_fields")
         .when(reduce(or_, failures, F.lit(False)), "unreadable_value")
     )
-    defect = F.struct(F.col(_slot(0)).alias("first_field"), "field_count", "reason", "raw_record")
+    defect = F.when(F.col("reason").isNotNull(), F.struct(*DEFECT_SCHEMA.names))
     return (
-        _with_text_fields(records.withColumns({"field_count": field_count, "width": width}), schemas)
-        .withColumns(values)
+        fields.withColumns({**values, "first_field": F.col(texts[0]), "field_count": field_count})
         .withColumn("reason", reason)
-        .withColumn(DEFECT, F.when(F.col("reason").isNotNull(), defect))
-        .select("dataset", "file_id", *_text_slots(schemas), *values, DEFECT)
+        .select("file_id", *schema.names, defect.alias(DEFECT))
     )
 
 
-def rows_of(parsed: DataFrame, dataset: str, schema: StructType) -> DataFrame:
-    """The parsed records of one data set: their ``file_id``, the declared columns and their ``defect``.
+def infer_types(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """For each declared column, the narrowest type that fits all its values and whether that is the declared one.
 
-    Missing and unreadable fields are null, and surplus fields are dropped.
+    Records of all data sets are examined in one pass, each by the schema that its ``dataset`` names.
     """
-    columns = (F.col(_slot(index, field.dataType.simpleString())).alias(field.name) for index, field in enumerate(schema))
-    return parsed.where(F.col("dataset") == dataset).select("file_id", *columns, DEFECT)
-
-
-def defects_of(parsed: DataFrame) -> DataFrame:
-    """The malformed ones among parsed records."""
-    return parsed.where(F.col(DEFECT).isNotNull()).select("file_id", "dataset", f"{DEFECT}.*")
-
-
-def infer_types(records: DataFrame, schemas: Schemas) -> DataFrame:
-    """For each declared column, the narrowest type that fits all its values and whether that is the declared one."""
-    cells = _with_text_fields(records, schemas).select(
-        "dataset", F.posexplode(F.array(*_text_slots(schemas))).alias("index", "text")
-    )
+    fields, texts = _with_text_fields(records, max(map(len, schemas.values())))
+    cells = fields.select("dataset", F.posexplode(F.array(*texts)).alias("index", "text"))
     fits = (F.when(F.bool_and(read_as("text", name).isNotNull()), name) for name in TEXT_SHAPES)
     found = cells.where(F.col("text").isNotNull()).groupBy("dataset", "index").agg(F.coalesce(*fits).alias("inferred"))
     declared = literal_rows(

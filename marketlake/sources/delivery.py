@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marketlake.sources import storage
 from marketlake.sources.catalog import SOURCE_TABLES
 from marketlake.sources.csv_records import WHOLE_FILE_BYTES, records_of_files, records_of_texts
-from marketlake.sources.tables import export_path, open_exports
+from marketlake.sources.scratch import materialize
+from marketlake.sources.tables import Tables, export_path, open_exports
 
 # The word by which the name of a file or folder shows its data set.
 NAME_KEYWORDS = {table: table for table in SOURCE_TABLES} | {
@@ -30,6 +31,9 @@ class Delivery(Protocol):
     def records(self, datasets: Sequence[str]) -> DataFrame:
         """The ``dataset``, ``file_id`` and ``raw_record`` of every record of these data sets."""
 
+    def records_by_dataset(self, datasets: Sequence[str]) -> Tables:
+        """The same records as one frame per data set, none of which reads the files of another."""
+
 
 @dataclass(frozen=True)
 class PackedDelivery:
@@ -46,6 +50,11 @@ class PackedDelivery:
         """The records of these data sets."""
         return records_of_texts(self.files.where(F.col("dataset").isin(*datasets)))
 
+    def records_by_dataset(self, datasets: Sequence[str]) -> Tables:
+        """The records of each data set. The table mixes them, so one pass first sorts them out on scratch space."""
+        records = materialize(self.records(datasets), "records", partition_by="dataset")
+        return {dataset: records.where(F.col("dataset") == dataset) for dataset in datasets}
+
 
 @dataclass(frozen=True)
 class LooseDelivery:
@@ -64,6 +73,10 @@ class LooseDelivery:
         paths = {dataset: self.paths.get(dataset, ()) for dataset in datasets}
         return records_of_files(self.spark, paths, self.whole_file_bytes)
 
+    def records_by_dataset(self, datasets: Sequence[str]) -> Tables:
+        """The records of each data set, straight from its files."""
+        return {dataset: self.records([dataset]) for dataset in datasets}
+
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The delivery in a raw folder.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from marketlake.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -27,11 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders taken within a block when it ends. For jobs that store their results elsewhere."""
+    with storage.temporary_folder(spark, shared_folder(spark), "job") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    """A new folder on shared storage that lasts as long as the ``scratch_scope``, or else the application."""
+    if scope := _scope_folder.get():
+        return storage.new_folder(spark, scope, purpose)
+    return storage.new_folder(spark, shared_folder(spark), purpose, remove_on_exit=True)
 
 
 def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,13 +30,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. An existing path is refused."""
+def new_folder(spark: SparkSession, parent: str, prefix: str, *, remove_on_exit: bool = False) -> str:
+    """Make a folder with a fresh name in ``parent``. It can be set to go away when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if remove_on_exit:
+        file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A ``new_folder`` that goes away, with all that was put in it, when the block ends."""
+    path = new_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.operators.frames import sum_by, union_all
 from marketlake.plans.bronze import write_bronze
 from marketlake.sources import storage
-from marketlake.sources.catalog import BIGINT, BOOLEAN, SOURCE_TABLES, TEXT, schema_of
+from marketlake.sources.catalog import BIGINT, SOURCE_TABLES, TEXT, schema_of
+from marketlake.sources.csv_fields import DEFECT, DEFECT_SCHEMA
 from marketlake.sources.delivery import Delivery, LooseDelivery, PackedDelivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import export_path
@@ -71,8 +72,9 @@ def loaded_so_far(lake: Lake) -> DataFrame:
     """Files, stored records and malformed records of each data set that has received a file."""
     arrivals = lake.reports.read(ARRIVALS, schema_of(dataset=TEXT, file_count=BIGINT))
     tallies = [arrivals.select("dataset", "file_count", F.lit(0), F.lit(0))]
+    is_malformed = F.col(f"{DEFECT}.reason").isNotNull()
     for dataset in SOURCE_TABLES:
-        records = lake.bronze.read(dataset, schema_of(is_malformed=BOOLEAN))
-        tallies.append(records.select(F.lit(dataset), F.lit(0), F.lit(1), F.col("is_malformed").cast("int")))
+        records = lake.bronze.read(dataset, schema_of(**{DEFECT: DEFECT_SCHEMA}))
+        tallies.append(records.select(F.lit(dataset), F.lit(0), F.lit(1), is_malformed.cast("int")))
     columns = ("dataset", "file_count", "row_count", "malformed_records")
     return sum_by(union_all(tally.toDF(*columns) for tally in tallies), "dataset")

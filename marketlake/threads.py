@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,9 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions side by side, so that small tables and last tasks do not leave the cluster idle.
 
-    The actions inherit the caller's job group and tags. All have ended when this returns their
-    results in order or raises the first one's error, so nothing keeps writing after a failure.
+    The actions inherit the caller's job group, tags and scratch scope. All have ended when this returns
+    their results in order or raises the first one's error, so nothing keeps writing after a failure.
     """
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -5,10 +5,10 @@ import io
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.plans.bronze import bronze_rows, inferred_schemas, parse_delivery
+from marketlake.plans.bronze import inferred_schemas, malformed_records, parse_dataset, parse_delivery
 from marketlake.sources.catalog import SCHEMAS, SOURCE_SCHEMAS
-from marketlake.sources.csv_fields import defects_of
 from marketlake.sources.delivery import LooseDelivery, PackedDelivery, open_delivery
 from tests.awkward_shop import COMMENTS, awkward_tables
 from tests.support import frame, rows_of, session_settings, write_csv_files
@@ -24,15 +24,15 @@ def test_comments_come_back_as_they_were_written(spark):
     comments = [*COMMENTS, "\r", "a\rb", "\x00", " ", '","', 'linha "um",\n' * 20_000]
     text = io.StringIO()
     csv.writer(text).writerows((comment, "o1", "5", comment, comment, "", "") for comment in comments)
-    reviews = bronze_rows(parse_delivery(packed(spark, "order_reviews", text.getvalue())), "order_reviews")
-    read = reviews.select("review_id", "review_comment_title", "review_comment_message", "is_malformed")
+    reviews = parse_dataset(packed(spark, "order_reviews", text.getvalue()), "order_reviews")
+    read = reviews.select("review_id", "review_comment_title", "review_comment_message", F.isnotnull("defect"))
     assert rows_of(read) == rows_of((*[comment or None] * 3, False) for comment in comments)
 
 
 def test_malformed_records_stay_and_are_reported_with_their_text(spark):
     records = ["o1,1,boleto,1,9.5", "o2,1", 'o3,1,"a,b",1,9.5,', "o4,um,boleto,1,9.5", '"",,,,', "#o5,2,,,", " "]
     parsed = parse_delivery(packed(spark, "order_payments", "\r\n".join(records)))
-    assert rows_of(bronze_rows(parsed, "order_payments").drop("file_id")) == [
+    assert rows_of(parsed["order_payments"].withColumn("defect", F.isnotnull("defect")).drop("file_id")) == [
         (" ", None, None, None, None, True),
         ("#o5", 2, None, None, None, False),
         ("o1", 1, "boleto", 1, 9.5, False),
@@ -41,7 +41,7 @@ def test_malformed_records_stay_and_are_reported_with_their_text(spark):
         ("o4", None, "boleto", 1, 9.5, True),
         (None, None, None, None, None, False),
     ]
-    assert rows_of(defects_of(parsed).drop("file_id", "dataset")) == [
+    assert rows_of(malformed_records(parsed).drop("file_id", "dataset")) == [
         (" ", 1, "too_few_fields", records[6]),
         ("o2", 2, "too_few_fields", records[1]),
         ("o3", 6, "too_many_fields", records[2]),
@@ -52,7 +52,7 @@ def test_malformed_records_stay_and_are_reported_with_their_text(spark):
 def test_wall_clock_times_are_not_moved_by_the_session_zone(spark):
     delivery = packed(spark, "order_items", "o1,1,p1,s1,2023-03-12 02:30:00,1,1")
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        line = bronze_rows(parse_delivery(delivery), "order_items").first()
+        line = parse_dataset(delivery, "order_items").first()
     assert line.shipping_limit_date == datetime(2023, 3, 12, 2, 30)
 
 
