@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.exact import amount, cents, exact_mean, mean_amount, percent
 from marketlake.functions.geography import region_of
-from marketlake.functions.orders import SEGMENT_STATUSES
+from marketlake.functions.orders import is_standing
 from marketlake.operators.frames import sum_by
 from marketlake.operators.summaries import total_of
 from marketlake.silver.shop import Shop
@@ -62,7 +62,7 @@ def per_order(shop: Shop) -> DataFrame:
 
 def basket_by_mix(shop: Shop) -> DataFrame:
     """The mean basket by combination of payment types and overall, without cancelled or unavailable orders."""
-    standing = shop.table("shop_orders", ~F.col("order_status").isin(*SEGMENT_STATUSES["excluded"]))
+    standing = shop.table("shop_orders", is_standing())
     baskets = payment_totals(shop.payments).join(standing.select("order_id"), "order_id")
     return (
         _paid_by(baskets, "payment_types")

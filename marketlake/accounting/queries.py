@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.accounting import payments, revenue, tax
+from marketlake.accounting import cash, payments, revenue, tax
 from marketlake.silver.shop import Shop
 
 
@@ -46,6 +46,11 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.by_category(Shop.from_exports(spark, folder))
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in classes A, B and C by their part in recognised revenue, to decide which must never run out."""
+    return revenue.product_classes(revenue.recognised_lines(Shop.from_exports(spark, folder)))
+
+
 def vat_report(spark: SparkSession, folder: str) -> DataFrame:
     """The value-added tax within recognised revenue, by month and by the states it is owed to."""
     return tax.vat_by_route(Shop.from_exports(spark, folder))
@@ -61,6 +66,11 @@ def installments_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return payments.installments(Shop.from_exports(spark, folder))
 
 
+def installment_cash_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash that installments bring in each month, and how much customers still owe."""
+    return cash.installment_schedule(Shop.from_exports(spark, folder))
+
+
 def payments_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Payments reduced to one row per order, safe to join without counting anything twice."""
     return payments.per_order(Shop.from_exports(spark, folder))

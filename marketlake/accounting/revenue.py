@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_label
 from marketlake.functions.exact import amount, mean_amount, percent
+from marketlake.functions.labels import band
 from marketlake.functions.orders import ORDER_STATUSES, PURCHASED_AT, SEGMENT_STATUSES, revenue_segment
 from marketlake.operators.frames import sum_by, with_blank_rows
 from marketlake.operators.joins import lookup
-from marketlake.operators.ordered import with_global_rank
+from marketlake.operators.ordered import VALUES_PER_BLOCK, with_global_rank, with_total_before
 from marketlake.operators.summaries import total_of
 from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import line_totals
 
+# The best products up to 80% of revenue are class A, the next ones up to 95% class B.
+ABC_CUTS_PCT, ABC_CLASSES = (80, 95), ("A", "B", "C")
+
 _MEASURES = ("line_count", "priced_count", "price_cents", "freight_cents")
 
 
@@ -119,3 +123,21 @@ def seller_ranking(lines: DataFrame, sellers: DataFrame) -> DataFrame:
         mean_amount("price_cents", "priced_count").alias("prix_moyen"),
     )
     return with_global_rank(report, "rang", F.desc_nulls_last("ca_genere"), F.asc("seller_id"))
+
+
+def product_classes(lines: DataFrame) -> DataFrame:
+    """Every product with positive revenue, ranked by it, with the cumulative share and its ABC class.
+
+    The product that crosses a cut still belongs to the better class.
+    """
+    products = line_totals(lines, "product_id").select("product_id", "price_cents").where(F.col("price_cents") > 0)
+    ranked = with_global_rank(products, "rang", F.desc("price_cents"), F.asc("product_id"))
+    in_blocks = ranked.withColumn("block", F.floor(F.col("rang") / VALUES_PER_BLOCK))
+    total = ranked.agg(F.sum("price_cents")).scalar()
+    return with_total_before(in_blocks, "before", value="price_cents", block="block", order="rang").select(
+        "product_id",
+        "rang",
+        amount("price_cents").alias("revenue"),
+        percent(F.col("before") + F.col("price_cents"), total).alias("cumulative_share_pct"),
+        band(F.col("before") * 100.0 / total, ABC_CUTS_PCT, ABC_CLASSES).alias("abc_class"),
+    )

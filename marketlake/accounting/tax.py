@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_label
 from marketlake.functions.exact import amount, nearest_quotient, wide
-from marketlake.functions.geography import STATES
+from marketlake.functions.geography import valid_state
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.joins import lookup
 from marketlake.silver.shop import Shop
@@ -51,11 +51,6 @@ class TaxRates:
 STANDARD_RATES = TaxRates()
 
 
-def _valid_state(name: str) -> Column:
-    code = F.upper(F.trim(name))
-    return F.when(code.isin(*STATES), code).alias(name)
-
-
 def vat_by_route(shop: Shop, rates: TaxRates = STANDARD_RATES) -> DataFrame:
     """Tax by month of purchase, seller state and customer state, rounded once per row.
 
@@ -63,9 +58,9 @@ def vat_by_route(shop: Shop, rates: TaxRates = STANDARD_RATES) -> DataFrame:
     to a state. So ``gross_amount`` always adds up to recognised prices and freight.
     """
     orders = shop.with_customer(shop.delivered_orders).select(
-        "order_id", month_label(PURCHASED_AT).alias("month"), _valid_state("customer_state")
+        "order_id", month_label(PURCHASED_AT).alias("month"), valid_state("customer_state").alias("customer_state")
     )
-    sellers = shop.sellers.select("seller_id", _valid_state("seller_state"))
+    sellers = shop.sellers.select("seller_id", valid_state("seller_state").alias("seller_state"))
     lines = lookup(lookup(shop.lines, sellers, "seller_id"), orders, "order_id", how="inner")
 
     origin, destination = F.col("seller_state"), F.col("customer_state")

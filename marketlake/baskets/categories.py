@@ -20,18 +20,48 @@ MIN_BUNDLE_SUPPORT = Fraction(1, 1000)
 MIN_BUNDLE_BASKETS = 5
 
 
+def _mixes(shop: Shop) -> DataFrame:
+    """Each distinct set of ``categories`` with its ``count`` of baskets."""
+    return category_baskets(shop).groupBy("categories").count()
+
+
+def _pair_counts(mixes: DataFrame) -> DataFrame:
+    pairs = unfold_pairs(mixes.where(F.size("categories") > 1), "categories", "categorie_1", "categorie_2")
+    return pairs.groupBy("categorie_1", "categorie_2").agg(F.sum("count").alias("achetes_ensemble"))
+
+
 def affinity(shop: Shop) -> DataFrame:
     """The number of baskets that hold each pair of categories, strongest first.
 
     Lines are never joined to each other. Equal baskets are counted first, and only each distinct
     set of categories, which the fixed list of translations keeps short, is unfolded into pairs.
     """
-    mixes = category_baskets(shop).where(F.size("categories") > 1).groupBy("categories").count()
+    return _pair_counts(_mixes(shop)).orderBy(F.desc("achetes_ensemble"), "categorie_1", "categorie_2")
+
+
+def cross_sell_rules(shop: Shop, min_baskets: int = MIN_BUNDLE_BASKETS) -> DataFrame:
+    """For categories that share ``min_baskets``, each way round: who buys one also buys the other.
+
+    ``confidence`` is the share of the first category's baskets that hold the second. ``lift`` sets
+    that against the second's share of all baskets, so two bestsellers that meet by chance score 1.
+    """
+    mixes = materialize(_mixes(shop), "category-mixes")
+    sold = mixes.select(F.explode("categories").alias("name"), "count").groupBy("name").sum("count")
+    both_ways = F.stack(F.lit(2), "categorie_1", "categorie_2", "categorie_2", "categorie_1")
+    confidence = F.col("basket_count") / F.col("with_first")
     return (
-        unfold_pairs(mixes, "categories", "categorie_1", "categorie_2")
-        .groupBy("categorie_1", "categorie_2")
-        .agg(F.sum("count").alias("achetes_ensemble"))
-        .orderBy(F.desc("achetes_ensemble"), "categorie_1", "categorie_2")
+        _pair_counts(mixes)
+        .select(both_ways.alias("category", "suggested_category"), F.col("achetes_ensemble").alias("basket_count"))
+        .where(F.col("basket_count") >= min_baskets)
+        .join(sold.toDF("category", "with_first"), "category")
+        .join(sold.toDF("suggested_category", "with_second"), "suggested_category")
+        .select(
+            "category",
+            "suggested_category",
+            "basket_count",
+            confidence.alias("confidence"),
+            (confidence * mixes.agg(F.sum("count")).scalar() / F.col("with_second")).alias("lift"),
+        )
     )
 
 

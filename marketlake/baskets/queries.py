@@ -18,6 +18,11 @@ def affinity_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return categories.affinity_histogram(category_affinity(spark, folder))
 
 
+def category_cross_sell_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which category to offer to the buyers of another, telling real affinity from mere popularity."""
+    return categories.cross_sell_rules(Shop.from_exports(spark, folder))
+
+
 def frequent_category_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of categories, of any size, that sell together often enough to offer as a bundle."""
     return categories.frequent_bundles(Shop.from_exports(spark, folder))

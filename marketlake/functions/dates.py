@@ -1,4 +1,4 @@
-"""Text forms of wall-clock timestamps that do not depend on the session's time zone."""
+"""Months, durations and text forms of wall-clock timestamps. None depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -13,6 +13,16 @@ def month_label(timestamp: ColumnOrName) -> Column:
     return F.substring_index(as_column(timestamp).cast("date").cast("string"), "-", 2)
 
 
+def month_start(timestamp: ColumnOrName) -> Column:
+    """The first day of the month."""
+    return F.trunc(as_column(timestamp).cast("date"), "month")
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds on the wall clock from one time to another."""
+    return (as_column(end) - as_column(start)).cast("bigint")
+
+
 def iso_seconds(timestamp: ColumnOrName) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss``.
 

@@ -28,11 +28,16 @@ def wide(integer: ColumnOrName) -> Column:
     return as_column(integer).cast("decimal(38,0)")
 
 
+def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """A quotient of integers without its remainder. Unlike ``/``, it does not pass through a double."""
+    return F.call_function("div", as_column(numerator), as_column(denominator))
+
+
 def nearest_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The integer nearest to a quotient of integers; null if the denominator is 0."""
     top, bottom = as_column(numerator), as_column(denominator)
     half_step = F.when(top < 0, -1).otherwise(1) * F.abs(bottom)
-    return F.when(bottom != 0, F.call_function("div", top * 2 + half_step, bottom * 2))
+    return F.when(bottom != 0, whole_quotient(top * 2 + half_step, bottom * 2))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int = 2) -> Column:

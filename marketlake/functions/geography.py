@@ -25,6 +25,12 @@ LONGITUDE_RANGE = (-73.9, -34.8)
 EARTH_RADIUS_KM = 6371.0
 
 
+def valid_state(state: ColumnOrName) -> Column:
+    """A state code in its official spelling, whatever its case and padding; null if it names no state."""
+    code = F.upper(F.trim(state))
+    return F.when(code.isin(*STATES), code)
+
+
 def region_of(state: ColumnOrName) -> Column:
     """The region of a state code; null for anything else."""
     return label_of(state, REGION_STATES)

@@ -34,6 +34,11 @@ def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
 
 
+def is_standing() -> Column:
+    """Whether the order has a status, and one that does not exclude it from revenue."""
+    return ~F.col("order_status").isin(*SEGMENT_STATUSES["excluded"])
+
+
 def delivery_days() -> Column:
     """Calendar days from purchase to delivery."""
     return F.datediff(DELIVERED_AT, PURCHASED_AT)

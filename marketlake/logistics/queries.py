@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.logistics import delivery, freight
+from marketlake.logistics import delivery, freight, stages
 from marketlake.silver.shop import Shop
 from marketlake.sources.tables import open_exports
 
@@ -29,6 +29,11 @@ def late_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_days(Shop.from_exports(spark, folder))
 
 
+def delivery_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long approval, dispatch and transport take each month, to see in which stage late orders lose time."""
+    return stages.stage_times(Shop.from_exports(spark, folder))
+
+
 def performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time and punctuality for each customer state."""
     return delivery.by_customer_state(Shop.from_exports(spark, folder))
@@ -44,6 +49,11 @@ def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.by_seller(Shop.from_exports(spark, folder))
 
 
+def seller_dispatch_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each seller misses the shipping deadline, to tell their lateness from the carrier's."""
+    return stages.dispatch_by_seller(Shop.from_exports(spark, folder))
+
+
 def shipping_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, distance and delivery time on each route between two states."""
     bronze = open_exports(spark, folder)

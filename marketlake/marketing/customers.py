@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import month_label
+from marketlake.functions.dates import month_label, month_start
 from marketlake.functions.exact import amount, mean_amount, percent
 from marketlake.functions.labels import band
 from marketlake.functions.orders import PURCHASED_AT
@@ -124,3 +124,21 @@ def cohorts(shop: Shop) -> DataFrame:
         )
         .orderBy("mois_acquisition")
     )
+
+
+def cohort_activity(shop: Shop) -> DataFrame:
+    """By month of first purchase and months since: the persons who bought, and their share of the cohort.
+
+    A person is reduced to the set of months in which they bought, which the calendar keeps short.
+    """
+    orders = shop.with_customer(shop.delivered_orders.dropna(subset=[PURCHASED_AT]))
+    months_since = F.months_between("month", "first_month").cast("int").alias("months_since")
+    cohort_size = total_of(F.when(F.col("months_since") == 0, F.col("active_customers")), "mois_acquisition")
+    return (
+        _by_person(orders)
+        .agg(F.collect_set(month_start(PURCHASED_AT)).alias("months"))
+        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+        .groupBy(month_label("first_month").alias("mois_acquisition"), months_since)
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("active_pct", percent("active_customers", cohort_size))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.marketing import categories, customers, facts, kpi, sales, satisfaction
+from marketlake.marketing import campaigns, categories, customers, facts, kpi, sales, satisfaction
 from marketlake.silver.shop import Shop
 
 
@@ -23,6 +23,11 @@ def satisfaction_overall(spark: SparkSession, folder: str) -> DataFrame:
     return satisfaction.overall(Shop.from_exports(spark, folder))
 
 
+def satisfaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which the mean score fell by more than chance explains, and how many buyers left a review."""
+    return satisfaction.monthly_alerts(Shop.from_exports(spark, folder))
+
+
 def lateness_vs_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """What a late delivery costs in review score, weighted by rows of the wide table."""
     return satisfaction.by_lateness(facts.weighted_orders(Shop.from_exports(spark, folder)))
@@ -152,3 +157,18 @@ def customer_value_mart(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_retention_value(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers came back, and what they have been worth."""
     return customers.cohorts(Shop.from_exports(spark, folder))
+
+
+def cohort_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers buy in each later month, to see whether they stay active."""
+    return customers.cohort_activity(Shop.from_exports(spark, folder))
+
+
+def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person as a newcomer or as due for reactivation, a loyalty offer or the VIP programme."""
+    return campaigns.audiences(Shop.from_exports(spark, folder))
+
+
+def state_market_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The states to grow, to repair and to advertise in, by their volume and their satisfaction."""
+    return campaigns.state_positions(Shop.from_exports(spark, folder))

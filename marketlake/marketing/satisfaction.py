@@ -1,17 +1,19 @@
-"""Review scores: overall, against lateness, and as a net promoter proxy by category."""
+"""Review scores: overall, over time, against lateness, and as a net promoter proxy by category."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import ColumnOrName
-from marketlake.functions.exact import percent, ratio
-from marketlake.functions.labels import band
-from marketlake.functions.orders import DELIVERED_AT
+from marketlake.functions.dates import month_label
+from marketlake.functions.exact import percent, ratio, wide
+from marketlake.functions.labels import band, is_true
+from marketlake.functions.orders import DELIVERED_AT, PURCHASED_AT
+from marketlake.operators.frames import sum_by
 from marketlake.operators.summaries import rank_by, total_of
 from marketlake.silver.shop import CATEGORY, Shop
-from marketlake.silver.totals import review_totals
+from marketlake.silver.totals import SCORE_RANGE, review_totals
 
 # Published labels, each scale with the cuts between its labels.
 LATE, PUNCTUAL = "En retard", "Dans les délais"
@@ -20,6 +22,9 @@ NPS_CUTS, NPS_LEVELS = (0, 50), ("Critique", "Bon", "Excellent")
 
 MIN_REVIEWS_FOR_NPS = 50
 
+BASELINE_MONTHS = 6
+ALERT_STANDARD_ERRORS = 3
+
 
 def score_level(mean_score: ColumnOrName) -> Column:
     """The label of a mean review score."""
@@ -48,6 +53,46 @@ def overall(shop: Shop) -> DataFrame:
     )
 
 
+def _monthly_scores(shop: Shop) -> DataFrame:
+    """By month of purchase: delivered orders, those with a valid score, and the count and moments of these scores."""
+    score = F.col("review_score")
+    reviews = (
+        shop.reviews.where(score.between(*SCORE_RANGE))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("scored"), F.sum(score).alias("score_sum"), F.sum(score * score).alias("square_sum"))
+    )
+    orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(reviews, "order_id", "left")
+    counted = (F.lit(1).alias("order_count"), F.isnotnull("scored").cast("int").alias("reviewed"))
+    return sum_by(orders.select(month_label(PURCHASED_AT).alias("mois"), *counted, *reviews.columns[1:]), "mois")
+
+
+def monthly_alerts(
+    shop: Shop, baseline_months: int = BASELINE_MONTHS, standard_errors: float = ALERT_STANDARD_ERRORS
+) -> DataFrame:
+    """Each month's share of reviewed orders and mean score, against the scores of the months before.
+
+    ``z_score`` is the change in standard errors, so that a month with few reviews needs a larger
+    drop to raise the ``alert``. It is null without a baseline whose scores vary.
+    """
+    earlier = Window.orderBy("mois").rowsBetween(-baseline_months, -1)
+    count, total, squares = (F.sum(name).over(earlier) for name in ("scored", "score_sum", "square_sum"))
+    variance = F.try_divide((wide(count) * squares - wide(total) * total).cast("double"), count * (count - 1.0))
+    mean, baseline = F.col("score_sum") / F.col("scored"), total / count
+    z_score = F.try_divide(mean - baseline, F.sqrt(variance * (1 / F.col("scored") + 1 / count)))
+    return (
+        _monthly_scores(shop)
+        .select(
+            "mois",
+            "order_count",
+            percent("reviewed", "order_count").alias("reviewed_pct"),
+            mean.alias("avg_rating"),
+            baseline.alias("baseline_rating"),
+            z_score.alias("z_score"),
+        )
+        .withColumn("alert", is_true(F.col("z_score") < -standard_errors))
+    )
+
+
 def by_lateness(weighted: DataFrame) -> DataFrame:
     """Mean score and wide-table rows of late and of punctual deliveries, with the gap between the two means."""
     return (

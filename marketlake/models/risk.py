@@ -13,10 +13,9 @@ from marketlake.functions.geography import distance_km
 from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
 from marketlake.models.classifier import Prediction, predict_outcome
 from marketlake.operators.joins import lookup
-from marketlake.quality.rules import SCORE_RANGE
 from marketlake.silver.addresses import ZIP, with_coordinates
 from marketlake.silver.shop import Shop
-from marketlake.silver.totals import MAX_DETRACTOR_SCORE
+from marketlake.silver.totals import MAX_DETRACTOR_SCORE, SCORE_RANGE
 
 # Orders bought before this day train the models; the others are held out.
 TRAINING_CUTOFF = date(2024, 1, 1)

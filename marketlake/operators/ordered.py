@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import ColumnOrName
-from marketlake.functions.exact import wide
+from marketlake.functions.exact import whole_quotient, wide
 from marketlake.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 2**16
@@ -86,7 +86,7 @@ def exact_percentile(rows: DataFrame, integer: Column, pct: int, values_per_bloc
 
     # The position is counted in hundredths, which keeps its fractional part exact.
     placed = placed.withColumn("position", (counts.agg(F.sum("n")).scalar() - 1) * pct)
-    index, hundredths = F.call_function("div", F.col("position"), F.lit(100)), F.max(F.col("position") % 100)
+    index, hundredths = whole_quotient("position", F.lit(100)), F.max(F.col("position") % 100)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("first") <= position, F.col("value")))

@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from marketlake.operators.duplicates import COPIES, count_copies, fingerprint
 from marketlake.operators.frames import aggregate_into_rows, union_all, with_blank_rows
@@ -92,3 +92,27 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
             for name, value in numbers.items()
         ),
     )
+
+
+def describe_others(rows: DataFrame) -> DataFrame:
+    """Type, count and range, as text, of every ``column_name`` that is not numeric.
+
+    For text, it also counts the values that are empty and those with outer spaces, and gives the greatest length.
+    """
+
+    def describe(field: StructField) -> dict[str, Column]:
+        value = F.col(field.name)
+        text = value if isinstance(field.dataType, StringType) else F.lit(None).cast("string")
+        return {
+            "column_name": F.lit(field.name),
+            "data_type": F.lit(field.dataType.simpleString()),
+            "value_count": F.count(value),
+            "min_value": F.min(value).cast("string"),
+            "max_value": F.max(value).cast("string"),
+            "empty_count": F.count_if(text == ""),
+            "padded_count": F.count_if(text != F.trim(text)),
+            "max_length": F.max(F.length(text)),
+        }
+
+    fields = (field for field in rows.schema if not isinstance(field.dataType, NumericType))
+    return aggregate_into_rows(rows, map(describe, fields))

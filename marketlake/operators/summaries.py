@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import ColumnOrName
+from marketlake.functions.exact import whole_quotient
 
 
 def total_of(value: ColumnOrName, *within: str) -> Column:
@@ -47,7 +48,7 @@ def equal_width_histogram(summary: DataFrame, integer: str, bins: int, *aggregat
         {"_start": 2 * least - padding, "_span": 2 * (greatest - least + padding)}
     )
     start, span = F.col("_start"), F.col("_span")
-    own_bin = F.least(F.call_function("div", (2 * F.col(integer) - start) * bins, span), F.lit(bins - 1))
+    own_bin = F.least(whole_quotient((2 * F.col(integer) - start) * bins, span), F.lit(bins - 1))
     counts = F.array(*(F.count_if(F.col("_bin") == number) for number in range(bins)))
 
     def edge(number: Column) -> Column:

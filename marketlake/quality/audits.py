@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.exact import percent
 from marketlake.functions.orders import revenue_segment
 from marketlake.operators.frames import aggregate_into_rows, union_all, with_blank_rows
-from marketlake.operators.profiling import describe_numbers, duplicate_counts, null_counts
+from marketlake.operators.profiling import describe_numbers, describe_others, duplicate_counts, null_counts
 from marketlake.operators.summaries import frequencies
 from marketlake.quality.checks import verdict
 from marketlake.silver.cleaning import with_integer_score
@@ -112,6 +112,11 @@ def numeric_profile(bronze: Tables) -> DataFrame:
     return for_each_table(NUMERIC_TABLES, describe)
 
 
+def text_profile(bronze: Tables) -> DataFrame:
+    """Type, count, range and untidy values of every text and timestamp column."""
+    return for_each_table(SOURCE_TABLES, lambda table: describe_others(bronze[table]))
+
+
 def show_tables(tables: Tables, names: Iterable[str], out: TextIO, rows: int = 5) -> None:
     """Print each table's schema and first rows."""
     with redirect_stdout(out):

@@ -6,7 +6,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.quality import audits, gate, rules
+from marketlake.quality import audits, gate, rules, scorecard
 from marketlake.silver.shop import Shop
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
@@ -39,6 +39,11 @@ def profile_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     return audits.numeric_profile(bronze)
 
 
+def profile_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of every text and timestamp column, which shows the period covered and stray or padded values."""
+    return audits.text_profile(open_exports(spark, folder))
+
+
 def audit_incoherent_values(spark: SparkSession, folder: str) -> DataFrame:
     """How many impossible dates, prices, payments and scores reach the marts."""
     return rules.incoherent_values(Shop.from_exports(spark, folder))
@@ -76,7 +81,7 @@ def quality_code_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_range_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Whether amounts, weights, scores, coordinates and dates are plausible."""
-    return rules.range_rules(open_exports(spark, folder))
+    return rules.range_rules(open_exports(spark, folder)).drop("table_name")
 
 
 def quality_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +91,12 @@ def quality_referential_integrity(spark: SparkSession, folder: str) -> DataFrame
 
 def quality_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for too many long deliveries, missing reviews or missing product sizes."""
-    return rules.anomaly_rates(Shop.from_exports(spark, folder))
+    return rules.anomaly_rates(Shop.from_exports(spark, folder)).drop("table_name")
+
+
+def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdicts of all quality rules on one page, to decide whether a delivery is fit to publish."""
+    return scorecard.scorecard(open_exports(spark, folder))
 
 
 def item_sequence_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,11 @@ from marketlake.operators.profiling import key_repeats, orphan_counts
 from marketlake.quality.checks import STRICT, TOLERANT, Check, run_checks, verdict, with_verdicts
 from marketlake.silver.enrichment import volume_cm3
 from marketlake.silver.shop import CATEGORY, Shop
-from marketlake.silver.totals import review_totals
+from marketlake.silver.totals import SCORE_RANGE, review_totals
 from marketlake.sources.tables import Tables
 
 # Accepted values. The upper limits of price, freight and weight are themselves out of range.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
-SCORE_RANGE = (1, 5)
 PRICE_LIMIT = 10_000
 FREIGHT_LIMIT = 500
 WEIGHT_LIMIT_G = 150_000
@@ -104,7 +103,7 @@ def range_rules(bronze: Tables) -> DataFrame:
         "geolocation": [rule("coordinates", _is_outside_country())],
         "shop_orders": [rule("purchase_before_delivery", F.col(PURCHASED_AT) >= F.col(DELIVERED_AT))],
     }
-    return with_verdicts(run_checks(bronze, checks)).drop("table_name").withColumnRenamed("check_name", "rule_name")
+    return with_verdicts(run_checks(bronze, checks)).withColumnRenamed("check_name", "rule_name")
 
 
 def _is_outside_country() -> Column:
@@ -151,11 +150,11 @@ def anomaly_rates(shop: Shop, limit_pct: float = ANOMALY_LIMIT_PCT) -> DataFrame
     Missing reviews must stay below the limit, so they alert already on reaching it.
     """
     tables = {
-        "orders": shop.delivered_orders.join(review_totals(shop.reviews), "order_id", "left"),
+        "shop_orders": shop.delivered_orders.join(review_totals(shop.reviews), "order_id", "left"),
         "products": shop.products,
     }
     checks = {
-        "orders": [
+        "shop_orders": [
             Check("long_delivery", F.col("actual_delivery_days") > LONG_DELIVERY_DAYS),
             Check("missing_review", F.col("review_count").isNull()),
         ],
@@ -164,6 +163,7 @@ def anomaly_rates(shop: Shop, limit_pct: float = ANOMALY_LIMIT_PCT) -> DataFrame
     flagged, rows = F.col("n_bad"), F.col("n_rows")
     at_limit = (flagged > 0) & (flagged * 100 == rows * limit_pct) & (F.col("check_name") == "missing_review")
     return run_checks(tables, checks).select(
+        "table_name",
         F.col("check_name").alias("anomaly"),
         rows,
         flagged.alias("n_flagged"),

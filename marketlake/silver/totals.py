@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.exact import cents
 from marketlake.silver.shop import CATEGORY, Shop
 
-# Net promoter proxy on the 1-5 scale: a 5 promotes, a 2 or less detracts.
+# Valid review scores. In the net promoter proxy, a 5 promotes and a 2 or less detracts.
+SCORE_RANGE = (1, 5)
 PROMOTER_SCORE = 5
 MAX_DETRACTOR_SCORE = 2
 
