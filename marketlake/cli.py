@@ -14,6 +14,7 @@ from marketlake.plans.bronze import stored_bronze
 from marketlake.plans.marts import MARTS
 from marketlake.plans.orders import ORDERS, merge_updates
 from marketlake.quality.gate import gate_lines
+from marketlake.quality.scorecard import QualityError, require_quality, store_scorecard
 from marketlake.reports import AREAS, all_reports, reports_of
 from marketlake.session import build_session
 from marketlake.silver.shop import Shop
@@ -61,6 +62,13 @@ def _merge_orders(args: argparse.Namespace) -> None:
     merge_updates(open_exports(lake.spark, args.exports)["order_updates"], lake)
 
 
+def _check(args: argparse.Namespace) -> None:
+    lake = Lake(build_session(), args.lake)
+    verdicts = store_scorecard(stored_bronze(lake), lake)
+    verdicts.orderBy("dimension", "table_name", "rule_name").show(ALL_ROWS, truncate=False)
+    require_quality(verdicts)
+
+
 def _gate(args: argparse.Namespace) -> None:
     lake = Lake(build_session(), args.lake)
     gate_lines(stored_bronze(lake), lake).show(truncate=False)
@@ -104,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge-orders", _merge_orders, "apply later order exports to the silver orders")
     merge.add_argument("--exports", required=True, help="the folder that holds order_updates.parquet")
 
+    command("check", _check, "judge the bronze tables by all quality rules, and fail if any is broken")
     command("gate", _gate, "split the bronze order lines into accepted and quarantined ones")
 
     stream = command("stream", _stream, "start or resume a streaming job")
@@ -131,7 +140,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("marketlake").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (LayerFailedError, IncompleteLayerError, FileExistsError, FileNotFoundError) as error:
+    except (LayerFailedError, IncompleteLayerError, QualityError, FileExistsError, FileNotFoundError) as error:
         print(f"marketlake: {error}", file=sys.stderr)
         return 1
     return 0

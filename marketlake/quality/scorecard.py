@@ -11,11 +11,16 @@ from marketlake.operators.frames import union_all
 from marketlake.quality import audits, rules
 from marketlake.quality.checks import verdict
 from marketlake.silver.shop import Shop
+from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Tables
 
 SCORECARD = "quality_scorecard"
 
 
+class QualityError(RuntimeError):
+    """The tables break one or more quality rules."""
+
+
 def _section(dimension: str, report: DataFrame, *columns: ColumnOrName) -> DataFrame:
     names = ("dimension", "table_name", "rule_name", "n_rows", "n_bad", "status")
     return report.select(F.lit(dimension), *columns, "status").toDF(*names)
@@ -43,3 +48,16 @@ def scorecard(bronze: Tables) -> DataFrame:
         _section("anomaly", anomalies, "table_name", "anomaly", "n_rows", "n_flagged"),
     ]
     return union_all(sections).withColumn("pct_valid", percent(F.col("n_rows") - F.col("n_bad"), "n_rows"))
+
+
+def store_scorecard(bronze: Tables, lake: Lake) -> DataFrame:
+    """Replace the lake's scorecard and return it as stored."""
+    return lake.reports.write(SCORECARD, scorecard(bronze))
+
+
+def require_quality(verdicts: DataFrame) -> None:
+    """Fail, naming them, if any rules of a scorecard are broken."""
+    failed = verdicts.where(F.col("status") == "failed").collect()
+    if failed:
+        names = sorted(f"{row.dimension} of {row.table_name}.{row.rule_name}" for row in failed)
+        raise QualityError(f"broken quality rules: {', '.join(names)}")
