@@ -61,8 +61,8 @@ def predict_outcome(
 
     if 0 < positives < trained_on:
         records = _track_records(examples, order_traits, line_traits, base_rate)
-        inputs = [F.zeroifnull(name).cast("double") for name in (*features, *records.columns[1:])]
-        table = examples.join(records, "order_id", "left").select("order_id", "outcome", "fold", F.array(*inputs).alias("x"))
+        inputs = F.array(*(F.zeroifnull(name).cast("double") for name in (*features, *records.columns[1:])))
+        table = examples.join(records, "order_id", "left").select("order_id", "outcome", "fold", inputs.alias("x"))
         table = materialize(table, "model-inputs").withColumn("features", array_to_vector("x"))
         learner = LogisticRegression(labelCol="outcome", regParam=RIDGE_PENALTY, tol=1e-4)
         scored = learner.fit(table.where(in_training)).transform(table.where(~in_training))
@@ -74,7 +74,9 @@ def predict_outcome(
     return Prediction(held_out, _quality(held_out, trained_on))
 
 
-def _track_records(examples: DataFrame, order_traits: Sequence[str], line_traits: DataFrame, base_rate: float) -> DataFrame:
+def _track_records(
+    examples: DataFrame, order_traits: Sequence[str], line_traits: DataFrame, base_rate: float
+) -> DataFrame:
     """Per order and trait: how far the outcomes of training orders with the same value exceed the base rate.
 
     A training order sees only the other folds. If its own outcome leaked into its inputs, the model
@@ -100,16 +102,16 @@ def _track_records(examples: DataFrame, order_traits: Sequence[str], line_traits
         excess(fold.isNotNull()).alias("all_folds"),
     )
     record = F.coalesce(F.get("without_fold", fold), "all_folds")
-    return (
-        lookup(links, history, "trait", "value")
-        .groupBy("order_id")
-        .agg(*(F.avg(F.when(F.col("trait") == name, record)).alias(f"{name}_record") for name in (*order_traits, *line_names)))
+    means = (
+        F.avg(F.when(F.col("trait") == name, record)).alias(f"{name}_record") for name in (*order_traits, *line_names)
     )
+    return lookup(links, history, "trait", "value").groupBy("order_id").agg(*means)
 
 
 def _quality(held_out: DataFrame, training_orders: int) -> Quality:
     error = F.col("probability") - F.col("outcome")
-    count, share, mean, brier = held_out.agg(F.count("*"), F.avg("outcome"), F.avg("probability"), F.avg(error * error)).first()
+    summary = held_out.agg(F.count("*"), F.avg("outcome"), F.avg("probability"), F.avg(error * error))
+    count, share, mean, brier = summary.first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="outcome")
     area = evaluator.evaluate(held_out) if count and 0 < share < 1 else None
     return Quality(training_orders, count, share, mean, brier, area)

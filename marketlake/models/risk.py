@@ -39,7 +39,8 @@ def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF)
     """
     dated = shop.delivered_orders.dropna(subset=[PURCHASED_AT, DELIVERED_AT, PROMISED_AT])
     orders = lookup(dated, _located(shop.customers, "customer", points), "customer_id")
-    lines = lookup(lookup(shop.lines, shop.products, "product_id"), _located(shop.sellers, "seller", points), "seller_id")
+    origins = _located(shop.sellers, "seller", points)
+    lines = lookup(lookup(shop.lines, shop.products, "product_id"), origins, "seller_id")
     parcels = (
         lookup(lines, orders, "order_id", how="inner")
         .groupBy("order_id")

@@ -157,9 +157,10 @@ def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame)
     rarer, other = (F.when(both_in_bulk, pick("a", "b")["leader"]) for pick in (F.least, F.greatest))
     pairs = materialize(pairs.select("item_a", "item_b", "shared", rarer.alias("rarer"), other.alias("other")), "pairs")
 
-    baskets_of_rarer, baskets_of_other = (condensed.select("basket", F.col("item").alias(n)) for n in ("rarer", "other"))
-    questions = pairs.select("rarer", "other").dropna().distinct().join(baskets_of_rarer, "rarer")
-    in_common = lookup(questions, baskets_of_other, "basket", "other", how="left_semi").groupBy("rarer", "other").count()
+    members = condensed.select("basket", "item")
+    questions = pairs.select("rarer", "other").dropna().distinct().join(members.toDF("basket", "rarer"), "rarer")
+    answers = lookup(questions, members.toDF("basket", "other"), "basket", "other", how="left_semi")
+    in_common = answers.groupBy("rarer", "other").count()
     return lookup(pairs, in_common, "rarer", "other").select(
         "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
     )

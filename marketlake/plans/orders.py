@@ -22,7 +22,9 @@ FILED_UNDER = "filed_under"
 # Of two updates, the later export wins, and within one export the later receipt.
 UPDATE_VERSION = ("exported_at", "update_id")
 
-_STORED_SCHEMA = schema_of(**types_of(SILVER_SCHEMAS[ORDERS]), update_id=BIGINT, exported_at=TIMESTAMP, filed_under=TEXT)
+_STORED_SCHEMA = schema_of(
+    **types_of(SILVER_SCHEMAS[ORDERS]), update_id=BIGINT, exported_at=TIMESTAMP, filed_under=TEXT
+)
 
 
 def with_filing_month(orders: DataFrame) -> DataFrame:

@@ -8,90 +8,83 @@ break then ends a record exactly if an even number of quotes comes before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all
 from marketlake.operators.ordered import with_total_before
 
-WHOLE_FILE_BYTES = 64 * 2**20
+WHOLE_FILE_BYTES = 16 * 2**20
 RECORDS_PER_CHUNK = 1000
 
 # A non-empty run of plain text, quoted text, and carriage returns that end no line.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
 
 
-def _split(files: DataFrame) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("index", "raw_record")
-    return files.select("dataset", "file_id", records).where(F.col("index") > 0)
+def _split(files: DataFrame, text: str) -> DataFrame:
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("index", "raw_record")
+    return files.select("*", records).where(F.col("index") > 0).drop(text)
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
-    """The ``dataset``, ``file_id`` and ``raw_record`` of every record after the header of each ``csv_text``.
+    """Replace each ``csv_text`` by one ``raw_record`` row for every record after its header.
 
     Texts can differ widely in size, so their records are dealt out in chunks before anything parses them.
     """
-    return _split(files).repartition("file_id", F.floor(F.col("index") / RECORDS_PER_CHUNK)).drop("index")
+    return _split(files, "csv_text").repartition("file_id", F.floor(F.col("index") / RECORDS_PER_CHUNK)).drop("index")
 
 
 def records_of_files(
-    spark: SparkSession, paths: Mapping[str, Sequence[str]], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """``records_of_texts`` for the files at or below each data set's ``paths``, with the path as ``file_id``.
+    """Every ``raw_record`` of the files at or below ``paths``, which have these columns, with the path as ``file_id``.
 
-    Files of up to ``whole_file_bytes`` are read whole and need no shuffle. Larger ones are read by
-    many tasks at once.
+    Files of up to ``whole_file_bytes`` are read whole, and larger ones by many tasks at once. Nothing
+    is shuffled unless a large file has records of several lines.
     """
 
     def read(**options: str | bool) -> DataFrame:
-        return union_all(
-            spark.read.text(list(dataset_paths), recursiveFileLookup=True, **options).select(
-                F.lit(dataset).alias("dataset"),
-                F.col("_metadata.file_path").alias("file_id"),
-                F.col("_metadata.file_size").alias("size"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("text"),
-            )
-            for dataset, dataset_paths in paths.items()
+        return spark.read.text(list(paths), recursiveFileLookup=True, **options).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("text"),
         )
 
-    small_files = read(wholetext=True).where(F.col("size") <= whole_file_bytes).withColumnRenamed("text", "csv_text")
-    lines = read(lineSep="\n").where(F.col("size") > whole_file_bytes)
-    large_file_records = _join_lines(lines.withColumn("line", F.monotonically_increasing_id()))
-    return _split(small_files).drop("index").unionByName(large_file_records)
+    is_small = F.col("size") <= whole_file_bytes
+    of_small_files = _split(read(wholetext=True).where(is_small), "text").select("file_id", "raw_record")
+    return of_small_files.unionByName(_records_of_lines(read(lineSep="\n").where(~is_small), columns))
+
+
+def _records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    lines = lines.withColumn("toggles", (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2)
+    is_header = F.col("text").contains(columns[0]) & (F.translate("text", '\ufeff"\r', "") == ",".join(columns))
+    is_plain = (F.max("toggles") == 0) & (F.count_if(is_header) == 1)
+    intricate_files = lines.groupBy("file_id").agg(is_plain.alias("is_plain")).where(~F.col("is_plain"))
+    texts = lines.where(~is_header) if intricate_files.isEmpty() else _join_lines(lines)
+    records = texts.select("file_id", F.regexp_replace("text", r"\r\z", "").alias("raw_record"))
+    return records.where(F.col("raw_record") != "")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines that are ordered by ``block`` and ``line`` within each file.
+    """The ``text`` of each record after a file's first line, from the lines as they were read.
 
-    A line with an odd number of quotes either opens or closes a record of several lines. Counting
-    such lines from the start of the file tells which, and gives each of these records a number.
+    A line with an odd number of quotes, which ``toggles``, either opens or closes a record of several
+    lines. Counting such lines from the start of the file tells which, and numbers these records.
     """
-    file = ["dataset", "file_id"]
-    first_in_block = F.row_number().over(Window.partitionBy(*file, "block").orderBy("line")) == 1
-    counted = with_total_before(
-        lines.withColumn("toggles", F.regexp_count("text", F.lit('"')) % 2),
-        "toggles_before",
-        value="toggles",
-        block="block",
-        order="line",
-        within=file,
-    ).withColumn("is_header", first_in_block & (F.col("block") == 0))
-    body = counted.where(~F.col("is_header"))
-
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    first_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line")) == 1
+    body = (
+        with_total_before(numbered, "toggles_before", value="toggles", block="block", order="line", within=["file_id"])
+        .withColumn("is_header", first_in_block & (F.col("block") == 0))
+        .where(~F.col("is_header"))
+    )
     stands_alone = (F.col("toggles") == 0) & (F.col("toggles_before") % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     joined = (
         body.where(~stands_alone)
-        .groupBy(*file, F.shiftright("toggles_before", 1))
+        .groupBy("file_id", F.shiftright("toggles_before", 1))
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
-    return (
-        body.where(stands_alone)
-        .select(*file, "text")
-        .unionByName(joined.select(*file, "text"))
-        .select(*file, F.regexp_replace("text", r"\r\z", "").alias("raw_record"))
-        .where(F.col("raw_record") != "")
-    )
+    return body.where(stands_alone).select("file_id", "text").unionByName(joined.select("file_id", "text"))

@@ -9,11 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.frames import union_all
 from marketlake.sources import storage
-from marketlake.sources.catalog import SOURCE_TABLES
+from marketlake.sources.catalog import SOURCE_SCHEMAS, SOURCE_TABLES
 from marketlake.sources.csv_records import WHOLE_FILE_BYTES, records_of_files, records_of_texts
 from marketlake.sources.scratch import materialize
-from marketlake.sources.tables import Tables, export_path, open_exports
+from marketlake.sources.tables import LazyTables, Tables, export_path, open_exports
 
 # The word by which the name of a file or folder shows its data set.
 NAME_KEYWORDS = {table: table for table in SOURCE_TABLES} | {
@@ -70,12 +71,15 @@ class LooseDelivery:
 
     def records(self, datasets: Sequence[str]) -> DataFrame:
         """The records of these data sets."""
-        paths = {dataset: self.paths.get(dataset, ()) for dataset in datasets}
-        return records_of_files(self.spark, paths, self.whole_file_bytes)
+        return union_all(map(self._records_of, datasets))
 
     def records_by_dataset(self, datasets: Sequence[str]) -> Tables:
         """The records of each data set, straight from its files."""
-        return {dataset: self.records([dataset]) for dataset in datasets}
+        return LazyTables(datasets, self._records_of)
+
+    def _records_of(self, dataset: str) -> DataFrame:
+        paths, columns = self.paths.get(dataset, ()), SOURCE_SCHEMAS[dataset].names
+        return records_of_files(self.spark, paths, columns, self.whole_file_bytes).withColumn("dataset", F.lit(dataset))
 
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:

@@ -11,7 +11,7 @@ from marketlake.plans.bronze import inferred_schemas, malformed_records, parse_d
 from marketlake.sources.catalog import SCHEMAS, SOURCE_SCHEMAS
 from marketlake.sources.delivery import LooseDelivery, PackedDelivery, open_delivery
 from tests.awkward_shop import COMMENTS, awkward_tables
-from tests.support import frame, rows_of, session_settings, write_csv_files
+from tests.support import frame, physical_plan, rows_of, session_settings, write_csv_files
 
 
 def packed(spark, dataset, *bodies):
@@ -83,6 +83,21 @@ def test_loose_files_give_the_records_that_python_reads(spark, tmp_path, whole_f
     assert sorted((row.dataset, next(csv.reader([row.raw_record]))) for row in records) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("header", "is_shuffled"),
+    [('\ufeff"product_category_name","product_category_name_english"', False), ("nome,name", True)],
+    ids=["declared header", "other header"],
+)
+def test_large_files_of_single_lines_are_read_without_a_shuffle(spark, tmp_path, header, is_shuffled):
+    lines = [f'categoria {number},"category, {number}"' for number in range(200)]
+    (tmp_path / "translation.csv").write_bytes("\r\n".join([header, *lines, "", ""]).encode())
+    delivery = LooseDelivery(spark, open_delivery(spark, str(tmp_path)).paths, whole_file_bytes=300)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        records = delivery.records(["category_translation"]).select("raw_record")
+        assert rows_of(records) == rows_of(zip(lines))
+    assert ("Exchange" in physical_plan(records)) == is_shuffled
+
+
 def test_files_are_assigned_to_data_sets_by_name(spark, tmp_path):
     datasets = {
         "2024_orders_dataset.csv": "shop_orders",
