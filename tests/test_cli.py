@@ -1,6 +1,8 @@
 """A day in the life of a small lake, through the command line. All rows are made up for the test."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -62,3 +64,8 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
     assert listed.keys() == all_reports().keys()
+
+
+def test_the_documentation_lists_every_report():
+    catalogue = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(all_reports())
