@@ -1,12 +1,13 @@
 """Monthly orders per category, forecast from the top down.
 
-Two years are too short to learn a season for each category, but the shop as a whole has a clear
-one. So the total is forecast as a linear trend times a seasonal index, and then shared out among
-the categories by their recent shares.
+The shop's total is forecast as a linear trend times a seasonal index, and then shared out among the
+categories. Two years are too short to learn twelve months for each category, so a category's share
+follows a single yearly wave, which is damped the fewer orders there are to support it.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import category_baskets
 from marketlake.sources.scratch import materialize
 
-SHARE_HALF_LIFE_MONTHS = 12
+# A category's wave counts as if it also held this many orders without any season.
+PRIOR_ORDERS = 20
 
 
 def _monthly_demand(shop: Shop, first_month: date, history: int, horizon: int) -> DataFrame:
@@ -67,6 +69,31 @@ def _total_forecast(past: DataFrame, horizon: int) -> DataFrame:
     )
 
 
+def _shares(past: DataFrame, horizon: int) -> DataFrame:
+    """Each category's ``share`` of the orders at every future ``step``, and its ``past_orders``."""
+    angle = F.col("step") * (2 * math.pi / 12)
+    waves = {"cosine": F.cos(angle), "sine": F.sin(angle)}
+    # Every month weighs the same. Favouring recent or busy months would mistake their season for the level.
+    monthly = past.withColumn("share", F.col("orders") / total_of("orders", "step"))
+    categories = monthly.groupBy(CATEGORY).agg(
+        F.sum("orders").alias("past_orders"),
+        F.sum("share").alias("level"),
+        *(F.sum(F.col("share") * wave).alias(name) for name, wave in waves.items()),
+    )
+
+    level, season = F.col("level"), F.lit(1.0)
+    damping = F.col("past_orders") / (F.col("past_orders") + PRIOR_ORDERS)
+    for name, wave in waves.items():
+        shop_mean = total_of(name, "step") / total_of(level, "step")
+        amplitude = 2 * (F.col(name) / level - shop_mean)
+        season += damping * amplitude * (wave - shop_mean)
+    return (
+        categories.withColumn("step", F.explode(F.lit(list(range(horizon)))))
+        .withColumn("weight", level * F.greatest(season, F.lit(0.0)))
+        .select(CATEGORY, "step", "past_orders", (F.col("weight") / total_of("weight", "step")).alias("share"))
+    )
+
+
 def category_demand(shop: Shop, first_month: date = TRAINING_CUTOFF, history: int = 24, horizon: int = 3) -> DataFrame:
     """Forecast ``horizon`` months from ``first_month`` on, using only the ``history`` months before it.
 
@@ -75,22 +102,16 @@ def category_demand(shop: Shop, first_month: date = TRAINING_CUTOFF, history: in
     """
     demand = materialize(_monthly_demand(shop, first_month, history, horizon), "demand")
     past = demand.where(F.col("step") < 0)
-    recency = F.pow(F.lit(2.0), F.col("step") / SHARE_HALF_LIFE_MONTHS)
-    shares = (
-        past.groupBy(CATEGORY)
-        .agg(F.sum(F.col("orders") * recency).alias("recent"), (F.sum("orders") / history).alias("naive_orders"))
-        .withColumn("share", F.col("recent") / total_of("recent"))
-        .withColumn("step", F.explode(F.lit(list(range(horizon)))))
-    )
     return (
-        shares.join(_total_forecast(past, horizon), "step")
+        _shares(past, horizon)
+        .join(_total_forecast(past, horizon), "step")
         .join(demand, [CATEGORY, "step"], "left")
         .select(
             CATEGORY,
             month_label(F.add_months(F.lit(first_month), "step")).alias("mois"),
             F.zeroifnull("orders").alias("actual_orders"),
             (F.col("share") * F.col("total")).alias("forecast_orders"),
-            "naive_orders",
+            (F.col("past_orders") / history).alias("naive_orders"),
         )
     )
 

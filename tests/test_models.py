@@ -138,6 +138,24 @@ def test_the_forecast_beats_the_mean_of_the_past(spark, sample_data):
     assert error < sum(abs(past[category] / 24 - actual) for category, _, actual, _ in forecast)
 
 
+def test_the_forecast_follows_the_season_of_each_category(spark, tmp_path):
+    def demand(product, month):
+        return 20 + round((10 if product == "hammocks" else -10) * np.cos((month - 2) * np.pi / 6))
+
+    names = ("hammocks", "teas")
+    months = [datetime(year, month, 1) for year in (2022, 2023) for month in range(1, 13)]
+    sales = list(enumerate((name, day) for name in names for day in months for _ in range(demand(name, day.month))))
+    tables = {
+        "shop_orders": [(str(number), "c", "delivered", day, None, None, None, None) for number, (_, day) in sales],
+        "order_items": [{"order_id": str(number), "product_id": name} for number, (name, _) in sales],
+        "products": [{"product_id": name, "product_category_name": name} for name in names],
+        "category_translation": [(name, name) for name in names],
+    }
+    forecast = rows_of(queries.category_demand_forecast(spark, write_exports(tmp_path, tables)))
+    expected = [demand(name, month) for name in names for month in (1, 2, 3)]
+    assert [row[-1] for row in forecast] == pytest.approx(expected, abs=1.5)
+
+
 def test_the_forecast_does_not_see_its_quarter(spark, tmp_path, awkward_folder):
     tables = awkward_tables(seed=7)
     earlier = [order for order in tables["shop_orders"] if order[3] and order[3] < CUTOFF]
