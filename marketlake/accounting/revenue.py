@@ -97,10 +97,10 @@ def by_seller_state(shop: Shop) -> DataFrame:
 
 def by_category(shop: Shop) -> DataFrame:
     """Revenue of any order status by category: in English where translated, null for unknown products."""
-    names = shop.catalogue.select("product_id", F.coalesce(CATEGORY, "product_category_name").alias("categorie"))
-    products = line_totals(shop.lines, "product_id").join(names, "product_id", "left")
+    products = shop.with_category(line_totals(shop.lines, "product_id"))
+    name = F.coalesce(CATEGORY, "product_category_name").alias("categorie")
     return (
-        sum_by(products.drop("product_id"), "categorie")
+        sum_by(products.select(name, *_MEASURES), "categorie")
         .select("categorie", *_share_columns())
         .orderBy(F.desc("valeur_totale"), "categorie")
     )

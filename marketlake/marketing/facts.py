@@ -21,7 +21,7 @@ def wide_table(shop: Shop) -> DataFrame:
     orders = shop.with_customer(shop.delivered_orders).select(
         "order_id", "customer_id", "customer_unique_id", "customer_state", PURCHASED_AT, "is_late"
     )
-    lines = lookup(lookup(shop.lines, shop.catalogue, "product_id"), shop.sellers, "seller_id").select(
+    lines = lookup(shop.with_category(shop.lines), shop.sellers, "seller_id").select(
         "order_id",
         "order_item_id",
         "product_id",

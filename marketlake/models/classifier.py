@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import materialize
+from marketlake.threads import run_together
 
 FOLDS = 5
 # A track record counts as if it also held this many average orders, so short records say little.
 PRIOR_ORDERS = 20
 RIDGE_PENALTY = 0.001
 
+_LABELS = ("order_id", "outcome", "fold")
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -60,10 +64,10 @@ def predict_outcome(
     base_rate = (positives + 1) / (trained_on + 2)
 
     if 0 < positives < trained_on:
-        records = _track_records(examples, order_traits, line_traits, base_rate)
-        inputs = F.array(*(F.zeroifnull(name).cast("double") for name in (*features, *records.columns[1:])))
-        table = examples.join(records, "order_id", "left").select("order_id", "outcome", "fold", inputs.alias("x"))
-        table = materialize(table, "model-inputs").withColumn("features", array_to_vector("x"))
+        rated = _with_track_records(examples, order_traits, line_traits, base_rate)
+        inputs = F.array(*(F.zeroifnull(name).cast("double") for name in rated.columns if name not in _LABELS))
+        table = materialize(rated.select(*_LABELS, inputs.alias("inputs")), "model-inputs")
+        table = table.withColumn("features", array_to_vector("inputs"))
         learner = LogisticRegression(labelCol="outcome", regParam=RIDGE_PENALTY, tol=1e-4)
         scored = learner.fit(table.where(in_training)).transform(table.where(~in_training))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
@@ -74,38 +78,40 @@ def predict_outcome(
     return Prediction(held_out, _quality(held_out, trained_on))
 
 
-def _track_records(
+def _with_track_records(
     examples: DataFrame, order_traits: Sequence[str], line_traits: DataFrame, base_rate: float
 ) -> DataFrame:
-    """Per order and trait: how far the outcomes of training orders with the same value exceed the base rate.
+    """The examples with every trait replaced by its track record; that of a line trait is averaged over the order."""
+    line_names = [name for name in line_traits.columns if name != "order_id"]
+    lines = materialize(lookup(line_traits, examples.select(*_LABELS), "order_id", how="inner"), "labelled-lines")
+    sources = dict.fromkeys(order_traits, examples) | dict.fromkeys(line_names, lines)
+    tasks = (partial(_track_record, rows, trait, base_rate) for trait, rows in sources.items())
+    records = dict(zip(sources, run_together(examples.sparkSession, *tasks), strict=True))
+
+    def rate(rows: DataFrame, trait: str) -> DataFrame:
+        record = F.coalesce(F.get("without_fold", "fold"), "all_folds")
+        return lookup(rows, records[trait], trait).withColumn(trait, record).select(*rows.columns)
+
+    per_order = reduce(rate, line_names, lines).groupBy("order_id")
+    line_records = per_order.agg(*(F.avg(name).alias(name) for name in line_names))
+    return reduce(rate, order_traits, examples).join(line_records, "order_id", "left")
 
-    A training order sees only the other folds. If its own outcome leaked into its inputs, the model
-    would trust the record of rare sellers and products far too much.
+
+def _track_record(rows: DataFrame, trait: str, base_rate: float) -> DataFrame:
+    """For each value of a trait: how far the outcomes of the training rows that have it exceed the base rate.
+
+    It is given for ``all_folds`` and ``without_fold`` n, since a training order may see only the other
+    folds. If its own outcome leaked into its inputs, the model would trust the record of rare sellers
+    and products far too much. Once stored, a short list of records is joined without moving the rows.
     """
-    orders = ["order_id", "outcome", "fold"]
-    line_names = [name for name in line_traits.columns if name != "order_id"]
-    line_values = line_traits.unpivot("order_id", line_names, "trait", "value").distinct()
-    links = (
-        lookup(line_values, examples.select(*orders), "order_id", how="inner")
-        .unionByName(examples.unpivot(orders, list(order_traits), "trait", "value"))
-        .where(F.col("value").isNotNull())
-    )
-    links = materialize(links, "traits")
 
     def excess(counted: Column) -> Column:
-        surplus = F.sum(F.when(counted, F.col("outcome")).otherwise(0)) - F.count_if(counted) * base_rate
+        surplus = F.count_if(counted & (F.col("outcome") == 1)) - F.count_if(counted) * base_rate
         return surplus / (F.count_if(counted) + PRIOR_ORDERS)
 
-    fold = F.col("fold")
-    history = links.groupBy("trait", "value").agg(
-        F.array(*(excess(fold != number) for number in range(FOLDS))).alias("without_fold"),
-        excess(fold.isNotNull()).alias("all_folds"),
-    )
-    record = F.coalesce(F.get("without_fold", fold), "all_folds")
-    means = (
-        F.avg(F.when(F.col("trait") == name, record)).alias(f"{name}_record") for name in (*order_traits, *line_names)
-    )
-    return lookup(links, history, "trait", "value").groupBy("order_id").agg(*means)
+    without_fold = F.array(*(excess(F.col("fold") != number) for number in range(FOLDS)))
+    per_value = rows.dropna(subset=[trait, "fold"]).groupBy(trait)
+    return materialize(per_value.agg(without_fold.alias("without_fold"), excess(F.lit(True)).alias("all_folds")), trait)
 
 
 def _quality(held_out: DataFrame, training_orders: int) -> Quality:

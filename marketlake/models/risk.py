@@ -64,7 +64,7 @@ def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF)
     examples = orders.join(parcels, "order_id", "left").withColumns(
         {**features, "outcome": F.col("is_late"), "season": F.month(PURCHASED_AT).cast("string")}
     )
-    sellers = shop.lines.select("order_id", "seller_id")
+    sellers = shop.lines.select("order_id", "seller_id").distinct()
     return predict_outcome(examples, list(features), ["customer_state", "season"], sellers, cutoff)
 
 
@@ -94,5 +94,5 @@ def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> Prediction:
     }
     orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(outcomes, "order_id")
     examples = shop.with_customer(orders.join(contents, "order_id", "left")).withColumns(features)
-    bought = lines.select("order_id", "product_category_name", "product_id", "seller_id")
+    bought = lines.select("order_id", "product_category_name", "product_id", "seller_id").distinct()
     return predict_outcome(examples, list(features), ["customer_state"], bought, cutoff)

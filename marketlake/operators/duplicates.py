@@ -34,8 +34,8 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     Among a trillion rows, the chance that any two different ones agree is about one in 10**15.
     """
     # The hash skips nulls, so each value is preceded by whether it is there.
-    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return [F.xxhash64(F.lit(seed), *parts).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return [F.expr(f"xxhash64({seed}, {parts}) AS _fingerprint_{seed}") for seed in (1, 2)]
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

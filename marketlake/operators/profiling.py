@@ -24,13 +24,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, **aggregates: Column) -> DataFrame:
     """``row_count`` and ``null_count`` for every ``column_name``, and on each row the further ``aggregates``."""
-    row_count = F.count("*")
-    return aggregate_into_rows(
-        rows,
-        (
-            {"column_name": F.lit(name), "row_count": row_count, "null_count": row_count - F.count(name), **aggregates}
-            for name in columns or rows.columns
-        ),
+    names = list(columns or rows.columns)
+    common = {"row_count": F.count("*"), **aggregates}
+    counts = common | {name: F.count(name) for name in names}
+    return (
+        rows.agg(*(count.alias(name) for name, count in counts.items()))
+        .unpivot(list(common), names, "column_name", "values")
+        .select("column_name", "row_count", (F.col("row_count") - F.col("values")).alias("null_count"), *aggregates)
     )
 
 

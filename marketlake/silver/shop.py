@@ -82,14 +82,11 @@ class Shop:
         """The English name of each category: a fixed list that does not grow with sales."""
         return self.table("category_translation")
 
-    @cached_property
-    def catalogue(self) -> DataFrame:
-        """The products with their English category, null where there is no translation."""
-        return lookup(self.products, self.translations, "product_category_name")
-
     def with_category(self, rows: DataFrame) -> DataFrame:
-        """Add the English category of each row's ``product_id``; null if unknown or untranslated."""
-        return lookup(rows, self.catalogue.select("product_id", CATEGORY), "product_id")
+        """Add the category of each row's ``product_id`` and its English name; null if unknown or untranslated."""
+        # Spark cannot tell the size of a join, so products that were translated first would never count as small.
+        categorised = lookup(rows, self.products.select("product_id", "product_category_name"), "product_id")
+        return lookup(categorised, self.translations, "product_category_name")
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
         """Add the person and address of each row's ``customer_id``; null if it is unknown."""
