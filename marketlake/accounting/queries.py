@@ -1,4 +1,4 @@
-"""Accounting reports, computed straight from a folder of Parquet exports."""
+"""Accounting reports, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -10,87 +10,87 @@ from marketlake.silver.shop import Shop
 
 def revenue_lines_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line as recognised, in-transit or excluded revenue: the detail behind the totals."""
-    return revenue.segmented_lines(Shop.from_exports(spark, folder))
+    return revenue.segmented_lines(Shop.open(spark, folder))
 
 
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """How much revenue is recognised, still in transit, or lost to cancellation."""
-    return revenue.by_segment(Shop.from_exports(spark, folder))
+    return revenue.by_segment(Shop.open(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Recognised product revenue and freight for each month of purchase."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return revenue.by_month(revenue.monthly_totals(shop.lines, shop.delivered_orders))
 
 
 def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The recognised revenue of an average month, and the number of months with sales."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return revenue.monthly_summary(revenue.monthly_totals(shop.lines, shop.delivered_orders))
 
 
 def revenue_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
     """Where the supply is: revenue, lines, mean price and share for each seller state."""
-    return revenue.by_seller_state(Shop.from_exports(spark, folder))
+    return revenue.by_seller_state(Shop.open(spark, folder))
 
 
 def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """All sellers ranked by recognised revenue."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return revenue.seller_ranking(revenue.recognised_lines(shop), shop.sellers)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """What sells: revenue, lines, mean price and share for each product category."""
-    return revenue.by_category(Shop.from_exports(spark, folder))
+    return revenue.by_category(Shop.open(spark, folder))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Products in classes A, B and C by their part in recognised revenue, to decide which must never run out."""
-    return revenue.product_classes(revenue.recognised_lines(Shop.from_exports(spark, folder)))
+    return revenue.product_classes(revenue.recognised_lines(Shop.open(spark, folder)))
 
 
 def vat_report(spark: SparkSession, folder: str) -> DataFrame:
     """The value-added tax within recognised revenue, by month and by the states it is owed to."""
-    return tax.vat_by_route(Shop.from_exports(spark, folder))
+    return tax.vat_by_route(Shop.open(spark, folder))
 
 
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Value, number, mean and share of payments for each payment type."""
-    return payments.by_type(Shop.from_exports(spark, folder))
+    return payments.by_type(Shop.open(spark, folder))
 
 
 def installments_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Over how many installments each payment type is spread, which sets when the cash arrives."""
-    return payments.installments(Shop.from_exports(spark, folder))
+    return payments.installments(Shop.open(spark, folder))
 
 
 def installment_cash_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The cash that installments bring in each month, and how much customers still owe."""
-    return cash.installment_schedule(Shop.from_exports(spark, folder))
+    return cash.installment_schedule(Shop.open(spark, folder))
 
 
 def payments_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Payments reduced to one row per order, safe to join without counting anything twice."""
-    return payments.per_order(Shop.from_exports(spark, folder))
+    return payments.per_order(Shop.open(spark, folder))
 
 
 def basket_by_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mean amount paid per order, overall and for each combination of payment types."""
-    return payments.basket_by_mix(Shop.from_exports(spark, folder))
+    return payments.basket_by_mix(Shop.open(spark, folder))
 
 
 def payments_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
     """Where the money comes from: amount, orders, mean basket and share for each customer state."""
-    return payments.by_customer_state(payments.customer_state_totals(Shop.from_exports(spark, folder)))
+    return payments.by_customer_state(payments.customer_state_totals(Shop.open(spark, folder)))
 
 
 def payments_by_customer_region(spark: SparkSession, folder: str) -> DataFrame:
     """Amount paid and orders for each of the country's regions."""
-    return payments.by_customer_region(payments.customer_state_totals(Shop.from_exports(spark, folder)))
+    return payments.by_customer_region(payments.customer_state_totals(Shop.open(spark, folder)))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's cost against its payments, to find unpaid, underpaid and overpaid orders."""
-    return payments.reconcile(Shop.from_exports(spark, folder))
+    return payments.reconcile(Shop.open(spark, folder))

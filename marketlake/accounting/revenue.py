@@ -11,10 +11,11 @@ from marketlake.functions.labels import band
 from marketlake.functions.orders import ORDER_STATUSES, PURCHASED_AT, SEGMENT_STATUSES, revenue_segment
 from marketlake.operators.frames import sum_by, with_blank_rows
 from marketlake.operators.joins import lookup
-from marketlake.operators.ordered import VALUES_PER_BLOCK, with_global_rank, with_total_before
+from marketlake.operators.ordered import with_global_rank, with_global_totals_before
 from marketlake.operators.summaries import total_of
 from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import line_totals
+from marketlake.sources.scratch import materialize
 
 # The best products up to 80% of revenue are class A, the next ones up to 95% class B.
 ABC_CUTS_PCT, ABC_CLASSES = (80, 95), ("A", "B", "C")
@@ -130,13 +131,13 @@ def product_classes(lines: DataFrame) -> DataFrame:
 
     The product that crosses a cut still belongs to the better class.
     """
-    products = line_totals(lines, "product_id").select("product_id", "price_cents").where(F.col("price_cents") > 0)
-    ranked = with_global_rank(products, "rang", F.desc("price_cents"), F.asc("product_id"))
-    in_blocks = ranked.withColumn("block", F.floor(F.col("rang") / VALUES_PER_BLOCK))
-    total = ranked.agg(F.sum("price_cents")).scalar()
-    return with_total_before(in_blocks, "before", value="price_cents", block="block", order="rang").select(
+    sales = line_totals(lines, "product_id").select("product_id", "price_cents")
+    products = materialize(sales.where(F.col("price_cents") > 0), "product-revenue")
+    total = products.agg(F.sum("price_cents")).scalar()
+    values = {"better": F.lit(1), "before": "price_cents"}
+    return with_global_totals_before(products, values, F.desc("price_cents"), F.asc("product_id")).select(
         "product_id",
-        "rang",
+        (F.col("better") + 1).alias("rang"),
         amount("price_cents").alias("revenue"),
         percent(F.col("before") + F.col("price_cents"), total).alias("cumulative_share_pct"),
         band(F.col("before") * 100.0 / total, ABC_CUTS_PCT, ABC_CLASSES).alias("abc_class"),

@@ -1,4 +1,4 @@
-"""Basket analyses, computed straight from a folder of Parquet exports."""
+"""Basket analyses, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from marketlake.silver.shop import Shop
 
 def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two categories are bought in one order, to place them side by side."""
-    return categories.affinity(Shop.from_exports(spark, folder))
+    return categories.affinity(Shop.open(spark, folder))
 
 
 def affinity_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,19 +20,19 @@ def affinity_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_cross_sell_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which category to offer to the buyers of another, telling real affinity from mere popularity."""
-    return categories.cross_sell_rules(Shop.from_exports(spark, folder))
+    return categories.cross_sell_rules(Shop.open(spark, folder))
 
 
 def frequent_category_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of categories, of any size, that sell together often enough to offer as a bundle."""
-    return categories.frequent_bundles(Shop.from_exports(spark, folder))
+    return categories.frequent_bundles(Shop.open(spark, folder))
 
 
 def cross_sell_products(spark: SparkSession, folder: str) -> DataFrame:
     """Five "also bought" suggestions for each product."""
-    return products.suggestions(Shop.from_exports(spark, folder))
+    return products.suggestions(Shop.open(spark, folder))
 
 
 def copurchase_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families of products that repeated joint purchases tie together, for cross-selling campaigns."""
-    return products.families(Shop.from_exports(spark, folder))
+    return products.families(Shop.open(spark, folder))

@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.plans.batch import LAYERS, LayerFailedError, run_batch
@@ -30,10 +31,10 @@ ALL_ROWS = 1000
 StartStream = Callable[[Lake, str, str | None], StreamingQuery]
 
 
-def _monthly(report: RunningReport, table: str) -> StartStream:
+def _monthly(report: RunningReport) -> StartStream:
     def start(lake: Lake, source: str, interval: str | None) -> StreamingQuery:
         lake.silver.require([ORDERS])
-        stream = follow_export(lake.spark, source, table)
+        stream = follow_export(lake.spark, source, report.source)
         return report.start(stream, lambda: Shop.from_silver(lake), lake, interval)
 
     return start
@@ -47,39 +48,52 @@ STREAMS: dict[str, StartStream] = {
     "order-status": lambda lake, source, interval: start_order_status(
         follow_export(lake.spark, source, "order_updates"), lake, interval
     ),
-    "monthly-revenue": _monthly(MONTHLY_REVENUE, "order_items"),
-    "monthly-satisfaction": _monthly(MONTHLY_SATISFACTION, "order_reviews"),
+    "monthly-revenue": _monthly(MONTHLY_REVENUE),
+    "monthly-satisfaction": _monthly(MONTHLY_SATISFACTION),
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(args.conf))
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake(_session(args), args.lake)
+
+
 def _run(args: argparse.Namespace) -> None:
-    written = run_batch(build_session(), args.raw, args.lake, args.start_at, args.marts)
+    written = run_batch(_session(args), args.raw, args.lake, args.start_at, args.marts)
     written.orderBy("layer", "dataset").show(ALL_ROWS, truncate=False)
 
 
 def _merge_orders(args: argparse.Namespace) -> None:
-    lake = Lake(build_session(), args.lake)
+    lake = _lake(args)
     merge_updates(open_exports(lake.spark, args.exports)["order_updates"], lake)
 
 
 def _check(args: argparse.Namespace) -> None:
-    lake = Lake(build_session(), args.lake)
+    lake = _lake(args)
     verdicts = store_scorecard(stored_bronze(lake), lake)
     verdicts.orderBy("dimension", "table_name", "rule_name").show(ALL_ROWS, truncate=False)
     require_quality(verdicts)
 
 
 def _gate(args: argparse.Namespace) -> None:
-    lake = Lake(build_session(), args.lake)
+    lake = _lake(args)
     gate_lines(stored_bronze(lake), lake).show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:
-    STREAMS[args.job](Lake(build_session(), args.lake), args.source, args.interval).awaitTermination()
+    STREAMS[args.job](_lake(args), args.source, args.interval).awaitTermination()
 
 
 def _report(args: argparse.Namespace) -> None:
-    rows = all_reports()[args.name](build_session(), args.folder)
+    rows = all_reports()[args.name](_session(args), args.folder)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -95,6 +109,7 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable[[argparse.Namespace], None], summary: str, *, lake: bool = True):
@@ -122,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "compute one report", lake=False)
     report.add_argument("name", choices=all_reports(), metavar="name", help="see the list command")
-    report.add_argument("folder", help="a folder of Parquet exports, or a lake's bronze folder")
+    report.add_argument("folder", help="a lake, or a folder of Parquet exports")
     report.add_argument("--rows", type=int, default=50, help="how many rows to print")
     report.add_argument("--output", help="write all rows as Parquet to this new folder instead")
 

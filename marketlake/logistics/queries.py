@@ -1,4 +1,4 @@
-"""Logistics reports, computed straight from a folder of Parquet exports."""
+"""Logistics reports, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -11,50 +11,49 @@ from marketlake.sources.tables import open_exports
 
 def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Days from purchase to delivery for each delivered order."""
-    return delivery.delivery_times(Shop.from_exports(spark, folder))
+    return delivery.delivery_times(Shop.open(spark, folder))
 
 
 def logistics_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The usual size and the spread of delivery times, freight and lines per order."""
-    return freight.statistics(Shop.from_exports(spark, folder))
+    return freight.statistics(Shop.open(spark, folder))
 
 
 def punctuality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often the promised delivery date is kept, and by how much it is missed."""
-    return delivery.punctuality(Shop.from_exports(spark, folder))
+    return delivery.punctuality(Shop.open(spark, folder))
 
 
 def late_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Late deliveries by days past the promise, to tell near misses from lost parcels."""
-    return delivery.late_days(Shop.from_exports(spark, folder))
+    return delivery.late_days(Shop.open(spark, folder))
 
 
 def delivery_stage_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long approval, dispatch and transport take each month, to see in which stage late orders lose time."""
-    return stages.stage_times(Shop.from_exports(spark, folder))
+    return stages.stage_times(Shop.open(spark, folder))
 
 
 def performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time and punctuality for each customer state."""
-    return delivery.by_customer_state(Shop.from_exports(spark, folder))
+    return delivery.by_customer_state(Shop.open(spark, folder))
 
 
 def freight_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The freight and the number of lines of each order."""
-    return freight.per_order(Shop.from_exports(spark, folder))
+    return freight.per_order(Shop.open(spark, folder))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time, punctuality and freight for each seller."""
-    return delivery.by_seller(Shop.from_exports(spark, folder))
+    return delivery.by_seller(Shop.open(spark, folder))
 
 
 def seller_dispatch_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """How often each seller misses the shipping deadline, to tell their lateness from the carrier's."""
-    return stages.dispatch_by_seller(Shop.from_exports(spark, folder))
+    return stages.dispatch_by_seller(Shop.open(spark, folder))
 
 
 def shipping_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, distance and delivery time on each route between two states."""
-    bronze = open_exports(spark, folder)
-    return freight.routes(Shop(bronze), bronze["geolocation"])
+    return freight.routes(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])

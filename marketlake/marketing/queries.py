@@ -1,4 +1,4 @@
-"""Marketing reports, computed straight from a folder of Parquet exports."""
+"""Marketing reports, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -10,43 +10,43 @@ from marketlake.silver.shop import Shop
 
 def marketing_fact_base(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table of delivered orders, for analysts who want every attribute on one row."""
-    return facts.wide_table(Shop.from_exports(spark, folder))
+    return facts.wide_table(Shop.open(spark, folder))
 
 
 def marketing_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty headline indicators of the mart on one page."""
-    return kpi.kpi_table(Shop.from_exports(spark, folder))
+    return kpi.kpi_table(Shop.open(spark, folder))
 
 
 def satisfaction_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The mean score and the number of reviews of delivered orders."""
-    return satisfaction.overall(Shop.from_exports(spark, folder))
+    return satisfaction.overall(Shop.open(spark, folder))
 
 
 def satisfaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which the mean score fell by more than chance explains, and how many buyers left a review."""
-    return satisfaction.monthly_alerts(Shop.from_exports(spark, folder))
+    return satisfaction.monthly_alerts(Shop.open(spark, folder))
 
 
 def lateness_vs_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """What a late delivery costs in review score, weighted by rows of the wide table."""
-    return satisfaction.by_lateness(facts.weighted_orders(Shop.from_exports(spark, folder)))
+    return satisfaction.by_lateness(facts.weighted_orders(Shop.open(spark, folder)))
 
 
 def lateness_vs_satisfaction_safe(spark: SparkSession, folder: str) -> DataFrame:
     """What a late delivery costs in review score, counting each order once."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return satisfaction.by_lateness_safe(facts.with_reviews(shop.delivered_orders, shop))
 
 
 def nps_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """A net promoter proxy for each category with enough reviews, weighted by rows of the wide table."""
-    return satisfaction.nps(facts.weighted_categories(Shop.from_exports(spark, folder)))
+    return satisfaction.nps(facts.weighted_categories(Shop.open(spark, folder)))
 
 
 def nps_by_category_safe(spark: SparkSession, folder: str) -> DataFrame:
     """A net promoter proxy for each category with enough reviews, counting a review once per category."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return satisfaction.nps_safe(facts.with_reviews(facts.category_sales(shop), shop))
 
 
@@ -57,86 +57,86 @@ def nps_best_and_worst(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by revenue, with volume and mean score, weighted by rows of the wide table."""
-    return sales.by_category(facts.weighted_categories(Shop.from_exports(spark, folder)))
+    return sales.by_category(facts.weighted_categories(Shop.open(spark, folder)))
 
 
 def top_categories_safe(spark: SparkSession, folder: str) -> DataFrame:
     """True revenue, distinct orders and rating of each category."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return sales.by_category_safe(facts.with_reviews(facts.category_sales(shop), shop))
 
 
 def standardised_category_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and rating of each category on a comparable base: reviewed orders without price outliers."""
-    return sales.by_category_standardised(Shop.from_exports(spark, folder))
+    return sales.by_category_standardised(Shop.open(spark, folder))
 
 
 def customer_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Customer states ranked by revenue, with volume and mean score, weighted by rows of the wide table."""
-    return sales.by_state(facts.weighted_customers(Shop.from_exports(spark, folder)))
+    return sales.by_state(facts.weighted_customers(Shop.open(spark, folder)))
 
 
 def customer_geography_safe(spark: SparkSession, folder: str) -> DataFrame:
     """True revenue, orders and rating of each customer state and city."""
-    return sales.by_place_safe(Shop.from_exports(spark, folder))
+    return sales.by_place_safe(Shop.open(spark, folder))
 
 
 def monthly_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, revenue and mean score month by month, weighted by rows of the wide table."""
-    return sales.by_month(facts.weighted_orders(Shop.from_exports(spark, folder)))
+    return sales.by_month(facts.weighted_orders(Shop.open(spark, folder)))
 
 
 def monthly_evolution_safe(spark: SparkSession, folder: str) -> DataFrame:
     """True orders, revenue and mean score month by month."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return sales.by_month_safe(facts.with_reviews(facts.order_sales(shop), shop))
 
 
 def category_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's volume by calendar month, for planning stock, weighted by rows of the wide table."""
-    return categories.seasonality(facts.weighted_categories(Shop.from_exports(spark, folder)))
+    return categories.seasonality(facts.weighted_categories(Shop.open(spark, folder)))
 
 
 def category_seasonality_safe(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's distinct orders by calendar month, for planning stock."""
-    return categories.seasonality_safe(facts.category_sales(Shop.from_exports(spark, folder)))
+    return categories.seasonality_safe(facts.category_sales(Shop.open(spark, folder)))
 
 
 def geo_category_penetration(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of each customer state's volume, weighted by rows of the wide table."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return categories.penetration(shop.with_customer(facts.weighted_categories(shop)))
 
 
 def geo_category_penetration_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each customer state's orders that contain each category."""
-    return categories.penetration_safe(Shop.from_exports(spark, folder))
+    return categories.penetration_safe(Shop.open(spark, folder))
 
 
 def top_categories_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten leading categories in each of the eight richest states, for regional campaigns."""
-    shop = Shop.from_exports(spark, folder)
+    shop = Shop.open(spark, folder)
     return categories.leaders_per_state(shop.with_customer(facts.weighted_categories(shop)))
 
 
 def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's median price and outlier cuts, estimated from small sketches instead of a sort."""
-    return categories.price_percentiles(Shop.from_exports(spark, folder))
+    return categories.price_percentiles(Shop.open(spark, folder))
 
 
 def loyalty_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
     """How many customer records have one, two or more delivered orders."""
-    return customers.loyalty_of_records(Shop.from_exports(spark, folder))
+    return customers.loyalty_of_records(Shop.open(spark, folder))
 
 
 def loyalty_by_person(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons have one, two or more rows in the wide table."""
-    return customers.loyalty(facts.weighted_customers(Shop.from_exports(spark, folder)))
+    return customers.loyalty(facts.weighted_customers(Shop.open(spark, folder)))
 
 
 def loyalty_by_person_safe(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons have one, two or more delivered orders: the true repeat purchases."""
-    return customers.loyalty_safe(Shop.from_exports(spark, folder))
+    return customers.loyalty_safe(Shop.open(spark, folder))
 
 
 def loyalty_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,29 +146,29 @@ def loyalty_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_acquisition(spark: SparkSession, folder: str) -> DataFrame:
     """New customers month by month, with the trend and the monthly change."""
-    return customers.acquisition(customers.first_purchases(Shop.from_exports(spark, folder)))
+    return customers.acquisition(customers.first_purchases(Shop.open(spark, folder)))
 
 
 def customer_value_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and mean order value of each person."""
-    return customers.value_per_person(Shop.from_exports(spark, folder))
+    return customers.value_per_person(Shop.open(spark, folder))
 
 
 def cohort_retention_value(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers came back, and what they have been worth."""
-    return customers.cohorts(Shop.from_exports(spark, folder))
+    return customers.cohorts(Shop.open(spark, folder))
 
 
 def cohort_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers buy in each later month, to see whether they stay active."""
-    return customers.cohort_activity(Shop.from_exports(spark, folder))
+    return customers.cohort_activity(Shop.open(spark, folder))
 
 
 def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """Each person as a newcomer or as due for reactivation, a loyalty offer or the VIP programme."""
-    return campaigns.audiences(Shop.from_exports(spark, folder))
+    return campaigns.audiences(Shop.open(spark, folder))
 
 
 def state_market_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The states to grow, to repair and to advertise in, by their volume and their satisfaction."""
-    return campaigns.state_positions(Shop.from_exports(spark, folder))
+    return campaigns.state_positions(Shop.open(spark, folder))

@@ -16,26 +16,25 @@ log = logging.getLogger(__name__)
 
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each held-out order's risk of arriving late, so that customers can be warned at purchase."""
-    bronze = open_exports(spark, folder)
-    prediction = risk.late_delivery(Shop(bronze), bronze["geolocation"])
+    prediction = risk.late_delivery(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
     log.info("late delivery: %s", prediction.quality)
     return prediction.orders.toDF("order_id", "is_late", "late_probability")
 
 
 def detractor_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each held-out order's risk of a bad review, so that customer care can reach out first."""
-    prediction = risk.bad_review(Shop.from_exports(spark, folder))
+    prediction = risk.bad_review(Shop.open(spark, folder))
     log.info("bad review: %s", prediction.quality)
     return prediction.orders.toDF("order_id", "is_detractor", "detractor_probability")
 
 
 def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers in four clusters by volume and price level, to tell mass sellers from premium ones."""
-    return segments.seller_segments(Shop.from_exports(spark, folder))
+    return segments.seller_segments(Shop.open(spark, folder))
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's orders for the held-out quarter, forecast and actual, for planning stock and campaigns."""
-    demand = materialize(forecast.category_demand(Shop.from_exports(spark, folder)), "forecast")
+    demand = materialize(forecast.category_demand(Shop.open(spark, folder)), "forecast")
     log.info("category demand: %s", forecast.forecast_errors(demand).first().asDict())
     return demand.drop("naive_orders")

@@ -6,7 +6,7 @@ and add to each block what those before it hold. Only the one total per block pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from marketlake.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 2**16
 
+Values = Mapping[str, ColumnOrName]
+
 # ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
@@ -30,42 +32,53 @@ def top_per_key(rows: DataFrame, key: str, top: int, *order: ColumnOrName) -> Da
     return ranked.where(F.col("rank") <= top)
 
 
-def _total_before(value: str, within: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(value: ColumnOrName, within: Sequence[str], *order: ColumnOrName) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(value).over(earlier))
 
 
-def _block_offsets(rows: DataFrame, value: Column, block: str, within: Sequence[str] = ()) -> DataFrame:
-    totals = rows.groupBy(*within, block).agg(F.sum(value).alias("_total"))
-    return totals.select(*within, block, _total_before("_total", within, block).alias("_offset"))
+def _block_offsets(rows: DataFrame, values: Values, block: str, within: Sequence[str] = ()) -> DataFrame:
+    """For each block, the ``_offsets``: the sum of each value over the blocks before it."""
+    totals = rows.groupBy(*within, block).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    offsets = F.struct(*(_sum_before(name, within, block).alias(name) for name in values))
+    return totals.select(*within, block, offsets.alias("_offsets"))
 
 
-def with_total_before(
-    rows: DataFrame, name: str, *, value: str, block: str, order: str, within: Sequence[str] = ()
+def with_totals_before(
+    rows: DataFrame, values: Values, *, block: str, order: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each ``within`` group.
+    """Add, under its name, the sum of each of the ``values`` over the earlier rows of the ``within`` group.
 
     Rows are ordered by ``block`` and then by ``order``. The caller chooses blocks of bounded size.
     """
     keys = [*within, block]
     return (
-        rows.withColumn(name, _total_before(value, keys, order))
-        .join(_block_offsets(rows, F.col(value), block, within), keys)
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_offset")
+        rows.withColumns({name: _sum_before(value, keys, order) for name, value in values.items()})
+        .join(_block_offsets(rows, values, block, within), keys)
+        .select(*rows.columns, *((F.col(name) + F.col("_offsets")[name]).alias(name) for name in values))
     )
 
 
-def with_global_rank(rows: DataFrame, name: str, *order: Column) -> DataFrame:
-    """Number all rows from 1 by ``order``, which must leave no ties."""
+def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows with their ``_range`` of the order, one per shuffle partition, and their ``_position`` in it from 0."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK) + 1
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     # Range limits come from a sample, so they are fixed on storage before they are used twice.
-    numbered = materialize(ranges.withColumns({"_range": F.spark_partition_id(), name: position}), "ranking")
-    one_row_per_range = _block_offsets(numbered, F.lit(1), "_range")
-    return numbered.join(F.broadcast(one_row_per_range), "_range").select(
-        *rows.columns, (F.col(name) + F.col("_offset")).alias(name)
-    )
+    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}), "ranges")
+
+
+def with_global_rank(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Number all rows from 1 by ``order``, which must leave no ties."""
+    ranges = _in_ranges(rows, order)
+    one_row_per_range = _block_offsets(ranges, {"rows": F.lit(1)}, "_range")
+    rank = F.col("_offsets.rows") + F.col("_position") + 1
+    return ranges.join(F.broadcast(one_row_per_range), "_range").select(*rows.columns, rank.alias(name))
+
+
+def with_global_totals_before(rows: DataFrame, values: Values, *order: Column) -> DataFrame:
+    """``with_totals_before`` over all rows by ``order``, which must leave no ties."""
+    totals = with_totals_before(_in_ranges(rows, order), values, block="_range", order="_position")
+    return totals.drop("_range", "_position")
 
 
 def exact_percentile(rows: DataFrame, integer: Column, pct: int, values_per_block: int = VALUES_PER_BLOCK) -> DataFrame:
@@ -82,7 +95,7 @@ def exact_percentile(rows: DataFrame, integer: Column, pct: int, values_per_bloc
         .withColumn("block", F.floor(F.col("value") / values_per_block))
     )
     counts = materialize(counts, "value-counts")
-    placed = with_total_before(counts, "first", value="n", block="block", order="value")
+    placed = with_totals_before(counts, {"first": "n"}, block="block", order="value")
 
     # The position is counted in hundredths, which keeps its fractional part exact.
     placed = placed.withColumn("position", (counts.agg(F.sum("n")).scalar() - 1) * pct)

@@ -1,4 +1,4 @@
-"""Audits and quality rules, computed straight from a folder of Parquet exports."""
+"""Audits and quality rules, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -46,27 +46,27 @@ def profile_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_incoherent_values(spark: SparkSession, folder: str) -> DataFrame:
     """How many impossible dates, prices, payments and scores reach the marts."""
-    return rules.incoherent_values(Shop.from_exports(spark, folder))
+    return rules.incoherent_values(Shop.open(spark, folder))
 
 
 def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per status, which reveals statuses that no revenue segment covers."""
-    return audits.status_counts(Shop.from_exports(spark, folder))
+    return audits.status_counts(Shop.open(spark, folder))
 
 
 def payments_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders were settled with one, two or more payments."""
-    return audits.payments_per_order(Shop.from_exports(spark, folder))
+    return audits.payments_per_order(Shop.open(spark, folder))
 
 
 def most_split_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The payments of the order that has the most, to check that the extreme case is genuine."""
-    return audits.most_split_payments(Shop.from_exports(spark, folder))
+    return audits.most_split_payments(Shop.open(spark, folder))
 
 
 def sellers_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders involve one, two or more sellers."""
-    return audits.sellers_per_order(Shop.from_exports(spark, folder))
+    return audits.sellers_per_order(Shop.open(spark, folder))
 
 
 def quality_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def quality_referential_integrity(spark: SparkSession, folder: str) -> DataFrame
 
 def quality_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for too many long deliveries, missing reviews or missing product sizes."""
-    return rules.anomaly_rates(Shop.from_exports(spark, folder)).drop("table_name")
+    return rules.anomaly_rates(Shop.open(spark, folder)).drop("table_name")
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def item_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def translation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which categories lack an English name, and so drop out of reports, and which names are unused."""
-    return rules.translation_coverage(Shop.from_exports(spark, folder))
+    return rules.translation_coverage(Shop.open(spark, folder))
 
 
 def order_lines_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

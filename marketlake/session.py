@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     # Joins pick their strategy from measured sizes and split hot keys at run time.
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +21,17 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "marketlake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the cluster's sizing come from the launcher or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. The master and the cluster's sizing come from the launcher or ``settings``.
+
+    Unless they say otherwise, a single machine gets one shuffle partition per core.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -1,4 +1,4 @@
-"""Cleaned and enriched tables, computed straight from a folder of Parquet exports."""
+"""Cleaned and enriched tables, computed from a lake or a folder of Parquet exports."""
 
 from __future__ import annotations
 
@@ -11,22 +11,22 @@ from marketlake.sources.tables import open_exports
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with both its keys once, with its delay, lateness flag and delivery time."""
-    return Shop.from_exports(spark, folder).orders
+    return Shop.open(spark, folder).orders
 
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines that name an order and a product, with missing freight as 0."""
-    return Shop.from_exports(spark, folder).lines
+    return Shop.open(spark, folder).lines
 
 
 def silver_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews that name an order, with an integer score and missing comments as empty text."""
-    return Shop.from_exports(spark, folder).reviews
+    return Shop.open(spark, folder).reviews
 
 
 def silver_geolocation(spark: SparkSession, folder: str) -> DataFrame:
     """One observed point per zip, inside the country if possible, so that joins on zips do not multiply rows."""
-    return Shop.from_exports(spark, folder).table("geolocation")
+    return Shop.open(spark, folder).table("geolocation")
 
 
 def products_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,20 +36,19 @@ def products_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's total, delivery time and purchase time as text, with flags for anomalies and gaps."""
-    return enrichment.enrich_orders(Shop.from_exports(spark, folder))
+    return enrichment.enrich_orders(Shop.open(spark, folder))
 
 
 def addresses_normalised(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and seller addresses in one spelling, so that they can be matched and grouped."""
-    return addresses.standard_addresses(Shop.from_exports(spark, folder))
+    return addresses.standard_addresses(Shop.open(spark, folder))
 
 
 def addresses_geocoded(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and sellers with the mean coordinates of their zip."""
-    bronze = open_exports(spark, folder)
-    return addresses.geocoded_addresses(Shop(bronze), bronze["geolocation"])
+    return addresses.geocoded_addresses(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
 
 
 def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines whose price is extreme or in the top percent, and could distort an analysis."""
-    return enrichment.price_outliers(Shop.from_exports(spark, folder))
+    return enrichment.price_outliers(Shop.open(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from marketlake.functions.orders import is_delivered
 from marketlake.operators.joins import lookup
 from marketlake.silver.cleaning import CLEANING, SILVER_SCHEMAS
+from marketlake.sources import storage
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Tables, open_exports
 
@@ -23,9 +24,13 @@ class Shop:
         self._already_clean = already_clean
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, folder: str) -> Shop:
-        """Clean a folder of Parquet exports on reading."""
-        return cls(open_exports(spark, folder))
+    def open(cls, spark: SparkSession, folder: str) -> Shop:
+        """The stored silver layer if the folder is a lake that has one; otherwise its exports, cleaned on reading."""
+        lake = Lake(spark, folder)
+        if not storage.exists(spark, lake.silver.folder):
+            return cls(open_exports(spark, folder))
+        lake.silver.require(SILVER_SCHEMAS)
+        return cls.from_silver(lake)
 
     @classmethod
     def from_silver(cls, lake: Lake) -> Shop:

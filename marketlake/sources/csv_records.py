@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.ordered import with_total_before
+from marketlake.operators.ordered import with_totals_before
 
 WHOLE_FILE_BYTES = 16 * 2**20
 RECORDS_PER_CHUNK = 1000
@@ -76,7 +76,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     first_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line")) == 1
     body = (
-        with_total_before(numbered, "toggles_before", value="toggles", block="block", order="line", within=["file_id"])
+        with_totals_before(numbered, {"toggles_before": "toggles"}, block="block", order="line", within=["file_id"])
         .withColumn("is_header", first_in_block & (F.col("block") == 0))
         .where(~F.col("is_header"))
     )

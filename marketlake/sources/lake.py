@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.sources import storage
 from marketlake.sources.scratch import scratch_folder
-from marketlake.sources.tables import LazyTables, Tables, declared_columns
+from marketlake.sources.tables import BRONZE, LazyTables, Tables, declared_columns
 
 
 class IncompleteLayerError(RuntimeError):
@@ -67,7 +67,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = Layer(spark, f"{self.root}/bronze")
+        self.bronze = Layer(spark, f"{self.root}/{BRONZE}")
         self.silver = Layer(spark, f"{self.root}/silver")
         self.quarantine = Layer(spark, f"{self.root}/quarantine")
         self.reports = Layer(spark, f"{self.root}/reports")

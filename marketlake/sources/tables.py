@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from marketlake.sources import storage
 from marketlake.sources.catalog import SCHEMAS
 
+BRONZE = "bronze"
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -44,16 +46,11 @@ def export_path(folder: str, table: str) -> str:
 
 
 def open_exports(spark: SparkSession, folder: str) -> Tables:
-    """The uncleaned tables in a folder of Parquet exports, read with their declared schemas.
-
-    A table may also be a directory without the suffix, so a lake's bronze folder is such a folder too.
-    """
+    """The uncleaned tables in a folder of Parquet exports, or in a lake's bronze layer, with their declared schemas."""
 
     def open_table(table: str) -> DataFrame:
-        reader, path = spark.read.schema(SCHEMAS[table]), export_path(folder, table)
-        directory = path.removesuffix(".parquet")
-        if not storage.exists(spark, path) and storage.exists(spark, directory):
-            path = directory
-        return declared_columns(reader.parquet(path), SCHEMAS[table])
+        in_bronze = f"{folder.rstrip('/')}/{BRONZE}/{table}"
+        path = in_bronze if storage.exists(spark, in_bronze) else export_path(folder, table)
+        return declared_columns(spark.read.schema(SCHEMAS[table]).parquet(path), SCHEMAS[table])
 
     return LazyTables(SCHEMAS, open_table)

@@ -29,11 +29,14 @@ LIVE_MART = "live"
 class RunningReport:
     """A published table that is a function of sums by month.
 
-    ``totals`` takes a micro-batch and the delivered orders and gives the sums, with the month as
-    their first column. ``present`` turns the sums of all batches so far into the published rows.
+    ``totals`` takes a micro-batch, as the cleaned ``columns`` of the ``source`` table, and the delivered
+    orders. It gives the sums, with the month as their first column. ``present`` turns the sums of all
+    batches so far into the published rows.
     """
 
     name: str
+    source: str
+    columns: tuple[str, ...]
     schema: StructType
     totals: Callable[[DataFrame, DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
@@ -57,23 +60,20 @@ class RunningReport:
 
         if not storage.exists(lake.spark, mart.path(self.name)):
             storage.mark_complete(lake.spark, mart.path(self.name))
-        return runner.start(stream, add, state, interval)
+        # What a micro-batch function selects no longer reaches the scan, so the stream is narrowed first.
+        return runner.start(CLEANING[self.source].apply(stream).select(*self.columns), add, state, interval)
 
     def read(self, lake: Lake) -> DataFrame:
         """The table as last published."""
         return lake.gold(LIVE_MART).read(self.name, self.schema)
 
 
-def _revenue_totals(lines: DataFrame, delivered_orders: DataFrame) -> DataFrame:
-    return revenue.monthly_totals(CLEANING["order_items"].apply(lines), delivered_orders)
-
-
 def _present_revenue(totals: DataFrame) -> DataFrame:
     return totals.select("month", F.col("line_count").alias("nb_items"), *revenue.turnover_columns())
 
 
 def _score_totals(reviews: DataFrame, delivered_orders: DataFrame) -> DataFrame:
-    answered = CLEANING["order_reviews"].apply(reviews).dropna(subset=["review_score", "review_answer_timestamp"])
+    answered = reviews.dropna(subset=["review_score", "review_answer_timestamp"])
     per_order = answered.groupBy("order_id", month_label("review_answer_timestamp").alias("mois")).agg(
         F.count("*").alias("nb_avis"), F.sum("review_score").alias("score_sum")
     )
@@ -87,16 +87,20 @@ def _present_scores(totals: DataFrame) -> DataFrame:
 
 # Recognised revenue by month of purchase, from a stream of order lines.
 MONTHLY_REVENUE = RunningReport(
-    "monthly_revenue",
-    schema_of(month=TEXT, nb_items=BIGINT, ca_produits=DOUBLE, total_frais_livraison=DOUBLE, ca_total=DOUBLE),
-    _revenue_totals,
-    _present_revenue,
+    name="monthly_revenue",
+    source="order_items",
+    columns=("order_id", "price", "freight_value"),
+    schema=schema_of(month=TEXT, nb_items=BIGINT, ca_produits=DOUBLE, total_frais_livraison=DOUBLE, ca_total=DOUBLE),
+    totals=revenue.monthly_totals,
+    present=_present_revenue,
 )
 
 # The mean score by month of answer, from a stream of reviews.
 MONTHLY_SATISFACTION = RunningReport(
-    "monthly_satisfaction",
-    schema_of(mois=TEXT, nb_avis=BIGINT, note_moyenne=DOUBLE, niveau=TEXT),
-    _score_totals,
-    _present_scores,
+    name="monthly_satisfaction",
+    source="order_reviews",
+    columns=("order_id", "review_score", "review_answer_timestamp"),
+    schema=schema_of(mois=TEXT, nb_avis=BIGINT, note_moyenne=DOUBLE, niveau=TEXT),
+    totals=_score_totals,
+    present=_present_scores,
 )

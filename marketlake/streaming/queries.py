@@ -33,17 +33,18 @@ def stream_latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
     return orders.status_table(lake).read().drop(FILED_UNDER)
 
 
-def _catch_up(spark: SparkSession, folder: str, table: str, report: RunningReport) -> DataFrame:
+def _catch_up(spark: SparkSession, folder: str, report: RunningReport) -> DataFrame:
     lake = Lake.temporary(spark)
-    report.start(follow_export(spark, folder, table), lambda: Shop.from_exports(spark, folder), lake).awaitTermination()
+    stream = follow_export(spark, folder, report.source)
+    report.start(stream, lambda: Shop.open(spark, folder), lake).awaitTermination()
     return report.read(lake)
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Add order lines to recognised monthly revenue as they arrive."""
-    return _catch_up(spark, folder, "order_items", MONTHLY_REVENUE)
+    return _catch_up(spark, folder, MONTHLY_REVENUE)
 
 
 def stream_monthly_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the mean review score by month as reviews arrive, to notice a drop early."""
-    return _catch_up(spark, folder, "order_reviews", MONTHLY_SATISFACTION)
+    return _catch_up(spark, folder, MONTHLY_SATISFACTION)

@@ -41,8 +41,10 @@ def test_a_lake_is_built_checked_updated_and_followed(spark, lake, tmp_path, cap
     assert main(["stream", "monthly-revenue", "--source", str(tmp_path), *at_lake]) == 0
     assert rows_of(MONTHLY_REVENUE.read(lake)) == [("2024-05", 1, 10.5, 2.25, 12.75)]
 
-    assert main(["report", "freight_costs", lake.bronze.folder, "--output", str(tmp_path / "freight")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "freight"))) == [("o1", 2.25, 1, 2.25)]
+    assert main(["report", "monthly_revenue", lake.root, "--output", str(tmp_path / "revenue")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "revenue"))) == [("2024-05", 10.5, 2.25, 12.75)]
+    assert main(["report", "audit_duplicate_rows", lake.root]) == 0
+    assert re.search(r"sellers +\|1 +\|0", capsys.readouterr().out)
 
     lake.bronze.write("sellers", lake.bronze.read("sellers").limit(0))
     assert main(["check", *at_lake]) == 1

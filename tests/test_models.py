@@ -61,7 +61,7 @@ def test_risks_rank_held_out_orders_and_are_calibrated(spark, sample_data, model
 
 
 def test_the_reported_quality_is_that_of_the_held_out_orders(spark, sample_folder):
-    prediction = risk.bad_review(Shop.from_exports(spark, sample_folder))
+    prediction = risk.bad_review(Shop.open(spark, sample_folder))
     _, outcomes, probabilities = map(np.array, zip(*rows_of(prediction.orders), strict=True))
     assert prediction.quality.held_out_orders == len(outcomes)
     assert prediction.quality.brier_score == pytest.approx(np.mean((probabilities - outcomes) ** 2))

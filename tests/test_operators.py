@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.duplicates import best_per_key, count_copies, restore_copies
 from marketlake.operators.joins import crowded_keys, join_children, lookup
-from marketlake.operators.ordered import exact_percentile, top_per_key, with_global_rank, with_total_before
+from marketlake.operators.ordered import (
+    exact_percentile,
+    top_per_key,
+    with_global_rank,
+    with_global_totals_before,
+    with_totals_before,
+)
 from marketlake.operators.profiling import key_repeats, orphan_counts, row_counts
 from marketlake.operators.summaries import equal_width_histogram
 from tests.support import MANY_PARTITIONS, frame, rows_of, session_settings
@@ -68,10 +74,16 @@ def test_running_totals_carry_over_from_block_to_block(spark):
     values = [random.Random(position).randint(-5, 9) for position in range(60)]
     rows = [(group, position // 7, position, value) for group in "ab" for position, value in enumerate(values)]
     table = frame(spark, "grp string, block int, position int, value int", rows[::-1])
-    totals = with_total_before(table, "before", value="value", block="block", order="position", within=["grp"])
+    totals = with_totals_before(table, {"before": "value"}, block="block", order="position", within=["grp"])
     assert [row[-1] for row in rows_of(totals)] == [0, *accumulate(values[:-1])] * 2
 
 
+def test_global_totals_run_on_across_partitions(spark):
+    with session_settings(spark, MANY_PARTITIONS):
+        totals = with_global_totals_before(spark.range(300), {"rows": F.lit(1), "sum": "id"}, F.desc("id"))
+    assert rows_of(totals) == [(number, 299 - number, sum(range(number + 1, 300))) for number in range(300)]
+
+
 def test_global_ranks_run_on_across_partitions(spark):
     dice = random.Random(3)
     rows = [(number, dice.choice([None, 5, 5, 5, dice.randrange(100)])) for number in range(500)]

@@ -27,7 +27,7 @@ def jobs(spark, exports):
     """By report: the table that arrives, how to start the job on it, and how to read its result."""
 
     def monthly(table, report):
-        open_shop = partial(Shop.from_exports, spark, exports)
+        open_shop = partial(Shop.open, spark, exports)
         return table, lambda rows, lake: report.start(rows, open_shop, lake), report.read
 
     def statuses(lake):
