@@ -14,11 +14,13 @@ from marketlake.plans.batch import LAYERS, LayerFailedError, run_batch
 from marketlake.plans.bronze import stored_bronze
 from marketlake.plans.marts import MARTS
 from marketlake.plans.orders import ORDERS, merge_updates
+from marketlake.quality.audits import show_tables
 from marketlake.quality.gate import gate_lines
 from marketlake.quality.scorecard import QualityError, require_quality, store_scorecard
 from marketlake.reports import AREAS, all_reports, reports_of
 from marketlake.session import build_session
 from marketlake.silver.shop import Shop
+from marketlake.sources.catalog import SOURCE_TABLES
 from marketlake.sources.lake import IncompleteLayerError, Lake
 from marketlake.sources.tables import open_exports
 from marketlake.streaming.bronze import follow_delivery, start_bronze_load
@@ -100,6 +102,10 @@ def _report(args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _inspect(args: argparse.Namespace) -> None:
+    show_tables(open_exports(_session(args), args.folder), args.tables, sys.stdout, args.rows)
+
+
 def _list(_args: argparse.Namespace) -> None:
     for area in AREAS:
         print(area)
@@ -141,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--rows", type=int, default=50, help="how many rows to print")
     report.add_argument("--output", help="write all rows as Parquet to this new folder instead")
 
+    inspect = command("inspect", _inspect, "print the schemas and first rows of the uncleaned tables", lake=False)
+    inspect.add_argument("folder", help="a lake, or a folder of Parquet exports")
+    inspect.add_argument("--tables", choices=SOURCE_TABLES, nargs="+", default=SOURCE_TABLES)
+    inspect.add_argument("--rows", type=int, default=5, help="how many rows of each to print")
+
     command("list", _list, "list the reports and what they are for", lake=False)
     return parser
 

@@ -11,7 +11,7 @@ from marketlake.logistics.delivery import delivery_times
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import lookup
 from marketlake.operators.profiling import describe_numbers
-from marketlake.silver.addresses import POINT_ZIP, ZIP, zip_centres
+from marketlake.silver.addresses import POINT_ZIP, ZIP, party_positions, zip_centres
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import line_totals
 from marketlake.sources.scratch import materialize
@@ -34,9 +34,7 @@ def statistics(shop: Shop) -> DataFrame:
 
 
 def _located(parties: DataFrame, party: str, centres: DataFrame) -> DataFrame:
-    return lookup(parties.withColumnRenamed(f"{party}_{ZIP}", ZIP), centres, ZIP).select(
-        f"{party}_id", f"{party}_state", F.col("lat").alias(f"{party}_lat"), F.col("lng").alias(f"{party}_lng")
-    )
+    return party_positions(lookup(parties.withColumnRenamed(f"{party}_{ZIP}", ZIP), centres, ZIP), party)
 
 
 def routes(shop: Shop, points: DataFrame) -> DataFrame:

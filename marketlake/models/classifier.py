@@ -1,10 +1,9 @@
-"""A logistic model of an order's outcome, trained on earlier orders and judged on later ones."""
+"""A logistic model of an order's outcome, and how well it does on orders that it has not seen."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +12,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import materialize
 from marketlake.threads import run_together
@@ -30,7 +28,6 @@ _LABELS = ("order_id", "outcome", "fold")
 class Quality:
     """How the model does on the held-out orders. Values that they cannot support are None."""
 
-    training_orders: int
     held_out_orders: int
     outcome_share: float | None
     mean_probability: float | None
@@ -38,25 +35,20 @@ class Quality:
     area_under_roc: float | None
 
 
-@dataclass(frozen=True)
-class Prediction:
-    """The held-out orders with their ``outcome`` and ``probability``, and the quality of these."""
-
-    orders: DataFrame
-    quality: Quality
-
-
 def predict_outcome(
-    examples: DataFrame, features: Sequence[str], order_traits: Sequence[str], line_traits: DataFrame, cutoff: date
-) -> Prediction:
-    """Train on the examples bought before ``cutoff`` and score the others.
+    examples: DataFrame,
+    is_training: Column,
+    features: Sequence[str],
+    order_traits: Sequence[str],
+    line_traits: DataFrame,
+) -> DataFrame:
+    """Learn from the training examples, and give the others' ``order_id``, ``outcome`` and ``probability``.
 
-    ``examples`` has one row per ``order_id``, with its purchase time, a 0/1 ``outcome``, numeric
+    ``examples`` has one row per ``order_id``, with a 0/1 ``outcome`` where it is known, numeric
     ``features`` (null counts as 0) and categorical ``order_traits``. ``line_traits`` holds further
     categorical columns, such as the seller, on any number of rows per ``order_id``. Traits enter the
     model through their track record, so it stays a dozen numbers wide however many values they have.
     """
-    is_training = F.col(PURCHASED_AT).cast("date") < cutoff
     fold = F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")).alias("fold")
     examples = materialize(examples.select("order_id", "outcome", fold, *features, *order_traits), "examples")
     in_training = F.col("fold").isNotNull()
@@ -73,9 +65,7 @@ def predict_outcome(
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = examples.where(~in_training).withColumn("probability", F.lit(base_rate))
-
-    held_out = scored.select("order_id", "outcome", "probability")
-    return Prediction(held_out, _quality(held_out, trained_on))
+    return scored.select("order_id", "outcome", "probability")
 
 
 def _with_track_records(
@@ -114,10 +104,11 @@ def _track_record(rows: DataFrame, trait: str, base_rate: float) -> DataFrame:
     return materialize(per_value.agg(without_fold.alias("without_fold"), excess(F.lit(True)).alias("all_folds")), trait)
 
 
-def _quality(held_out: DataFrame, training_orders: int) -> Quality:
+def quality_of(held_out: DataFrame) -> Quality:
+    """Judge predictions for orders whose outcome is known."""
     error = F.col("probability") - F.col("outcome")
     summary = held_out.agg(F.count("*"), F.avg("outcome"), F.avg("probability"), F.avg(error * error))
     count, share, mean, brier = summary.first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="outcome")
     area = evaluator.evaluate(held_out) if count and 0 < share < 1 else None
-    return Quality(training_orders, count, share, mean, brier, area)
+    return Quality(count, share, mean, brier, area)

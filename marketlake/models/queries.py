@@ -1,4 +1,4 @@
-"""The models, fitted to a folder of Parquet exports. Each logs how it does on held-out data."""
+"""The models, fitted to a lake or a folder of Parquet exports. How they do on held-out data is logged."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models import forecast, risk, segments
+from marketlake.models.classifier import quality_of
 from marketlake.silver.shop import Shop
 from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import open_exports
@@ -15,17 +16,23 @@ log = logging.getLogger(__name__)
 
 
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each held-out order's risk of arriving late, so that customers can be warned at purchase."""
-    prediction = risk.late_delivery(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
-    log.info("late delivery: %s", prediction.quality)
-    return prediction.orders.toDF("order_id", "is_late", "late_probability")
+    """Each held-out order's risk of arriving late beside what happened, to see how far the model can be trusted."""
+    held_out = risk.late_delivery(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
+    log.info("late delivery: %s", quality_of(held_out))
+    return held_out.toDF("order_id", "is_late", "late_probability")
+
+
+def open_orders_late_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of arriving late for each order that is still on its way, so that its customer can be warned."""
+    scored = risk.late_delivery_of_open_orders(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
+    return scored.toDF("order_id", "late_probability")
 
 
 def detractor_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each held-out order's risk of a bad review, so that customer care can reach out first."""
-    prediction = risk.bad_review(Shop.open(spark, folder))
-    log.info("bad review: %s", prediction.quality)
-    return prediction.orders.toDF("order_id", "is_detractor", "detractor_probability")
+    held_out = risk.bad_review(Shop.open(spark, folder))
+    log.info("bad review: %s", quality_of(held_out))
+    return held_out.toDF("order_id", "is_detractor", "detractor_probability")
 
 
 def seller_segments(spark: SparkSession, folder: str) -> DataFrame:

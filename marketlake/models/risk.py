@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from marketlake.functions import ColumnOrName, as_column
 from marketlake.functions.addresses import standard_zip
 from marketlake.functions.geography import distance_km
-from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
-from marketlake.models.classifier import Prediction, predict_outcome
+from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SEGMENT_STATUSES
+from marketlake.models.classifier import predict_outcome
 from marketlake.operators.joins import lookup
-from marketlake.silver.addresses import ZIP, with_coordinates
+from marketlake.silver.addresses import ZIP, party_positions, with_coordinates
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import MAX_DETRACTOR_SCORE, SCORE_RANGE
+from marketlake.sources.scratch import materialize
 
 # Orders bought before this day train the models; the others are held out.
 TRAINING_CUTOFF = date(2024, 1, 1)
@@ -26,19 +27,40 @@ def _magnitude(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(as_column(value), F.lit(0)))
 
 
+def _bought_before(cutoff: date) -> Column:
+    return F.col(PURCHASED_AT).cast("date") < cutoff
+
+
 def _located(parties: DataFrame, party: str, points: DataFrame) -> DataFrame:
-    return with_coordinates(parties.withColumn(ZIP, standard_zip(f"{party}_{ZIP}")), points).select(
-        f"{party}_id", f"{party}_state", F.col("lat").alias(f"{party}_lat"), F.col("lng").alias(f"{party}_lng")
-    )
+    return party_positions(with_coordinates(parties.withColumn(ZIP, standard_zip(f"{party}_{ZIP}")), points), party)
+
+
+def _timed_deliveries(shop: Shop) -> DataFrame:
+    timed = shop.delivered_orders.dropna(subset=[PURCHASED_AT, DELIVERED_AT, PROMISED_AT])
+    return timed.withColumn("outcome", F.col("is_late"))
 
 
-def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Prediction:
-    """The risk that a delivered order came after its promised day, from what was known at purchase.
+def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """The risk that a delivered order bought from ``cutoff`` on came after its promised day.
 
-    ``points`` is the bronze geolocation table, which gives the distance that the parcels travel.
+    Only what was known at purchase is used. ``points`` is the bronze geolocation table, which gives
+    the distance that the parcels travel.
     """
-    dated = shop.delivered_orders.dropna(subset=[PURCHASED_AT, DELIVERED_AT, PROMISED_AT])
-    orders = lookup(dated, _located(shop.customers, "customer", points), "customer_id")
+    return _predict_lateness(_timed_deliveries(shop), _bought_before(cutoff), shop, points)
+
+
+def late_delivery_of_open_orders(shop: Shop, points: DataFrame) -> DataFrame:
+    """The same risk for the orders that are still on their way and have a promise, learnt from all deliveries."""
+    in_transit = shop.table("shop_orders", F.col("order_status").isin(*SEGMENT_STATUSES["in_transit"]))
+    promised = in_transit.dropna(subset=[PURCHASED_AT, PROMISED_AT])
+    orders = _timed_deliveries(shop).unionByName(promised, allowMissingColumns=True)
+    return _predict_lateness(orders, F.col("outcome").isNotNull(), shop, points).drop("outcome")
+
+
+def _predict_lateness(orders: DataFrame, is_training: Column, shop: Shop, points: DataFrame) -> DataFrame:
+    known_at_purchase = orders.select("order_id", "outcome", "customer_id", PURCHASED_AT, PROMISED_AT)
+    destinations = _located(shop.customers, "customer", points)
+    orders = materialize(lookup(known_at_purchase, destinations, "customer_id").drop("customer_id"), "placed-orders")
     origins = _located(shop.sellers, "seller", points)
     lines = lookup(lookup(shop.lines, shop.products, "product_id"), origins, "seller_id")
     parcels = (
@@ -65,11 +87,11 @@ def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF)
         {**features, "outcome": F.col("is_late"), "season": F.month(PURCHASED_AT).cast("string")}
     )
     sellers = shop.lines.select("order_id", "seller_id").distinct()
-    return predict_outcome(examples, list(features), ["customer_state", "season"], sellers, cutoff)
+    return predict_outcome(examples, is_training, list(features), ["customer_state", "season"], sellers)
 
 
-def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> Prediction:
-    """The risk that a delivered order's lowest valid score is a 1 or 2, from its delivery and its contents."""
+def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """The risk that a delivered order bought from ``cutoff`` on got a 1 or 2, from its delivery and its contents."""
     outcomes = (
         shop.reviews.where(F.col("review_score").between(*SCORE_RANGE))
         .groupBy("order_id")
@@ -95,4 +117,4 @@ def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> Prediction:
     orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(outcomes, "order_id")
     examples = shop.with_customer(orders.join(contents, "order_id", "left")).withColumns(features)
     bought = lines.select("order_id", "product_category_name", "product_id", "seller_id").distinct()
-    return predict_outcome(examples, list(features), ["customer_state"], bought, cutoff)
+    return predict_outcome(examples, _bought_before(cutoff), list(features), ["customer_state"], bought)

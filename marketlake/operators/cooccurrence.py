@@ -157,11 +157,12 @@ def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame)
     rarer, other = (F.when(both_in_bulk, pick("a", "b")["leader"]) for pick in (F.least, F.greatest))
     pairs = materialize(pairs.select("item_a", "item_b", "shared", rarer.alias("rarer"), other.alias("other")), "pairs")
 
+    in_bulk, outside = pairs.where(F.col("rarer").isNotNull()), pairs.where(F.col("rarer").isNull())
     members = condensed.select("basket", "item")
-    questions = pairs.select("rarer", "other").dropna().distinct().join(members.toDF("basket", "rarer"), "rarer")
+    questions = in_bulk.select("rarer", "other").distinct().join(members.toDF("basket", "rarer"), "rarer")
     answers = lookup(questions, members.toDF("basket", "other"), "basket", "other", how="left_semi")
-    in_common = answers.groupBy("rarer", "other").count()
-    return lookup(pairs, in_common, "rarer", "other").select(
+    counted = lookup(in_bulk, answers.groupBy("rarer", "other").count(), "rarer", "other")
+    return counted.unionByName(outside, allowMissingColumns=True).select(
         "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
     )
 

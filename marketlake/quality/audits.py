@@ -142,7 +142,9 @@ def most_split_payments(shop: Shop) -> DataFrame:
     """All payments of the order that has the most, in sequence. A tie goes to the least order id."""
     orders = payment_totals(shop.payments).where(F.col("order_id").isNotNull())
     top_order = orders.orderBy(F.desc("payment_count"), "order_id").limit(1).select("order_id")
-    return shop.payments.where(F.col("order_id") == top_order.scalar()).orderBy(F.asc_nulls_last("payment_sequential"))
+    payments = shop.payments.where(F.col("order_id") == top_order.scalar())
+    # The second key lets the sort split a sequence number that very many payments share.
+    return payments.orderBy(F.asc_nulls_last("payment_sequential"), F.spark_partition_id())
 
 
 def sellers_per_order(shop: Shop) -> DataFrame:

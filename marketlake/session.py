@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Any other session works too."""
+"""The Spark session that the command line uses. Any other classic session works too."""
 
 from __future__ import annotations
 

@@ -53,6 +53,12 @@ def with_coordinates(rows: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def party_positions(located: DataFrame, party: str) -> DataFrame:
+    """Id, state, ``lat`` and ``lng`` of each ``customer`` or ``seller``, named so that both fit on one row."""
+    lat, lng = (F.col(axis).alias(f"{party}_{axis}") for axis in ("lat", "lng"))
+    return located.select(f"{party}_id", f"{party}_state", lat, lng)
+
+
 def geocoded_addresses(shop: Shop, points: DataFrame) -> DataFrame:
     """One row per customer record and per seller, placed at the centre of its zip."""
     return with_coordinates(standard_addresses(shop).select("party", "party_id", ZIP), points)

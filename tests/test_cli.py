@@ -45,6 +45,8 @@ def test_a_lake_is_built_checked_updated_and_followed(spark, lake, tmp_path, cap
     assert rows_of(spark.read.parquet(str(tmp_path / "revenue"))) == [("2024-05", 10.5, 2.25, 12.75)]
     assert main(["report", "audit_duplicate_rows", lake.root]) == 0
     assert re.search(r"sellers +\|1 +\|0", capsys.readouterr().out)
+    assert main(["inspect", lake.root, "--tables", "sellers"]) == 0
+    assert re.search(r"seller_city: string.*porto velho", capsys.readouterr().out, re.DOTALL)
 
     lake.bronze.write("sellers", lake.bronze.read("sellers").limit(0))
     assert main(["check", *at_lake]) == 1

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from marketlake.models import queries, risk
+from marketlake.models.classifier import quality_of
 from marketlake.silver.shop import Shop
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_table, rows_of, run_sql, write_exports
@@ -61,11 +62,25 @@ def test_risks_rank_held_out_orders_and_are_calibrated(spark, sample_data, model
 
 
 def test_the_reported_quality_is_that_of_the_held_out_orders(spark, sample_folder):
-    prediction = risk.bad_review(Shop.open(spark, sample_folder))
-    _, outcomes, probabilities = map(np.array, zip(*rows_of(prediction.orders), strict=True))
-    assert prediction.quality.held_out_orders == len(outcomes)
-    assert prediction.quality.brier_score == pytest.approx(np.mean((probabilities - outcomes) ** 2))
-    assert prediction.quality.area_under_roc == pytest.approx(area_under_roc(outcomes, probabilities), abs=0.002)
+    held_out = risk.bad_review(Shop.open(spark, sample_folder))
+    _, outcomes, probabilities = map(np.array, zip(*rows_of(held_out), strict=True))
+    quality = quality_of(held_out)
+    assert quality.held_out_orders == len(outcomes)
+    assert quality.brier_score == pytest.approx(np.mean((probabilities - outcomes) ** 2))
+    assert quality.area_under_roc == pytest.approx(area_under_roc(outcomes, probabilities), abs=0.002)
+
+
+def test_an_open_order_gets_the_risk_that_it_would_get_if_held_out(spark, tmp_path, awkward_folder):
+    held_out = queries.late_delivery_risk(spark, awkward_folder)
+    risks = dict(held_out.drop("is_late").collect())
+
+    def reopened(order):
+        return *order[:2], "shipped", order[3], None, None, None, order[7]
+
+    tables = awkward_tables(seed=7)
+    orders = [reopened(row) if row[0] in risks else row for row in tables["shop_orders"] if row[2] == "delivered"]
+    scored = queries.open_orders_late_risk(spark, write_exports(tmp_path, tables | {"shop_orders": orders}))
+    assert dict(scored.collect()) == pytest.approx(risks, abs=1e-6)
 
 
 @pytest.mark.parametrize("model", HELD_OUT_OUTCOMES)
