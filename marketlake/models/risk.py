@@ -84,7 +84,7 @@ def _predict_lateness(orders: DataFrame, is_training: Column, shop: Shop, points
         "freight": _magnitude("freight_value"),
     }
     examples = orders.join(parcels, "order_id", "left").withColumns(
-        {**features, "outcome": F.col("is_late"), "season": F.month(PURCHASED_AT).cast("string")}
+        {**features, "season": F.month(PURCHASED_AT).cast("string")}
     )
     sellers = shop.lines.select("order_id", "seller_id").distinct()
     return predict_outcome(examples, is_training, list(features), ["customer_state", "season"], sellers)
