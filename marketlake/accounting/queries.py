@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.accounting import cash, payments, revenue, tax
+from marketlake.accounting import bridge, cash, payments, revenue, tax
 from marketlake.silver.shop import Shop
+from marketlake.sources.tables import open_exports
 
 
 def revenue_lines_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +31,12 @@ def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.monthly_summary(revenue.monthly_totals(shop.lines, shop.delivered_orders))
 
 
+def revenue_update_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How later order exports move each month's revenue between segments, to explain a restated figure."""
+    exports = open_exports(spark, folder)
+    return bridge.revenue_bridge(Shop(exports), exports["order_updates"])
+
+
 def revenue_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
     """Where the supply is: revenue, lines, mean price and share for each seller state."""
     return revenue.by_seller_state(Shop.open(spark, folder))

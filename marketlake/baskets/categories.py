@@ -1,4 +1,4 @@
-"""Pairs and larger sets of English categories that share baskets."""
+"""Pairs and larger sets of English categories that share baskets. Baskets come from ``category_baskets``."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.cooccurrence import unfold_pairs
 from marketlake.operators.summaries import equal_width_histogram, rank_by
-from marketlake.silver.shop import Shop
-from marketlake.silver.totals import category_baskets
 from marketlake.sources.scratch import materialize
 
 NAME_SEPARATOR = " + "
@@ -20,9 +18,9 @@ MIN_BUNDLE_SUPPORT = Fraction(1, 1000)
 MIN_BUNDLE_BASKETS = 5
 
 
-def _mixes(shop: Shop) -> DataFrame:
+def _mixes(baskets: DataFrame) -> DataFrame:
     """Each distinct set of ``categories`` with its ``count`` of baskets."""
-    return category_baskets(shop).groupBy("categories").count()
+    return baskets.groupBy("categories").count()
 
 
 def _pair_counts(mixes: DataFrame) -> DataFrame:
@@ -30,22 +28,22 @@ def _pair_counts(mixes: DataFrame) -> DataFrame:
     return pairs.groupBy("categorie_1", "categorie_2").agg(F.sum("count").alias("achetes_ensemble"))
 
 
-def affinity(shop: Shop) -> DataFrame:
+def affinity(baskets: DataFrame) -> DataFrame:
     """The number of baskets that hold each pair of categories, strongest first.
 
     Lines are never joined to each other. Equal baskets are counted first, and only each distinct
     set of categories, which the fixed list of translations keeps short, is unfolded into pairs.
     """
-    return _pair_counts(_mixes(shop)).orderBy(F.desc("achetes_ensemble"), "categorie_1", "categorie_2")
+    return _pair_counts(_mixes(baskets)).orderBy(F.desc("achetes_ensemble"), "categorie_1", "categorie_2")
 
 
-def cross_sell_rules(shop: Shop, min_baskets: int = MIN_BUNDLE_BASKETS) -> DataFrame:
+def cross_sell_rules(baskets: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS) -> DataFrame:
     """For categories that share ``min_baskets``, each way round: who buys one also buys the other.
 
     ``confidence`` is the share of the first category's baskets that hold the second. ``lift`` sets
     that against the second's share of all baskets, so two bestsellers that meet by chance score 1.
     """
-    mixes = materialize(_mixes(shop), "category-mixes")
+    mixes = materialize(_mixes(baskets), "category-mixes")
     sold = mixes.select(F.explode("categories").alias("name"), "count").groupBy("name").sum("count")
     both_ways = F.stack(F.lit(2), "categorie_1", "categorie_2", "categorie_2", "categorie_1")
     confidence = F.col("basket_count") / F.col("with_first")
@@ -76,10 +74,10 @@ def affinity_histogram(pairs: DataFrame, bins: int = 30, top: int = 15) -> DataF
 
 
 def frequent_bundles(
-    shop: Shop, min_support: Fraction = MIN_BUNDLE_SUPPORT, min_baskets: int = MIN_BUNDLE_BASKETS
+    baskets: DataFrame, min_support: Fraction = MIN_BUNDLE_SUPPORT, min_baskets: int = MIN_BUNDLE_BASKETS
 ) -> DataFrame:
     """Every set of two or more categories found in a share ``min_support`` of baskets and in ``min_baskets``."""
-    baskets = materialize(category_baskets(shop).select("categories"), "baskets")
+    baskets = materialize(baskets.select("categories"), "baskets")
     is_mixed = F.size("categories") > 1
     total, mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
     needed = max(math.ceil(min_support * total), min_baskets, 1)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.baskets import categories, products
 from marketlake.silver.shop import Shop
+from marketlake.silver.totals import category_baskets
 
 
 def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two categories are bought in one order, to place them side by side."""
-    return categories.affinity(Shop.open(spark, folder))
+    return categories.affinity(category_baskets(Shop.open(spark, folder)))
 
 
 def affinity_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,12 +21,12 @@ def affinity_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_cross_sell_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which category to offer to the buyers of another, telling real affinity from mere popularity."""
-    return categories.cross_sell_rules(Shop.open(spark, folder))
+    return categories.cross_sell_rules(category_baskets(Shop.open(spark, folder)))
 
 
 def frequent_category_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of categories, of any size, that sell together often enough to offer as a bundle."""
-    return categories.frequent_bundles(Shop.open(spark, folder))
+    return categories.frequent_bundles(category_baskets(Shop.open(spark, folder)))
 
 
 def cross_sell_products(spark: SparkSession, folder: str) -> DataFrame:

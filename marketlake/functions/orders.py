@@ -34,6 +34,11 @@ def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
 
 
+def is_in_transit() -> Column:
+    """Whether the order is still on its way to the customer."""
+    return F.col("order_status").isin(*SEGMENT_STATUSES["in_transit"])
+
+
 def is_standing() -> Column:
     """Whether the order has a status, and one that does not exclude it from revenue."""
     return ~F.col("order_status").isin(*SEGMENT_STATUSES["excluded"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.logistics import delivery, freight, stages
+from marketlake.logistics import delivery, freight, planning, stages
 from marketlake.silver.shop import Shop
 from marketlake.sources.tables import open_exports
 
@@ -34,6 +34,16 @@ def delivery_stage_times(spark: SparkSession, folder: str) -> DataFrame:
     return stages.stage_times(Shop.open(spark, folder))
 
 
+def delivery_promise_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery time to promise in each state so that 95% of promises are kept, beside today's promise."""
+    return planning.promises(Shop.open(spark, folder))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders waiting at sellers and with carriers on each day, to staff for the peaks."""
+    return planning.daily_backlog(Shop.open(spark, folder))
+
+
 def performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery time and punctuality for each customer state."""
     return delivery.by_customer_state(Shop.open(spark, folder))

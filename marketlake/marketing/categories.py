@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import percent
+from marketlake.functions.geography import STATES, valid_state
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.joins import lookup
 from marketlake.operators.summaries import rank_by, total_of
@@ -14,6 +15,7 @@ from marketlake.silver.totals import category_baskets
 
 STATE = "customer_state"
 TOP_CATEGORIES = 5
+GAP_STANDARD_ERRORS = 3
 
 # A percentile sketch of this accuracy is off by at most one position in 5,000.
 SKETCH_ACCURACY = 5000
@@ -60,21 +62,51 @@ def penetration(weighted: DataFrame) -> DataFrame:
     return _state_shares(_state_cells(weighted)).orderBy(STATE, F.desc("nb_commandes"), CATEGORY)
 
 
-def penetration_safe(shop: Shop) -> DataFrame:
-    """The share of each state's delivered orders that hold each category."""
+def _ordered_categories(shop: Shop) -> DataFrame:
+    """A delivered order's state once for each of its categories, and once for the null category as their total."""
     orders = shop.with_customer(shop.delivered_orders.join(category_baskets(shop), "order_id", "left"))
-    # Every order also counts once under the null category, which so becomes the state's total.
     categories_and_total = F.array_append("categories", F.lit(None).cast("string"))
-    is_total = F.col(CATEGORY).isNull()
+    return orders.select(STATE, F.explode_outer(categories_and_total).alias(CATEGORY))
+
+
+def _all_orders(count: str, *within: str) -> Column:
+    return total_of(F.when(F.col(CATEGORY).isNull(), F.col(count)), *within)
+
+
+def penetration_safe(shop: Shop) -> DataFrame:
+    """The share of each state's delivered orders that hold each category."""
     cells = (
-        orders.select(STATE, F.explode_outer(categories_and_total).alias(CATEGORY))
+        _ordered_categories(shop)
         .groupBy(STATE, CATEGORY)
         .agg(F.count("*").alias("nb_commandes"))
-        .withColumn("total_commandes_etat", total_of(F.when(is_total, F.col("nb_commandes")), STATE))
+        .withColumn("total_commandes_etat", _all_orders("nb_commandes", STATE))
     )
     return _state_shares(cells).orderBy(STATE, F.desc("nb_commandes"), CATEGORY)
 
 
+def regional_gaps(shop: Shop, standard_errors: float = GAP_STANDARD_ERRORS) -> DataFrame:
+    """Each category's orders in each valid state, also if none, against what its national share would give.
+
+    A state ``is_underserved`` if chance, taken as a Poisson count, does not explain its shortfall.
+    """
+    placed = _ordered_categories(shop).withColumn(STATE, valid_state(STATE)).dropna(subset=[STATE])
+    grid = placed.groupBy(CATEGORY).pivot(STATE, list(STATES)).count().unpivot(CATEGORY, None, STATE, "orders")
+    actual, expected = F.zeroifnull("orders"), F.col("expected_orders")
+    national_share = total_of("orders", CATEGORY) / _all_orders("orders")
+    return (
+        grid.withColumn("expected_orders", _all_orders("orders", STATE) * national_share)
+        .dropna(subset=[CATEGORY, "expected_orders"])
+        .select(
+            STATE,
+            CATEGORY,
+            actual.alias("order_count"),
+            expected,
+            (actual / expected).alias("penetration_index"),
+            (expected - actual > standard_errors * F.sqrt(expected)).alias("is_underserved"),
+        )
+    )
+
+
 def leaders_per_state(weighted: DataFrame, states: int = 8, categories: int = 10) -> DataFrame:
     """The leading rows of ``penetration`` in the states with the most revenue, the null state competing."""
     leading_states = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import line_totals, payment_totals, review_totals
 from marketlake.sources.scratch import materialize
 
+# What the mart's reports need to know of an order and of its lines.
+_ORDER_LABELS = (PURCHASED_AT, "is_late", "customer_unique_id", "customer_state")
+_REVIEW_COUNTS = ("review_count", "identified_count", "scored_count", "identified_scored_count")
+_ORDER_FACTS = (*_ORDER_LABELS, "payment_count", *_REVIEW_COUNTS, "score_sum", "net_promoters")
+_LINE_TOTALS = ("line_count", "price_cents")
+
 
 def wide_table(shop: Shop) -> DataFrame:
     """One row per delivered order and combination of its lines, payments and reviews.
@@ -58,8 +66,12 @@ def with_reviews(sales: DataFrame, shop: Shop, how: str = "left") -> DataFrame:
     return sales.join(review_totals(shop.reviews), "order_id", how)
 
 
-def with_weights(sales: DataFrame, shop: Shop) -> DataFrame:
-    """Add what each row of sales amounts to in the wide table, without building that table.
+def _with_payments_and_reviews(sales: DataFrame, shop: Shop) -> DataFrame:
+    return with_reviews(sales.join(payment_totals(shop.payments), "order_id", "left"), shop)
+
+
+def _with_weights(totals: DataFrame) -> DataFrame:
+    """Add what an order's line, payment and review totals amount to in the wide table, without building it.
 
     An order with L lines, P payments and R reviews has L * P * R rows there. Each line occurs
     P * R times and each review L * P times, so multiplying gives the sums that joining would, for
@@ -67,7 +79,7 @@ def with_weights(sales: DataFrame, shop: Shop) -> DataFrame:
     """
     lines, payments, reviews = (F.coalesce(name, F.lit(1)) for name in ("line_count", "payment_count", "review_count"))
     per_line, per_review = payments * reviews, lines * payments
-    return with_reviews(sales.join(payment_totals(shop.payments), "order_id", "left"), shop).withColumns(
+    return totals.withColumns(
         {
             "wide_rows": lines * per_line,
             "wide_price_cents": wide("price_cents") * per_line,
@@ -81,26 +93,43 @@ def with_weights(sales: DataFrame, shop: Shop) -> DataFrame:
 
 def weighted_orders(shop: Shop) -> DataFrame:
     """The wide table summed by order."""
-    return with_weights(order_sales(shop), shop)
+    return _with_weights(_with_payments_and_reviews(order_sales(shop), shop))
 
 
 def weighted_categories(shop: Shop) -> DataFrame:
     """The wide table summed by order and category."""
-    return with_weights(category_sales(shop), shop)
+    return _with_weights(_with_payments_and_reviews(category_sales(shop), shop))
 
 
 def weighted_customers(shop: Shop) -> DataFrame:
     """The wide table summed by customer record, with the record's person and address."""
     orders = weighted_orders(shop)
-    return shop.per_customer(orders, *(F.sum(name).alias(name) for name in _weight_columns(orders)))
+    return shop.per_customer(orders, *(F.sum(name).alias(name) for name in orders.columns if name.startswith("wide_")))
 
 
-def shared_weights(shop: Shop) -> DataFrame:
-    """``weighted_categories`` with customers, computed once for a job that makes many reports of it."""
-    rows = shop.with_customer(weighted_categories(shop))
-    labels = (PURCHASED_AT, "is_late", CATEGORY, "customer_unique_id", "customer_state")
-    return materialize(rows.select(*labels, *_weight_columns(rows)), "marketing-weights")
+class SharedFacts(NamedTuple):
+    """``weighted_orders`` and ``weighted_categories``, each with its customer, and the ``category_baskets``."""
 
+    orders: DataFrame
+    categories: DataFrame
+    baskets: DataFrame
 
-def _weight_columns(weighted: DataFrame) -> list[str]:
-    return [name for name in weighted.columns if name.startswith("wide_")]
+
+def shared_facts(shop: Shop) -> SharedFacts:
+    """The facts for a job that makes many reports: all joins run once, into a stored table of one row per order."""
+    sales = line_totals(shop.with_category(shop.lines), "order_id", CATEGORY)
+    baskets = sales.groupBy("order_id").agg(
+        F.collect_list(F.struct(CATEGORY, *_LINE_TOTALS)).alias("by_category"),
+        *(F.sum(name).alias(name) for name in _LINE_TOTALS),
+    )
+    delivered = _with_payments_and_reviews(shop.delivered_orders, shop).withColumn("is_delivered", F.lit(True))
+    # Baskets count whatever their order's status, so those without a delivered order stay.
+    joined = shop.with_customer(delivered.join(baskets, "order_id", "full"))
+    stored = materialize(joined.select("is_delivered", "by_category", *_LINE_TOTALS, *_ORDER_FACTS), "order-facts")
+
+    orders = stored.where("is_delivered")
+    return SharedFacts(
+        orders=_with_weights(orders),
+        categories=_with_weights(orders.select(*_ORDER_FACTS, F.inline_outer("by_category"))),
+        baskets=stored.select(F.sort_array(F.array_compact(f"by_category.{CATEGORY}")).alias("categories")),
+    )

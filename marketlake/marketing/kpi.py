@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.baskets import categories as baskets
-from marketlake.marketing import customers, facts, sales, satisfaction
+from marketlake.marketing import customers, sales, satisfaction
+from marketlake.marketing.facts import SharedFacts, shared_facts
 from marketlake.operators.frames import aggregate_into_rows, union_all
 from marketlake.silver.shop import CATEGORY, Shop
 
@@ -31,15 +32,15 @@ class Section(NamedTuple):
     indicators: list[Indicator]
 
 
-def _satisfaction_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
+def _satisfaction_sections(shared: SharedFacts) -> Iterator[Section]:
     yield Section(
         "Satisfaction",
-        satisfaction.overall(shop),
+        satisfaction.overall(shared.orders),
         [Indicator("Note moyenne", F.max("note_moyenne")), Indicator("Nombre d'avis", F.max("nombre_avis"))],
     )
     yield Section(
         "Satisfaction",
-        satisfaction.by_lateness(weighted),
+        satisfaction.by_lateness(shared.orders),
         [
             Indicator("Note des livraisons dans les délais", F.max(satisfaction.score_when(satisfaction.PUNCTUAL))),
             Indicator("Note des livraisons en retard", F.max(satisfaction.score_when(satisfaction.LATE))),
@@ -47,12 +48,12 @@ def _satisfaction_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]
     )
 
 
-def _sales_sections(weighted: DataFrame) -> Iterator[Section]:
+def _sales_sections(shared: SharedFacts) -> Iterator[Section]:
     revenue = F.sum(F.col("chiffre_affaires").cast("decimal(38,2)")).cast("double")
     volume = F.sum("nombre_commandes")
     yield Section(
         "Chiffre d'affaires",
-        sales.by_category(weighted),
+        sales.by_category(shared.categories),
         [
             Indicator("Chiffre d'affaires total", revenue),
             Indicator("Nombre de commandes", F.zeroifnull(volume)),
@@ -62,7 +63,7 @@ def _sales_sections(weighted: DataFrame) -> Iterator[Section]:
     )
     yield Section(
         "Géographie",
-        sales.by_state(weighted),
+        sales.by_state(shared.orders),
         [
             Indicator("Premier État", name=F.min_by("customer_state", "rang")),
             Indicator("Chiffre d'affaires du premier État", F.min_by("chiffre_affaires", "rang")),
@@ -70,13 +71,13 @@ def _sales_sections(weighted: DataFrame) -> Iterator[Section]:
     )
 
 
-def _customer_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
+def _customer_sections(shop: Shop, shared: SharedFacts) -> Iterator[Section]:
     persons = F.sum("nombre_clients")
     repeaters = F.zeroifnull(F.sum(F.when(F.col("nombre_commandes") > 1, F.col("nombre_clients"))))
     yield Section("Clients", shop.customers, [Indicator("Nombre de fiches clients", F.count("*"))])
     yield Section(
         "Clients",
-        customers.loyalty(weighted),
+        customers.loyalty(shared.orders),
         [
             Indicator("Clients à achat unique", F.zeroifnull(persons) - repeaters),
             Indicator("Part de clients récurrents (%)", repeaters * 100 / persons),
@@ -85,7 +86,7 @@ def _customer_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
     )
     yield Section(
         "Acquisition",
-        customers.acquisition(weighted).where(F.col("mois_acquisition").isNotNull()),
+        customers.acquisition(shared.orders).where(F.col("mois_acquisition").isNotNull()),
         [
             Indicator("Nouveaux clients du dernier mois", F.max_by("nouveaux_clients", "mois_acquisition")),
             Indicator("Nouveaux clients par mois", F.floor(F.avg("nouveaux_clients"))),
@@ -93,11 +94,11 @@ def _customer_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
     )
 
 
-def _category_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
+def _category_sections(shared: SharedFacts) -> Iterator[Section]:
     critical, excellent = satisfaction.NPS_CUTS
     yield Section(
         "NPS",
-        satisfaction.nps(weighted),
+        satisfaction.nps(shared.categories),
         [
             Indicator("NPS moyen", F.avg("nps_score")),
             Indicator(f"Catégories au-dessus de {excellent}", F.count_if(F.col("nps_score") > excellent)),
@@ -108,19 +109,19 @@ def _category_sections(shop: Shop, weighted: DataFrame) -> Iterator[Section]:
     strongest = F.min_by(pair, F.struct(-F.col("achetes_ensemble"), "categorie_1", "categorie_2"))
     yield Section(
         "Affinités",
-        baskets.affinity(shop),
+        baskets.affinity(shared.baskets),
         [Indicator("Paire la plus achetée", F.max("achetes_ensemble"), strongest)],
     )
 
 
 def kpi_table(shop: Shop) -> DataFrame:
     """Twenty indicators by ``position``: ``valeur`` holds the number and ``libelle`` the name, if any."""
-    weighted = facts.shared_weights(shop)
+    shared = shared_facts(shop)
     sections = [
-        *_satisfaction_sections(shop, weighted),
-        *_sales_sections(weighted),
-        *_customer_sections(shop, weighted),
-        *_category_sections(shop, weighted),
+        *_satisfaction_sections(shared),
+        *_sales_sections(shared),
+        *_customer_sections(shop, shared),
+        *_category_sections(shared),
     ]
     positions = count(1)
 

@@ -20,7 +20,8 @@ def marketing_kpi_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def satisfaction_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The mean score and the number of reviews of delivered orders."""
-    return satisfaction.overall(Shop.open(spark, folder))
+    shop = Shop.open(spark, folder)
+    return satisfaction.overall(facts.with_reviews(shop.delivered_orders, shop, how="inner"))
 
 
 def satisfaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,11 @@ def nps_best_and_worst(spark: SparkSession, folder: str) -> DataFrame:
     return satisfaction.nps_extremes(nps_by_category(spark, folder))
 
 
+def category_score_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a category's rating departs from the rest because of late deliveries or because of its products."""
+    return satisfaction.score_drivers(Shop.open(spark, folder))
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by revenue, with volume and mean score, weighted by rows of the wide table."""
     return sales.by_category(facts.weighted_categories(Shop.open(spark, folder)))
@@ -113,6 +119,11 @@ def geo_category_penetration_safe(spark: SparkSession, folder: str) -> DataFrame
     return categories.penetration_safe(Shop.open(spark, folder))
 
 
+def regional_category_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a category sells less than its national share suggests, to choose states for a test campaign."""
+    return categories.regional_gaps(Shop.open(spark, folder))
+
+
 def top_categories_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten leading categories in each of the eight richest states, for regional campaigns."""
     shop = Shop.open(spark, folder)

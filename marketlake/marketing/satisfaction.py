@@ -13,7 +13,7 @@ from marketlake.functions.orders import DELIVERED_AT, PURCHASED_AT
 from marketlake.operators.frames import sum_by
 from marketlake.operators.summaries import rank_by, total_of
 from marketlake.silver.shop import CATEGORY, Shop
-from marketlake.silver.totals import SCORE_RANGE, review_totals
+from marketlake.silver.totals import SCORE_RANGE, category_baskets, review_totals
 
 # Published labels, each scale with the cuts between its labels.
 LATE, PUNCTUAL = "En retard", "Dans les délais"
@@ -40,27 +40,27 @@ def score_when(status: str) -> Column:
     return F.when(F.col("statut_livraison") == status, F.col("note_moyenne"))
 
 
-def overall(shop: Shop) -> DataFrame:
-    """One row: the mean score of delivered orders' reviews, the number of those with an id, and a label."""
-    return (
-        review_totals(shop.reviews)
-        .join(shop.delivered_orders, "order_id")
-        .agg(
-            ratio(F.sum("score_sum"), F.sum("scored_count")).alias("note_moyenne"),
-            F.zeroifnull(F.sum("identified_count")).alias("nombre_avis"),
-        )
-        .withColumn("niveau", score_level("note_moyenne"))
-    )
+def overall(reviewed_orders: DataFrame) -> DataFrame:
+    """One row: the mean score of the orders' reviews, the number of those with an id, and a label."""
+    return reviewed_orders.agg(
+        ratio(F.sum("score_sum"), F.sum("scored_count")).alias("note_moyenne"),
+        F.zeroifnull(F.sum("identified_count")).alias("nombre_avis"),
+    ).withColumn("niveau", score_level("note_moyenne"))
 
 
-def _monthly_scores(shop: Shop) -> DataFrame:
-    """By month of purchase: delivered orders, those with a valid score, and the count and moments of these scores."""
+def _valid_scores(shop: Shop) -> DataFrame:
+    """Per order: the count and moments of its scores that are in range."""
     score = F.col("review_score")
-    reviews = (
+    return (
         shop.reviews.where(score.between(*SCORE_RANGE))
         .groupBy("order_id")
         .agg(F.count("*").alias("scored"), F.sum(score).alias("score_sum"), F.sum(score * score).alias("square_sum"))
     )
+
+
+def _monthly_scores(shop: Shop) -> DataFrame:
+    """By month of purchase: delivered orders, those with a valid score, and the count and moments of these scores."""
+    reviews = _valid_scores(shop)
     orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(reviews, "order_id", "left")
     counted = (F.lit(1).alias("order_count"), F.isnotnull("scored").cast("int").alias("reviewed"))
     return sum_by(orders.select(month_label(PURCHASED_AT).alias("mois"), *counted, *reviews.columns[1:]), "mois")
@@ -115,6 +115,39 @@ def by_lateness_safe(reviewed_orders: DataFrame) -> DataFrame:
     )
 
 
+def score_drivers(shop: Shop) -> DataFrame:
+    """How far each category's mean score lies from that of all categories, and why.
+
+    ``delivery_effect`` is what the category's share of late deliveries explains, at the cost that
+    lateness has everywhere. The rest of the ``rating_gap`` is the ``product_effect``.
+    """
+    late = F.col("is_late")
+    reviewed = shop.delivered_orders.join(_valid_scores(shop), "order_id").join(category_baskets(shop), "order_id")
+    tallies = reviewed.select(
+        F.explode("categories").alias(CATEGORY),
+        "scored",
+        "score_sum",
+        (F.col("scored") * late).alias("late_scored"),
+        (F.col("score_sum") * late).alias("late_sum"),
+    )
+    scored, score_sum, late_scored, late_sum = map(total_of, tallies.columns[1:])
+    penalty = F.try_divide(late_sum, late_scored) - F.try_divide(score_sum - late_sum, scored - late_scored)
+    mean = F.col("score_sum") / F.col("scored")
+    excess_lateness = F.col("late_scored") / F.col("scored") - late_scored / scored
+    return (
+        sum_by(tallies, CATEGORY)
+        .select(
+            CATEGORY,
+            F.col("scored").alias("review_count"),
+            mean.alias("avg_rating"),
+            percent("late_scored", "scored").alias("late_pct"),
+            (mean - score_sum / scored).alias("rating_gap"),
+            (excess_lateness * F.zeroifnull(penalty)).alias("delivery_effect"),
+        )
+        .withColumn("product_effect", F.col("rating_gap") - F.col("delivery_effect"))
+    )
+
+
 def _nps(rows: DataFrame, min_reviews: int, *, counted: str, scored: str, score_sum: str, net: str) -> DataFrame:
     return (
         rows.where(F.col(CATEGORY).isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import ColumnOrName, as_column
 from marketlake.functions.addresses import standard_zip
 from marketlake.functions.geography import distance_km
-from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SEGMENT_STATUSES
+from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, is_in_transit
 from marketlake.models.classifier import predict_outcome
 from marketlake.operators.joins import lookup
 from marketlake.silver.addresses import ZIP, party_positions, with_coordinates
@@ -51,8 +51,7 @@ def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF)
 
 def late_delivery_of_open_orders(shop: Shop, points: DataFrame) -> DataFrame:
     """The same risk for the orders that are still on their way and have a promise, learnt from all deliveries."""
-    in_transit = shop.table("shop_orders", F.col("order_status").isin(*SEGMENT_STATUSES["in_transit"]))
-    promised = in_transit.dropna(subset=[PURCHASED_AT, PROMISED_AT])
+    promised = shop.table("shop_orders", is_in_transit()).dropna(subset=[PURCHASED_AT, PROMISED_AT])
     orders = _timed_deliveries(shop).unionByName(promised, allowMissingColumns=True)
     return _predict_lateness(orders, F.col("outcome").isNotNull(), shop, points).drop("outcome")
 

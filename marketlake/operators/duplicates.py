@@ -28,14 +28,19 @@ def best_per_key(rows: DataFrame, key: str, *preference: ColumnOrName) -> DataFr
     return best.select(*(name if name == key else F.col("_best")[name].alias(name) for name in rows.columns))
 
 
+def null_pattern(columns: Sequence[str]) -> Column:
+    """Which of up to 63 columns are null, as the bits of one number; the first column has the lowest bit."""
+    return sum(F.isnull(name).cast("bigint") * 2**position for position, name in enumerate(columns))
+
+
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two 64-bit hashes that stand in for a row, so that comparing rows shuffles 16 bytes of each.
 
     Among a trillion rows, the chance that any two different ones agree is about one in 10**15.
     """
-    # The hash skips nulls, so each value is preceded by whether it is there.
-    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {parts}) AS _fingerprint_{seed}") for seed in (1, 2)]
+    # The hash skips nulls, so it also has to be told where they are.
+    nulls = null_pattern(columns)
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -40,20 +40,22 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
 def crowded_keys(children: Sequence[DataFrame], key: str, per_task: int = COMBINATIONS_PER_TASK) -> DataFrame:
     """The keys whose child rows make more than ``per_task`` combinations, and how ``join_children`` salts them.
 
-    Only the key column of the children is read.
+    Only the key column is read, and only its hash is shuffled. Keys that share a hash are merely salted alike.
     """
     sides = range(1, len(children) + 1)
-    keys = union_all(child.select(key, F.lit(side).alias("side")) for side, child in zip(sides, children, strict=True))
+    keys = union_all(
+        child.dropna(subset=[key]).select(F.xxhash64(key).alias("_key_hash"), F.lit(side).alias("side"))
+        for side, child in zip(sides, children, strict=True)
+    )
     sizes = F.array(*(F.count_if(F.col("side") == side) for side in sides))
     combinations = math.prod(F.greatest(F.element_at("sizes", side), F.lit(1)).cast("double") for side in sides)
     slices = F.least(combinations / per_task, F.array_max("sizes"), F.lit(MAX_SLICES))
     crowded = (
-        keys.where(F.col(key).isNotNull())
-        .groupBy(key)
+        keys.groupBy("_key_hash")
         .agg(sizes.alias("sizes"))
         .where(combinations > per_task)
         .select(
-            key,
+            "_key_hash",
             F.ceil(slices).cast("int").alias("_slices"),
             F.array_position("sizes", F.array_max("sizes")).cast("int").alias("_dealt_side"),
         )
@@ -84,7 +86,8 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str, c
 
 def _in_slices(rows: DataFrame, crowded: DataFrame, key: str, side: int) -> DataFrame:
     # The partition number separates exact copies and, unlike a random salt, is the same on a retry.
-    salted = lookup(rows.withColumn("_salt", F.hash(*rows.columns, F.spark_partition_id())), crowded, key)
+    salt = F.hash(*rows.columns, F.spark_partition_id())
+    salted = lookup(rows.withColumns({"_salt": salt, "_key_hash": F.xxhash64(key)}), crowded, "_key_hash")
     own_slice = F.array(F.pmod("_salt", "_slices"))
     every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
     return salted.select(

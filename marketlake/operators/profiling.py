@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from marketlake.operators.duplicates import COPIES, count_copies, fingerprint
+from marketlake.operators.duplicates import fingerprint
 from marketlake.operators.frames import aggregate_into_rows, union_all, with_blank_rows
 
 
@@ -34,13 +34,6 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None, **aggrega
     )
 
 
-def duplicate_counts(rows: DataFrame) -> DataFrame:
-    """One row: ``row_count``, and the ``duplicate_rows`` that repeat another in every column."""
-    row_count = F.zeroifnull(F.sum(COPIES))
-    versions = count_copies(rows.select(*fingerprint(rows.columns)))
-    return versions.agg(row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows"))
-
-
 def key_repeats(rows: DataFrame, key: str) -> DataFrame:
     """One row on how far a column is from being a unique key. Rows with a null key are ignored.
 

@@ -64,19 +64,19 @@ def _logistics(shop: Shop) -> list[DataSet]:
 
 
 def _marketing(shop: Shop) -> list[DataSet]:
-    weighted = facts.shared_weights(shop)
+    shared = facts.shared_facts(shop)
     return [
-        DataSet("satisfaction_globale", satisfaction.overall(shop), "nombre_avis"),
-        DataSet("retard_satisfaction", satisfaction.by_lateness(weighted), "nombre_commandes"),
-        DataSet("top_categories", sales.by_category(weighted), "nombre_commandes"),
-        DataSet("geo_clients", sales.by_state(weighted), "nombre_commandes"),
-        DataSet("evolution_mensuelle", sales.by_month(weighted), "nombre_commandes"),
-        DataSet("fidelite_clients", customers.loyalty(weighted), "nombre_clients"),
-        DataSet("acquisition_mensuelle", customers.acquisition(weighted), "nouveaux_clients"),
-        DataSet("nps_par_categorie", satisfaction.nps(weighted), "nb_avis"),
-        DataSet("saisonnalite_categories", categories.seasonality(weighted), "nb_commandes"),
-        DataSet("penetration_geo_categorie", categories.penetration(weighted), "nb_commandes"),
-        DataSet("affinite_produit", baskets.affinity(shop), "achetes_ensemble"),
+        DataSet("satisfaction_globale", satisfaction.overall(shared.orders), "nombre_avis"),
+        DataSet("retard_satisfaction", satisfaction.by_lateness(shared.orders), "nombre_commandes"),
+        DataSet("top_categories", sales.by_category(shared.categories), "nombre_commandes"),
+        DataSet("geo_clients", sales.by_state(shared.orders), "nombre_commandes"),
+        DataSet("evolution_mensuelle", sales.by_month(shared.orders), "nombre_commandes"),
+        DataSet("fidelite_clients", customers.loyalty(shared.orders), "nombre_clients"),
+        DataSet("acquisition_mensuelle", customers.acquisition(shared.orders), "nouveaux_clients"),
+        DataSet("nps_par_categorie", satisfaction.nps(shared.categories), "nb_avis"),
+        DataSet("saisonnalite_categories", categories.seasonality(shared.categories), "nb_commandes"),
+        DataSet("penetration_geo_categorie", categories.penetration(shared.categories), "nb_commandes"),
+        DataSet("affinite_produit", baskets.affinity(shared.baskets), "achetes_ensemble"),
     ]
 
 

@@ -13,15 +13,12 @@ from marketlake.functions.dates import month_label
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.merge import KeyedTable
 from marketlake.silver.cleaning import CLEANING, SILVER_SCHEMAS, with_delays
-from marketlake.sources.catalog import BIGINT, TEXT, TIMESTAMP, schema_of, types_of
+from marketlake.sources.catalog import BIGINT, TEXT, TIMESTAMP, UPDATE_VERSION, schema_of, types_of
 from marketlake.sources.lake import Lake
 
 ORDERS = "shop_orders"
 FILED_UNDER = "filed_under"
 
-# Of two updates, the later export wins, and within one export the later receipt.
-UPDATE_VERSION = ("exported_at", "update_id")
-
 _STORED_SCHEMA = schema_of(
     **types_of(SILVER_SCHEMAS[ORDERS]), update_id=BIGINT, exported_at=TIMESTAMP, filed_under=TEXT
 )

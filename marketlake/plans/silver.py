@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all, with_blank_rows
+from marketlake.operators.census import nulls_by_column, repeats_by_table, rows_where
+from marketlake.operators.profiling import row_counts
 from marketlake.plans.orders import write_orders
 from marketlake.quality import audits, rules
 from marketlake.silver.cleaning import CLEANING
 from marketlake.silver.shop import Shop
 from marketlake.sources.catalog import SOURCE_TABLES
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import materialize, scratch_scope
 from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
 
@@ -40,46 +42,51 @@ def write_silver(bronze: Tables, lake: Lake, tables: Sequence[str] = SOURCE_TABL
 
 def build_silver(bronze: Tables, lake: Lake) -> DataFrame:
     """Replace the nine silver tables, with reports on the data before and after. Returns the stored ledger."""
-    run_together(
-        lake.spark,
-        lambda: lake.reports.write(NULL_AUDIT, audits.completeness(bronze)),
-        lambda: lake.reports.write(REPEAT_AUDIT, audits.repeated_rows(bronze)),
-        lambda: write_silver(bronze, lake),
-    )
-    silver = Shop.from_silver(lake)
-    stored_ledger, _ = run_together(
-        lake.spark,
-        lambda: lake.reports.write(LEDGER, ledger(bronze, silver)),
-        lambda: lake.reports.write(INCOHERENT_VALUES, rules.incoherent_values(silver)),
-    )
+    with scratch_scope(lake.spark):
+        census, _ = run_together(
+            lake.spark,
+            lambda: materialize(audits.source_census(bronze), "census"),
+            lambda: write_silver(bronze, lake),
+        )
+        silver = Shop.from_silver(lake)
+        stored_ledger, *_ = run_together(
+            lake.spark,
+            lambda: lake.reports.write(LEDGER, ledger(census, silver)),
+            lambda: lake.reports.write(NULL_AUDIT, audits.with_null_verdicts(nulls_by_column(census))),
+            lambda: lake.reports.write(REPEAT_AUDIT, repeats_by_table(census)),
+            lambda: lake.reports.write(INCOHERENT_VALUES, rules.incoherent_values(silver)),
+        )
     return stored_ledger
 
 
-def ledger(bronze: Tables, silver: Shop) -> DataFrame:
-    """For each table: rows in, rows dropped for a null key or as repeats, rows out, and cells given a default."""
-
-    def tally(rows: DataFrame, table: str, measure: str) -> DataFrame:
-        return rows.select(F.lit(table).alias("table_name"), F.lit(measure).alias("measure"))
-
-    tallies = []
-    for table, cleaning in CLEANING.items():
-        rows = bronze[table]
-        tallies += [tally(rows, table, "rows_in"), tally(silver.table(table), table, "rows_out")]
-        if cleaning.required:
-            tallies.append(tally(rows.where(~cleaning.has_keys()), table, "dropped_null_key"))
-        for column in cleaning.defaults:
-            tallies.append(tally(cleaning.kept_rows(rows.where(F.col(column).isNull())), table, "values_defaulted"))
-
-    measures = ("rows_in", "dropped_null_key", "rows_out", "values_defaulted")
-    rows_in, null_key, rows_out, defaulted = (F.count_if(F.col("measure") == name) for name in measures)
-    return (
-        with_blank_rows(union_all(tallies), "table_name", CLEANING)
-        .groupBy("table_name")
-        .agg(
-            rows_in.alias("rows_in"),
-            null_key.alias("dropped_null_key"),
-            (rows_in - null_key - rows_out).alias("dropped_duplicate"),
-            rows_out.alias("rows_out"),
-            defaulted.alias("values_defaulted"),
-        )
+def _nulls_among(columns_by_table: Mapping[str, Iterable[str]]) -> Column:
+    """On a row of the census, how many of the listed columns of its table are null."""
+    return sum(
+        ((F.col("table_name") == table) & F.array_contains("null_columns", column)).cast("int")
+        for table, columns in columns_by_table.items()
+        for column in columns
+    )
+
+
+def ledger(census: DataFrame, silver: Shop) -> DataFrame:
+    """For each table: rows in, rows dropped for a null key or as repeats, rows out, and cells given a default.
+
+    What went in is known from the census of bronze; what came out is counted in the stored tables.
+    """
+    lacks_key = _nulls_among({table: cleaning.required for table, cleaning in CLEANING.items()}) > 0
+    defaults = _nulls_among({table: cleaning.defaults for table, cleaning in CLEANING.items()})
+    drops_copies = F.col("table_name").isin([table for table, cleaning in CLEANING.items() if cleaning.deduplicate])
+    kept_rows = F.when(lacks_key, 0).when(drops_copies, F.col("distinct_rows")).otherwise(F.col("row_count"))
+    arrived = census.groupBy("table_name").agg(
+        F.sum("row_count").alias("rows_in"),
+        rows_where(lacks_key).alias("dropped_null_key"),
+        F.sum(kept_rows * defaults).alias("values_defaulted"),
+    )
+    return arrived.join(row_counts({table: silver.table(table) for table in CLEANING}), "table_name").select(
+        "table_name",
+        "rows_in",
+        "dropped_null_key",
+        (F.col("rows_in") - F.col("dropped_null_key") - F.col("row_count")).alias("dropped_duplicate"),
+        F.col("row_count").alias("rows_out"),
+        "values_defaulted",
     )

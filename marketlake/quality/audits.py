@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.exact import percent
 from marketlake.functions.orders import revenue_segment
+from marketlake.operators.census import repeats_by_table, take_census
 from marketlake.operators.frames import aggregate_into_rows, union_all, with_blank_rows
-from marketlake.operators.profiling import describe_numbers, describe_others, duplicate_counts, null_counts
-from marketlake.operators.summaries import frequencies
+from marketlake.operators.profiling import describe_numbers, describe_others, null_counts
+from marketlake.operators.summaries import frequencies, total_of
 from marketlake.quality.checks import verdict
 from marketlake.silver.cleaning import with_integer_score
 from marketlake.silver.shop import Shop
@@ -55,8 +56,8 @@ def for_each_table(tables: Iterable[str], report: Callable[[str], DataFrame]) ->
     return union_all(report(table).select(F.lit(table).alias("table_name"), "*") for table in tables)
 
 
-def completeness(bronze: Tables, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
-    """Nulls in every column, with a status for the columns that have a limit."""
+def with_null_verdicts(counts: DataFrame) -> DataFrame:
+    """Add each column's share of nulls to its counts, and a status if the column has a limit."""
     limit = F.coalesce(
         *(
             F.when((F.col("table_name") == table) & (F.col("column_name") == column), pct)
@@ -65,13 +66,32 @@ def completeness(bronze: Tables, tables: Sequence[str] = SOURCE_TABLES) -> DataF
     )
     nulls, rows = F.col("null_count"), F.col("row_count")
     status = F.when(limit.isNotNull(), verdict((nulls == 0) | (nulls * 100 < limit * rows)))
-    counts = for_each_table(tables, lambda table: null_counts(bronze[table]))
     return counts.withColumns({"null_pct": percent(nulls, rows), "status": status})
 
 
-def repeated_rows(bronze: Tables, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+def completeness(bronze: Tables, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Nulls in every column, judged against the limits. Only one row of counts per task is shuffled."""
+    return with_null_verdicts(for_each_table(tables, lambda table: null_counts(bronze[table])))
+
+
+def source_census(bronze: Tables) -> DataFrame:
+    """The census of the nine source tables."""
+    return take_census({table: bronze[table] for table in SOURCE_TABLES})
+
+
+def repeated_rows(bronze: Tables) -> DataFrame:
     """The rows of each table, and how many of them repeat another in every column."""
-    return for_each_table(tables, lambda table: duplicate_counts(bronze[table]))
+    return repeats_by_table(source_census(bronze))
+
+
+def null_patterns(bronze: Tables) -> DataFrame:
+    """Each set of columns that are null together, with its rows and their share of the table."""
+    return (
+        source_census(bronze)
+        .withColumn("row_pct", percent("row_count", total_of("row_count", "table_name")))
+        .where(F.size("null_columns") > 0)
+        .select("table_name", F.array_join("null_columns", ",").alias("null_columns"), "row_count", "row_pct")
+    )
 
 
 def key_cardinality(bronze: Tables) -> DataFrame:

@@ -17,6 +17,11 @@ def audit_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return audits.completeness(open_exports(spark, folder))
 
 
+def audit_null_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns go missing together, to tell a broken export from a field that is merely optional."""
+    return audits.null_patterns(open_exports(spark, folder))
+
+
 def audit_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each source table were exported more than once."""
     return audits.repeated_rows(open_exports(spark, folder))

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Joins pick their strategy from measured sizes and split hot keys at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side is measured to fit in every task uses a hash table and skips both sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # A full batch compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -39,14 +39,11 @@ class Cleaning:
         """Whether a row has all its ``required`` columns."""
         return reduce(and_, (F.col(name).isNotNull() for name in self.required), F.lit(True))
 
-    def kept_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that reach silver, still with their bronze values."""
-        keyed = rows.where(self.has_keys()) if self.required else rows
-        return self.deduplicate(keyed) if self.deduplicate else keyed
-
     def apply(self, rows: DataFrame) -> DataFrame:
         """The silver table."""
-        cleaned = self.kept_rows(rows)
+        cleaned = rows.where(self.has_keys()) if self.required else rows
+        if self.deduplicate:
+            cleaned = self.deduplicate(cleaned)
         if self.defaults:
             cleaned = cleaned.fillna(dict(self.defaults))
         return self.derive(cleaned) if self.derive else cleaned

@@ -114,3 +114,6 @@ FEED_SCHEMAS = {
 }
 
 SCHEMAS = SOURCE_SCHEMAS | FEED_SCHEMAS
+
+# Of two updates of an order, the later export wins, and within one export the later receipt.
+UPDATE_VERSION = ("exported_at", "update_id")

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.functions.parsing import TEXT_SHAPES, read_as
+from marketlake.functions.parsing import TEXT_SHAPES, occurrences, read_as
 from marketlake.operators.frames import literal_rows
 from marketlake.sources.catalog import INT, TEXT, schema_of
 
@@ -19,7 +19,7 @@ DEFECT_SCHEMA = schema_of(first_field=TEXT, field_count=INT, reason=TEXT, raw_re
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^",]++'
+_QUOTED_TEXT = r'"[^"]*+"?'
 
 
 def _with_text_fields(records: DataFrame, width: int) -> tuple[DataFrame, list[str]]:
@@ -30,6 +30,13 @@ def _with_text_fields(records: DataFrame, width: int) -> tuple[DataFrame, list[s
     return records.select("*", F.inline(F.array(fields))), names
 
 
+def _field_count() -> Column:
+    """The number of fields of a record. Few records have quotes, and only those pay for a pattern match."""
+    record = F.col("raw_record")
+    outside_quotes = occurrences(F.regexp_replace(record, _QUOTED_TEXT, ""), ",")
+    return F.when(record.contains('"'), outside_quotes).otherwise(occurrences(record, ",")) + 1
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The records of one data set as their ``file_id``, the declared columns and their ``defect``.
 
@@ -41,7 +48,6 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     values = {column.name: read_as(text, column.dataType.simpleString()) for text, column in columns}
     failures = (F.col(text).isNotNull() & F.isnull(column.name) for text, column in columns if column.dataType != TEXT)
 
-    field_count = F.length(F.regexp_replace("raw_record", _ALL_BUT_SEPARATORS, "")) + 1
     reason = (
         F.when(F.col("field_count") < len(schema), "too_few_fields")
         .when(F.col("field_count") > len(schema), "too_many_fields")
@@ -49,7 +55,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     )
     defect = F.when(F.col("reason").isNotNull(), F.struct(*DEFECT_SCHEMA.names))
     return (
-        fields.withColumns({**values, "first_field": F.col(texts[0]), "field_count": field_count})
+        fields.withColumns({**values, "first_field": F.col(texts[0]), "field_count": _field_count()})
         .withColumn("reason", reason)
         .select("file_id", *schema.names, defect.alias(DEFECT))
     )

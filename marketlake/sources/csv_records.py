@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.parsing import occurrences
 from marketlake.operators.ordered import with_totals_before
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -58,7 +59,7 @@ def records_of_files(
 
 
 def _records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = lines.withColumn("toggles", (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2)
+    lines = lines.withColumn("toggles", occurrences("text", '"') % 2)
     is_header = F.col("text").contains(columns[0]) & (F.translate("text", '\ufeff"\r', "") == ",".join(columns))
     is_plain = (F.max("toggles") == 0) & (F.count_if(is_header) == 1)
     intricate_files = lines.groupBy("file_id").agg(is_plain.alias("is_plain")).where(~F.col("is_plain"))
