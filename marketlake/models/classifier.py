@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -36,55 +36,39 @@ class Quality:
 
 
 def predict_outcome(
-    examples: DataFrame,
-    is_training: Column,
-    features: Sequence[str],
-    order_traits: Sequence[str],
-    line_traits: DataFrame,
+    examples: DataFrame, is_training: Column, features: Mapping[str, Column], traits: Mapping[str, Column]
 ) -> DataFrame:
     """Learn from the training examples, and give the others' ``order_id``, ``outcome`` and ``probability``.
 
-    ``examples`` has one row per ``order_id``, with a 0/1 ``outcome`` where it is known, numeric
-    ``features`` (null counts as 0) and categorical ``order_traits``. ``line_traits`` holds further
-    categorical columns, such as the seller, on any number of rows per ``order_id``. Traits enter the
-    model through their track record, so it stays a dozen numbers wide however many values they have.
+    ``examples`` has one row per ``order_id``, with a 0/1 ``outcome`` where it is known. ``features``
+    are numbers or flags, and count as 0 where null. ``traits``, such as the seller, enter the model
+    through their track record, so it stays a dozen numbers wide however many values they have.
     """
-    fold = F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")).alias("fold")
-    examples = materialize(examples.select("order_id", "outcome", fold, *features, *order_traits), "examples")
+    fold = F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int"))
+    described = examples.withColumns({"fold": fold, **features, **traits})
+    examples = materialize(described.select(*_LABELS, *features, *traits), "examples")
     in_training = F.col("fold").isNotNull()
     trained_on, positives = examples.where(in_training).agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
     base_rate = (positives + 1) / (trained_on + 2)
-
-    if 0 < positives < trained_on:
-        rated = _with_track_records(examples, order_traits, line_traits, base_rate)
-        inputs = F.array(*(F.zeroifnull(name).cast("double") for name in rated.columns if name not in _LABELS))
-        table = materialize(rated.select(*_LABELS, inputs.alias("inputs")), "model-inputs")
-        table = table.withColumn("features", array_to_vector("inputs"))
-        learner = LogisticRegression(labelCol="outcome", regParam=RIDGE_PENALTY, tol=1e-4)
-        scored = learner.fit(table.where(in_training)).transform(table.where(~in_training))
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    else:
-        scored = examples.where(~in_training).withColumn("probability", F.lit(base_rate))
-    return scored.select("order_id", "outcome", "probability")
-
-
-def _with_track_records(
-    examples: DataFrame, order_traits: Sequence[str], line_traits: DataFrame, base_rate: float
-) -> DataFrame:
-    """The examples with every trait replaced by its track record; that of a line trait is averaged over the order."""
-    line_names = [name for name in line_traits.columns if name != "order_id"]
-    lines = materialize(lookup(line_traits, examples.select(*_LABELS), "order_id", how="inner"), "labelled-lines")
-    sources = dict.fromkeys(order_traits, examples) | dict.fromkeys(line_names, lines)
-    tasks = (partial(_track_record, rows, trait, base_rate) for trait, rows in sources.items())
-    records = dict(zip(sources, run_together(examples.sparkSession, *tasks), strict=True))
-
-    def rate(rows: DataFrame, trait: str) -> DataFrame:
-        record = F.coalesce(F.get("without_fold", "fold"), "all_folds")
-        return lookup(rows, records[trait], trait).withColumn(trait, record).select(*rows.columns)
-
-    per_order = reduce(rate, line_names, lines).groupBy("order_id")
-    line_records = per_order.agg(*(F.avg(name).alias(name) for name in line_names))
-    return reduce(rate, order_traits, examples).join(line_records, "order_id", "left")
+    if not 0 < positives < trained_on:
+        return examples.where(~in_training).select("order_id", "outcome", F.lit(base_rate).alias("probability"))
+
+    inputs = F.array(*(F.zeroifnull(F.col(name).cast("double")) for name in (*features, *traits)))
+    rated = _with_track_records(examples, list(traits), base_rate).select(*_LABELS, inputs.alias("inputs"))
+    table = materialize(rated, "model-inputs").withColumn("features", array_to_vector("inputs"))
+    model = LogisticRegression(labelCol="outcome", regParam=RIDGE_PENALTY, tol=1e-4).fit(table.where(in_training))
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(table.where(~in_training)).select("order_id", "outcome", probability)
+
+
+def _with_track_records(examples: DataFrame, traits: Sequence[str], base_rate: float) -> DataFrame:
+    """The examples with every trait replaced by its track record."""
+    tasks = (partial(_track_record, examples, trait, base_rate) for trait in traits)
+    visible_record = F.coalesce(F.get("without_fold", "fold"), "all_folds")
+    rated = examples
+    for trait, records in zip(traits, run_together(examples.sparkSession, *tasks), strict=True):
+        rated = lookup(rated, records, trait).withColumn(trait, visible_record).select(*examples.columns)
+    return rated
 
 
 def _track_record(rows: DataFrame, trait: str, base_rate: float) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Which orders will arrive late, and which will get a bad review."""
+"""Which orders will arrive late, and which will get a bad review.
+
+An order is described by its totals and by the seller and product of its dearest line. That predicts
+about as well as all its lines do, and lets every later step work on one row per order.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,6 @@ from marketlake.operators.joins import lookup
 from marketlake.silver.addresses import ZIP, party_positions, with_coordinates
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import MAX_DETRACTOR_SCORE, SCORE_RANGE
-from marketlake.sources.scratch import materialize
 
 # Orders bought before this day train the models; the others are held out.
 TRAINING_CUTOFF = date(2024, 1, 1)
@@ -35,6 +38,17 @@ def _located(parties: DataFrame, party: str, points: DataFrame) -> DataFrame:
     return party_positions(with_coordinates(parties.withColumn(ZIP, standard_zip(f"{party}_{ZIP}")), points), party)
 
 
+def _with_contents(orders: DataFrame, shop: Shop, *of_dearest_line: str) -> DataFrame:
+    """Add each order's number of lines, its highest price, freight and deadline, and columns of its dearest line."""
+    dearest = F.max(F.struct("price", *of_dearest_line))
+    contents = shop.lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        *(F.max(name).alias(name) for name in ("price", "freight_value", "shipping_limit_date")),
+        *(dearest[name].alias(name) for name in of_dearest_line),
+    )
+    return orders.join(contents, "order_id", "left")
+
+
 def _timed_deliveries(shop: Shop) -> DataFrame:
     timed = shop.delivered_orders.dropna(subset=[PURCHASED_AT, DELIVERED_AT, PROMISED_AT])
     return timed.withColumn("outcome", F.col("is_late"))
@@ -58,35 +72,20 @@ def late_delivery_of_open_orders(shop: Shop, points: DataFrame) -> DataFrame:
 
 def _predict_lateness(orders: DataFrame, is_training: Column, shop: Shop, points: DataFrame) -> DataFrame:
     known_at_purchase = orders.select("order_id", "outcome", "customer_id", PURCHASED_AT, PROMISED_AT)
-    destinations = _located(shop.customers, "customer", points)
-    orders = materialize(lookup(known_at_purchase, destinations, "customer_id").drop("customer_id"), "placed-orders")
-    origins = _located(shop.sellers, "seller", points)
-    lines = lookup(lookup(shop.lines, shop.products, "product_id"), origins, "seller_id")
-    parcels = (
-        lookup(lines, orders, "order_id", how="inner")
-        .groupBy("order_id")
-        .agg(
-            F.max(distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")).alias("km"),
-            F.bool_or(F.col("seller_state") != F.col("customer_state")).alias("crosses_states"),
-            F.max(F.datediff("shipping_limit_date", PURCHASED_AT)).alias("days_to_ship"),
-            F.max("product_weight_g").alias("grams"),
-            F.max("freight_value").alias("freight_value"),
-        )
-    )
+    examples = _with_contents(known_at_purchase, shop, "seller_id")
+    for party, parties in (("customer", shop.customers), ("seller", shop.sellers)):
+        examples = lookup(examples, _located(parties, party, points), f"{party}_id")
+    km = distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     features = {
         "promised_days": _magnitude(F.datediff(PROMISED_AT, PURCHASED_AT)),
-        "distance": F.sqrt("km"),
-        "distance_unknown": F.col("km").isNull().cast("int"),
-        "interstate": F.col("crosses_states").cast("int"),
-        "dispatch_allowance": _magnitude("days_to_ship"),
-        "weight": _magnitude("grams"),
+        "distance": F.sqrt(km),
+        "distance_unknown": km.isNull(),
+        "interstate": F.col("seller_state") != F.col("customer_state"),
+        "dispatch_allowance": _magnitude(F.datediff("shipping_limit_date", PURCHASED_AT)),
         "freight": _magnitude("freight_value"),
     }
-    examples = orders.join(parcels, "order_id", "left").withColumns(
-        {**features, "season": F.month(PURCHASED_AT).cast("string")}
-    )
-    sellers = shop.lines.select("order_id", "seller_id").distinct()
-    return predict_outcome(examples, is_training, list(features), ["customer_state", "season"], sellers)
+    traits = {"seller": F.col("seller_id"), "destination": F.col("customer_state"), "season": F.month(PURCHASED_AT)}
+    return predict_outcome(examples, is_training, features, traits)
 
 
 def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -96,24 +95,17 @@ def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
         .groupBy("order_id")
         .agg((F.min("review_score") <= MAX_DETRACTOR_SCORE).cast("int").alias("outcome"))
     )
-    lines = lookup(shop.lines, shop.products, "product_id")
-    contents = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.max("price").alias("top_price"),
-        F.max("freight_value").alias("top_freight"),
-        F.min("product_photos_qty").alias("fewest_photos"),
-    )
+    orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(outcomes, "order_id")
+    examples = lookup(_with_contents(orders, shop, "product_id", "seller_id"), shop.products, "product_id")
     features = {
         "late": F.col("is_late"),
         "days_late": _magnitude("delivery_delay_days"),
         "delivery_days": _magnitude("actual_delivery_days"),
-        "delivery_unknown": F.col(DELIVERED_AT).isNull().cast("int"),
+        "delivery_unknown": F.col(DELIVERED_AT).isNull(),
         "lines": _magnitude("line_count"),
-        "price": _magnitude("top_price"),
-        "freight": _magnitude("top_freight"),
-        "photos": _magnitude("fewest_photos"),
+        "price_level": _magnitude("price"),
+        "freight": _magnitude("freight_value"),
+        "photos": _magnitude("product_photos_qty"),
     }
-    orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(outcomes, "order_id")
-    examples = shop.with_customer(orders.join(contents, "order_id", "left")).withColumns(features)
-    bought = lines.select("order_id", "product_category_name", "product_id", "seller_id").distinct()
-    return predict_outcome(examples, _bought_before(cutoff), list(features), ["customer_state"], bought)
+    traits = {"seller": F.col("seller_id"), "category": F.col("product_category_name")}
+    return predict_outcome(examples, _bought_before(cutoff), features, traits)
