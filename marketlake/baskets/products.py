@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.components import connected_components
 from marketlake.operators.cooccurrence import Cooccurrence, find_cooccurrence
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import lookup_measured
 from marketlake.silver.shop import Shop
 
 MIN_SHARED_BASKETS = 2
@@ -34,6 +34,6 @@ def families(shop: Shop, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Products connected by chains of repeated joint purchases, each group named after its least product id."""
     products = connected_components(_joint_purchases(shop, min_shared).spanning_links(), "item_a", "item_b")
     sizes = products.groupBy("component").agg(F.count("*").alias("group_size"))
-    return lookup(products, sizes, "component").select(
+    return lookup_measured(products, sizes, "component").select(
         F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size"
     )

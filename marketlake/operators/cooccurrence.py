@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import lookup, lookup_measured
 from marketlake.operators.ordered import top_per_key
 from marketlake.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ class Cooccurrence:
         lists = _best(lookup(leaders, least_twins, "leader"), top + 1).select(
             F.col("item").alias("leader"), "partner", "shared"
         )
-        offers = lookup(twins, lists, "leader").select("item", "partner", "shared")
+        offers = lookup_measured(twins, lists, "leader").select("item", "partner", "shared")
         return offers.where(F.col("item") != F.col("partner"))
 
 
@@ -131,7 +131,7 @@ def _find_twins(bulk: DataFrame) -> DataFrame:
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
     items = bulk.groupBy("item").agg(F.count("*").alias("baskets"), F.concat_ws(" ", *halves).alias("fingerprint"))
     leaders = items.groupBy("fingerprint").agg(F.min("item").alias("leader"))
-    return lookup(items, leaders, "fingerprint").drop("fingerprint")
+    return lookup_measured(items, leaders, "fingerprint").drop("fingerprint")
 
 
 def _leader_candidates(condensed: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _leader_candidates(condensed: DataFrame) -> DataFrame:
     Of two shared baskets, the smaller is neither leader's largest (Chaudhuri, Ganti and Kaushik,
     2006). So every leader stays out of its largest basket, and the largest of all yields no pair.
     """
-    sized = lookup(condensed, condensed.groupBy("basket").count(), "basket")
+    sized = lookup_measured(condensed, condensed.groupBy("basket").count(), "basket")
     largest = sized.groupBy("item").agg(F.max(F.struct("count", "basket"))["basket"].alias("largest"))
     probes = lookup(condensed, largest, "item").where(F.col("basket") != F.col("largest"))
     left, right = (probes.select("basket", F.col("item").alias(name)) for name in ("item_a", "item_b"))
@@ -161,7 +161,7 @@ def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame)
     members = condensed.select("basket", "item")
     questions = in_bulk.select("rarer", "other").distinct().join(members.toDF("basket", "rarer"), "rarer")
     answers = lookup(questions, members.toDF("basket", "other"), "basket", "other", how="left_semi")
-    counted = lookup(in_bulk, answers.groupBy("rarer", "other").count(), "rarer", "other")
+    counted = lookup_measured(in_bulk, answers.groupBy("rarer", "other").count(), "rarer", "other")
     return counted.unionByName(outside, allowMissingColumns=True).select(
         "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
     )

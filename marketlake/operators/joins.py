@@ -37,6 +37,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
     return rows.join(keyed, same_key, how).drop(*aliases.values())
 
 
+def lookup_measured(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+    """``lookup`` in a computed dimension of which a few keys may hold nearly all the rows.
+
+    If Spark only finds at run time that it can broadcast, it has already shuffled the rows into those
+    few partitions and no longer splits them. Storing the dimension lets it see the size beforehand.
+    """
+    return lookup(rows, materialize(dimension, "dimension"), *keys)
+
+
 def crowded_keys(children: Sequence[DataFrame], key: str, per_task: int = COMBINATIONS_PER_TASK) -> DataFrame:
     """The keys whose child rows make more than ``per_task`` combinations, and how ``join_children`` salts them.
 

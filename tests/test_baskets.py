@@ -11,6 +11,7 @@ from marketlake.baskets.categories import frequent_bundles
 from marketlake.operators.components import connected_components
 from marketlake.operators.cooccurrence import find_cooccurrence
 from marketlake.silver.shop import Shop
+from marketlake.silver.totals import category_baskets
 from marketlake.threads import run_together
 from tests.support import frame, rows_of, tables
 
@@ -98,4 +99,4 @@ def test_bundles_of_any_size_are_found_from_the_limit_on(spark):
         bundle for names in baskets for size in range(2, 7) for bundle in combinations(sorted(set(names)), size)
     )
     expected = [(" + ".join(bundle), len(bundle), n, n / len(baskets)) for bundle, n in counts.items() if n >= 5]
-    assert rows_of(frequent_bundles(shop)) == rows_of(expected)
+    assert rows_of(frequent_bundles(category_baskets(shop))) == rows_of(expected)

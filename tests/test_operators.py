@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.census import nulls_by_column, repeats_by_table, take_census
 from marketlake.operators.duplicates import best_per_key, count_copies, restore_copies
 from marketlake.operators.joins import crowded_keys, join_children, lookup
 from marketlake.operators.ordered import (
@@ -125,6 +126,20 @@ def test_copies_of_a_key_are_told_from_conflicts(spark):
     assert rows_of(key_repeats(frame(spark, "key string, value int", rows), "key")) == [(5, 2, 2, 1)]
 
 
+def test_a_census_tells_rows_apart_by_table_and_by_where_their_nulls_are(spark):
+    rows = [("x", None), ("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None), (None, None), (None, None)]
+    pairs = frame(spark, "a string, b string", rows)
+    census = take_census({"pairs": pairs, "same": pairs.distinct(), "empty": frame(spark, "c int", [])})
+    assert rows_of(repeats_by_table(census)) == [("empty", 0, 0), ("pairs", 8, 3), ("same", 5, 0)]
+    assert rows_of(nulls_by_column(census)) == [
+        ("empty", "c", 0, 0),
+        ("pairs", "a", 8, 4),
+        ("pairs", "b", 8, 5),
+        ("same", "a", 5, 2),
+        ("same", "b", 5, 2),
+    ]
+
+
 def test_null_keys_are_orphans_even_if_a_parent_has_one(spark):
     children = frame(spark, "key string", zip(["a", "a", "b", None]))
     parents = frame(spark, "key string", zip(["a", "a", "c", None]))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marketlake.accounting.queries import monthly_revenue, payment_reconciliation
 from marketlake.marketing import facts, sales
 from marketlake.operators.duplicates import count_copies, restore_copies
-from marketlake.operators.joins import crowded_keys, join_children, lookup
+from marketlake.operators.joins import crowded_keys, join_children, lookup, lookup_measured
 from marketlake.operators.ordered import top_per_key
 from marketlake.silver.shop import Shop
+from marketlake.sources.scratch import materialize
 from tests.support import MANY_PARTITIONS, physical_plan, rows_of, session_settings, tables
 
 ROWS = 60_000
@@ -60,6 +61,14 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_to_one_task(skewed
     assert largest_task_share(lookup(skewed, dimension, "key", how="inner")) < 0.1
 
 
+def test_a_measured_lookup_does_not_shuffle_the_rows_of_one_key_together(spark, skewed):
+    rows = materialize(skewed.withColumn("key", F.lit("only")), "rows")
+    dimension = rows.groupBy("key").count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert "hashpartitioning(coalesce(key" in physical_plan(lookup(rows, dimension, "key"))
+        assert "hashpartitioning" not in physical_plan(lookup_measured(rows, dimension, "key"))
+
+
 def test_the_children_of_a_hot_parent_are_spread_over_tasks(skewed):
     parents = skewed.select("key").distinct()
     assert largest_task_share(join_children(parents, [skewed], "key", crowded_keys([skewed], "key", 500))) < 0.1
