@@ -19,6 +19,14 @@ TEXT_SHAPES = {
     "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# The types whose values each type can hold.
+TYPES_WITHIN = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "double"),
+    "timestamp_ntz": ("timestamp_ntz",),
+}
+
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of the text matches; unlike ``$``, this refuses a trailing line break."""
@@ -37,6 +45,18 @@ def read_as(text: ColumnOrName, type_name: str) -> Column:
     return F.when(matches_whole(text, TEXT_SHAPES[type_name]), as_column(text).try_cast(type_name))
 
 
+def narrowest_type(text: ColumnOrName) -> Column:
+    """The name of the first type in ``TEXT_SHAPES`` that can read the text, or else ``string``."""
+    value = as_column(text)
+    integers = (F.when(value.try_cast(name).isNotNull(), name) for name in ("int", "bigint"))
+    number = F.coalesce(F.when(value.contains("."), "double"), *integers, F.lit("double"))
+    return (
+        F.when(matches_whole(value, TEXT_SHAPES["double"]), number)
+        .when(read_as(value, "timestamp_ntz").isNotNull(), "timestamp_ntz")
+        .otherwise("string")
+    )
+
+
 def read_score(text: ColumnOrName) -> Column:
     """A review score as an integer. Outer spaces are allowed, and the range is not checked."""
     return read_as(F.trim(text), "int")

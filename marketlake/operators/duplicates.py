@@ -30,7 +30,7 @@ def best_per_key(rows: DataFrame, key: str, *preference: ColumnOrName) -> DataFr
 
 def null_pattern(columns: Sequence[str]) -> Column:
     """Which of up to 63 columns are null, as the bits of one number; the first column has the lowest bit."""
-    return sum(F.isnull(name).cast("bigint") * 2**position for position, name in enumerate(columns))
+    return F.expr(" | ".join(f"if(`{name}` IS NULL, {2**position}L, 0L)" for position, name in enumerate(columns)))
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:

@@ -12,7 +12,7 @@ from marketlake.operators.frames import union_all
 from marketlake.operators.profiling import null_counts
 from marketlake.quality.rules import referential_integrity
 from marketlake.sources.catalog import SOURCE_SCHEMAS, SOURCE_TABLES
-from marketlake.sources.csv_fields import DEFECT, infer_types, parse_records
+from marketlake.sources.csv_fields import DEFECT, find_malformed, infer_types, parse_records
 from marketlake.sources.delivery import Delivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import scratch_scope
@@ -42,6 +42,11 @@ def malformed_records(parsed: Tables) -> DataFrame:
     )
 
 
+def quarantine_malformed(delivery: Delivery, lake: Lake) -> DataFrame:
+    """Replace only the quarantine, to vet a delivery without loading it. Returns the stored records."""
+    return lake.quarantine.write(MALFORMED_RECORDS, find_malformed(delivery.records(SOURCE_TABLES), SOURCE_SCHEMAS))
+
+
 def write_bronze(delivery: Delivery, lake: Lake, datasets: Sequence[str] = SOURCE_TABLES, part: str = "") -> Tables:
     """Replace bronze tables and the quarantine, or the subfolder ``part`` of each. Returns the tables as stored.
 

@@ -38,8 +38,7 @@ def bronze_reviews_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine a delivery's malformed records and list them with the reason, for repair at the source."""
-    malformed = bronze.malformed_records(bronze.parse_delivery(open_delivery(spark, folder)))
-    return Lake.temporary(spark).quarantine.write(bronze.MALFORMED_RECORDS, malformed).drop("raw_record")
+    return bronze.quarantine_malformed(open_delivery(spark, folder), Lake.temporary(spark)).drop("raw_record")
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.functions.parsing import TEXT_SHAPES, occurrences, read_as
+from marketlake.functions.parsing import TEXT_SHAPES, TYPES_WITHIN, narrowest_type, occurrences, read_as
 from marketlake.operators.frames import literal_rows
 from marketlake.sources.catalog import INT, TEXT, schema_of
 
@@ -22,12 +22,16 @@ _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _QUOTED_TEXT = r'"[^"]*+"?'
 
 
-def _with_text_fields(records: DataFrame, width: int) -> tuple[DataFrame, list[str]]:
-    """The records with their first ``width`` fields as text, null if empty or missing, and the fields' names."""
-    names = [f"_text_{position}" for position in range(width)]
+def _text(position: int) -> str:
+    return f"_text_{position}"
+
+
+def _with_text_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add the first ``width`` fields, null if empty or missing, as ``_text`` columns and as an array of ``texts``."""
+    names = [_text(position) for position in range(width)]
     fields = F.from_csv("raw_record", ", ".join(f"{name} string" for name in names), _DIALECT)
     # Behind a generator the record is parsed once; as a projection it would be once per use in a filter.
-    return records.select("*", F.inline(F.array(fields))), names
+    return records.select("*", F.inline(F.array(fields))).withColumn("texts", F.array(*names))
 
 
 def _field_count() -> Column:
@@ -37,28 +41,44 @@ def _field_count() -> Column:
     return F.when(record.contains('"'), outside_quotes).otherwise(occurrences(record, ",")) + 1
 
 
+def _with_diagnosis(fields: DataFrame, width: Column | int, is_unreadable: Column) -> DataFrame:
+    """Complete the columns of ``DEFECT_SCHEMA``. ``reason`` is null for a sound record."""
+    reason = (
+        F.when(F.col("field_count") < width, "too_few_fields")
+        .when(F.col("field_count") > width, "too_many_fields")
+        .when(is_unreadable, "unreadable_value")
+    )
+    counted = fields.withColumns({"first_field": F.col(_text(0)), "field_count": _field_count()})
+    return counted.withColumn("reason", reason)
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The records of one data set as their ``file_id``, the declared columns and their ``defect``.
 
     Missing and unreadable fields are null, and surplus fields are dropped. ``defect`` is null for a
     sound record; for a malformed one it says what is wrong and keeps the raw text.
     """
-    fields, texts = _with_text_fields(records, len(schema))
-    columns = list(zip(texts, schema, strict=True))
-    values = {column.name: read_as(text, column.dataType.simpleString()) for text, column in columns}
-    failures = (F.col(text).isNotNull() & F.isnull(column.name) for text, column in columns if column.dataType != TEXT)
-
-    reason = (
-        F.when(F.col("field_count") < len(schema), "too_few_fields")
-        .when(F.col("field_count") > len(schema), "too_many_fields")
-        .when(reduce(or_, failures, F.lit(False)), "unreadable_value")
-    )
+    texts = {field.name: _text(position) for position, field in enumerate(schema)}
+    values = {field.name: read_as(texts[field.name], field.dataType.simpleString()) for field in schema}
+    failures = (F.isnotnull(texts[field.name]) & F.isnull(field.name) for field in schema if field.dataType != TEXT)
+    typed = _with_text_fields(records, len(schema)).withColumns(values)
+    diagnosed = _with_diagnosis(typed, len(schema), reduce(or_, failures, F.lit(False)))
     defect = F.when(F.col("reason").isNotNull(), F.struct(*DEFECT_SCHEMA.names))
-    return (
-        fields.withColumns({**values, "first_field": F.col(texts[0]), "field_count": _field_count()})
-        .withColumn("reason", reason)
-        .select("file_id", *schema.names, defect.alias(DEFECT))
-    )
+    return diagnosed.select("file_id", *schema.names, defect.alias(DEFECT))
+
+
+def find_malformed(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """The ``file_id``, ``dataset`` and defect of each malformed record, in one pass over mixed data sets."""
+
+    def fails(text: Column, type_name: Column) -> Column:
+        gives_null = (F.when(type_name == name, read_as(text, name).isNull()) for name in TEXT_SHAPES)
+        return text.isNotNull() & F.coalesce(*gives_null)
+
+    type_names = [[field.dataType.simpleString() for field in schema] for schema in schemas.values()]
+    types = F.map_from_arrays(F.lit(list(schemas)), F.lit(type_names))[F.col("dataset")]
+    is_unreadable = F.array_contains(F.zip_with("texts", types, fails), True)
+    diagnosed = _with_diagnosis(_with_text_fields(records, max(map(len, type_names))), F.size(types), is_unreadable)
+    return diagnosed.where(F.col("reason").isNotNull()).select("file_id", "dataset", *DEFECT_SCHEMA.names)
 
 
 def infer_types(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
@@ -66,10 +86,15 @@ def infer_types(records: DataFrame, schemas: Mapping[str, StructType]) -> DataFr
 
     Records of all data sets are examined in one pass, each by the schema that its ``dataset`` names.
     """
-    fields, texts = _with_text_fields(records, max(map(len, schemas.values())))
-    cells = fields.select("dataset", F.posexplode(F.array(*texts)).alias("index", "text"))
-    fits = (F.when(F.bool_and(read_as("text", name).isNotNull()), name) for name in TEXT_SHAPES)
-    found = cells.where(F.col("text").isNotNull()).groupBy("dataset", "index").agg(F.coalesce(*fits).alias("inferred"))
+    fits = (F.when(F.bool_and(F.col("type").isin(*within)), name) for name, within in TYPES_WITHIN.items())
+    found = (
+        _with_text_fields(records, max(map(len, schemas.values())))
+        .select("dataset", F.posexplode("texts").alias("index", "text"))
+        .where(F.col("text").isNotNull())
+        .select("dataset", "index", narrowest_type("text").alias("type"))
+        .groupBy("dataset", "index")
+        .agg(F.coalesce(*fits).alias("inferred"))
+    )
     declared = literal_rows(
         records.sparkSession,
         ("dataset", "index", "column_name", "declared"),

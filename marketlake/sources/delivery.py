@@ -102,4 +102,4 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
 
 def _holds_csv(path: str) -> bool:
     name = path.rpartition("/")[2]
-    return not name.startswith((".", "_")) and (name.endswith(".csv") or "." not in name)
+    return not name.startswith((".", "_")) and (name.endswith((".csv", ".csv.gz")) or "." not in name)

@@ -1,17 +1,24 @@
 """Reading CSV deliveries, against Python's own CSV reader. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.plans.bronze import inferred_schemas, malformed_records, parse_dataset, parse_delivery
+from marketlake.plans.bronze import (
+    inferred_schemas,
+    malformed_records,
+    parse_dataset,
+    parse_delivery,
+    quarantine_malformed,
+)
 from marketlake.sources.catalog import SCHEMAS, SOURCE_SCHEMAS
 from marketlake.sources.delivery import LooseDelivery, PackedDelivery, open_delivery
 from tests.awkward_shop import COMMENTS, awkward_tables
-from tests.support import frame, physical_plan, rows_of, session_settings, write_csv_files
+from tests.support import assert_same_table, frame, physical_plan, rows_of, session_settings, write_csv_files
 
 
 def packed(spark, dataset, *bodies):
@@ -29,9 +36,10 @@ def test_comments_come_back_as_they_were_written(spark):
     assert rows_of(read) == rows_of((*[comment or None] * 3, False) for comment in comments)
 
 
-def test_malformed_records_stay_and_are_reported_with_their_text(spark):
+def test_malformed_records_stay_and_are_reported_with_their_text(spark, lake):
     records = ["o1,1,boleto,1,9.5", "o2,1", 'o3,1,"a,b",1,9.5,', "o4,um,boleto,1,9.5", '"",,,,', "#o5,2,,,", " "]
-    parsed = parse_delivery(packed(spark, "order_payments", "\r\n".join(records)))
+    delivery = packed(spark, "order_payments", "\r\n".join(records))
+    parsed = parse_delivery(delivery)
     assert rows_of(parsed["order_payments"].withColumn("defect", F.isnotnull("defect")).drop("file_id")) == [
         (" ", None, None, None, None, True),
         ("#o5", 2, None, None, None, False),
@@ -47,6 +55,7 @@ def test_malformed_records_stay_and_are_reported_with_their_text(spark):
         ("o3", 6, "too_many_fields", records[2]),
         ("o4", 5, "unreadable_value", records[3]),
     ]
+    assert_same_table(quarantine_malformed(delivery, lake), malformed_records(parsed))
 
 
 def test_wall_clock_times_are_not_moved_by_the_session_zone(spark):
@@ -98,6 +107,14 @@ def test_large_files_of_single_lines_are_read_without_a_shuffle(spark, tmp_path,
     assert ("Exchange" in physical_plan(records)) == is_shuffled
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 10], ids=["read whole", "read by line"])
+def test_compressed_files_are_read_too(spark, tmp_path, whole_file_bytes):
+    records = ["redes,hammocks", '"velas,\nvelhas",candles']
+    (tmp_path / "translation.csv.gz").write_bytes(gzip.compress("\n".join(["nome,name", *records]).encode()))
+    delivery = LooseDelivery(spark, open_delivery(spark, str(tmp_path)).paths, whole_file_bytes)
+    assert rows_of(delivery.records(["category_translation"]).select("raw_record")) == rows_of(zip(records))
+
+
 def test_files_are_assigned_to_data_sets_by_name(spark, tmp_path):
     datasets = {
         "2024_orders_dataset.csv": "shop_orders",

@@ -14,7 +14,7 @@ from marketlake.functions.dates import iso_seconds, month_label
 from marketlake.functions.exact import amount, cents, nearest_quotient, percent
 from marketlake.functions.geography import EARTH_RADIUS_KM, STATES, distance_km, region_of
 from marketlake.functions.labels import band
-from marketlake.functions.parsing import read_as, read_score
+from marketlake.functions.parsing import narrowest_type, read_as, read_score
 from tests.support import frame, session_settings
 
 
@@ -64,6 +64,18 @@ def test_text_is_read_strictly(spark, type_name, readable, unreadable):
     assert evaluate(spark, read_as("x", type_name), "string", expected) == expected
 
 
+def test_the_narrowest_type_is_the_first_that_reads_the_text(spark):
+    texts = {
+        "int": ["007", "+1", "-2147483648"],
+        "bigint": ["2147483648"],
+        "double": ["1.", ".5", "-2.0", "9223372036854775808"],
+        "timestamp_ntz": ["2024-02-29 23:59:59"],
+        "string": ["2023-02-29 00:00:00", "2024-02-29", " 1", "1e3", "NaN", ".", "-"],
+    }
+    expected = {text: name for name in texts for text in texts[name]}
+    assert evaluate(spark, narrowest_type("x"), "string", expected) == expected
+
+
 def test_scores_may_be_padded_or_out_of_range(spark):
     expected = {" 5": 5, "03 ": 3, "-1": -1, "17": 17, "4,5": None, "\t5": None, "cinco": None, "": None}
     assert evaluate(spark, read_score("x"), "string", expected) == expected
