@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.operators.duplicates import best_per_key
+from marketlake.operators.joins import sieve
 from marketlake.sources import storage
 from marketlake.sources.scratch import materialize, scratch_scope
 
@@ -74,17 +75,13 @@ class KeyedTable:
             arrivals = materialize(rows, "append")
             is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
             versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
-            known = self._among(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals)
+            known = sieve(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals, self.key)
             new_rows = arrivals.join(known, self.key, "left_anti").hint("rebalance", self.partition)
             new_rows.write.partitionBy(self.partition).mode("append").parquet(self.path)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def _among(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored rows with a key of the batch. Spark can broadcast a small batch and leave the table in place."""
-        return stored.join(batch.select(self.key), self.key, "left_semi")
-
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/rows"
@@ -96,7 +93,7 @@ class KeyedTable:
         latest = best_per_key(changes.select(*self.schema.names), self.key, *self.version)
         held = stored.select(self.key, self._version().alias("_held_version"), F.col(self.partition).alias("_held_in"))
         return (
-            latest.join(self._among(held, latest), self.key, "left")
+            latest.join(sieve(held, changes, self.key), self.key, "left")
             .where(F.col("_held_in").isNull() | (self._version() > F.col("_held_version")))
             .withColumn(self.partition, F.coalesce("_held_in", self.partition))
             .select(*self.schema.names)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlake.functions.orders import is_delivered
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import lookup, sieve
 from marketlake.silver.cleaning import CLEANING, SILVER_SCHEMAS
 from marketlake.sources import storage
 from marketlake.sources.lake import Lake
@@ -39,7 +39,9 @@ class Shop:
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """A silver table. ``where``, on columns that cleaning leaves alone, is applied in the scan."""
-        rows = self._tables[name] if where is None else self._tables[name].where(where)
+        return self._cleaned(name, self._tables[name] if where is None else self._tables[name].where(where))
+
+    def _cleaned(self, name: str, rows: DataFrame) -> DataFrame:
         return rows if self._already_clean else CLEANING[name].apply(rows)
 
     @cached_property
@@ -52,6 +54,10 @@ class Shop:
         """One row per delivered order."""
         return self.table("shop_orders", is_delivered())
 
+    def delivered_orders_for(self, batch: DataFrame) -> DataFrame:
+        """The delivered orders that a batch refers to by ``order_id``, and a few more. The rest are not shuffled."""
+        return self._cleaned("shop_orders", sieve(self._tables["shop_orders"].where(is_delivered()), batch, "order_id"))
+
     @cached_property
     def lines(self) -> DataFrame:
         """One row per unit sold, repeats included."""

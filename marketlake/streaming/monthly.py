@@ -53,7 +53,7 @@ class RunningReport:
         def add(batch: DataFrame, batch_id: int) -> None:
             # The sums alternate between two tables, so a repeated batch finds its predecessor's intact.
             own, previous = (f"totals_{number % 2}" for number in (batch_id, batch_id - 1))
-            totals = self.totals(batch, open_shop().delivered_orders)
+            totals = self.totals(batch, open_shop().delivered_orders_for(batch))
             if batch_id > 0:
                 totals = sum_by(totals.unionByName(state.read(previous, totals.schema)), totals.columns[0])
             mart.write(self.name, self.present(state.write(own, totals)))

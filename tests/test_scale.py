@@ -69,6 +69,12 @@ def test_a_measured_lookup_does_not_shuffle_the_rows_of_one_key_together(spark,
         assert "hashpartitioning" not in physical_plan(lookup_measured(rows, dimension, "key"))
 
 
+def test_a_sieve_thins_out_the_orders_before_they_are_shuffled(spark, sample_folder):
+    shop = Shop.open(spark, sample_folder)
+    before_shuffle = physical_plan(shop.delivered_orders_for(shop.lines)).partition("Exchange")[2]
+    assert "BroadcastHashJoin" in before_shuffle
+
+
 def test_the_children_of_a_hot_parent_are_spread_over_tasks(skewed):
     parents = skewed.select("key").distinct()
     assert largest_task_share(join_children(parents, [skewed], "key", crowded_keys([skewed], "key", 500))) < 0.1
