@@ -16,6 +16,7 @@ from marketlake.plans.marts import MARTS
 from marketlake.plans.orders import ORDERS, merge_updates
 from marketlake.quality.audits import show_tables
 from marketlake.quality.gate import gate_lines
+from marketlake.quality.reconciliation import reconcile_marts, require_balance
 from marketlake.quality.scorecard import QualityError, require_quality, store_scorecard
 from marketlake.reports import AREAS, all_reports, reports_of
 from marketlake.session import build_session
@@ -85,6 +86,12 @@ def _check(args: argparse.Namespace) -> None:
     require_quality(verdicts)
 
 
+def _reconcile(args: argparse.Namespace) -> None:
+    reconciled = reconcile_marts(_lake(args), args.marts)
+    reconciled.orderBy("mart", "dataset").show(ALL_ROWS, truncate=False)
+    require_balance(reconciled)
+
+
 def _gate(args: argparse.Namespace) -> None:
     lake = _lake(args)
     gate_lines(stored_bronze(lake), lake).show(truncate=False)
@@ -136,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "judge the bronze tables by all quality rules, and fail if any is broken")
     command("gate", _gate, "split the bronze order lines into accepted and quarantined ones")
 
+    reconcile = command("reconcile", _reconcile, "compare the marts' totals with silver, and fail if any differs")
+    reconcile.add_argument("--marts", choices=MARTS, nargs="+", default=list(MARTS), help="compare only these marts")
+
     stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which files arrive")

@@ -13,15 +13,19 @@ import pytest
 from marketlake.plans import batch
 from marketlake.plans.batch import LayerFailedError, run_batch
 from marketlake.plans.bronze import MALFORMED_RECORDS, ORPHAN_LINES, load_bronze, stored_bronze
+from marketlake.plans.marts import MARTS
+from marketlake.plans.orders import merge_updates
 from marketlake.plans.queries import raw_to_gold_run
 from marketlake.plans.silver import INCOHERENT_VALUES, LEDGER, NULL_AUDIT, REPEAT_AUDIT
 from marketlake.quality.gate import ACCEPTED_LINES, REJECTED_LINES, gate_lines
+from marketlake.quality.reconciliation import BALANCES, reconcile_marts, require_balance
+from marketlake.quality.scorecard import QualityError
 from marketlake.silver.shop import Shop
-from marketlake.sources.catalog import SOURCE_SCHEMAS
+from marketlake.sources.catalog import SCHEMAS, SOURCE_SCHEMAS
 from marketlake.sources.delivery import open_delivery
 from marketlake.sources.lake import Lake
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_table, file_stamps, rows_of, specified, write_csv_files, write_exports
+from tests.support import assert_same_table, file_stamps, frame, rows_of, specified, write_csv_files, write_exports
 
 FILES = [file for file in awkward_tables(seed=3)["csv_files"] if file[1] in SOURCE_SCHEMAS]
 
@@ -144,6 +148,19 @@ def test_a_restart_repairs_gold_and_leaves_silver_alone(spark, built, exports):
     assert file_stamps(built.silver.folder) == silver_before
 
 
+def test_marts_reconcile_with_silver_until_a_merge_changes_it(spark, built):
+    assert [row.status for row in reconcile_marts(built, list(MARTS)).collect()] == ["ok"] * len(BALANCES)
+
+    delivered = Shop.from_silver(built).delivered_orders.select(SOURCE_SCHEMAS["shop_orders"].names).collect()
+    cancellation = {"update_id": 1, "exported_at": datetime(2024, 7, 2), "order_status": "canceled"}
+    merge_updates(frame(spark, SCHEMAS["order_updates"], [row.asDict() | cancellation for row in delivered]), built)
+    reconciled = reconcile_marts(built, ["account", "logistique"])
+    failed = {row.dataset for row in reconciled.collect() if row.status == "failed"}
+    assert failed == {"revenue_delivered", "monthly_revenue", "delivery_delays"}
+    with pytest.raises(QualityError, match="silver: account, logistique"):
+        require_balance(reconciled)
+
+
 def test_a_missing_silver_table_stops_only_the_marts_that_need_it(spark, built):
     shutil.rmtree(built.silver.path("order_payments"))
     gold_before = file_stamps(f"{built.root}/gold")
