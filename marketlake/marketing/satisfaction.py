@@ -13,7 +13,7 @@ from marketlake.functions.orders import DELIVERED_AT, PURCHASED_AT
 from marketlake.operators.frames import sum_by
 from marketlake.operators.summaries import rank_by, total_of
 from marketlake.silver.shop import CATEGORY, Shop
-from marketlake.silver.totals import SCORE_RANGE, category_baskets, review_totals
+from marketlake.silver.totals import SCORE_RANGE, category_baskets
 
 # Published labels, each scale with the cuts between its labels.
 LATE, PUNCTUAL = "En retard", "Dans les délais"

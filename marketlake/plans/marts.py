@@ -37,7 +37,7 @@ def _accounting(shop: Shop) -> list[DataSet]:
     # Lines meet their orders once for five data sets, and payments their customers once for two.
     lines, paid_by_state = run_together(
         shop.lines.sparkSession,
-        lambda: materialize(revenue.segmented_lines(shop), "segmented-lines"),
+        lambda: materialize(revenue.segmented_lines(shop), "segmented-lines", partition_by="segment"),
         lambda: materialize(payments.customer_state_totals(shop), "paid-by-state"),
     )
     lines_of = {segment: lines.where(F.col("segment") == segment).drop("segment") for segment in SEGMENT_STATUSES}
