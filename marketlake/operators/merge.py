@@ -72,12 +72,15 @@ class KeyedTable:
         self.prepare()
         stored = self.read()
         with scratch_scope(self.spark):
-            arrivals = materialize(rows, "append")
-            is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
-            versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
-            known = sieve(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals, self.key)
-            new_rows = arrivals.join(known, self.key, "left_anti").hint("rebalance", self.partition)
-            new_rows.write.partitionBy(self.partition).mode("append").parquet(self.path)
+            new_rows = rows if stored.isEmpty() else self._not_stored(materialize(rows, "append"), stored)
+            writer = new_rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+            writer.mode("append").parquet(self.path)
+
+    def _not_stored(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+        is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
+        versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
+        known = sieve(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals, self.key)
+        return arrivals.join(known, self.key, "left_anti")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
