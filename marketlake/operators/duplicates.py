@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import ColumnOrName, as_column
+from marketlake.operators.frames import spread
 
 COPIES = "copies"
 COPIES_PER_CHUNK = 100_000
@@ -56,7 +57,7 @@ def restore_copies(counted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK)
     return (
         counted.where(F.col(COPIES) > 0)
         .withColumn("_chunk_start", F.explode(chunk_starts))
-        .repartition(*columns, "_chunk_start")
+        .transform(spread, *columns, "_chunk_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .select(*columns)
     )

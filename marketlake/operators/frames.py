@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.session import SHUFFLE_PARTITIONS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
@@ -19,6 +21,14 @@ def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions.
+
+    They are still small, so Spark would merge the partitions again if their number were left open.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> DataFrame:
     """A few constant rows as part of the plan. ``createDataFrame`` would start Python workers to read them."""
     by_column = (F.lit(list(values)) for values in zip(*rows, strict=True))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all
+from marketlake.operators.frames import spread, union_all
 from marketlake.sources.scratch import materialize
 
 COMBINATIONS_PER_TASK = 1_000_000
@@ -103,7 +103,9 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str, c
         return reduce(lambda joined, child: joined.join(child, key, "left"), children, parents)
 
     sliced = [_in_slices(rows, crowded, key, side) for side, rows in enumerate([parents, *children])]
-    joined = reduce(lambda joined, child: joined.join(child, [key, "_slice"], "left"), sliced)
+    joined = spread(sliced[0], key, "_slice")
+    for child in sliced[1:]:
+        joined = joined.join(child, [key, "_slice"], "left")
 
     # A slice that was dealt no row must not pass for a parent without children.
     marks = [f"_dealt_side_{side}" for side in range(len(sliced))]

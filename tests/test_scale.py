@@ -80,9 +80,23 @@ def test_the_children_of_a_hot_parent_are_spread_over_tasks(skewed):
     assert largest_task_share(join_children(parents, [skewed], "key", crowded_keys([skewed], "key", 500))) < 0.1
 
 
-def test_the_copies_of_a_row_are_restored_by_many_tasks(skewed):
+def test_children_that_are_few_but_multiply_are_spread_even_if_broadcast(spark):
+    parent = spark.range(1, numPartitions=1).select(F.col("id").alias("key"))
+    children = [spark.range(300).select(F.floor(F.col("id") / 300).alias("key"), F.col("id").alias(n)) for n in "ab"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10g"}):
+        joined = join_children(parent, children, "key", crowded_keys(children, "key", 500))
+        assert largest_task_share(joined.withColumn("text", F.col("a") + F.col("b"))) < 0.15
+
+
+@pytest.mark.parametrize("merges_partitions", ["false", "true"])
+def test_the_copies_of_a_row_are_restored_by_many_tasks(spark, skewed, merges_partitions):
     counted = count_copies(skewed.withColumn("text", F.col("key")))
-    assert largest_task_share(restore_copies(counted, copies_per_chunk=500)) < 0.1
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": merges_partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    }
+    with session_settings(spark, settings):
+        assert largest_task_share(restore_copies(counted, copies_per_chunk=500)) < 0.1
 
 
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
