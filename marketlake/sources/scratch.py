@@ -13,6 +13,7 @@ from marketlake.session import is_local
 from marketlake.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -60,3 +61,17 @@ def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None)
     path = f"{scratch_folder(spark, purpose)}/rows"
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as it ends, and not at some later garbage collection.
+
+    For actions that store their results. A frame that is run again afterwards shuffles again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
