@@ -25,8 +25,8 @@ BASE_KINDS = tuple(BASE_FORMATS)
 
 # The soft label of a candidate on which every labeler abstains: a loose shape alone is poor evidence.
 UNSUPPORTED_CHANCE = 0.1
-# With the traits and kinds, this keeps the patterns that are collected below half a million.
-MAX_LABELERS = 13
+# With the traits and kinds, this bounds the patterns that are collected by 2**20.
+MAX_LABELERS = 15
 
 # What the classifier sees of a candidate besides the votes, so that it can learn what no labeler states.
 TRAITS: Mapping[str, Callable[[Column], Column]] = {

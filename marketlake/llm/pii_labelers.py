@@ -105,7 +105,7 @@ SHAPES = (
     Shape(
         "account_number",
         r"[0-9]{4}(?:[ -]?[0-9]){9,15}",
-        r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",
+        r"[0-9]{4}(?:[ -][0-9]{4}){3}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5}",
         "card|visa|mastercard|amex|account|karte|carte|tarjeta",
     ),
     Shape(
@@ -168,7 +168,9 @@ def _by_shape(candidate: Column, test: Callable[[Shape], Column]) -> Column:
 
 
 def _has_strict_form(candidate: Column) -> Column:
-    return _by_shape(candidate, lambda shape: candidate["value"].rlike(f"^(?:{shape.strict})$"))
+    """Placeholders are written to have the right form, so for them it proves nothing."""
+    fits = _by_shape(candidate, lambda shape: candidate["value"].rlike(f"^(?:{shape.strict})$"))
+    return fits & ~_is_placeholder(candidate)
 
 
 def _has_checksum(candidate: Column) -> Column:
@@ -216,6 +218,7 @@ class Labeler:
 
 LABELERS = (
     Labeler("strict_form", "regex", 1, _has_strict_form),
+    Labeler("card_length", "regex", 1, lambda candidate: candidate["value"].rlike("^[0-9]{16}$")),
     Labeler("checksum", "regex", 1, _has_checksum),
     Labeler("placeholder", "regex", -1, _is_placeholder),
     Labeler("given_name", "gazetteer", 1, _lists(GIVEN_NAMES, "name", "masked_email")),

@@ -53,7 +53,7 @@ HARMLESS = [
     "its serial no 0000000000 is void",
     "released on 2021-05-17 to all",
     "it holds 1099511627776 bytes",
-    "try 0000 0000 0000 0000 first",
+    "try 9999 9999 9999 9999 first",
     "Chapter 12 Great Expectations",
     "Maria Maria is a song",
 ]
