@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from marketlake.llm import corpus, queries, statements
 from marketlake.llm.embedding_dedup import CollisionSearch, count_collisions, near_duplicate_vectors
