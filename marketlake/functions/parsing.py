@@ -33,11 +33,6 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def occurrences(text: ColumnOrName, character: str) -> Column:
-    """How often an ASCII character occurs in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
 def read_as(text: ColumnOrName, type_name: str) -> Column:
     """Text as a value of ``type_name``, which is ``string`` or one of ``TEXT_SHAPES``."""
     if type_name == "string":

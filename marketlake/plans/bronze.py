@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.frames import union_all
-from marketlake.operators.profiling import null_counts
+from marketlake.operators.frames import literal_rows, union_all
+from marketlake.operators.profiling import null_counts, row_counts
 from marketlake.quality.rules import referential_integrity
+from marketlake.sources import storage
 from marketlake.sources.catalog import SOURCE_SCHEMAS, SOURCE_TABLES
 from marketlake.sources.csv_fields import DEFECT, find_malformed, infer_types, parse_records
 from marketlake.sources.delivery import Delivery
 from marketlake.sources.lake import Lake
-from marketlake.sources.scratch import scratch_scope
+from marketlake.sources.scratch import materialize, scratch_scope
 from marketlake.sources.tables import LazyTables, Tables
 from marketlake.threads import run_together
 
 MALFORMED_RECORDS = "csv_records"
 ORPHAN_LINES = "bronze_orphan_lines"
 
+log = logging.getLogger(__name__)
+
+
+class IncompleteDeliveryError(RuntimeError):
+    """A delivery lacks data sets, whose stored tables it would replace with empty ones."""
+
 
 def parse_dataset(delivery: Delivery, dataset: str) -> DataFrame:
     """The records of one data set: their ``file_id``, the declared columns, and the ``defect`` of malformed ones."""
@@ -71,6 +79,37 @@ def load_bronze(delivery: Delivery, lake: Lake) -> Tables:
     return stored
 
 
+def require_all_datasets(file_counts: Mapping[str, int]) -> None:
+    """Fail, naming every absent data set, unless each has a file. A file with only a header counts."""
+    if absent := [dataset for dataset in SOURCE_TABLES if dataset not in file_counts]:
+        raise IncompleteDeliveryError(f"the delivery has no file for {', '.join(absent)}")
+
+
+def offer_delivery(delivery: Delivery, lake: Lake) -> DataFrame:
+    """Load a delivery if it is complete, and otherwise leave the lake as it is.
+
+    Returns each ``dataset``'s ``file_count``, whether the delivery was ``accepted``, and the ``stored_rows``
+    of its bronze table afterwards, null if there is none.
+    """
+    spark, file_counts = lake.spark, delivery.file_counts()
+    try:
+        require_all_datasets(file_counts)
+    except IncompleteDeliveryError as refusal:
+        log.warning("refused: %s", refusal)
+        accepted = False
+    else:
+        load_bronze(delivery, lake)
+        accepted = True
+    offered = [(dataset, file_counts.get(dataset, 0)) for dataset in SOURCE_TABLES]
+    report = literal_rows(spark, ("dataset", "file_count"), offered)
+    report = report.withColumns({"file_count": F.col("file_count").cast("long"), "accepted": F.lit(accepted)})
+    stored = {name: schema for name, schema in SOURCE_SCHEMAS.items() if storage.exists(spark, lake.bronze.path(name))}
+    if not stored:
+        return report.withColumn("stored_rows", F.lit(None).cast("long"))
+    counts = row_counts(lake.bronze.tables(stored)).toDF("dataset", "stored_rows")
+    return materialize(report.join(counts, "dataset", "left"), "offer")
+
+
 def arrivals(stored: Tables) -> DataFrame:
     """Rows, nulls and malformed records for every declared column of the tables that ``load_bronze`` returns."""
     return union_all(
@@ -90,4 +129,4 @@ def stored_bronze(lake: Lake) -> Tables:
 def inferred_schemas(delivery: Delivery) -> DataFrame:
     """The type that each delivered column's values suggest, set against the declared one."""
     inferred = infer_types(delivery.records(SOURCE_TABLES), SOURCE_SCHEMAS)
-    return inferred.where(F.col("dataset").isin(delivery.datasets()))
+    return inferred.where(F.col("dataset").isin(list(delivery.file_counts())))

@@ -10,35 +10,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.functions.parsing import TEXT_SHAPES, TYPES_WITHIN, narrowest_type, occurrences, read_as
+from marketlake.functions.parsing import TEXT_SHAPES, TYPES_WITHIN, matches_whole, narrowest_type, read_as
 from marketlake.operators.frames import literal_rows
 from marketlake.sources.catalog import INT, TEXT, schema_of
+from marketlake.sources.csv_records import QUOTED_FIELD
 
 DEFECT = "defect"
 DEFECT_SCHEMA = schema_of(first_field=TEXT, field_count=INT, reason=TEXT, raw_record=TEXT)
 
-# Quotes are escaped by doubling, so a backslash is an ordinary character.
-_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED_TEXT = r'"[^"]*+"?'
-
 
 def _text(position: int) -> str:
     return f"_text_{position}"
 
 
-def _with_text_fields(records: DataFrame, width: int) -> DataFrame:
-    """Add the first ``width`` fields, null if empty or missing, as ``_text`` columns and as an array of ``texts``."""
-    names = [_text(position) for position in range(width)]
-    fields = F.from_csv("raw_record", ", ".join(f"{name} string" for name in names), _DIALECT)
-    # Behind a generator the record is parsed once; as a projection it would be once per use in a filter.
-    return records.select("*", F.inline(F.array(fields))).withColumn("texts", F.array(*names))
+def _fields(record: Column) -> Column:
+    """All fields of a record. Only records with quotes pay for a pattern match.
+
+    ``from_csv`` is not used: its parser has a limit on fields, and U+FFFF corrupts the record that it reads next.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & matches_whole(field, QUOTED_FIELD), inside).otherwise(field)
 
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
-def _field_count() -> Column:
-    """The number of fields of a record. Few records have quotes, and only those pay for a pattern match."""
-    record = F.col("raw_record")
-    outside_quotes = occurrences(F.regexp_replace(record, _QUOTED_TEXT, ""), ",")
-    return F.when(record.contains('"'), outside_quotes).otherwise(occurrences(record, ",")) + 1
+
+def _with_text_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add the ``field_count``, and the first ``width`` fields as ``_text`` columns and as an array of ``texts``.
+
+    Empty and missing fields are null.
+    """
+    texts = {_text(position): F.nullif(F.get("_fields", position), F.lit("")) for position in range(width)}
+    # Behind a generator the record is parsed once; as a projection it would be once per use in a filter.
+    fields = records.withColumn("_fields", F.explode(F.array(_fields(F.col("raw_record")))))
+    return fields.withColumns({**texts, "texts": F.array(*texts.values()), "field_count": F.size("_fields")})
 
 
 def _with_diagnosis(fields: DataFrame, width: Column | int, is_unreadable: Column) -> DataFrame:
@@ -48,8 +55,7 @@ def _with_diagnosis(fields: DataFrame, width: Column | int, is_unreadable: Colum
         .when(F.col("field_count") > width, "too_many_fields")
         .when(is_unreadable, "unreadable_value")
     )
-    counted = fields.withColumns({"first_field": F.col(_text(0)), "field_count": _field_count()})
-    return counted.withColumn("reason", reason)
+    return fields.withColumns({"first_field": F.col(_text(0)), "reason": reason})
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -1,31 +1,38 @@
 """Cutting CSV files into records, each with its exact text.
 
 Spark's multi-line CSV reader gives a whole file to one task, and it does not keep the text of every
-record that it had to repair. Here the records are found first and parsed afterwards, which allows
-both. Quoting must follow RFC 4180: quotes enclose whole fields and are doubled inside them. A line
-break then ends a record exactly if an even number of quotes comes before it.
+record that it had to repair. Here the records are found first and parsed afterwards, which allows both.
+
+A field is quoted if it starts with a quote, doubles every quote inside, and ends with one, as in RFC 4180.
+Any other quote is an ordinary character, so a stray one harms no other record. A file's header is its
+first record, after any byte order mark and empty lines. These rules hold for files of every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlake.functions.parsing import occurrences
+from marketlake.functions.parsing import TEXT_SHAPES, matches_whole
 from marketlake.operators.ordered import with_totals_before
+from marketlake.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 RECORDS_PER_CHUNK = 1000
 
-# A non-empty run of plain text, quoted text, and carriage returns that end no line.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+QUOTED_FIELD = f'"{WITHIN_QUOTES}"'
+
+# A non-empty run of plain text, quoted fields, stray quotes, and carriage returns that end no line.
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|(?<=\A|\A\ufeff|[,\n]){QUOTED_FIELD}(?=,|\r?\n|\r?\z)|"|\r(?!\n|\z))++'
 
 
-def _split(files: DataFrame, text: str) -> DataFrame:
+def _split(texts: DataFrame, text: str, has_header: Column) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("index", "raw_record")
-    return files.select("*", records).where(F.col("index") > 0).drop(text)
+    return texts.select("*", records).where((F.col("index") > 0) | ~has_header).drop(text)
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -33,16 +40,17 @@ def records_of_texts(files: DataFrame) -> DataFrame:
 
     Texts can differ widely in size, so their records are dealt out in chunks before anything parses them.
     """
-    return _split(files, "csv_text").repartition("file_id", F.floor(F.col("index") / RECORDS_PER_CHUNK)).drop("index")
+    records = _split(files, "csv_text", has_header=F.lit(True))
+    return records.repartition("file_id", F.floor(F.col("index") / RECORDS_PER_CHUNK)).drop("index")
 
 
 def records_of_files(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], schema: StructType, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Every ``raw_record`` of the files at or below ``paths``, which have these columns, with the path as ``file_id``.
+    """Every ``raw_record`` of the files at or below ``paths``, which have this schema, with the path as ``file_id``.
 
-    Files of up to ``whole_file_bytes`` are read whole, and larger ones by many tasks at once. Nothing
-    is shuffled unless a large file has records of several lines.
+    Files of up to ``whole_file_bytes`` are read whole. Larger ones are read twice, by many tasks at once,
+    and of their text only records of several lines and malformed ones are shuffled.
     """
 
     def read(**options: str | bool) -> DataFrame:
@@ -54,38 +62,98 @@ def records_of_files(
         )
 
     is_small = F.col("size") <= whole_file_bytes
-    of_small_files = _split(read(wholetext=True).where(is_small), "text").select("file_id", "raw_record")
-    return of_small_files.unionByName(_records_of_lines(read(lineSep="\n").where(~is_small), columns))
+    records = _split(read(wholetext=True).where(is_small), "text", F.lit(True)).select("file_id", "raw_record")
+    lines = read(lineSep="\n").where(~is_small)
+    return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines, schema))
+
+
+def _records_of_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Lines that are sound records by themselves stay where they are; the others are rejoined and cut anew."""
+
+    def field(type_name: str) -> str:
+        shape = TEXT_SHAPES.get(type_name)
+        return f'(?:{shape}|"(?:{shape})?")?' if shape else f'(?>{QUOTED_FIELD}|[^,"]*+)'
+
+    text = F.col("text")
+    is_sound = matches_whole(text, ",".join(field(column.dataType.simpleString()) for column in schema) + r"\r?")
+    stays = is_sound & ~text.contains(schema.names[0]) & ~_may_open(text) & ~_may_close(text)
+    stretches = materialize(_stretches(lines, stays), "csv-stretches")
+    if stretches.where("lacks_line").isEmpty():
+        in_place = lines.where(stays)
+    else:
+        # A header or a line inside quotes looked like a sound record, so all lines have to move.
+        stretches, in_place = _stretches(lines, F.lit(False)), lines.limit(0)
+    cut_anew = _split(stretches, "text", F.col("has_header")).select("file_id", "raw_record")
+    return cut_anew.union(in_place.select("file_id", F.regexp_replace(text, r"\r\z", "")))
+
+
+def _may_open(line: Column) -> Column:
+    return line.contains('"') & line.rlike(rf'(?:\A|,)"{WITHIN_QUOTES}\z')
 
 
-def _records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = lines.withColumn("toggles", occurrences("text", '"') % 2)
-    is_header = F.col("text").contains(columns[0]) & (F.translate("text", '\ufeff"\r', "") == ",".join(columns))
-    is_plain = (F.max("toggles") == 0) & (F.count_if(is_header) == 1)
-    intricate_files = lines.groupBy("file_id").agg(is_plain.alias("is_plain")).where(~F.col("is_plain"))
-    texts = lines.where(~is_header) if intricate_files.isEmpty() else _join_lines(lines)
-    records = texts.select("file_id", F.regexp_replace("text", r"\r\z", "").alias("raw_record"))
-    return records.where(F.col("raw_record") != "")
+def _may_close(line: Column) -> Column:
+    return line.contains('"') & line.rlike(rf'\A{WITHIN_QUOTES}"(?:,|\r?\z)')
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record after a file's first line, from the lines as they were read.
+def _stretches(lines: DataFrame, stays: Column) -> DataFrame:
+    """The lines that do not stay, joined into a ``text`` wherever a quoted field may span their line breaks.
 
-    A line with an odd number of quotes, which ``toggles``, either opens or closes a record of several
-    lines. Counting such lines from the start of the file tells which, and numbers these records.
+    Such a field opens in a line with an undoubled quote, and closes in the next line that has one.
+    ``lacks_line`` tells that a line which stayed belongs to the stretch or is a header.
     """
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    first_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line")) == 1
-    body = (
-        with_totals_before(numbered, {"toggles_before": "toggles"}, block="block", order="line", within=["file_id"])
-        .withColumn("is_header", first_in_block & (F.col("block") == 0))
-        .where(~F.col("is_header"))
+    text = F.col("text")
+    has_lone_quote = text.contains('"') & ~matches_whole(text, WITHIN_QUOTES)
+    marks = lines.select(
+        "file_id",
+        "block",
+        F.monotonically_increasing_id().alias("line"),
+        (~text.isin("", "\r")).alias("is_filled"),
+        F.when(has_lone_quote, _may_open(text)).alias("opens"),
+        F.when(has_lone_quote, _may_close(text)).alias("closes"),
+        F.when(~stays, text).alias("text"),
+    )
+    moved = materialize(_moved_lines(materialize(marks, "csv-lines")), "csv-moved-lines")
+    starts = (~F.col("continues")).cast("int")
+    numbered = with_totals_before(moved, {"earlier": starts}, block="block", order="number", within=["file_id"])
+    return numbered.groupBy("file_id", (F.col("earlier") + starts).alias("stretch")).agg(
+        # After a line break, a byte order mark at the start of a stretch stays an ordinary character.
+        F.concat_ws("\n", F.lit(""), F.sort_array(F.collect_list(F.struct("number", "text")))["text"]).alias("text"),
+        F.bool_or("is_header").alias("has_header"),
+        (F.count("text") <= F.max("number") - F.min("number")).alias("lacks_line"),
+    )
+
+
+def _moved_lines(marks: DataFrame) -> DataFrame:
+    """Each line that has to move, with its ``number`` in the file and whether it ``continues`` the line before."""
+
+    def nearest(column: str, order: Column, *within: str) -> Column:
+        earlier = Window.partitionBy("file_id", *within).orderBy(order)
+        return F.last(column, ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
+    line = F.col("line")
+    quoted_line = F.when(F.col("opens").isNotNull(), line)
+    blocks = marks.groupBy("file_id", "block").agg(
+        F.count("*").alias("lines"),
+        F.max(line).alias("last_line"),
+        F.min(F.when(F.col("is_filled"), line)).alias("first_filled"),
+        F.max_by("opens", quoted_line).alias("opens"),
+        F.min_by("closes", quoted_line).alias("closes"),
+    )
+    surroundings = blocks.select(
+        "file_id",
+        "block",
+        (F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last_line")).alias("offset"),
+        F.when(nearest("first_filled", F.asc("block")).isNull(), F.col("first_filled")).alias("header"),
+        nearest("opens", F.asc("block")).alias("opened_earlier"),
+        nearest("closes", F.desc("block")).alias("closed_later"),
     )
-    stands_alone = (F.col("toggles") == 0) & (F.col("toggles_before") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        body.where(~stands_alone)
-        .groupBy("file_id", F.shiftright("toggles_before", 1))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    is_header, has_text = line.eqNullSafe(F.col("header")), F.col("text").isNotNull()
+    was_opened = F.coalesce(nearest("opens", line.asc(), "block"), "opened_earlier", F.lit(False))
+    will_close = F.coalesce(nearest("closes", line.desc(), "block"), "closed_later", F.lit(False))
+    return (
+        marks.join(materialize(surroundings, "csv-blocks"), ["file_id", "block"])
+        .where(has_text | is_header | F.col("opens").isNotNull())
+        .withColumns({"continues": was_opened & F.coalesce("closes", will_close), "is_header": is_header})
+        .where(has_text | is_header)
+        .select("file_id", "block", (line + F.col("offset")).alias("number"), "text", "is_header", "continues")
     )
-    return body.where(stands_alone).select("file_id", "text").unionByName(joined.select("file_id", "text"))

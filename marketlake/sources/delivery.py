@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,12 +23,17 @@ NAME_KEYWORDS = {table: table for table in SOURCE_TABLES} | {
     "category_translation": "translation",
 }
 
+# The names of a data set's CSV files and of the folders that hold them.
+NAME_PATTERNS = {
+    dataset: rf"(?![._])(?=.*{keyword})(?:[^.]*|.*\.csv(?:\.gz)?)" for dataset, keyword in NAME_KEYWORDS.items()
+}
+
 
 class Delivery(Protocol):
     """Raw CSV files by data set."""
 
-    def datasets(self) -> list[str]:
-        """The source tables for which there is a file."""
+    def file_counts(self) -> dict[str, int]:
+        """The number of files of each source table that has any."""
 
     def records(self, datasets: Sequence[str]) -> DataFrame:
         """The ``dataset``, ``file_id`` and ``raw_record`` of every record of these data sets."""
@@ -42,10 +48,10 @@ class PackedDelivery:
 
     files: DataFrame
 
-    def datasets(self) -> list[str]:
-        """The source tables for which there is a file."""
+    def file_counts(self) -> dict[str, int]:
+        """The number of files of each source table that has any."""
         known = self.files.select("dataset").where(F.col("dataset").isin(*SOURCE_TABLES))
-        return sorted(row.dataset for row in known.distinct().collect())
+        return dict(known.groupBy("dataset").count().collect())
 
     def records(self, datasets: Sequence[str]) -> DataFrame:
         """The records of these data sets."""
@@ -65,9 +71,13 @@ class LooseDelivery:
     paths: Mapping[str, Sequence[str]]
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
-    def datasets(self) -> list[str]:
-        """The source tables for which there is a file."""
-        return sorted(dataset for dataset, paths in self.paths.items() if paths)
+    def file_counts(self) -> dict[str, int]:
+        """The number of files of each source table that has any."""
+        counts = {
+            dataset: len(self.spark.read.text(list(paths), recursiveFileLookup=True).inputFiles())
+            for dataset, paths in self.paths.items()
+        }
+        return {dataset: count for dataset, count in counts.items() if count}
 
     def records(self, datasets: Sequence[str]) -> DataFrame:
         """The records of these data sets."""
@@ -78,8 +88,8 @@ class LooseDelivery:
         return LazyTables(datasets, self._records_of)
 
     def _records_of(self, dataset: str) -> DataFrame:
-        paths, columns = self.paths.get(dataset, ()), SOURCE_SCHEMAS[dataset].names
-        return records_of_files(self.spark, paths, columns, self.whole_file_bytes).withColumn("dataset", F.lit(dataset))
+        paths, schema = self.paths.get(dataset, ()), SOURCE_SCHEMAS[dataset]
+        return records_of_files(self.spark, paths, schema, self.whole_file_bytes).withColumn("dataset", F.lit(dataset))
 
 
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:
@@ -91,15 +101,11 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     folder = folder.rstrip("/")
     if storage.exists(spark, export_path(folder, "csv_files")):
         return PackedDelivery(open_exports(spark, folder)["csv_files"])
+    entries = storage.matching_paths(spark, f"{folder}/*")
     paths = {
-        dataset: [path for path in storage.matching_paths(spark, f"{folder}/*{keyword}*") if _holds_csv(path)]
-        for dataset, keyword in NAME_KEYWORDS.items()
+        dataset: [path for path in entries if re.fullmatch(pattern, path.rpartition("/")[2])]
+        for dataset, pattern in NAME_PATTERNS.items()
     }
     if not any(paths.values()):
         raise FileNotFoundError(f"no CSV files of any data set in {folder}")
     return LooseDelivery(spark, paths)
-
-
-def _holds_csv(path: str) -> bool:
-    name = path.rpartition("/")[2]
-    return not name.startswith((".", "_")) and (name.endswith((".csv", ".csv.gz")) or "." not in name)

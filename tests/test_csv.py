@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -58,6 +59,53 @@ def test_malformed_records_stay_and_are_reported_with_their_text(spark, lake):
     assert_same_table(quarantine_malformed(delivery, lake), malformed_records(parsed))
 
 
+def test_no_character_and_no_width_harms_a_record_or_the_next(spark):
+    records = ["r1,o1,5,a\uffffb,,,", "r2,o2,4,fine,,,", "r3" + "," * 21_000, 'r4,o4,3,5" screen,"half"quoted,,']
+    reviews = parse_dataset(packed(spark, "order_reviews", "\n".join(records)), "order_reviews")
+    assert rows_of(reviews.select(*reviews.columns[4:6], "defect.reason", "defect.field_count")) == [
+        ('5" screen', '"half"quoted', None, None),
+        ("a\uffffb", None, None, None),
+        ("fine", None, None, None),
+        (None, None, "too_many_fields", 21_001),
+    ]
+
+
+def loose_records(spark, folder, dataset, whole_file_bytes, block_bytes=1500):
+    delivery = LooseDelivery(spark, open_delivery(spark, str(folder)).paths, whole_file_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return rows_of(delivery.records([dataset]).select("file_id", "raw_record"))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["read whole", "read in blocks"])
+@pytest.mark.parametrize("stray", ['5" screen,1,a,SP', 's,1,"never closed,SP'])
+def test_a_stray_quote_spoils_no_other_record_and_empty_lines_hide_no_header(spark, tmp_path, whole_file_bytes, stray):
+    records = [stray, *(f"s{number},1,a,SP" for number in range(1000)), 'last,1,"two\r\n\r\nlines",SP']
+    header = ",".join(SOURCE_SCHEMAS["sellers"].names)
+    (tmp_path / "sellers.csv").write_bytes("\r\n".join(["\ufeff", "", header, *records]).encode())
+    assert [record for _, record in loose_records(spark, tmp_path, "sellers", whole_file_bytes)] == sorted(records)
+
+
+@pytest.mark.parametrize("parts", [["a,b"], ["a,b,c,d,e,f"]], ids=["sound lines inside quotes", "only malformed lines"])
+def test_tangled_files_give_the_same_records_on_both_sides_of_the_size_limit(spark, tmp_path, parts):
+    dice, parts = random.Random(0), [*parts, *'""",,\n\n\n\r\ufeff', '\r\n', ',"', '",', '""']
+    files = [(number, "translation", "".join(dice.choices(parts, k=150))) for number in range(20)]
+    folder = write_csv_files(tmp_path, files)
+    whole, in_blocks = (loose_records(spark, folder, "category_translation", limit, 60) for limit in (10**9, 0))
+    assert whole == in_blocks
+
+
+def test_a_large_file_moves_only_its_records_of_several_lines(spark, tmp_path):
+    comments = ["plain", '"with, comma"', '"two\nlines"', '"a ""quoted""\n\n,,,,,,x\nend\n"']
+    records = [f'"r{number}",o,5,,{comments[number % 4]},2024-01-01 00:00:00,' for number in range(400)]
+    (tmp_path / "order_reviews.csv").write_text("\n".join(["id,order,score,title,text,sent,answered", *records]))
+    delivery = LooseDelivery(spark, open_delivery(spark, str(tmp_path)).paths, whole_file_bytes=0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = delivery.records(["order_reviews"]).select("raw_record")
+        assert rows_of(found) == rows_of(zip(records))
+    moved = spark.read.parquet(*(path for path in found.inputFiles() if path.endswith(".parquet")))
+    assert moved.count() == 1 + 200 and "Exchange" not in physical_plan(found)
+
+
 def test_wall_clock_times_are_not_moved_by_the_session_zone(spark):
     delivery = packed(spark, "order_items", "o1,1,p1,s1,2023-03-12 02:30:00,1,1")
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
