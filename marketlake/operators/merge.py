@@ -1,9 +1,9 @@
-"""Upserts into a plain partitioned Parquet table.
+"""Upserts into a plain partitioned Parquet table, at a cost that follows the changes.
 
-Only the partitions that hold a changed key are rewritten. Their new contents first go to a journal
-inside the table's folder, which readers ignore, and are then copied into place. A merge that stops
-before the copy has changed nothing; one that stops during it is completed from the journal by the
-next merge. One merge may run on a table at a time.
+A merge appends the rows that win to a log of changes inside the table's folder, and rewrites nothing.
+``KeyedTable.read`` lets the latest change of a key stand for its stored row. Compaction, a job of its
+own, folds the log into the partitions, after which any Parquet reader sees the current rows too.
+One job may write to a table at a time.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from marketlake.sources.scratch import materialize, scratch_scope
 class KeyedTable:
     """A stored table with one row per ``key``, of which the greatest ``version`` wins.
 
-    A null version loses to any other. ``partition`` is a coarse, non-null label such as a month.
-    A key stays in the partition where it was first stored, so no merge ever empties one.
+    Changes have a version; a stored row without one loses to any. ``partition`` is a coarse, non-null
+    label such as a month. A key stays in the partition where it was first stored, so none is ever emptied.
     """
 
     spark: SparkSession
@@ -36,11 +36,14 @@ class KeyedTable:
     partition: str
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The current rows."""
+        if not self._holds_files(self._log):
+            return self._rows_at(self.path)
+        changes = self._rows_at(self._log)
+        return self._rows_at(self.path).join(changes, self.key, "left_anti").unionByName(self._latest(changes))
 
     def prepare(self) -> None:
-        """Create the table if it does not exist, and complete a merge that stopped halfway."""
+        """Create the table if it does not exist, and complete a compaction that stopped halfway."""
         if not storage.exists(self.spark, self.path):
             storage.mark_complete(self.spark, self.path)
         if storage.has_unfinished_work(self.spark, self.path):
@@ -50,18 +53,16 @@ class KeyedTable:
         """Insert new keys and replace older versions.
 
         The outcome does not depend on how changes are batched or ordered, or how often they are applied.
+        So a merge that stopped with some of its rows in the log is completed by running it again.
         """
         self.prepare()
-        stored = self.read()
-        with scratch_scope(self.spark):
-            winners = materialize(self._newer_than_stored(changes, stored), "merge")
-            touched = self._partitions_of(winners)
-            if not touched:
-                return
-            neighbours = stored.where(F.col(self.partition).isin(touched)).join(winners, self.key, "left_anti")
-            rewritten = neighbours.unionByName(winners).hint("rebalance", self.partition)
-            rewritten.write.mode("overwrite").parquet(self._journal)
-        self._apply_journal()
+        winners = self._latest(changes.select(*self.schema.names))
+        versioned = self._every_version().where(F.col(self.version[0]).isNotNull())
+        if not versioned.isEmpty():
+            held = sieve(versioned, changes, self.key).select(self.key, self._version()).toDF("_key", "_version")
+            is_outdated = (F.col(self.key) == F.col("_key")) & (self._version() <= F.col("_version"))
+            winners = winners.join(held, is_outdated, "left_anti")
+        winners.write.mode("append").parquet(self._log)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the unversioned rows, one per key, whose key is not stored yet. Nothing is rewritten.
@@ -70,12 +71,42 @@ class KeyedTable:
         versioned row got there first. Repeating a call, also one that stopped halfway, adds nothing twice.
         """
         self.prepare()
-        stored = self.read()
+        stored = self._every_version()
         with scratch_scope(self.spark):
             new_rows = rows if stored.isEmpty() else self._not_stored(materialize(rows, "append"), stored)
             writer = new_rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
             writer.mode("append").parquet(self.path)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that have changes in the log, and empty the log.
+
+        Their new contents first go to a journal and are then copied into place. A compaction that stops
+        before the copy has changed nothing; one that stops during it is completed by the next writing job.
+        """
+        self.prepare()
+        if not self._holds_files(self._log):
+            return
+        stored, changes = self._rows_at(self.path), self._latest(self._rows_at(self._log))
+        places = stored.select(self.key, F.col(self.partition).alias("_held_in"))
+        first_place = F.coalesce("_held_in", self.partition)
+        filed = changes.join(places, self.key, "left").withColumn(self.partition, first_place).drop("_held_in")
+        with scratch_scope(self.spark):
+            filed = materialize(filed, "changes")
+            neighbours = stored.where(F.col(self.partition).isin(self._partitions_of(filed)))
+            rewritten = neighbours.join(filed, self.key, "left_anti").unionByName(filed)
+            rewritten.hint("rebalance", self.partition).write.mode("overwrite").parquet(self._journal)
+        self._apply_journal()
+
+    def _apply_journal(self) -> None:
+        with storage.work_in_progress(self.spark, self.path):
+            self._replace(self.path, self._rows_at(self._journal), "dynamic")
+        for folder in (self._log, self._journal):
+            self._replace(folder, self._rows_at(self.path).limit(0), "static")
+
+    def _replace(self, folder: str, rows: DataFrame, partitions: str) -> None:
+        writer = rows.write.partitionBy(self.partition).option("partitionOverwriteMode", partitions)
+        writer.mode("overwrite").parquet(folder)
+
     def _not_stored(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
         versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
@@ -85,24 +116,26 @@ class KeyedTable:
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_changes/rows"
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/rows"
 
+    def _holds_files(self, folder: str) -> bool:
+        return bool(storage.matching_paths(self.spark, f"{folder}/*.parquet"))
+
+    def _rows_at(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _every_version(self) -> DataFrame:
+        stored = self._rows_at(self.path)
+        return stored.unionByName(self._rows_at(self._log)) if self._holds_files(self._log) else stored
+
     def _version(self) -> Column:
         return F.struct(*self.version)
 
-    def _newer_than_stored(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        latest = best_per_key(changes.select(*self.schema.names), self.key, *self.version)
-        held = stored.select(self.key, self._version().alias("_held_version"), F.col(self.partition).alias("_held_in"))
-        return (
-            latest.join(sieve(held, changes, self.key), self.key, "left")
-            .where(F.col("_held_in").isNull() | (self._version() > F.col("_held_version")))
-            .withColumn(self.partition, F.coalesce("_held_in", self.partition))
-            .select(*self.schema.names)
-        )
-
-    def _apply_journal(self) -> None:
-        writer = self.spark.read.schema(self.schema).parquet(self._journal).write.partitionBy(self.partition)
-        with storage.work_in_progress(self.spark, self.path):
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.key, *self.version)

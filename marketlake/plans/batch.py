@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
 from marketlake.operators.profiling import row_counts
-from marketlake.plans.bronze import load_bronze, stored_bronze
+from marketlake.plans.bronze import load_bronze, require_all_datasets, stored_bronze
 from marketlake.plans.gold import build_gold
 from marketlake.plans.marts import MARTS
 from marketlake.plans.silver import build_silver
@@ -36,11 +36,13 @@ def run_batch(
     output_folder: str,
     start_at: str = "bronze",
     marts: Sequence[str] = tuple(MARTS),
+    accept_incomplete: bool = False,
 ) -> DataFrame:
     """Build the layers from ``start_at`` on, each from what the one before has stored.
 
     Earlier outputs of these layers are replaced; earlier layers are only read, and the raw folder is
-    needed only for bronze. Returns the ``layer``, ``dataset`` and ``row_count`` of what was written.
+    needed only for bronze. A delivery that lacks a data set is refused before anything is written; with
+    ``accept_incomplete`` it gives an empty table. Returns each written ``layer``, ``dataset`` and ``row_count``.
     """
     if start_at not in LAYERS:
         raise ValueError(f"start_at must be one of {', '.join(LAYERS)}, not {start_at!r}")
@@ -51,7 +53,7 @@ def run_batch(
 
     lake = Lake(spark, output_folder)
     steps = {
-        "bronze": lambda: _bronze(lake, raw_folder),
+        "bronze": lambda: _bronze(lake, raw_folder, accept_incomplete),
         "silver": lambda: _silver(lake),
         "gold": lambda: _gold(lake, list(dict.fromkeys(marts))),
     }
@@ -65,8 +67,11 @@ def run_batch(
     return union_all(written)
 
 
-def _bronze(lake: Lake, raw_folder: str) -> DataFrame:
-    return row_counts(load_bronze(open_delivery(lake.spark, raw_folder), lake)).select(F.lit("bronze"), "*")
+def _bronze(lake: Lake, raw_folder: str, accept_incomplete: bool) -> DataFrame:
+    delivery = open_delivery(lake.spark, raw_folder)
+    if not accept_incomplete:
+        require_all_datasets(delivery.file_counts())
+    return row_counts(load_bronze(delivery, lake)).select(F.lit("bronze"), "*")
 
 
 def _silver(lake: Lake) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all, with_blank_rows
-from marketlake.plans.marts import MARTS, DataSet
+from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS, DataSet
+from marketlake.plans.orders import merge_updates
 from marketlake.silver.shop import Shop
+from marketlake.sources import storage
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import scratch_scope
 from marketlake.threads import run_together
@@ -21,16 +23,20 @@ def silver_tables_for(marts: Iterable[str]) -> list[str]:
     return sorted({table for mart in marts for table in MARTS[mart].needs})
 
 
-def build_mart(lake: Lake, mart: str) -> DataFrame:
-    """Replace every data set of one mart, whatever state it was left in.
+def build_mart(lake: Lake, mart: str, keep: Collection[str] = ()) -> DataFrame:
+    """Replace the data sets of one mart, whatever state it was left in.
 
+    Those to ``keep`` are left untouched, unless they are incomplete or the mart's last build did not finish.
     Returns each ``dataset`` as read back: its ``row_count`` and its exact ``control_total``.
     """
     lake.silver.require(MARTS[mart].needs)
     layer = lake.gold(mart)
+    trusted = () if storage.has_unfinished_work(lake.spark, layer.folder) else keep
 
     def write(dataset: DataSet) -> DataFrame:
-        return layer.write(dataset.name, dataset.rows).select(
+        is_current = dataset.name in trusted and storage.is_complete(lake.spark, layer.path(dataset.name))
+        rows = layer.read(dataset.name, dataset.rows.schema) if is_current else layer.write(dataset.name, dataset.rows)
+        return rows.select(
             F.lit(dataset.name).alias("dataset"),
             F.lit(True).alias("is_row"),
             F.col(dataset.control_column).cast("decimal(38,2)").alias("control"),
@@ -47,11 +53,21 @@ def build_mart(lake: Lake, mart: str) -> DataFrame:
     )
 
 
-def build_gold(lake: Lake, marts: Sequence[str] = tuple(MARTS)) -> DataFrame:
+def build_gold(lake: Lake, marts: Sequence[str] = tuple(MARTS), keep: Collection[str] = ()) -> DataFrame:
     """Build marts side by side, touching none unless silver is complete for all. Returns their control totals."""
     lake.silver.require(silver_tables_for(marts))
 
     def build(mart: str) -> DataFrame:
-        return build_mart(lake, mart).select(F.lit(mart).alias("mart"), "*")
+        return build_mart(lake, mart, keep).select(F.lit(mart).alias("mart"), "*")
 
     return union_all(run_together(lake.spark, *(partial(build, mart) for mart in marts)))
+
+
+def refresh_gold(updates: DataFrame, lake: Lake, marts: Sequence[str] = tuple(MARTS)) -> DataFrame:
+    """Merge later order exports into silver, and rebuild the data sets that depend on orders.
+
+    The marts then equal a full rebuild. Both steps are safe to repeat, also after a stop. Returns the control totals.
+    """
+    lake.silver.require(silver_tables_for(marts))
+    merge_updates(updates, lake)
+    return build_gold(lake, marts, keep=UNAFFECTED_BY_ORDERS)

@@ -83,6 +83,16 @@ def _marketing(shop: Shop) -> list[DataSet]:
 _SALES_TABLES = ("shop_orders", "customers", "order_items")
 _CATALOGUE_TABLES = ("products", "category_translation")
 
+# The data sets that do not read the orders, so that no update of an order changes them.
+UNAFFECTED_BY_ORDERS = (
+    "payment_breakdown",
+    "installments_by_type",
+    "revenue_by_seller_state",
+    "revenue_by_category",
+    "freight_costs",
+    "affinite_produit",
+)
+
 # The marts by the name of their folder under gold.
 MARTS = {
     "account": Mart((*_SALES_TABLES, *_CATALOGUE_TABLES, "order_payments", "sellers"), _accounting),

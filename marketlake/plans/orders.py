@@ -1,8 +1,4 @@
-"""The stored silver orders table, which later exports update in place.
-
-It is partitioned by the month of purchase that an order had when first stored. Updates mostly
-concern recent orders, so a nightly merge rewrites a few months and leaves the history alone.
-"""
+"""Writing the stored silver orders, and applying later exports to them."""
 
 from __future__ import annotations
 
@@ -11,29 +7,16 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_label
 from marketlake.functions.orders import PURCHASED_AT
-from marketlake.operators.merge import KeyedTable
-from marketlake.silver.cleaning import CLEANING, SILVER_SCHEMAS, with_delays
-from marketlake.sources.catalog import BIGINT, TEXT, TIMESTAMP, UPDATE_VERSION, schema_of, types_of
+from marketlake.silver.cleaning import CLEANING, with_delays
+from marketlake.silver.stored import FILED_UNDER, ORDERS, orders_table
 from marketlake.sources.lake import Lake
 
-ORDERS = "shop_orders"
-FILED_UNDER = "filed_under"
-
-_STORED_SCHEMA = schema_of(
-    **types_of(SILVER_SCHEMAS[ORDERS]), update_id=BIGINT, exported_at=TIMESTAMP, filed_under=TEXT
-)
-
 
 def with_filing_month(orders: DataFrame) -> DataFrame:
     """Add the partition in which each order is stored if it is new."""
     return orders.withColumn(FILED_UNDER, F.coalesce(month_label(PURCHASED_AT), F.lit("undated")))
 
 
-def orders_table(lake: Lake) -> KeyedTable:
-    """The silver orders. ``update_id`` and ``exported_at`` are null for an order that was never updated."""
-    return KeyedTable(lake.spark, lake.silver.path(ORDERS), _STORED_SCHEMA, "order_id", UPDATE_VERSION, FILED_UNDER)
-
-
 def write_orders(orders: DataFrame, lake: Lake) -> None:
     """Replace the table by cleaned orders."""
     lake.silver.write(ORDERS, with_filing_month(orders), partition_by=FILED_UNDER)

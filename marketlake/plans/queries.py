@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import bronze, orders
 from marketlake.plans.batch import run_batch
-from marketlake.plans.gold import build_mart
+from marketlake.plans.enrichment import build_enrichments
+from marketlake.plans.gold import build_gold, build_mart, refresh_gold, silver_tables_for
 from marketlake.plans.marts import MARTS
 from marketlake.plans.silver import build_silver, write_silver
 from marketlake.silver.shop import Shop
 from marketlake.sources.csv_fields import DEFECT
 from marketlake.sources.delivery import open_delivery
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import open_exports
 
 
 def raw_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """Take the delivery in a raw folder through all layers, and count the rows of the 44 data sets."""
-    return run_batch(spark, folder, Lake.temporary(spark).root)
+    return run_batch(spark, folder, Lake.temporary(spark).root, accept_incomplete=True)
 
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +53,11 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_silver(open_exports(spark, folder), Lake.temporary(spark))
 
 
+def silver_enrichment_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the enriched orders, lines, products and addresses, and total their flags and added values."""
+    return build_enrichments(open_exports(spark, folder), Shop.open(spark, folder), Lake.temporary(spark))
+
+
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the exported orders, merge the later updates into them, and return the resulting table."""
     exports, lake = open_exports(spark, folder), Lake.temporary(spark)
@@ -78,3 +85,16 @@ def gold_logistics_build(spark: SparkSession, folder: str) -> DataFrame:
 def gold_marketing_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the eleven marketing data sets from a folder of exports, and return their control totals."""
     return _mart_from_exports(spark, folder, "marketing", "bigint")
+
+
+def gold_refresh_from_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts, refresh them with the later order exports, and show each data set's totals before and after."""
+    exports, lake = open_exports(spark, folder), Lake.temporary(spark)
+
+    def named(totals: DataFrame, moment: str) -> DataFrame:
+        totals = totals.withColumn("control_total", F.col("control_total").cast("double"))
+        return totals.toDF("mart", "dataset", f"rows_{moment}", f"total_{moment}")
+
+    write_silver(exports, lake, silver_tables_for(MARTS))
+    before = materialize(named(build_gold(lake), "before"), "control-totals")
+    return before.join(named(refresh_gold(exports["order_updates"], lake), "after"), ["mart", "dataset"])

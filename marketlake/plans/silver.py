@@ -75,7 +75,7 @@ def ledger(census: DataFrame, silver: Shop) -> DataFrame:
     """
     lacks_key = _nulls_among({table: cleaning.required for table, cleaning in CLEANING.items()}) > 0
     defaults = _nulls_among({table: cleaning.defaults for table, cleaning in CLEANING.items()})
-    drops_copies = F.col("table_name").isin([table for table, cleaning in CLEANING.items() if cleaning.deduplicate])
+    drops_copies = F.col("table_name").isin([table for table, cleaning in CLEANING.items() if cleaning.key])
     kept_rows = F.when(lacks_key, 0).when(drops_copies, F.col("distinct_rows")).otherwise(F.col("row_count"))
     arrived = census.groupBy("table_name").agg(
         F.sum("row_count").alias("rows_in"),

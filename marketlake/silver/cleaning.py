@@ -26,12 +26,18 @@ UNKNOWN_CATEGORY = "unknown"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _any_copy(rows: DataFrame, key: str) -> DataFrame:
+    """For exports in which rows with one key are exact copies, so that any of them may stay."""
+    return rows.dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class Cleaning:
-    """How one table is cleaned. The parts apply in the order of the fields."""
+    """How one table is cleaned. The parts apply in the order of the fields. A table with a ``key`` holds each once."""
 
     required: tuple[str, ...] = ()
-    deduplicate: Step | None = None
+    key: str | None = None
+    one_per_key: Callable[[DataFrame, str], DataFrame] = _any_copy
     defaults: Mapping[str, str | float] = field(default_factory=dict)
     derive: Step | None = None
 
@@ -42,21 +48,16 @@ class Cleaning:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The silver table."""
         cleaned = rows.where(self.has_keys()) if self.required else rows
-        if self.deduplicate:
-            cleaned = self.deduplicate(cleaned)
+        if self.key:
+            cleaned = self.one_per_key(cleaned, self.key)
         if self.defaults:
             cleaned = cleaned.fillna(dict(self.defaults))
         return self.derive(cleaned) if self.derive else cleaned
 
 
-def _drop_copies(key: str) -> Step:
-    """For exports in which rows with one key are exact copies, so that any of them may stay."""
-    return lambda rows: rows.dropDuplicates([key])
-
-
-def _one_point_per_zip(points: DataFrame) -> DataFrame:
+def _usable_point(points: DataFrame, key: str) -> DataFrame:
     is_usable = is_true(is_inside_country("geolocation_lat", "geolocation_lng"))
-    return best_per_key(points, "geolocation_zip_code_prefix", is_usable, F.xxhash64(*points.columns))
+    return best_per_key(points, key, is_usable, F.xxhash64(*points.columns))
 
 
 def with_delays(orders: DataFrame) -> DataFrame:
@@ -78,10 +79,10 @@ def with_integer_score(reviews: DataFrame) -> DataFrame:
 CLEANING = {
     "shop_orders": Cleaning(
         required=("order_id", "customer_id"),
-        deduplicate=_drop_copies("order_id"),
+        key="order_id",
         derive=with_delays,
     ),
-    "customers": Cleaning(deduplicate=_drop_copies("customer_id")),
+    "customers": Cleaning(key="customer_id"),
     "order_items": Cleaning(required=("order_id", "product_id"), defaults={"freight_value": 0.0}),
     "order_payments": Cleaning(),
     "order_reviews": Cleaning(
@@ -89,9 +90,9 @@ CLEANING = {
         defaults={"review_comment_title": "", "review_comment_message": ""},
         derive=with_integer_score,
     ),
-    "products": Cleaning(deduplicate=_drop_copies("product_id"), defaults={"product_category_name": UNKNOWN_CATEGORY}),
-    "sellers": Cleaning(deduplicate=_drop_copies("seller_id")),
-    "geolocation": Cleaning(deduplicate=_one_point_per_zip),
+    "products": Cleaning(key="product_id", defaults={"product_category_name": UNKNOWN_CATEGORY}),
+    "sellers": Cleaning(key="seller_id"),
+    "geolocation": Cleaning(key="geolocation_zip_code_prefix", one_per_key=_usable_point),
     "category_translation": Cleaning(),
 }
 

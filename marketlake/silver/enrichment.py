@@ -74,6 +74,12 @@ def with_price_flags(lines: DataFrame, extreme_price: float = EXTREME_PRICE) ->
     )
 
 
+def enrich_lines(bronze: Tables) -> DataFrame:
+    """Every cleaned line, with flags for an extreme or top price and for a freight that the source lacked."""
+    lines = CLEANING["order_items"].apply(bronze["order_items"].select("*", *null_flags("freight_value")))
+    return with_price_flags(lines).drop("p99_price")
+
+
 def price_outliers(shop: Shop) -> DataFrame:
     """The lines with an extreme price or a price in the top percent."""
     return (

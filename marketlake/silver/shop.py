@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlake.functions.orders import is_delivered
 from marketlake.operators.joins import lookup, sieve
-from marketlake.silver.cleaning import CLEANING, SILVER_SCHEMAS
+from marketlake.silver.cleaning import CLEANING
+from marketlake.silver.stored import stored_silver
 from marketlake.sources import storage
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Tables, open_exports
@@ -27,15 +28,12 @@ class Shop:
     def open(cls, spark: SparkSession, folder: str) -> Shop:
         """The stored silver layer if the folder is a lake that has one; otherwise its exports, cleaned on reading."""
         lake = Lake(spark, folder)
-        if not storage.exists(spark, lake.silver.folder):
-            return cls(open_exports(spark, folder))
-        lake.silver.require(SILVER_SCHEMAS)
-        return cls.from_silver(lake)
+        return cls.from_silver(lake) if storage.exists(spark, lake.silver.folder) else cls(open_exports(spark, folder))
 
     @classmethod
     def from_silver(cls, lake: Lake) -> Shop:
         """Read the stored silver layer of a lake."""
-        return cls(lake.silver.tables(SILVER_SCHEMAS), already_clean=True)
+        return cls(stored_silver(lake), already_clean=True)
 
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """A silver table. ``where``, on columns that cleaning leaves alone, is applied in the scan."""

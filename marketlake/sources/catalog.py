@@ -107,10 +107,16 @@ SOURCE_SCHEMAS = {
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
-# What arrives beside the source tables: later versions of orders, and CSV files packed one to a row.
+# What arrives beside the source tables: later versions of orders, CSV files packed one to a row, the tax rates
+# of each pair of states over time, the channel that brought each person, and what was spent on each channel.
 FEED_SCHEMAS = {
     "order_updates": schema_of(update_id=BIGINT, exported_at=TIMESTAMP, **types_of(SOURCE_SCHEMAS["shop_orders"])),
     "csv_files": schema_of(file_id=BIGINT, dataset=TEXT, csv_text=TEXT),
+    "tax_rates": schema_of(
+        rate_id=BIGINT, seller_state=TEXT, customer_state=TEXT, valid_from=TIMESTAMP, rate_bp=INT, seller_state_bp=INT
+    ),
+    "customer_channels": schema_of(customer_unique_id=TEXT, channel=TEXT),
+    "marketing_spend": schema_of(spend_id=BIGINT, spent_on=TIMESTAMP, channel=TEXT, amount=DOUBLE),
 }
 
 SCHEMAS = SOURCE_SCHEMAS | FEED_SCHEMAS

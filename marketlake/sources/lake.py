@@ -69,6 +69,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.bronze = Layer(spark, f"{self.root}/{BRONZE}")
         self.silver = Layer(spark, f"{self.root}/silver")
+        self.enriched = Layer(spark, f"{self.root}/enriched")
         self.quarantine = Layer(spark, f"{self.root}/quarantine")
         self.reports = Layer(spark, f"{self.root}/reports")
 

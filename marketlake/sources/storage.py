@@ -30,6 +30,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute, and with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def new_folder(spark: SparkSession, parent: str, prefix: str, *, remove_on_exit: bool = False) -> str:
     """Make a folder with a fresh name in ``parent``. It can be set to go away when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

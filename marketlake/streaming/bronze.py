@@ -1,6 +1,7 @@
 """Appending raw CSV files to the bronze tables as they arrive.
 
-Each micro-batch owns one ``batch=N`` partition of every table and replaces it if it is repeated.
+Each micro-batch owns one ``batch=N`` part of every table and replaces it if it is repeated. When all
+are stored it lists them as finished. From then on they never change, so later jobs can follow that list.
 """
 
 from __future__ import annotations
@@ -11,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.operators.frames import sum_by, union_all
+from marketlake.functions.parsing import matches_whole
+from marketlake.operators.frames import literal_rows, sum_by, union_all
 from marketlake.plans.bronze import write_bronze
 from marketlake.sources import storage
 from marketlake.sources.catalog import BIGINT, SOURCE_TABLES, TEXT, schema_of
 from marketlake.sources.csv_fields import DEFECT, DEFECT_SCHEMA
-from marketlake.sources.delivery import Delivery, LooseDelivery, PackedDelivery
+from marketlake.sources.delivery import NAME_PATTERNS, Delivery, LooseDelivery, PackedDelivery
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import export_path
 from marketlake.streaming import runner
 
-ARRIVALS = "bronze_arrivals"
+FINISHED_PARTS = "bronze_arrivals"
+
+_FINISHED_SCHEMA = schema_of(dataset=TEXT, file_count=BIGINT, part=TEXT)
 
 
 def follow_delivery(spark: SparkSession, folder: str, files_per_batch: int = runner.FILES_PER_BATCH) -> DataFrame:
     """The CSV files that arrive in a raw folder.
 
-    These are the rows of its ``csv_files.parquet`` if it has one. Otherwise they are the files in
-    ``<folder>/<dataset>/``, as their ``dataset`` and, in ``file_id``, their path.
+    These are the rows of its ``csv_files.parquet`` if it has one. Otherwise they are the files that
+    ``open_delivery`` would take, as their ``dataset`` and, in ``file_id``, their path.
     """
     if storage.exists(spark, export_path(folder, "csv_files")):
         return runner.follow_export(spark, folder, "csv_files", files_per_batch)
@@ -36,23 +40,30 @@ def follow_delivery(spark: SparkSession, folder: str, files_per_batch: int = run
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(f"{folder.rstrip('/')}/*/*.csv")
+        .load(folder, recursiveFileLookup=True)
     )
-    return listing.select(F.col("path").alias("file_id"), F.split_part("path", F.lit("/"), F.lit(-2)).alias("dataset"))
+    depth = storage.qualified(spark, folder).rstrip("/").count("/")
+    name = F.split_part("path", F.lit("/"), F.lit(depth + 2))
+    datasets = (F.when(matches_whole(name, pattern), dataset) for dataset, pattern in NAME_PATTERNS.items())
+    dataset = F.explode(F.array_compact(F.array(*datasets)))
+    return listing.select(F.col("path").alias("file_id"), dataset.alias("dataset"))
 
 
 def start_bronze_load(files: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Load the files of ``follow_delivery`` into a lake whose bronze layer only this job writes."""
-    state = lake.stream_state("bronze_load")
-    if not storage.exists(lake.spark, state.folder):
-        if storage.exists(lake.spark, lake.bronze.folder):
-            raise FileExistsError(f"{lake.bronze.folder} was not written by this stream, which cannot append to it")
-        storage.mark_complete(lake.spark, state.folder)
-    for path in (*map(lake.bronze.path, SOURCE_TABLES), lake.reports.path(ARRIVALS)):
+    state = runner.claim(lake.bronze, lake.stream_state("bronze_load"))
+    for path in (*map(lake.bronze.path, SOURCE_TABLES), lake.reports.path(FINISHED_PARTS)):
         storage.mark_complete(lake.spark, path)
     return runner.start(files, partial(_load_batch, lake), state, interval)
 
 
+def follow_finished_parts(lake: Lake, files_per_batch: int = runner.FILES_PER_BATCH) -> DataFrame:
+    """A stream of the ``dataset`` and the folder name of each ``part`` that the bronze stream has stored, each once."""
+    lake.reports.require([FINISHED_PARTS])
+    reader = lake.spark.readStream.schema(_FINISHED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(lake.reports.path(FINISHED_PARTS), recursiveFileLookup=True)
+
+
 def _delivery_of(files: DataFrame) -> Delivery:
     if "csv_text" in files.columns:
         return PackedDelivery(files)
@@ -62,15 +73,19 @@ def _delivery_of(files: DataFrame) -> Delivery:
 
 def _load_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     part = f"batch={batch_id}"
+    if storage.matching_paths(lake.spark, lake.reports.path(f"{FINISHED_PARTS}/{part}/*.parquet")):
+        return
     files = batch.where(F.col("dataset").isin(*SOURCE_TABLES))
-    counts = lake.reports.write(f"{ARRIVALS}/{part}", files.groupBy("dataset").agg(F.count("*").alias("file_count")))
-    if datasets := [row.dataset for row in counts.collect()]:
-        write_bronze(_delivery_of(files), lake, datasets, part)
+    if counts := files.groupBy("dataset").count().collect():
+        write_bronze(_delivery_of(files), lake, [dataset for dataset, _ in counts], part)
+        # These rows go to a single file, so a batch is listed wholly or not at all.
+        finished = literal_rows(lake.spark, _FINISHED_SCHEMA.names, [(*count, part) for count in counts])
+        lake.reports.write(f"{FINISHED_PARTS}/{part}", finished.to(_FINISHED_SCHEMA))
 
 
 def loaded_so_far(lake: Lake) -> DataFrame:
     """Files, stored records and malformed records of each data set that has received a file."""
-    arrivals = lake.reports.read(ARRIVALS, schema_of(dataset=TEXT, file_count=BIGINT))
+    arrivals = lake.reports.read(FINISHED_PARTS, _FINISHED_SCHEMA)
     tallies = [arrivals.select("dataset", "file_count", F.lit(0), F.lit(0))]
     is_malformed = F.col(f"{DEFECT}.reason").isNotNull()
     for dataset in SOURCE_TABLES:

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.orders import revenue_segment
 from marketlake.operators.merge import KeyedTable
-from marketlake.plans.orders import FILED_UNDER, ORDERS, orders_table, usable_updates, with_filing_month
+from marketlake.plans.orders import usable_updates, with_filing_month
 from marketlake.silver.cleaning import CLEANING
+from marketlake.silver.stored import FILED_UNDER, ORDERS, orders_table
 from marketlake.sources.catalog import BIGINT, TEXT, TIMESTAMP, UPDATE_VERSION, schema_of
 from marketlake.sources.lake import Lake
 from marketlake.streaming import runner

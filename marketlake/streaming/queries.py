@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans.orders import FILED_UNDER
 from marketlake.silver.shop import Shop
+from marketlake.silver.stored import FILED_UNDER
 from marketlake.sources.lake import Lake
-from marketlake.streaming import bronze, orders
+from marketlake.streaming import bronze, orders, silver
 from marketlake.streaming.monthly import MONTHLY_REVENUE, MONTHLY_SATISFACTION, RunningReport
 from marketlake.streaming.runner import follow_export
 
@@ -19,6 +19,14 @@ def stream_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.loaded_so_far(lake)
 
 
+def stream_raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream CSV files to bronze and from there to the nine silver tables, and count the rows of both layers."""
+    lake = Lake.temporary(spark)
+    bronze.start_bronze_load(bronze.follow_delivery(spark, folder), lake).awaitTermination()
+    silver.start_silver_load(lake).awaitTermination()
+    return silver.cleaned_so_far(lake)
+
+
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders as they arrive, and return the silver table with each order once."""
     lake = Lake.temporary(spark)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.sources import storage
 from marketlake.sources.catalog import SCHEMAS
 from marketlake.sources.lake import Layer
 from marketlake.sources.tables import export_path
@@ -21,6 +22,15 @@ def follow_export(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def claim(layer: Layer, state: Layer) -> Layer:
+    """The ``state`` of a job that appends to a layer. A layer that another job has written is refused."""
+    if not storage.exists(state.spark, state.folder):
+        if storage.exists(layer.spark, layer.folder):
+            raise FileExistsError(f"{layer.folder} was not written by this stream, which cannot append to it")
+        storage.mark_complete(state.spark, state.folder)
+    return state
+
+
 def start(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], state: Layer, interval: str | None
 ) -> StreamingQuery:

@@ -33,6 +33,7 @@ PAYMENT_TYPES = ["credit_card", "credit_card", "boleto", "voucher", "debit_card"
 SCORES = [*"1234555"] * 3 + [" 5", "4 ", "03", "+2", "-1", "0", "6", "", "4,5", "4.0", "5\n", "\t5", "５", "2147483648"]
 COMMENTS = ["bom", "", " ", "sim, chegou", 'disse "ok"', '"', '""', "a\nb", "a\r\n\r\nb", "c:\\", '\\"', "#1 🙂", "\n"]
 LATITUDES, LONGITUDES = [-33.7, 5.2, -23.55, -3.1, -33.71, 41.0], [-73.9, -34.8, -46.63, -60.02, -34.79, 8.0]
+CHANNELS = ["direct", "social_ads", "Social_Ads", " direct", ""]
 UNREADABLE = ["3x", "2.5", "1e3", "NaN", " 1", "12,50", "2147483648", "2023-02-30 00:00:00", "2023-02-01", "1.", ".5"]
 
 # In these tables, rows with one key have to be exact copies.
@@ -114,7 +115,21 @@ def awkward_tables(seed: int, orders: int = 400) -> dict[str, list[tuple]]:
         "order_updates": [update(number) for number in range(orders)],
     }
     rows = {name: dice.with_repeats(table) for name, table in rows.items()} | {"category_translation": TRANSLATIONS}
-    return rows | {"csv_files": _csv_files(rows, dice)}
+    return rows | {"csv_files": _csv_files(rows, dice)} | _rates_and_channels(dice, customers // 2, year)
+
+
+def _rates_and_channels(dice: _Dice, persons: int, year: tuple) -> dict[str, list[tuple]]:
+    def rate(number: int) -> tuple:
+        start = year[0] + timedelta(days=dice.choice([-400, 0, 20, 295]))
+        return number, *dice.choices(STATES[:6], k=2), start, dice.choice([1700, 1850]), dice.choice([700, 1200])
+
+    channels = [(f"u{number}", dice.pick(CHANNELS)) for number in range(5, persons + 5)]
+    expenses = [(number, dice.time(*year), dice.pick([*CHANNELS, "radio"]), dice.pick(PRICES)) for number in range(60)]
+    return {
+        "tax_rates": [rate(number) for number in range(60)],
+        "customer_channels": dice.with_repeats(channels),
+        "marketing_spend": dice.with_repeats(expenses),
+    }
 
 
 def _csv_files(rows: dict[str, list[tuple]], dice: _Dice) -> list[tuple]:

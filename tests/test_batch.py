@@ -8,12 +8,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.plans import batch
 from marketlake.plans.batch import LayerFailedError, run_batch
-from marketlake.plans.bronze import MALFORMED_RECORDS, ORPHAN_LINES, load_bronze, stored_bronze
-from marketlake.plans.marts import MARTS
+from marketlake.plans.bronze import MALFORMED_RECORDS, ORPHAN_LINES, load_bronze, offer_delivery, stored_bronze
+from marketlake.plans.enrichment import build_enrichments
+from marketlake.plans.gold import refresh_gold
+from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS
 from marketlake.plans.orders import merge_updates
 from marketlake.plans.queries import raw_to_gold_run
 from marketlake.plans.silver import INCOHERENT_VALUES, LEDGER, NULL_AUDIT, REPEAT_AUDIT
@@ -161,6 +164,45 @@ def test_marts_reconcile_with_silver_until_a_merge_changes_it(spark, built):
         require_balance(reconciled)
 
 
+def test_a_refresh_equals_a_rebuild_and_touches_only_what_depends_on_orders(spark, built, exports, tmp_path):
+    updated = shutil.copytree(exports, tmp_path / "updated")
+    updates = frame(spark, SCHEMAS["order_updates"], awkward_tables(seed=3)["order_updates"])
+    pq.write_table(updates.toArrow(), updated / "order_updates.parquet")
+    merged = specified("orders_upsert", str(updated)).select(SOURCE_SCHEMAS["shop_orders"].names)
+    pq.write_table(merged, updated / "shop_orders.parquet")
+
+    def untouched():
+        unaffected = "|".join(["silver/(?!shop_orders/_changes)", *UNAFFECTED_BY_ORDERS])
+        return {path: stamp for path, stamp in file_stamps(built.root).items() if re.search(unaffected, path)}
+
+    before = untouched()
+    refresh_gold(updates.where("update_id % 2 = 0"), built)
+    refresh_gold(updates, built)
+    assert_gold_is_right(built, str(updated))
+    assert untouched() == before
+
+
+def test_enriching_stores_the_reports_and_leaves_the_other_layers_alone(built, exports):
+    before = file_stamps(built.root)
+    for _ in range(2):
+        totals = build_enrichments(stored_bronze(built), Shop.from_silver(built), built)
+    assert_same_table(totals, specified("silver_enrichment_build", exports))
+    for dataset in ("orders_enriched", "products_enriched"):
+        assert_same_table(built.enriched.read(dataset), specified(dataset, exports))
+    assert before.items() <= file_stamps(built.root).items()
+
+
+def test_a_delivery_that_lacks_data_sets_is_refused_and_changes_nothing(spark, built, tmp_path):
+    raw = write_csv_files(tmp_path / "raw", [file for file in FILES if file[1] not in ("order_payments", "sellers")])
+    Path(raw, "sellers").mkdir()
+    before = file_stamps(built.root)
+    with pytest.raises(LayerFailedError, match="no file for order_payments, sellers"):
+        run_batch(spark, raw, built.root)
+    report = {row.dataset: row[1:] for row in offer_delivery(open_delivery(spark, raw), built).collect()}
+    assert report["sellers"] == (0, False, built.bronze.read("sellers").count()) and report["products"][0] == 3
+    assert file_stamps(built.root) == before
+
+
 def test_a_missing_silver_table_stops_only_the_marts_that_need_it(spark, built):
     shutil.rmtree(built.silver.path("order_payments"))
     gold_before = file_stamps(f"{built.root}/gold")

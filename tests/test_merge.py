@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.operators.merge import KeyedTable
@@ -36,19 +37,42 @@ def test_the_newest_version_wins_however_changes_arrive(spark, table, batches):
     assert rows_of(table.read()) == MERGED
 
 
-def test_partitions_without_changes_are_left_alone(spark, table):
+def stored_rows(table):
+    return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+
+
+def test_a_merge_writes_only_the_rows_that_win_and_those_only_once(spark, table):
+    before = file_stamps(table.path)
+    for _ in range(2):
+        table.merge(frame(spark, SCHEMA, CHANGES))
+    assert before.items() <= file_stamps(table.path).items()
+    assert stored_rows(table) == len(STORED) + 2
+
+
+def test_a_merge_that_stored_only_some_of_its_rows_can_be_run_again(spark, table):
+    table.merge(frame(spark, SCHEMA, CHANGES[-1:]))
+    table.merge(frame(spark, SCHEMA, CHANGES))
+    assert rows_of(table.read()) == MERGED
+
+
+def test_compaction_leaves_plain_parquet_no_stale_rows_and_other_partitions_alone(spark, table):
     before = file_stamps(f"{table.path}/month=2024-02")
     table.merge(frame(spark, SCHEMA, [*CHANGES, ("c", 0, "older", "2024-02")]))
+    table.compact()
     assert file_stamps(f"{table.path}/month=2024-02") == before
+    assert rows_of(spark.read.schema(SCHEMA).parquet(table.path)) == MERGED
+    table.merge(frame(spark, SCHEMA, CHANGES[:1]))
+    assert rows_of(table.read()) == MERGED and stored_rows(table) == len(MERGED)
 
 
 def test_a_key_stays_in_its_first_partition(spark, table):
     table.merge(frame(spark, SCHEMA, [("c", 2, "corrected", "2023-12")]))
+    table.compact()
     assert rows_of(table.read()) == [*STORED[:2], ("c", 2, "corrected", "2024-02")]
 
 
 @pytest.mark.parametrize("loses_partition", [False, True], ids=["before the copy", "during the copy"])
-def test_a_stopped_merge_can_be_run_again(spark, table, monkeypatch, loses_partition):
+def test_a_stopped_compaction_can_be_run_again(spark, table, monkeypatch, loses_partition):
     def stop(self):
         if loses_partition:
             with storage.work_in_progress(spark, self.path):
@@ -56,13 +80,14 @@ def test_a_stopped_merge_can_be_run_again(spark, table, monkeypatch, loses_parti
                 raise InterruptedError
         raise InterruptedError
 
+    table.merge(frame(spark, SCHEMA, CHANGES))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_apply_journal", stop)
-        table.merge(frame(spark, SCHEMA, CHANGES))
+        table.compact()
     assert storage.is_complete(spark, table.path) != loses_partition
 
-    table.merge(frame(spark, SCHEMA, CHANGES))
-    assert rows_of(table.read()) == MERGED
+    table.compact()
+    assert rows_of(table.read()) == MERGED and stored_rows(table) == len(MERGED)
     assert storage.is_complete(spark, table.path)
 
 

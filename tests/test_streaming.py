@@ -1,5 +1,6 @@
 """Each streaming job ends where a batch would, however its input is cut up and wherever it is stopped."""
 
+import gzip
 import random
 from functools import partial
 
@@ -7,13 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake.plans import orders as stored_orders
+from marketlake.plans.bronze import load_bronze
+from marketlake.silver.queries import silver_orders
 from marketlake.silver.shop import Shop
+from marketlake.silver.stored import FILED_UNDER
 from marketlake.sources import storage
+from marketlake.sources.catalog import SOURCE_SCHEMAS
+from marketlake.sources.delivery import open_delivery
+from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
-from marketlake.streaming import bronze, orders, runner
+from marketlake.streaming import bronze, orders, runner, silver
 from marketlake.streaming.monthly import MONTHLY_REVENUE, MONTHLY_SATISFACTION
 from tests.awkward_shop import awkward_tables
-from tests.support import add_part, assert_same_table, specified, write_csv_files, write_exports
+from tests.support import add_part, assert_same_table, rows_of, specified, write_csv_files, write_exports
 
 TABLES = awkward_tables(seed=5, orders=120)
 
@@ -31,7 +38,7 @@ def jobs(spark, exports):
         return table, lambda rows, lake: report.start(rows, open_shop, lake), report.read
 
     def statuses(lake):
-        return orders.status_table(lake).read().drop(stored_orders.FILED_UNDER)
+        return orders.status_table(lake).read().drop(FILED_UNDER)
 
     return {
         "stream_bronze_load": ("csv_files", bronze.start_bronze_load, bronze.loaded_so_far),
@@ -95,3 +102,50 @@ def test_an_order_that_arrives_after_its_update_does_not_undo_it(spark, exports,
     stored_orders.merge_updates(open_exports(spark, exports)["order_updates"], lake)
     orders.start_silver_orders(runner.follow_export(spark, exports, "shop_orders"), lake).awaitTermination()
     assert_same_table(stored_orders.current_orders(lake), specified("orders_upsert", exports))
+
+
+def test_the_stream_takes_every_file_that_the_batch_takes(spark, lake, tmp_path):
+    taken = ["sellers/a.csv", "sellers/b.csv.gz", "sellers/2024/c", "sellers_2024.csv", "old_sellers.csv.gz"]
+    for name in (*taken, "sellers.txt", "notes/sellers.csv", "_sellers/d.csv", "sellers/.e.csv"):
+        path, text = tmp_path / "raw files" / name, f"id,zip,city,state\n{name},,,".encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    raw = str(tmp_path / "raw files")
+    bronze.start_bronze_load(bronze.follow_delivery(spark, raw), lake).awaitTermination()
+    in_one_batch = load_bronze(open_delivery(spark, raw), Lake.temporary(spark))
+    for sellers in (lake.bronze.read("sellers"), in_one_batch["sellers"]):
+        assert rows_of(sellers.select("seller_id")) == rows_of(zip(taken))
+
+
+def test_streamed_bronze_feeds_streamed_silver_through_stops_of_both(spark, exports, lake, tmp_path, monkeypatch):
+    def load():
+        bronze.start_bronze_load(runner.follow_export(spark, str(tmp_path), "csv_files"), lake).awaitTermination()
+
+    def clean():
+        silver.start_silver_load(lake).awaitTermination()
+
+    for arrival in range(2):
+        add_part(tmp_path, "csv_files", TABLES["csv_files"][arrival::2])
+        for job in (load, clean):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                stop_after_writing(patch, stopping_batch=arrival)
+                job()
+    load()
+    clean()
+
+    batch = Lake.temporary(spark)
+    load_bronze(open_delivery(spark, exports), batch)
+    raw, streamed = batch.bronze.tables(SOURCE_SCHEMAS), Shop.open(spark, lake.root)
+    report = {row.dataset: row[1:] for row in silver.cleaned_so_far(lake).collect()}
+    for table in SOURCE_SCHEMAS:
+        expected = Shop(raw).table(table)
+        compared = expected.columns[:1] if table == "geolocation" else expected.columns
+        assert_same_table(streamed.table(table).select(compared), expected.select(compared))
+        control = silver.CONTROL_COLUMNS.get(table)
+        total = control and pytest.approx(sum(row[control] or 0 for row in expected.collect()))
+        assert report[table] == (raw[table].count(), expected.count(), total)
+
+
+def test_a_report_needs_only_the_silver_tables_that_it_reads(spark, exports, lake):
+    orders.start_silver_orders(runner.follow_export(spark, exports, "shop_orders"), lake).awaitTermination()
+    assert_same_table(silver_orders(spark, lake.root), specified("silver_orders", exports))
