@@ -38,10 +38,11 @@ def affinity(baskets: DataFrame) -> DataFrame:
 
 
 def cross_sell_rules(baskets: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS) -> DataFrame:
-    """For categories that share ``min_baskets``, each way round: who buys one also buys the other.
+    """For all categories that share a basket, each way round: who buys one also buys the other.
 
     ``confidence`` is the share of the first category's baskets that hold the second. ``lift`` sets
     that against the second's share of all baskets, so two bestsellers that meet by chance score 1.
+    ``has_enough_baskets`` tells the rules that rest on at least ``min_baskets`` from mere anecdotes.
     """
     mixes = materialize(_mixes(baskets), "category-mixes")
     sold = mixes.select(F.explode("categories").alias("name"), "count").groupBy("name").sum("count")
@@ -50,7 +51,6 @@ def cross_sell_rules(baskets: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS)
     return (
         _pair_counts(mixes)
         .select(both_ways.alias("category", "suggested_category"), F.col("achetes_ensemble").alias("basket_count"))
-        .where(F.col("basket_count") >= min_baskets)
         .join(sold.toDF("category", "with_first"), "category")
         .join(sold.toDF("suggested_category", "with_second"), "suggested_category")
         .select(
@@ -59,6 +59,7 @@ def cross_sell_rules(baskets: DataFrame, min_baskets: int = MIN_BUNDLE_BASKETS)
             "basket_count",
             confidence.alias("confidence"),
             (confidence * mixes.agg(F.sum("count")).scalar() / F.col("with_second")).alias("lift"),
+            (F.col("basket_count") >= min_baskets).alias("has_enough_baskets"),
         )
     )
 

@@ -11,8 +11,8 @@ SELECT
     b.name AS suggested_category,
     count(*) AS basket_count,
     basket_count / any_value(a.baskets) AS confidence,
-    confidence / any_value(b.baskets / b.all_baskets) AS lift
+    confidence / any_value(b.baskets / b.all_baskets) AS lift,
+    basket_count >= 5 AS has_enough_baskets
 FROM members AS a
 JOIN members AS b ON a.order_id = b.order_id AND a.name <> b.name
 GROUP BY a.name, b.name
-HAVING basket_count >= 5

@@ -3,23 +3,29 @@
 Only *small* baskets are unfolded into pairs, which bounds the work per row. For the others, the
 *bulk* baskets, items that lie in just the same ones are *twins*: they are interchangeable there,
 so the least of them, their *leader*, stands in for all. A basket with a third of all rows, or a
-wholesale order placed every week, thereby shrinks to a few leaders.
+wholesale order placed every week, thereby shrinks to a few leaders. Where many leaders remain, their
+pairs are made and counted in tiles that are spread over all tasks, and are never shuffled.
 
 Two items share their small baskets in common plus the bulk baskets that their leaders have in common.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.frames import spread
 from marketlake.operators.joins import lookup, lookup_measured
 from marketlake.operators.ordered import top_per_key
+from marketlake.session import SHUFFLE_PARTITIONS
 from marketlake.sources.scratch import materialize
 
 SMALL_BASKET_ROWS = 100
+BLOCK_ITEMS = 2000
+TILES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -27,7 +33,7 @@ class Twins:
     """The bulk baskets in condensed form.
 
     ``items`` has each ``item`` with its ``leader`` and its number of bulk ``baskets``. ``links`` has
-    the leaders ``item_a`` < ``item_b`` that have enough of these in common, with the number ``shared``.
+    the leaders ``item_a`` and ``item_b`` that have enough of these in common, with the number ``shared``.
     """
 
     items: DataFrame
@@ -70,7 +76,7 @@ class Cooccurrence:
         """The best partners by bulk baskets. Twins have the same ones, so one list with a spare serves them all."""
         twins = self._linked_twins()
         own_twins = twins.where(F.col("item") == F.col("leader")).select("item", "leader", "baskets")
-        leaders = _both_ways(self.twins.links).union(own_twins).withColumnRenamed("partner", "leader")
+        leaders = _best(_both_ways(self.twins.links).union(own_twins), top + 1).withColumnRenamed("partner", "leader")
         least_twins = top_per_key(twins, "leader", top + 1, "item").select("leader", F.col("item").alias("partner"))
         lists = _best(lookup(leaders, least_twins, "leader"), top + 1).select(
             F.col("item").alias("leader"), "partner", "shared"
@@ -94,15 +100,11 @@ def find_cooccurrence(rows: DataFrame, min_shared: int = 2, small_rows: int = SM
     members, pairs = _unfold(lookup(rows, bulk_ids, "basket", how="left_anti"))
     bulk = materialize(lookup(rows, bulk_ids, "basket", how="left_semi").distinct(), "bulk-items")
     twins = materialize(_find_twins(bulk), "twins")
-    leaders = twins.where(F.col("item") == F.col("leader")).drop("leader")
-    condensed = materialize(lookup(bulk, leaders, "item", how="inner"), "bulk-leaders")
-
-    def links(candidates: DataFrame) -> DataFrame:
-        return _add_bulk_baskets(candidates, twins, condensed).where(is_enough)
-
-    leader_links = links(_leader_candidates(condensed.where(F.col("baskets") >= min_shared)))
+    condensed = materialize(_condense(bulk, twins), "bulk-leaders")
+    leader_pairs = _count_leader_pairs(condensed)
+    links = _add_bulk_baskets(pairs, twins, condensed, leader_pairs).where(is_enough)
     counts = _basket_counts(members.unionByName(bulk.select("item")))
-    return Cooccurrence(min_shared, counts, links(pairs), Twins(twins, leader_links))
+    return Cooccurrence(min_shared, counts, links, Twins(twins, leader_pairs.where(is_enough)))
 
 
 def unfold_pairs(sets: DataFrame, column: str, first: str, second: str) -> DataFrame:
@@ -134,37 +136,71 @@ def _find_twins(bulk: DataFrame) -> DataFrame:
     return lookup_measured(items, leaders, "fingerprint").drop("fingerprint")
 
 
-def _leader_candidates(condensed: DataFrame) -> DataFrame:
-    """The pairs of leaders that may share two bulk baskets, by the prefix filter of set-similarity joins.
+def _condense(bulk: DataFrame, twins: DataFrame) -> DataFrame:
+    """The rows of leaders only, each with the ``largest`` of its item's baskets."""
+    rows = lookup(bulk, twins.where(F.col("item") == F.col("leader")).select("item"), "item", how="left_semi")
+    sized = lookup_measured(rows, rows.groupBy("basket").count(), "basket")
+    return lookup(rows, sized.groupBy("item").agg(F.max(F.struct("count", "basket")).alias("largest")), "item")
+
 
-    Of two shared baskets, the smaller is neither leader's largest (Chaudhuri, Ganti and Kaushik,
-    2006). So every leader stays out of its largest basket, and the largest of all yields no pair.
+def _count_leader_pairs(condensed: DataFrame) -> DataFrame:
+    """The bulk baskets ``shared`` by each two leaders, unless their only one is the largest of both.
+
+    As in the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006), two leaders are
+    not paired in a basket that is the largest of both, so the largest of all yields no pair. Items fall
+    into the same blocks in every basket, so all meetings of a pair are in one tile and are counted there.
     """
-    sized = lookup_measured(condensed, condensed.groupBy("basket").count(), "basket")
-    largest = sized.groupBy("item").agg(F.max(F.struct("count", "basket"))["basket"].alias("largest"))
-    probes = lookup(condensed, largest, "item").where(F.col("basket") != F.col("largest"))
-    left, right = (probes.select("basket", F.col("item").alias(name)) for name in ("item_a", "item_b"))
-    pairs = left.join(right, "basket").where(F.col("item_a") < F.col("item_b"))
-    return pairs.select("item_a", "item_b", F.lit(0).alias("shared")).distinct()
+    is_probe = F.col("basket") != F.col("largest.basket")
+    sizes = condensed.groupBy("basket").agg(F.count("*").alias("items"), F.bool_or(is_probe).alias("is_probed"))
+    probed = materialize(sizes.where("is_probed"), "probed-baskets")
+    tiles = TILES_PER_PARTITION * int(condensed.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    blocks = math.ceil(max(math.sqrt(tiles), (probed.agg(F.max("items")).first()[0] or 0) / BLOCK_ITEMS))
+    members = lookup(condensed, probed, "basket", how="left_semi")
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "basket",
+            F.struct("largest", "item").alias(own),
+            F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
+        )
 
+    sides = side(members.where(is_probe), "a", "b").unionByName(side(members, "b", "a"), allowMissingColumns=True)
+    return (
+        spread(sides, "block_a", "block_b")
+        .groupBy("block_a", "block_b", "basket")
+        .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where(F.col("a") > F.col("b"))
+        .groupBy("block_a", "block_b", F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .agg((F.count("*") + F.max(_same_largest())).alias("shared"))
+        .drop("block_a", "block_b")
+    )
+
+
+def _same_largest() -> Column:
+    return (F.col("a.largest") == F.col("b.largest")).cast("int")
 
-def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame) -> DataFrame:
-    """Add to ``shared`` the bulk baskets of each pair, by looking up those of its rarer item for the other."""
+
+def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame, leader_pairs: DataFrame) -> DataFrame:
+    """Add to ``shared`` the bulk baskets of each pair, which are those of its leaders."""
+    largest = condensed.select(F.col("item").alias("leader"), "largest").distinct()
+    described = materialize(lookup_measured(twins, largest, "leader"), "bulk-profiles")
     for side in "ab":
-        twin = twins.select(F.col("item").alias(f"item_{side}"), F.struct("baskets", "leader").alias(side))
-        pairs = lookup(pairs, twin, f"item_{side}")
-    both_in_bulk = F.col("a").isNotNull() & F.col("b").isNotNull()
-    rarer, other = (F.when(both_in_bulk, pick("a", "b")["leader"]) for pick in (F.least, F.greatest))
-    pairs = materialize(pairs.select("item_a", "item_b", "shared", rarer.alias("rarer"), other.alias("other")), "pairs")
-
-    in_bulk, outside = pairs.where(F.col("rarer").isNotNull()), pairs.where(F.col("rarer").isNull())
-    members = condensed.select("basket", "item")
-    questions = in_bulk.select("rarer", "other").distinct().join(members.toDF("basket", "rarer"), "rarer")
-    answers = lookup(questions, members.toDF("basket", "other"), "basket", "other", how="left_semi")
-    counted = lookup_measured(in_bulk, answers.groupBy("rarer", "other").count(), "rarer", "other")
-    return counted.unionByName(outside, allowMissingColumns=True).select(
-        "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
-    )
+        profile = F.struct("largest", "leader", "baskets").alias(side)
+        pairs = lookup(pairs, described.select(F.col("item").alias(f"item_{side}"), profile), f"item_{side}")
+    leaders = {"first": F.greatest("a", "b")["leader"], "second": F.least("a", "b")["leader"]}
+    pairs = materialize(pairs.withColumns(leaders), "pairs")
+
+    have_two_leaders = F.coalesce(F.col("first") != F.col("second"), F.lit(False))
+    asking, others = pairs.where(have_two_leaders), pairs.where(~have_two_leaders)
+    questions = materialize(asking.select(*leaders).distinct(), "leader-pairs")
+    answers = leader_pairs.toDF(*leaders, "counted").join(questions, list(leaders), "left_semi")
+    answered = others.unionByName(lookup_measured(asking, answers, *leaders), allowMissingColumns=True)
+    as_twins = F.when(F.col("a.leader") == F.col("b.leader"), F.col("a.baskets"))
+    in_bulk = F.coalesce("counted", as_twins, _same_largest(), F.lit(0))
+    return answered.select("item_a", "item_b", (F.col("shared") + in_bulk).alias("shared"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

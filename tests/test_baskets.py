@@ -4,16 +4,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.baskets.categories import frequent_bundles
+from marketlake.baskets.categories import cross_sell_rules, frequent_bundles
 from marketlake.operators.components import connected_components
 from marketlake.operators.cooccurrence import find_cooccurrence
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import category_baskets
 from marketlake.threads import run_together
-from tests.support import frame, rows_of, tables
+from tests.support import frame, rows_of, session_settings, tables
 
 
 def components_of(links):
@@ -66,6 +67,28 @@ def test_enormous_baskets_are_not_paired_up(spark):
     assert found.spanning_links().count() == items
 
 
+def test_large_baskets_that_all_overlap_differently_are_paired_up_evenly(spark):
+    holds = np.random.default_rng(0).permuted(np.tile(np.arange(3200) < 1600, (20, 1)), axis=1)
+    leaders = np.unique(holds, axis=1).astype(np.int32)
+    shared = np.triu(leaders.T @ leaders, 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        links = find_cooccurrence(frame(spark, "basket int, item int", np.argwhere(holds).tolist())).twins.links
+        tasks = links.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("shared")).collect()
+    _, pairs, meetings = np.array(tasks).T
+    assert (pairs.sum(), meetings.sum()) == ((shared > 1).sum(), shared[shared > 1].sum())
+    assert meetings.max() < 0.1 * meetings.sum()
+
+
+def test_every_pair_of_categories_gives_its_rules_and_rare_ones_are_marked(spark):
+    baskets = frame(spark, "categories array<string>", zip([["a", "b"]] * 5 + [["a", "c"], ["b"], ["c"]]))
+    assert rows_of(cross_sell_rules(baskets)) == [
+        ("a", "b", 5, 5 / 6, pytest.approx(10 / 9), True),
+        ("a", "c", 1, 1 / 6, pytest.approx(2 / 3), False),
+        ("b", "a", 5, 5 / 6, pytest.approx(10 / 9), True),
+        ("c", "a", 1, 1 / 2, pytest.approx(2 / 3), False),
+    ]
+
+
 def test_one_shared_basket_is_refused_as_a_link(spark):
     with pytest.raises(ValueError, match="at least 2"):
         find_cooccurrence(frame(spark, "basket int, item int", []), min_shared=1)
