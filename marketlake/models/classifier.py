@@ -2,97 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.frames import sum_by
 from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import materialize
-from marketlake.threads import run_together
 
 FOLDS = 5
 # A track record counts as if it also held this many average orders, so short records say little.
 PRIOR_ORDERS = 20
 RIDGE_PENALTY = 0.001
+ROC_STEPS = 10_000
 
 _LABELS = ("order_id", "outcome", "fold")
 
 
-@dataclass(frozen=True)
-class Quality:
-    """How the model does on the held-out orders. Values that they cannot support are None."""
-
-    held_out_orders: int
-    outcome_share: float | None
-    mean_probability: float | None
-    brier_score: float | None
-    area_under_roc: float | None
-
-
 def predict_outcome(
-    examples: DataFrame, is_training: Column, features: Mapping[str, Column], traits: Mapping[str, Column]
+    parts: DataFrame, is_training: Column, features: Mapping[str, Column], traits: Mapping[str, Column]
 ) -> DataFrame:
-    """Learn from the training examples, and give the others' ``order_id``, ``outcome`` and ``probability``.
+    """Learn from the training orders, and give the others' ``order_id``, ``outcome`` and ``probability``.
 
-    ``examples`` has one row per ``order_id``, with a 0/1 ``outcome`` where it is known. ``features``
-    are numbers or flags, and count as 0 where null. ``traits``, such as the seller, enter the model
-    through their track record, so it stays a dozen numbers wide however many values they have.
+    ``parts`` has a row for every part of an order, such as each seller's, with the order's 0/1 ``outcome``
+    where it is known. ``features`` are numbers or flags, and count as 0 where null. ``traits``, such as
+    the seller, enter through their track record, so the model stays narrow however many values they have.
+    An order is described by the highest features of its parts, and by their worst and mean records.
     """
     fold = F.when(is_training, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int"))
-    described = examples.withColumns({"fold": fold, **features, **traits})
-    examples = materialize(described.select(*_LABELS, *features, *traits), "examples")
-    in_training = F.col("fold").isNotNull()
-    trained_on, positives = examples.where(in_training).agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
-    base_rate = (positives + 1) / (trained_on + 2)
+    values = {trait: value.cast("string") for trait, value in traits.items()}
+    described = parts.withColumns({"fold": fold, **features, **values}).select(*_LABELS, *features, *traits)
+    summaries = [*map(F.max, [*features, *traits]), *map(F.avg, traits)]
+    inputs = F.array(*(F.zeroifnull(summary.cast("double")) for summary in summaries))
+    rated = _with_track_records(materialize(described, "order-parts"), traits)
+    orders = materialize(rated.groupBy(*_LABELS).agg(inputs.alias("inputs")), "model-inputs")
+
+    table, in_training = orders.withColumn("features", array_to_vector("inputs")), F.col("fold").isNotNull()
+    trained_on, positives = orders.where(in_training).agg(F.count("*"), F.count_if(F.col("outcome") == 1)).first()
     if not 0 < positives < trained_on:
-        return examples.where(~in_training).select("order_id", "outcome", F.lit(base_rate).alias("probability"))
-
-    inputs = F.array(*(F.zeroifnull(F.col(name).cast("double")) for name in (*features, *traits)))
-    rated = _with_track_records(examples, list(traits), base_rate).select(*_LABELS, inputs.alias("inputs"))
-    table = materialize(rated, "model-inputs").withColumn("features", array_to_vector("inputs"))
+        base_rate = (positives + 1) / (trained_on + 2)
+        return orders.where(~in_training).select("order_id", "outcome", F.lit(base_rate).alias("probability"))
     model = LogisticRegression(labelCol="outcome", regParam=RIDGE_PENALTY, tol=1e-4).fit(table.where(in_training))
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(table.where(~in_training)).select("order_id", "outcome", probability)
 
 
-def _with_track_records(examples: DataFrame, traits: Sequence[str], base_rate: float) -> DataFrame:
-    """The examples with every trait replaced by its track record."""
-    tasks = (partial(_track_record, examples, trait, base_rate) for trait in traits)
-    visible_record = F.coalesce(F.get("without_fold", "fold"), "all_folds")
-    rated = examples
-    for trait, records in zip(traits, run_together(examples.sparkSession, *tasks), strict=True):
-        rated = lookup(rated, records, trait).withColumn(trait, visible_record).select(*examples.columns)
+def _with_track_records(parts: DataFrame, traits: Collection[str]) -> DataFrame:
+    """The parts with every trait replaced by its track record, or by 0 if it has none."""
+    records = _track_records(parts, traits)
+    visible_record = F.coalesce(F.get("without_fold", "fold"), "all_folds", F.lit(0.0))
+    rated = parts
+    for trait in traits:
+        own = records.where(F.col("trait") == trait).drop("trait").withColumnRenamed("value", trait)
+        rated = lookup(rated, own, trait).withColumn(trait, visible_record).select(*parts.columns)
     return rated
 
 
-def _track_record(rows: DataFrame, trait: str, base_rate: float) -> DataFrame:
-    """For each value of a trait: how far the outcomes of the training rows that have it exceed the base rate.
+def _track_records(parts: DataFrame, traits: Collection[str]) -> DataFrame:
+    """For each ``trait`` and ``value``: how far the outcomes of the training orders that have it exceed the usual.
 
     It is given for ``all_folds`` and ``without_fold`` n, since a training order may see only the other
     folds. If its own outcome leaked into its inputs, the model would trust the record of rare sellers
-    and products far too much. Once stored, a short list of records is joined without moving the rows.
+    and products far too much.
     """
+    training = parts.where(F.col("fold").isNotNull())
+    usual_rate = training.agg(F.zeroifnull(F.avg("outcome"))).first()[0]
 
     def excess(counted: Column) -> Column:
-        surplus = F.count_if(counted & (F.col("outcome") == 1)) - F.count_if(counted) * base_rate
+        surplus = F.count_if(counted & (F.col("outcome") == 1)) - F.count_if(counted) * usual_rate
         return surplus / (F.count_if(counted) + PRIOR_ORDERS)
 
     without_fold = F.array(*(excess(F.col("fold") != number) for number in range(FOLDS)))
-    per_value = rows.dropna(subset=[trait, "fold"]).groupBy(trait)
-    return materialize(per_value.agg(without_fold.alias("without_fold"), excess(F.lit(True)).alias("all_folds")), trait)
-
-
-def quality_of(held_out: DataFrame) -> Quality:
-    """Judge predictions for orders whose outcome is known."""
-    error = F.col("probability") - F.col("outcome")
-    summary = held_out.agg(F.count("*"), F.avg("outcome"), F.avg("probability"), F.avg(error * error))
-    count, share, mean, brier = summary.first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="outcome")
-    area = evaluator.evaluate(held_out) if count and 0 < share < 1 else None
-    return Quality(count, share, mean, brier, area)
+    held = training.unpivot(list(_LABELS), list(traits), "trait", "value").dropna(subset=["value"]).distinct()
+    records = (without_fold.alias("without_fold"), excess(F.lit(True)).alias("all_folds"))
+    return materialize(held.groupBy("trait", "value").agg(*records), "track-records")
+
+
+def quality_of(held_out: DataFrame) -> DataFrame:
+    """One row that judges predictions for orders whose outcome is known. Values that they cannot support are null.
+
+    The area under the ROC curve is read from the counts of orders in ``ROC_STEPS`` steps of probability.
+    """
+    steps = held_out.select(
+        F.floor(F.col("probability") * ROC_STEPS).alias("step"),
+        F.lit(1).alias("orders"),
+        "outcome",
+        "probability",
+        ((F.col("probability") - F.col("outcome")) ** 2).alias("squared_error"),
+    )
+    negatives, orders = F.col("orders") - F.col("outcome"), F.sum("orders")
+    outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
+    all_pairs = F.sum("outcome").cast("double") * F.sum(negatives)
+    return (
+        sum_by(steps, "step")
+        .withColumn("right_pairs", F.col("outcome") * outranked)
+        .agg(
+            F.zeroifnull(orders).alias("held_out_orders"),
+            (F.sum("outcome") / orders).alias("outcome_share"),
+            (F.sum("probability") / orders).alias("mean_probability"),
+            (F.sum("squared_error") / orders).alias("brier_score"),
+            F.try_divide(F.sum("right_pairs"), all_pairs).alias("area_under_roc"),
+        )
+    )

@@ -1,37 +1,34 @@
-"""The models, fitted to a lake or a folder of Parquet exports. How they do on held-out data is logged."""
+"""The models, fitted to a lake or a folder of Parquet exports.
 
-from __future__ import annotations
+Those that hold data out store their quality in the reports of the given lake, or else of a temporary one.
+"""
 
-import logging
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.models import forecast, risk, segments
-from marketlake.models.classifier import quality_of
+from marketlake.models import evaluation, risk, segments
 from marketlake.silver.shop import Shop
-from marketlake.sources.scratch import materialize
+from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
 
-log = logging.getLogger(__name__)
-
 
-def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_risk(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Each held-out order's risk of arriving late beside what happened, to see how far the model can be trusted."""
-    held_out = risk.late_delivery(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
-    log.info("late delivery: %s", quality_of(held_out))
+    points = open_exports(spark, folder)["geolocation"]
+    held_out = evaluation.evaluate_late_delivery(Shop.open(spark, folder), points, lake or Lake.temporary(spark))
     return held_out.toDF("order_id", "is_late", "late_probability")
 
 
 def open_orders_late_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of arriving late for each order that is still on its way, so that its customer can be warned."""
     scored = risk.late_delivery_of_open_orders(Shop.open(spark, folder), open_exports(spark, folder)["geolocation"])
-    return scored.toDF("order_id", "late_probability")
+    return scored.toDF("order_id", "days_left", "late_probability")
 
 
-def detractor_risk(spark: SparkSession, folder: str) -> DataFrame:
+def detractor_risk(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Each held-out order's risk of a bad review, so that customer care can reach out first."""
-    held_out = risk.bad_review(Shop.open(spark, folder))
-    log.info("bad review: %s", quality_of(held_out))
+    held_out = evaluation.evaluate_bad_review(Shop.open(spark, folder), lake or Lake.temporary(spark))
     return held_out.toDF("order_id", "is_detractor", "detractor_probability")
 
 
@@ -40,8 +37,7 @@ def seller_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.seller_segments(Shop.open(spark, folder))
 
 
-def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def category_demand_forecast(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Each category's orders for the held-out quarter, forecast and actual, for planning stock and campaigns."""
-    demand = materialize(forecast.category_demand(Shop.open(spark, folder)), "forecast")
-    log.info("category demand: %s", forecast.forecast_errors(demand).first().asDict())
+    demand = evaluation.evaluate_demand_forecast(Shop.open(spark, folder), lake or Lake.temporary(spark))
     return demand.drop("naive_orders")

@@ -1,7 +1,6 @@
 """Which orders will arrive late, and which will get a bad review.
 
-An order is described by its totals and by the seller and product of its dearest line. That predicts
-about as well as all its lines do, and lets every later step work on one row per order.
+Every seller and every category of an order is rated, since one slow seller or poor product spoils it all.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import ColumnOrName, as_column
 from marketlake.functions.addresses import standard_zip
 from marketlake.functions.geography import distance_km
-from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, is_in_transit
+from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SHIPPED_AT, is_in_transit
 from marketlake.models.classifier import predict_outcome
 from marketlake.operators.joins import lookup
 from marketlake.silver.addresses import ZIP, party_positions, with_coordinates
@@ -38,15 +37,15 @@ def _located(parties: DataFrame, party: str, points: DataFrame) -> DataFrame:
     return party_positions(with_coordinates(parties.withColumn(ZIP, standard_zip(f"{party}_{ZIP}")), points), party)
 
 
-def _with_contents(orders: DataFrame, shop: Shop, *of_dearest_line: str) -> DataFrame:
-    """Add each order's number of lines, its highest price, freight and deadline, and columns of its dearest line."""
-    dearest = F.max(F.struct("price", *of_dearest_line))
-    contents = shop.lines.groupBy("order_id").agg(
+def _in_parts(orders: DataFrame, shop: Shop, *part: str) -> DataFrame:
+    """Each ``part`` of an order with its lines and highest price, freight and deadline. Empty orders keep a row."""
+    parts = shop.lines.groupBy("order_id", *part).agg(
         F.count("*").alias("line_count"),
         *(F.max(name).alias(name) for name in ("price", "freight_value", "shipping_limit_date")),
-        *(dearest[name].alias(name) for name in of_dearest_line),
     )
-    return orders.join(contents, "order_id", "left")
+    # Unlike a left join, these two can split the partition of an order with very many parts.
+    without_lines = orders.join(shop.lines.select("order_id").distinct(), "order_id", "left_anti")
+    return lookup(parts, orders, "order_id", how="inner").unionByName(without_lines, allowMissingColumns=True)
 
 
 def _timed_deliveries(shop: Shop) -> DataFrame:
@@ -60,21 +59,46 @@ def late_delivery(shop: Shop, points: DataFrame, cutoff: date = TRAINING_CUTOFF)
     Only what was known at purchase is used. ``points`` is the bronze geolocation table, which gives
     the distance that the parcels travel.
     """
-    return _predict_lateness(_timed_deliveries(shop), _bought_before(cutoff), shop, points)
+    known_at_purchase = _timed_deliveries(shop).select("order_id", "outcome", "customer_id", PURCHASED_AT, PROMISED_AT)
+    return _predict_lateness(known_at_purchase, _bought_before(cutoff), shop, points)
 
 
-def late_delivery_of_open_orders(shop: Shop, points: DataFrame) -> DataFrame:
-    """The same risk for the orders that are still on their way and have a promise, learnt from all deliveries."""
-    promised = shop.table("shop_orders", is_in_transit()).dropna(subset=[PURCHASED_AT, PROMISED_AT])
-    orders = _timed_deliveries(shop).unionByName(promised, allowMissingColumns=True)
-    return _predict_lateness(orders, F.col("outcome").isNotNull(), shop, points).drop("outcome")
+def late_delivery_of_open_orders(shop: Shop, points: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The risk for each open order with a promise, on the morning of ``as_of``, with its ``days_left``.
+
+    By default that is the day after the last purchase. An order whose promised day has passed is late for
+    certain. The others are judged by their days left and whether they were dispatched, besides what was known
+    at purchase. The model learns that from past orders, each seen on one day of its promise if still open then.
+    """
+    as_of = as_of or shop.orders.agg(F.date_add(F.max(PURCHASED_AT).cast("date"), 1)).first()[0]
+    promised_days = F.greatest(F.datediff(PROMISED_AT, PURCHASED_AT), F.lit(1))
+    some_day = F.date_add(F.col(PURCHASED_AT).cast("date"), F.pmod(F.hash("order_id"), promised_days) + 1)
+    past = _timed_deliveries(shop).withColumn("seen_on", some_day).where(F.col(DELIVERED_AT) >= F.col("seen_on"))
+    waiting = shop.table("shop_orders", is_in_transit()).dropna(subset=[PROMISED_AT])
+    waiting = waiting.withColumn("seen_on", F.lit(as_of).cast("date"))
+
+    days_left = F.datediff(PROMISED_AT, "seen_on")
+    promise_used = F.greatest(1 - days_left / promised_days, F.lit(0.0))
+    at_seller = ~F.coalesce(F.col(SHIPPED_AT) < F.col("seen_on"), F.lit(False))
+    progress = {
+        "days_left": _magnitude(days_left),
+        "promise_used": promise_used,
+        "at_seller": at_seller,
+        "promise_used_at_seller": F.when(at_seller, promise_used),
+    }
+    orders = past.unionByName(waiting.where(days_left >= 0), allowMissingColumns=True)
+    predicted = _predict_lateness(orders, F.col("outcome").isNotNull(), shop, points, **progress)
+    probability = F.when(days_left < 0, 1.0).otherwise(F.col("probability"))
+    return waiting.join(predicted, "order_id", "left").select(
+        "order_id", days_left.alias("days_left"), probability.alias("probability")
+    )
 
 
-def _predict_lateness(orders: DataFrame, is_training: Column, shop: Shop, points: DataFrame) -> DataFrame:
-    known_at_purchase = orders.select("order_id", "outcome", "customer_id", PURCHASED_AT, PROMISED_AT)
-    examples = _with_contents(known_at_purchase, shop, "seller_id")
-    for party, parties in (("customer", shop.customers), ("seller", shop.sellers)):
-        examples = lookup(examples, _located(parties, party, points), f"{party}_id")
+def _predict_lateness(
+    orders: DataFrame, is_training: Column, shop: Shop, points: DataFrame, **progress: Column
+) -> DataFrame:
+    addressed = lookup(orders, _located(shop.customers, "customer", points), "customer_id")
+    parts = lookup(_in_parts(addressed, shop, "seller_id"), _located(shop.sellers, "seller", points), "seller_id")
     km = distance_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     features = {
         "promised_days": _magnitude(F.datediff(PROMISED_AT, PURCHASED_AT)),
@@ -85,7 +109,7 @@ def _predict_lateness(orders: DataFrame, is_training: Column, shop: Shop, points
         "freight": _magnitude("freight_value"),
     }
     traits = {"seller": F.col("seller_id"), "destination": F.col("customer_state"), "season": F.month(PURCHASED_AT)}
-    return predict_outcome(examples, is_training, features, traits)
+    return predict_outcome(parts, is_training, features | progress, traits)
 
 
 def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -96,7 +120,7 @@ def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
         .agg((F.min("review_score") <= MAX_DETRACTOR_SCORE).cast("int").alias("outcome"))
     )
     orders = shop.delivered_orders.dropna(subset=[PURCHASED_AT]).join(outcomes, "order_id")
-    examples = lookup(_with_contents(orders, shop, "product_id", "seller_id"), shop.products, "product_id")
+    parts = lookup(_in_parts(orders, shop, "product_id", "seller_id"), shop.products, "product_id")
     features = {
         "late": F.col("is_late"),
         "days_late": _magnitude("delivery_delay_days"),
@@ -108,4 +132,4 @@ def bad_review(shop: Shop, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
         "photos": _magnitude("product_photos_qty"),
     }
     traits = {"seller": F.col("seller_id"), "category": F.col("product_category_name")}
-    return predict_outcome(examples, _bought_before(cutoff), features, traits)
+    return predict_outcome(parts, _bought_before(cutoff), features, traits)

@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from marketlake.models import queries, risk
-from marketlake.models.classifier import quality_of
+from marketlake.models import evaluation, queries, risk
 from marketlake.silver.shop import Shop
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_table, rows_of, run_sql, write_exports
+from tests.support import tables as source_tables
 
 CUTOFF = datetime(2024, 1, 1)
 
@@ -61,26 +61,69 @@ def test_risks_rank_held_out_orders_and_are_calibrated(spark, sample_data, model
     assert abs(probabilities.mean() - outcomes.mean()) <= max_bias
 
 
-def test_the_reported_quality_is_that_of_the_held_out_orders(spark, sample_folder):
-    held_out = risk.bad_review(Shop.open(spark, sample_folder))
+@pytest.mark.parametrize(
+    ("model", "report"),
+    [("late_delivery_risk", evaluation.LATE_DELIVERY_QUALITY), ("detractor_risk", evaluation.BAD_REVIEW_QUALITY)],
+)
+def test_the_stored_quality_is_that_of_the_held_out_orders(spark, sample_folder, lake, model, report):
+    held_out = getattr(queries, model)(spark, sample_folder, lake)
     _, outcomes, probabilities = map(np.array, zip(*rows_of(held_out), strict=True))
-    quality = quality_of(held_out)
+    (quality,) = lake.reports.read(report).collect()
     assert quality.held_out_orders == len(outcomes)
     assert quality.brier_score == pytest.approx(np.mean((probabilities - outcomes) ** 2))
     assert quality.area_under_roc == pytest.approx(area_under_roc(outcomes, probabilities), abs=0.002)
 
 
-def test_an_open_order_gets_the_risk_that_it_would_get_if_held_out(spark, tmp_path, awkward_folder):
-    held_out = queries.late_delivery_risk(spark, awkward_folder)
-    risks = dict(held_out.drop("is_late").collect())
-
-    def reopened(order):
-        return *order[:2], "shipped", order[3], None, None, None, order[7]
-
-    tables = awkward_tables(seed=7)
-    orders = [reopened(row) if row[0] in risks else row for row in tables["shop_orders"] if row[2] == "delivered"]
-    scored = queries.open_orders_late_risk(spark, write_exports(tmp_path, tables | {"shop_orders": orders}))
-    assert dict(scored.collect()) == pytest.approx(risks, abs=1e-6)
+def test_the_stored_forecast_error_is_that_of_the_held_out_quarter(spark, sample_folder, lake):
+    forecast = queries.category_demand_forecast(spark, sample_folder, lake).collect()
+    (errors,) = lake.reports.read(evaluation.FORECAST_ERRORS).collect()
+    assert errors.forecast_error == pytest.approx(sum(abs(row.forecast_orders - row.actual_orders) for row in forecast))
+
+
+def shop_of(spark, orders):
+    """Orders as (id, bought on, sellers, days to dispatch, days to delivery), promised for ten days after purchase."""
+
+    def after(day, days):
+        return None if days is None else day + timedelta(days=days)
+
+    return source_tables(
+        spark,
+        shop_orders=[
+            (name, "c", "delivered" if days else "shipped", *(after(day, wait) for wait in (0, 0, sent, days, 10)))
+            for name, day, _, sent, days in orders
+        ],
+        order_items=[
+            {"order_id": name, "product_id": seller, "seller_id": seller, "price": 100.0 - 90 * place}
+            for name, _, sellers, _, _ in orders
+            for place, seller in enumerate(sellers)
+        ],
+        order_reviews=[{"order_id": order[0], "review_score": "1" if "bad" in order[2] else "5"} for order in orders],
+    )
+
+
+def test_a_bad_second_seller_raises_an_orders_risks(spark):
+    orders = [
+        (f"{second}{number}", datetime(2023 + (number == 0), 5, 1), ["main", second], 2, 5 + 9 * (second == "bad"))
+        for second in ("good", "bad")
+        for number in range(100)
+    ]
+    orders = [(*order[:4], 5) if order[1] >= CUTOFF else order for order in orders]
+    source = shop_of(spark, orders)
+    for held_out in (risk.late_delivery(Shop(source), source["geolocation"]), risk.bad_review(Shop(source))):
+        risks = dict(held_out.drop("outcome").collect())
+        assert risks["bad0"] > 10 * risks["good0"]
+
+
+def test_overdue_open_orders_are_late_for_certain_and_waiting_at_the_seller_raises_the_risk(spark):
+    today = datetime(2024, 7, 1)
+    past = [(f"o{number}", datetime(2024, 1, 5), ["s"], number % 12, number % 12 + 4) for number in range(600)]
+    waiting = {"overdue": (11, 2), "stuck": (9, None), "on its way": (4, 1), "new": (1, None)}
+    still_open = [(name, today - timedelta(age), ["s"], sent, None) for name, (age, sent) in waiting.items()]
+    source = shop_of(spark, past + still_open)
+    risks = risk.late_delivery_of_open_orders(Shop(source), source["geolocation"])
+    scored = {row[0]: row[1:] for row in risks.collect()}
+    assert [scored[name][0] for name in waiting] == [-1, 1, 6, 9]
+    assert 1.0 == scored["overdue"][1] > scored["stuck"][1] > 0.8 > scored["new"][1] > scored["on its way"][1]
 
 
 @pytest.mark.parametrize("model", HELD_OUT_OUTCOMES)
