@@ -10,10 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.models import evaluation
 from marketlake.plans.batch import LAYERS, LayerFailedError, run_batch
 from marketlake.plans.bronze import stored_bronze
+from marketlake.plans.enrichment import build_enrichments
+from marketlake.plans.gold import refresh_gold
 from marketlake.plans.marts import MARTS
-from marketlake.plans.orders import ORDERS, merge_updates
+from marketlake.plans.orders import merge_updates
 from marketlake.quality.audits import show_tables
 from marketlake.quality.gate import gate_lines
 from marketlake.quality.reconciliation import reconcile_marts, require_balance
@@ -21,13 +24,16 @@ from marketlake.quality.scorecard import QualityError, require_quality, store_sc
 from marketlake.reports import AREAS, all_reports, reports_of
 from marketlake.session import build_session
 from marketlake.silver.shop import Shop
+from marketlake.silver.stored import ORDERS, orders_table
+from marketlake.sources import storage
 from marketlake.sources.catalog import SOURCE_TABLES
 from marketlake.sources.lake import IncompleteLayerError, Lake
 from marketlake.sources.tables import open_exports
 from marketlake.streaming.bronze import follow_delivery, start_bronze_load
 from marketlake.streaming.monthly import MONTHLY_REVENUE, MONTHLY_SATISFACTION, RunningReport
-from marketlake.streaming.orders import start_order_status, start_silver_orders
+from marketlake.streaming.orders import start_order_status, start_silver_orders, status_table
 from marketlake.streaming.runner import follow_export
+from marketlake.streaming.silver import start_silver_load
 
 ALL_ROWS = 1000
 
@@ -45,6 +51,7 @@ def _monthly(report: RunningReport) -> StartStream:
 
 STREAMS: dict[str, StartStream] = {
     "bronze": lambda lake, source, interval: start_bronze_load(follow_delivery(lake.spark, source), lake, interval),
+    "silver": lambda lake, _source, interval: start_silver_load(lake, interval),
     "silver-orders": lambda lake, source, interval: start_silver_orders(
         follow_export(lake.spark, source, ORDERS), lake, interval
     ),
@@ -70,7 +77,7 @@ def _lake(args: argparse.Namespace) -> Lake:
 
 
 def _run(args: argparse.Namespace) -> None:
-    written = run_batch(_session(args), args.raw, args.lake, args.start_at, args.marts)
+    written = run_batch(_session(args), args.raw, args.lake, args.start_at, args.marts, args.accept_incomplete)
     written.orderBy("layer", "dataset").show(ALL_ROWS, truncate=False)
 
 
@@ -79,6 +86,32 @@ def _merge_orders(args: argparse.Namespace) -> None:
     merge_updates(open_exports(lake.spark, args.exports)["order_updates"], lake)
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    totals = refresh_gold(open_exports(lake.spark, args.exports)["order_updates"], lake, args.marts)
+    totals.orderBy("mart", "dataset").show(ALL_ROWS, truncate=False)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    for table in (orders_table(lake), status_table(lake)):
+        if storage.exists(lake.spark, table.path):
+            table.compact()
+
+
+def _enrich(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    build_enrichments(stored_bronze(lake), Shop.from_silver(lake), lake).show(ALL_ROWS, truncate=False)
+
+
+def _evaluate(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    shop = Shop.from_silver(lake)
+    evaluation.evaluate_late_delivery(shop, stored_bronze(lake)["geolocation"], lake)
+    evaluation.evaluate_bad_review(shop, lake)
+    evaluation.evaluate_demand_forecast(shop, lake)
+
+
 def _check(args: argparse.Namespace) -> None:
     lake = _lake(args)
     verdicts = store_scorecard(stored_bronze(lake), lake)
@@ -136,10 +169,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--raw", help="the folder of CSV files; needed only for bronze")
     run.add_argument("--start-at", choices=LAYERS, default=LAYERS[0], help="keep the layers before this one")
     run.add_argument("--marts", choices=MARTS, nargs="+", default=list(MARTS), help="build only these marts")
+    run.add_argument("--accept-incomplete", action="store_true", help="store a data set without files as empty")
+
+    refresh = command("refresh", _refresh, "apply later order exports to silver and bring the marts up to date")
+    refresh.add_argument("--exports", required=True, help="the folder that holds order_updates.parquet")
+    refresh.add_argument("--marts", choices=MARTS, nargs="+", default=list(MARTS), help="refresh only these marts")
 
     merge = command("merge-orders", _merge_orders, "apply later order exports to the silver orders")
     merge.add_argument("--exports", required=True, help="the folder that holds order_updates.parquet")
 
+    command("compact", _compact, "fold merged order updates into the partitions of their tables")
+    command("enrich", _enrich, "store orders, lines, products and addresses with their flags, totals and coordinates")
+    command("evaluate", _evaluate, "test the models on held-out orders, and store how well they do")
     command("check", _check, "judge the bronze tables by all quality rules, and fail if any is broken")
     command("gate", _gate, "split the bronze order lines into accepted and quarantined ones")
 
@@ -148,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="the folder in which files arrive")
+    stream.add_argument("--source", help="the folder in which files arrive; the silver job follows bronze instead")
     stream.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
 
     report = command("report", _report, "compute one report", lake=False)
@@ -172,6 +213,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     if args.action is _run and args.start_at == LAYERS[0] and args.raw is None:
         parser.error("run needs --raw unless it starts at a later layer")
+    if args.action is _stream and args.job != "silver" and args.source is None:
+        parser.error(f"the {args.job} stream needs --source")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketlake").setLevel(logging.INFO)
     try:

@@ -28,10 +28,14 @@ def deliver(folder, records):
 
 def test_a_lake_is_built_checked_updated_and_followed(spark, lake, tmp_path, capsys):
     at_lake = ["--lake", lake.root]
-    assert main(["run", "--raw", deliver(tmp_path / "raw", RECORDS), "--marts", "logistique", *at_lake]) == 0
+    run = ["run", "--raw", deliver(tmp_path / "raw", RECORDS), "--marts", "logistique", *at_lake]
+    assert main(run) == 1
+    assert "no file for order_payments" in capsys.readouterr().err
+    assert main([*run, "--accept-incomplete"]) == 0
     assert "gold/logistique|freight_costs" in capsys.readouterr().out
     assert main(["check", *at_lake]) == 0
     assert main(["gate", *at_lake]) == 0
+    assert main(["enrich", *at_lake]) == 0
 
     delivered = {"order_id": "o1", "customer_id": "c1", "order_status": "delivered"}
     times = {"exported_at": datetime(2024, 5, 8), "order_purchase_timestamp": datetime(2024, 5, 2)}
@@ -41,6 +45,10 @@ def test_a_lake_is_built_checked_updated_and_followed(spark, lake, tmp_path, cap
     assert main(["stream", "monthly-revenue", "--source", str(tmp_path), *at_lake]) == 0
     assert rows_of(MONTHLY_REVENUE.read(lake)) == [("2024-05", 1, 10.5, 2.25, 12.75)]
 
+    assert main(["compact", *at_lake]) == 0
+    assert main(["refresh", "--exports", str(tmp_path), "--marts", "logistique", *at_lake]) == 0
+    assert rows_of(lake.gold("logistique").read("delivery_delays")) == [("o1", None)]
+
     assert main(["report", "monthly_revenue", lake.root, "--output", str(tmp_path / "revenue")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "revenue"))) == [("2024-05", 10.5, 2.25, 12.75)]
     assert main(["report", "audit_duplicate_rows", lake.root]) == 0
