@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.exact import percent
+from marketlake.functions.exact import cents, percent
 from marketlake.functions.geography import STATES, valid_state
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.operators.joins import lookup
+from marketlake.operators.ordered import VALUES_PER_BLOCK, with_totals_before
 from marketlake.operators.summaries import rank_by, total_of
 from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import category_baskets
+from marketlake.sources.scratch import materialize
 
 STATE = "customer_state"
 TOP_CATEGORIES = 5
 GAP_STANDARD_ERRORS = 3
-
-# A percentile sketch of this accuracy is off by at most one position in 5,000.
-SKETCH_ACCURACY = 5000
-SKETCHED_PERCENTILES = (50, 90, 99)
+PRICE_PERCENTILES = (50, 90, 99)
 
 
 def _seasonality(rows: DataFrame, volume: Column) -> DataFrame:
@@ -120,11 +119,24 @@ def leaders_per_state(weighted: DataFrame, states: int = 8, categories: int = 10
     return ranked.where(F.col("rang") <= categories).orderBy(STATE, "rang")
 
 
+def price_counts(shop: Shop) -> DataFrame:
+    """The ``count`` of lines of each known product and price, with its category. A bestseller is one row per price."""
+    counts = shop.lines.where(F.col("price").isNotNull()).groupBy("product_id", "price").count()
+    return lookup(counts, shop.products.select("product_id", "product_category_name"), "product_id", how="inner")
+
+
 def price_percentiles(shop: Shop) -> DataFrame:
-    """Priced lines and their estimated median, 90th and 99th percentile price by source category."""
-    lines = lookup(shop.lines.where(F.col("price").isNotNull()), shop.products, "product_id", how="inner")
-    sketch = F.percentile_approx("price", [pct / 100 for pct in SKETCHED_PERCENTILES], SKETCH_ACCURACY)
-    return lines.groupBy("product_category_name").agg(
-        F.count("*").alias("line_count"),
-        *(sketch[index].alias(f"p{pct}") for index, pct in enumerate(SKETCHED_PERCENTILES)),
-    )
+    """Priced lines and their median, 90th and 99th percentile price by source category, by nearest rank.
+
+    They are read from the counts of lines by price, so no line is ever shuffled or sorted.
+    """
+    category = "product_category_name"
+    prices = price_counts(shop).groupBy(category, "price").agg(F.sum("count").alias("count"))
+    prices = materialize(prices.withColumn("block", F.floor(cents("price") / VALUES_PER_BLOCK)), "price-counts")
+    placed = with_totals_before(prices, {"cheaper": "count"}, block="block", order="price", within=[category])
+    totals = prices.groupBy(category).agg(F.sum("count").alias("line_count"))
+
+    def percentile(pct: int) -> Column:
+        return F.max(F.when(F.col("cheaper") * 100 < F.col("line_count") * pct, F.col("price"))).alias(f"p{pct}")
+
+    return lookup(placed, totals, category).groupBy(category, "line_count").agg(*map(percentile, PRICE_PERCENTILES))

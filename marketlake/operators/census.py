@@ -15,19 +15,21 @@ from marketlake.operators.duplicates import COPIES, count_copies, fingerprint, n
 from marketlake.operators.frames import union_all, with_blank_rows
 
 
-def take_census(tables: Mapping[str, DataFrame]) -> DataFrame:
+def take_census(tables: Mapping[str, DataFrame], count_distinct: bool = True) -> DataFrame:
     """``row_count`` and ``distinct_rows`` by ``table_name`` and ``null_columns``, beside all the table's ``columns``.
 
-    Every table also gets a row of zeros, so that an empty one is reported too.
+    Every table also gets a row of zeros, so that an empty one is reported too. Without ``count_distinct``
+    there are no ``distinct_rows``, and only counts are shuffled.
     """
     marks = union_all(
         rows.select(F.lit(number).alias("table"), null_pattern(rows.columns).alias("nulls"), *fingerprint(rows.columns))
         for number, rows in enumerate(tables.values())
     )
+    counted = count_copies(marks) if count_distinct else marks.select("table", "nulls", F.lit(1).alias(COPIES))
     table = F.col("table")
     columns = F.lit([rows.columns for rows in tables.values()])[table]
-    return (
-        with_blank_rows(count_copies(marks), "table", range(len(tables)))
+    census = (
+        with_blank_rows(counted, "table", range(len(tables)))
         .groupBy("table", "nulls")
         .agg(F.zeroifnull(F.sum(COPIES)).alias("row_count"), F.count(COPIES).alias("distinct_rows"))
         .select(
@@ -38,6 +40,7 @@ def take_census(tables: Mapping[str, DataFrame]) -> DataFrame:
             "distinct_rows",
         )
     )
+    return census if count_distinct else census.drop("distinct_rows")
 
 
 def rows_where(condition: Column) -> Column:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.duplicates import COPIES, count_copies
 from marketlake.operators.frames import spread, union_all
 from marketlake.sources.scratch import materialize
 
@@ -98,6 +99,7 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str, c
     Adaptive execution cannot split the right side of a left join, nor foresee that a few thousand
     rows will multiply into billions, so the ``crowded_keys`` are salted. Such a key's largest child
     table is dealt out over several slices, and its parent and other children are copied to each.
+    Exact copies are dealt out as counts, and become rows again only after the join.
     """
     if crowded.isEmpty():
         return reduce(lambda joined, child: joined.join(child, key, "left"), children, parents)
@@ -108,21 +110,26 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str, c
         joined = joined.join(child, [key, "_slice"], "left")
 
     # A slice that was dealt no row must not pass for a parent without children.
-    marks = [f"_dealt_side_{side}" for side in range(len(sliced))]
-    is_real = F.col(marks[0]).isNull()
-    for side, mark in enumerate(marks[1:], start=1):
-        is_real |= F.col(mark) == side
-    return joined.where(is_real).drop("_slice", *marks)
+    shares = [f"_share_{side}" for side in range(len(sliced))]
+    copies = F.array_repeat(F.lit(0), F.coalesce(*shares).cast("int"))
+    return joined.withColumn("_slice", F.explode(copies)).drop("_slice", *shares)
 
 
 def _in_slices(rows: DataFrame, crowded: DataFrame, key: str, side: int) -> DataFrame:
-    # The partition number separates exact copies and, unlike a random salt, is the same on a retry.
-    salt = F.hash(*rows.columns, F.spark_partition_id())
-    salted = lookup(rows.withColumns({"_salt": salt, "_key_hash": F.xxhash64(key)}), crowded, "_key_hash")
-    own_slice = F.array(F.pmod("_salt", "_slices"))
-    every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-    return salted.select(
+    """The rows with a ``_slice``. Dealt rows, and parents that are not crowded, have their share of copies in it."""
+    salted = lookup(rows.withColumn("_key_hash", F.xxhash64(key)), crowded, "_key_hash")
+    share, slices = f"_share_{side}", F.col("_slices")
+    copied = salted.where(~F.col("_dealt_side").eqNullSafe(side)).select(
         *rows.columns,
-        F.col("_dealt_side").alias(f"_dealt_side_{side}"),
-        F.explode(F.when(F.col("_dealt_side") == side, own_slice).otherwise(every_slice)).alias("_slice"),
+        F.when(slices.isNull() & F.lit(side == 0), 1).alias(share),
+        F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1)).alias("_slice"),
     )
+    if crowded.where(F.col("_dealt_side") == side).isEmpty():
+        return copied
+    counted = count_copies(salted.where(F.col("_dealt_side") == side).select(*rows.columns, slices))
+    dealt = counted.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(COPIES, slices) - 1))).select(
+        *rows.columns,
+        F.ceil((F.col(COPIES) - F.col("_turn")) / slices).alias(share),
+        F.pmod(F.hash(*rows.columns) + F.col("_turn"), slices).cast("int").alias("_slice"),
+    )
+    return copied.unionByName(dealt)

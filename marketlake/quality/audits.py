@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from typing import TextIO
 
@@ -69,14 +69,14 @@ def with_null_verdicts(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"null_pct": percent(nulls, rows), "status": status})
 
 
-def completeness(bronze: Tables, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+def completeness(bronze: Tables) -> DataFrame:
     """Nulls in every column, judged against the limits. Only one row of counts per task is shuffled."""
-    return with_null_verdicts(for_each_table(tables, lambda table: null_counts(bronze[table])))
+    return with_null_verdicts(for_each_table(SOURCE_TABLES, lambda table: null_counts(bronze[table])))
 
 
-def source_census(bronze: Tables) -> DataFrame:
+def source_census(bronze: Tables, count_distinct: bool = True) -> DataFrame:
     """The census of the nine source tables."""
-    return take_census({table: bronze[table] for table in SOURCE_TABLES})
+    return take_census({table: bronze[table] for table in SOURCE_TABLES}, count_distinct)
 
 
 def repeated_rows(bronze: Tables) -> DataFrame:
@@ -87,7 +87,7 @@ def repeated_rows(bronze: Tables) -> DataFrame:
 def null_patterns(bronze: Tables) -> DataFrame:
     """Each set of columns that are null together, with its rows and their share of the table."""
     return (
-        source_census(bronze)
+        source_census(bronze, count_distinct=False)
         .withColumn("row_pct", percent("row_count", total_of("row_count", "table_name")))
         .where(F.size("null_columns") > 0)
         .select("table_name", F.array_join("null_columns", ",").alias("null_columns"), "row_count", "row_pct")

@@ -67,7 +67,7 @@ def key_uniqueness(bronze: Tables) -> DataFrame:
     return repeats.withColumn("status", verdict(F.col("surplus_rows") == 0))
 
 
-def code_rules(bronze: Tables) -> DataFrame:
+def code_checks() -> dict[str, list[Check]]:
     """Statuses, payment types, states and zips as written against what is accepted. A null is bad."""
 
     def listed(column: str, accepted: tuple[str, ...]) -> Check:
@@ -77,17 +77,21 @@ def code_rules(bronze: Tables) -> DataFrame:
         zip_code = f"{prefix}_zip_code_prefix"
         return [Check(zip_code, ~is_true(is_standard_zip(zip_code))), listed(f"{prefix}_state", STATES)]
 
-    checks = {
+    return {
         "shop_orders": [listed("order_status", ORDER_STATUSES)],
         "order_payments": [listed("payment_type", PAYMENT_TYPES)],
         "customers": address("customer"),
         "sellers": address("seller"),
         "geolocation": address("geolocation"),
     }
-    return with_verdicts(run_checks(bronze, checks)).withColumnRenamed("check_name", "column_name")
 
 
-def range_rules(bronze: Tables) -> DataFrame:
+def code_rules(bronze: Tables) -> DataFrame:
+    """The verdicts of the ``code_checks``."""
+    return with_verdicts(run_checks(bronze, code_checks())).withColumnRenamed("check_name", "column_name")
+
+
+def range_checks() -> dict[str, list[Check]]:
     """Amounts, weights, scores, coordinates and date order against their ranges, on the rows that have them."""
 
     def rule(name: str, is_bad: Column, min_valid_pct: float = TOLERANT) -> Check:
@@ -95,7 +99,7 @@ def range_rules(bronze: Tables) -> DataFrame:
 
     weight, score = F.col("product_weight_g"), F.col("review_score")
     is_bad_score = F.when(score.isNotNull(), ~is_true(read_score(score).between(*SCORE_RANGE)))
-    checks = {
+    return {
         "order_items": [rule("price", is_impossible_price()), rule("freight_value", is_impossible_freight())],
         "order_payments": [rule("payment_value", F.col("payment_value") <= 0)],
         "products": [rule("product_weight_g", (weight <= 0) | (weight >= WEIGHT_LIMIT_G))],
@@ -103,7 +107,11 @@ def range_rules(bronze: Tables) -> DataFrame:
         "geolocation": [rule("coordinates", _is_outside_country())],
         "shop_orders": [rule("purchase_before_delivery", F.col(PURCHASED_AT) >= F.col(DELIVERED_AT))],
     }
-    return with_verdicts(run_checks(bronze, checks)).withColumnRenamed("check_name", "rule_name")
+
+
+def range_rules(bronze: Tables) -> DataFrame:
+    """The verdicts of the ``range_checks``."""
+    return with_verdicts(run_checks(bronze, range_checks())).withColumnRenamed("check_name", "rule_name")
 
 
 def _is_outside_country() -> Column:

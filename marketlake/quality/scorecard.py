@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions import ColumnOrName
 from marketlake.functions.exact import percent
-from marketlake.operators.frames import union_all
+from marketlake.operators.frames import aggregate_into_rows, union_all
 from marketlake.quality import audits, rules
-from marketlake.quality.checks import verdict
+from marketlake.quality.checks import STRICT, Check, run_checks, verdict, with_verdicts
 from marketlake.silver.shop import Shop
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Tables
@@ -21,33 +23,61 @@ class QualityError(RuntimeError):
     """The tables break one or more quality rules."""
 
 
-def _section(dimension: str, report: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    names = ("dimension", "table_name", "rule_name", "n_rows", "n_bad", "status")
-    return report.select(F.lit(dimension), *columns, "status").toDF(*names)
-
-
-def _essential_completeness(bronze: Tables) -> DataFrame:
-    """The completeness of the columns that have a limit; the others are not read."""
-    limited = {
-        table: bronze[table].select(*(column for owner, column in audits.NULL_PCT_LIMITS if owner == table))
-        for table, _ in audits.NULL_PCT_LIMITS
-    }
-    return audits.completeness(limited, list(limited))
+def _row_checks(bronze: Tables) -> DataFrame:
+    """Completeness, codes and ranges, from one pass over each table. A check is named ``dimension.rule``."""
+    checks = defaultdict(list)
+    for (table, column), limit in audits.NULL_PCT_LIMITS.items():
+        checks[table].append(Check(f"completeness.{column}", F.isnull(column), min_valid_pct=100 - limit))
+    for dimension, by_table in (("validity", rules.code_checks()), ("range", rules.range_checks())):
+        for table, own in by_table.items():
+            checks[table] += [replace(check, name=f"{dimension}.{check.name}") for check in own]
+    return run_checks(bronze, checks)
+
+
+def _key_checks(bronze: Tables) -> DataFrame:
+    """Uniqueness and integrity in the same form, from one count of every key's rows in every table."""
+    keys = defaultdict(set)
+    for table, key in [*rules.UNIQUE_KEYS, *((end, key) for *ends, key, _ in rules.FOREIGN_KEYS for end in ends)]:
+        keys[table].add(key)
+    uses = union_all(
+        bronze[table].unpivot([], sorted(columns), "key", "value").withColumn("table", F.lit(table))
+        for table, columns in keys.items()
+    )
+    counts = uses.groupBy("key", "value").agg(*(F.count_if(F.col("table") == table).alias(table) for table in keys))
+
+    def check(table: str, name: str, counted: Column, bad_rows: Column, min_valid_pct: float) -> dict[str, Column]:
+        return {
+            "table_name": F.lit(table),
+            "check_name": F.lit(name),
+            "n_rows": F.zeroifnull(F.sum(F.when(counted, F.col(table)))),
+            "n_bad": F.zeroifnull(F.sum(F.when(counted, bad_rows))),
+            "min_valid_pct": F.lit(min_valid_pct),
+        }
+
+    results = []
+    for table, key in rules.UNIQUE_KEYS:
+        is_used = (F.col("key") == key) & F.isnotnull("value") & (F.col(table) > 0)
+        results.append(check(table, f"uniqueness.{key}", is_used, F.col(table) - 1, STRICT))
+    for child, parent, key, min_valid_pct in rules.FOREIGN_KEYS:
+        orphans = F.when(F.isnull("value") | (F.col(parent) == 0), F.col(child))
+        results.append(check(child, f"integrity.{parent}", F.col("key") == key, orphans, min_valid_pct))
+    return aggregate_into_rows(counts, results)
 
 
 def scorecard(bronze: Tables) -> DataFrame:
     """One row per rule: its ``dimension``, table and name, the rows checked and found bad, and its ``status``."""
-    nulls, orphans = _essential_completeness(bronze), rules.referential_integrity(bronze)
-    anomalies = rules.anomaly_rates(Shop(bronze)).withColumn("status", verdict(~F.col("alert")))
-    sections = [
-        _section("completeness", nulls, "table_name", "column_name", "row_count", "null_count"),
-        _section("uniqueness", rules.key_uniqueness(bronze), "table_name", "key_column", "n_rows", "surplus_rows"),
-        _section("validity", rules.code_rules(bronze), "table_name", "column_name", "n_rows", "n_bad"),
-        _section("range", rules.range_rules(bronze), "table_name", "rule_name", "n_rows", "n_bad"),
-        _section("integrity", orphans, "child_table", "parent_table", "n_rows", "n_bad"),
-        _section("anomaly", anomalies, "table_name", "anomaly", "n_rows", "n_flagged"),
-    ]
-    return union_all(sections).withColumn("pct_valid", percent(F.col("n_rows") - F.col("n_bad"), "n_rows"))
+    checked = with_verdicts(_row_checks(bronze).unionByName(_key_checks(bronze))).select(
+        F.substring_index("check_name", ".", 1).alias("dimension"),
+        "table_name",
+        F.substring_index("check_name", ".", -1).alias("rule_name"),
+        "n_rows",
+        "n_bad",
+        "status",
+    )
+    anomalies = rules.anomaly_rates(Shop(bronze)).select(
+        F.lit("anomaly"), "table_name", "anomaly", "n_rows", "n_flagged", verdict(~F.col("alert"))
+    )
+    return checked.union(anomalies).withColumn("pct_valid", percent(F.col("n_rows") - F.col("n_bad"), "n_rows"))
 
 
 def store_scorecard(bronze: Tables, lake: Lake) -> DataFrame:

@@ -1,15 +1,17 @@
 """The properties that only matter on large tables: what is read, what is shuffled, and how hot keys spread."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.accounting.queries import monthly_revenue, payment_reconciliation
-from marketlake.marketing import facts, sales
+from marketlake.marketing import categories, facts, sales
 from marketlake.operators.duplicates import count_copies, restore_copies
 from marketlake.operators.joins import crowded_keys, join_children, lookup, lookup_measured
 from marketlake.operators.ordered import top_per_key
+from marketlake.quality.queries import audit_null_patterns, quality_scorecard
 from marketlake.silver.shop import Shop
 from marketlake.sources.scratch import materialize
 from tests.support import MANY_PARTITIONS, physical_plan, rows_of, session_settings, tables
@@ -88,6 +90,37 @@ def test_children_that_are_few_but_multiply_are_spread_even_if_broadcast(spark):
         assert largest_task_share(joined.withColumn("text", F.col("a") + F.col("b"))) < 0.15
 
 
+def test_exact_copies_that_one_task_reads_are_spread_over_tasks(spark, skewed):
+    copies = skewed.withColumn("text", F.col("key")).coalesce(1)
+    joined = join_children(copies.select("key").distinct(), [copies], "key", crowded_keys([copies], "key", 500))
+    assert largest_task_share(joined) < 0.1
+    assert rows_of(joined) == rows_of(copies)
+
+
+def test_a_bestseller_at_one_price_reaches_the_join_as_one_row(spark):
+    lines = [("hit", 5.0)] * 1000 + [("other", float(price)) for price in range(1, 1001)]
+    shop = Shop(
+        tables(
+            spark,
+            order_items=[{"order_id": "o", "product_id": product, "price": price} for product, price in lines],
+            products=[{"product_id": product, "product_category_name": "redes"} for product in ("hit", "other")],
+        )
+    )
+    assert rows_of(categories.price_counts(shop).where("product_id = 'hit'")) == [("hit", 5.0, 1000, "redes")]
+    assert rows_of(categories.price_percentiles(shop)) == [("redes", 2000, 5.0, 800.0, 980.0)]
+
+
+def test_null_patterns_shuffle_only_their_counts(spark, sample_folder):
+    assert "xxhash64" not in physical_plan(audit_null_patterns(spark, sample_folder))
+
+
+def test_the_scorecard_scans_a_table_once_for_its_rows_and_once_for_its_keys(spark, sample_folder):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = Counter(re.findall(r"/(\w+)\.parquet", physical_plan(quality_scorecard(spark, sample_folder))))
+    also_read_for_anomalies = ("shop_orders", "order_reviews", "products")
+    assert len(scans) == 9 and all(count <= 2 + (table in also_read_for_anomalies) for table, count in scans.items())
+
+
 @pytest.mark.parametrize("merges_partitions", ["false", "true"])
 def test_the_copies_of_a_row_are_restored_by_many_tasks(spark, skewed, merges_partitions):
     counted = count_copies(skewed.withColumn("text", F.col("key")))
