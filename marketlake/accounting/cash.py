@@ -11,14 +11,12 @@ from marketlake.functions.orders import PURCHASED_AT, is_standing
 from marketlake.operators.joins import lookup
 from marketlake.silver.shop import Shop
 
-LONGEST_PLAN_MONTHS = 24
 
-
-def _plans(shop: Shop, longest_plan: int) -> DataFrame:
+def _plans(shop: Shop) -> DataFrame:
     """By month of purchase and number of ``installments``: the cents ``sold``, and those of ``each`` installment."""
     orders = shop.table("shop_orders", is_standing() & F.col(PURCHASED_AT).isNotNull())
     payments = shop.payments.where(F.col("payment_value").isNotNull())
-    installments = F.least(F.greatest("payment_installments", F.lit(1)), F.lit(longest_plan))
+    installments = F.greatest("payment_installments", F.lit(1))
     value = cents("payment_value")
     return (
         lookup(payments, orders, "order_id", how="inner")
@@ -28,18 +26,17 @@ def _plans(shop: Shop, longest_plan: int) -> DataFrame:
     )
 
 
-def installment_schedule(shop: Shop, longest_plan: int = LONGEST_PLAN_MONTHS) -> DataFrame:
+def installment_schedule(shop: Shop) -> DataFrame:
     """For each month: the payments agreed, the installments that fall due, and what is still owed at its end.
 
     It covers dated orders that are neither cancelled nor unavailable. The first installment falls in
-    the month of purchase and takes the odd cents. A payment without installments is due at once, and
-    one with more than ``longest_plan`` is spread over that many months. Plans are summed before they
-    are unfolded into months, so no payment is ever multiplied.
+    the month of purchase and takes the odd cents. A payment without installments is due at once.
+    Plans are summed before they are unfolded into months, so no payment is ever multiplied.
     """
     number, sold, each = F.col("number"), F.col("sold"), F.col("each")
     due = F.when(number == 0, sold - each * (F.col("installments") - 1)).otherwise(each)
     months = (
-        _plans(shop, longest_plan)
+        _plans(shop)
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("installments") - 1)))
         .groupBy(F.add_months("bought_in", number).alias("due_in"))
         .agg(F.sum(F.when(number == 0, sold).otherwise(0)).alias("sold"), F.sum(due).alias("due"))

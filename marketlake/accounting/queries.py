@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.accounting import bridge, cash, payments, revenue, tax
+from marketlake.accounting import bridge, cash, losses, payments, revenue, tax
 from marketlake.silver.shop import Shop
 from marketlake.sources.tables import open_exports
 
@@ -55,7 +55,8 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Products in classes A, B and C by their part in recognised revenue, to decide which must never run out."""
-    return revenue.product_classes(revenue.recognised_lines(Shop.open(spark, folder)))
+    shop = Shop.open(spark, folder)
+    return revenue.product_classes(revenue.recognised_lines(shop), shop.products)
 
 
 def vat_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +64,16 @@ def vat_report(spark: SparkSession, folder: str) -> DataFrame:
     return tax.vat_by_route(Shop.open(spark, folder))
 
 
+def vat_by_rates_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """The value-added tax at the rates that held on each day of purchase, and the sales for which none is on file."""
+    return tax.vat_by_rates_in_force(Shop.open(spark, folder), open_exports(spark, folder)["tax_rates"])
+
+
+def order_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's share of canceled and unavailable orders, where they were lost, and the money paid for them."""
+    return losses.lost_orders_by_month(Shop.open(spark, folder))
+
+
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Value, number, mean and share of payments for each payment type."""
     return payments.by_type(Shop.open(spark, folder))

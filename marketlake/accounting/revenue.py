@@ -126,19 +126,22 @@ def seller_ranking(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     return with_global_rank(report, "rang", F.desc_nulls_last("ca_genere"), F.asc("seller_id"))
 
 
-def product_classes(lines: DataFrame) -> DataFrame:
-    """Every product with positive revenue, ranked by it, with the cumulative share and its ABC class.
+def product_classes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every product of the catalogue or of the lines, ranked by revenue, with the cumulative share and its ABC class.
 
-    The product that crosses a cut still belongs to the better class.
+    The product that crosses a cut still belongs to the better class. Products that earned nothing, or
+    less than nothing, add nothing to the shares and are class C.
     """
-    sales = line_totals(lines, "product_id").select("product_id", "price_cents")
-    products = materialize(sales.where(F.col("price_cents") > 0), "product-revenue")
-    total = products.agg(F.sum("price_cents")).scalar()
-    values = {"better": F.lit(1), "before": "price_cents"}
-    return with_global_totals_before(products, values, F.desc("price_cents"), F.asc("product_id")).select(
+    sales = line_totals(lines, "product_id").join(catalogue.select("product_id"), "product_id", "full")
+    products = materialize(sales.select("product_id", F.zeroifnull("price_cents").alias("cents")), "product-revenue")
+    earned = F.greatest("cents", F.lit(0))
+    total = products.agg(F.sum(earned)).scalar()
+    abc_class = F.when(earned > 0, band(F.try_divide(F.col("before") * 100.0, total), ABC_CUTS_PCT, ABC_CLASSES))
+    values = {"better": F.lit(1), "before": earned}
+    return with_global_totals_before(products, values, F.desc("cents"), F.asc("product_id")).select(
         "product_id",
         (F.col("better") + 1).alias("rang"),
-        amount("price_cents").alias("revenue"),
-        percent(F.col("before") + F.col("price_cents"), total).alias("cumulative_share_pct"),
-        band(F.col("before") * 100.0 / total, ABC_CUTS_PCT, ABC_CLASSES).alias("abc_class"),
+        amount("cents").alias("revenue"),
+        percent(F.col("before") + earned, total).alias("cumulative_share_pct"),
+        abc_class.otherwise(ABC_CLASSES[-1]).alias("abc_class"),
     )

@@ -2,7 +2,7 @@ WITH plans AS (
     SELECT
         date_trunc('month', order_purchase_timestamp) AS bought_in,
         (100 * payment_value)::BIGINT AS cents,
-        least(greatest(coalesce(payment_installments, 1), 1), 24) AS n
+        greatest(coalesce(payment_installments, 1), 1) AS n
     FROM exact_payments
     JOIN silver_orders USING (order_id)
     WHERE order_status NOT IN ('canceled', 'unavailable') AND bought_in IS NOT NULL AND cents IS NOT NULL

@@ -18,10 +18,12 @@ from marketlake.functions.dates import month_label
 from marketlake.functions.exact import amount, nearest_quotient, wide
 from marketlake.functions.geography import valid_state
 from marketlake.functions.orders import PURCHASED_AT
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import lookup, lookup_measured
 from marketlake.silver.shop import Shop
 from marketlake.silver.totals import line_totals
 
+ROUTE = ("seller_state", "customer_state")
+
 # The South and the Southeast without Espírito Santo. Sales from here to any other state bear the reduced rate.
 REDUCED_RATE_ORIGINS = ("MG", "PR", "RJ", "RS", "SC", "SP")
 
@@ -57,31 +59,52 @@ def vat_by_route(shop: Shop, rates: TaxRates = STANDARD_RATES) -> DataFrame:
     Sales without two valid states are ``undetermined``: their tax is provided for but not assigned
     to a state. So ``gross_amount`` always adds up to recognised prices and freight.
     """
+    origin, destination = map(F.col, ROUTE)
+    sales = line_totals(_routed_lines(shop), "month", *ROUTE)
+    return _taxed(sales, rates.total_rate(destination), rates.origin_rate(origin, destination))
+
+
+def vat_by_rates_in_force(shop: Shop, rate_history: DataFrame) -> DataFrame:
+    """``vat_by_route`` at the rates of a history, with a row for each ``rate_id`` that applied in a month.
+
+    A rate holds from its ``valid_from`` until the route's next one, and of rates with one start the last
+    entered wins. Sales without a route, a purchase time or a rate by then keep their row, with no tax.
+    A route's few rates travel as one list, so a line picks its own without a range join or being multiplied.
+    """
+    rate = F.struct("valid_from", "rate_id", "rate_bp", "seller_state_bp")
+    histories = rate_history.groupBy(*ROUTE).agg(F.collect_list(rate).alias("history"))
+    in_force = F.array_max(F.filter("history", lambda entry: entry["valid_from"] <= F.col(PURCHASED_AT)))
+    lines = lookup_measured(_routed_lines(shop), histories, *ROUTE).withColumn("rate", in_force)
+    sales = line_totals(lines, "month", *ROUTE, "rate")
+    return _taxed(sales, F.col("rate.rate_bp"), F.col("rate.seller_state_bp"), "rate.rate_id")
+
+
+def _routed_lines(shop: Shop) -> DataFrame:
     orders = shop.with_customer(shop.delivered_orders).select(
-        "order_id", month_label(PURCHASED_AT).alias("month"), valid_state("customer_state").alias("customer_state")
+        "order_id",
+        PURCHASED_AT,
+        month_label(PURCHASED_AT).alias("month"),
+        valid_state("customer_state").alias("customer_state"),
     )
     sellers = shop.sellers.select("seller_id", valid_state("seller_state").alias("seller_state"))
-    lines = lookup(lookup(shop.lines, sellers, "seller_id"), orders, "order_id", how="inner")
+    return lookup(lookup(shop.lines, sellers, "seller_id"), orders, "order_id", how="inner")
 
-    origin, destination = F.col("seller_state"), F.col("customer_state")
+
+def _taxed(sales: DataFrame, total_rate: Column, origin_rate: Column, *further_columns: str) -> DataFrame:
+    origin, destination = map(F.col, ROUTE)
     gross = F.zeroifnull("price_cents") + F.col("freight_cents")
-    taxed = line_totals(lines, "month", "seller_state", "customer_state").withColumns(
-        {
-            "vat_cents": nearest_quotient(wide(gross) * rates.total_rate(destination), F.lit(10_000)),
-            "origin_cents": nearest_quotient(wide(gross) * rates.origin_rate(origin, destination), F.lit(10_000)),
-        }
-    )
+    vat, origin_vat = (nearest_quotient(wide(gross) * rate, F.lit(10_000)) for rate in (total_rate, origin_rate))
     operation = F.when(origin == destination, "intrastate").when(origin != destination, "interstate")
-    return taxed.select(
+    return sales.withColumns({"vat_cents": vat, "origin_cents": origin_vat}).select(
         "month",
-        "seller_state",
-        "customer_state",
+        *ROUTE,
         operation.otherwise("undetermined").alias("operation"),
         "line_count",
         amount(gross).alias("gross_amount"),
-        (rates.total_rate(destination) / 100).alias("vat_rate_pct"),
+        (total_rate / 100).alias("vat_rate_pct"),
         amount("vat_cents").alias("vat_amount"),
         amount("origin_cents").alias("vat_origin_state"),
         amount(F.col("vat_cents") - F.col("origin_cents")).alias("vat_destination_state"),
         amount(gross - F.col("vat_cents")).alias("net_amount"),
+        *further_columns,
     )

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.exact import percent, ratio
 from marketlake.functions.geography import valid_state
+from marketlake.functions.labels import is_true
 from marketlake.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SHIPPED_AT, is_delivered, is_in_transit
 from marketlake.operators.summaries import total_of
 from marketlake.silver.shop import Shop
 
 SERVICE_LEVEL_PCT = 95
 
-# What happens to an order, with the timestamp that records it.
-MILESTONES = {"placed": PURCHASED_AT, "dispatched": SHIPPED_AT, "delivered": DELIVERED_AT}
-
 
 def promises(shop: Shop, service_level_pct: int = SERVICE_LEVEL_PCT) -> DataFrame:
     """For each valid customer state: the days promised and needed, and the shortest promise that is safe.
@@ -45,22 +43,39 @@ def promises(shop: Shop, service_level_pct: int = SERVICE_LEVEL_PCT) -> DataFram
 
 
 def daily_backlog(shop: Shop) -> DataFrame:
-    """For each day on which orders were placed, dispatched or delivered: how many, and what was open at its end.
+    """For every day from the first purchase to the last milestone: what happened, and what was open at its end.
 
-    It covers delivered orders and those in transit, if their milestones so far are recorded and in order.
+    Every order is ``placed`` once, on a null day if it has no purchase time. It is ``untraced``, and stays
+    out of the backlog, if it was lost or its milestones are missing or out of order for its status.
     The backlog is a running sum of daily changes, so no order is joined to the days that it spans.
     """
-    placed, dispatched, delivered = map(F.col, MILESTONES.values())
+    placed, dispatched, delivered = map(F.col, (PURCHASED_AT, SHIPPED_AT, DELIVERED_AT))
     has_arrived = is_delivered() & dispatched.between(placed, delivered)
     is_open = is_in_transit() & delivered.isNull() & (F.coalesce(dispatched, placed) >= placed)
-    so_far = {name: F.sum(name).over(Window.orderBy("day")) for name in MILESTONES}
-    return (
-        shop.table("shop_orders", has_arrived | is_open)
-        .select(*(F.col(column).cast("date").alias(name) for name, column in MILESTONES.items()))
-        .unpivot([], list(MILESTONES), "milestone", "day")
-        .where(F.col("day").isNotNull())
+    is_traced = is_true(has_arrived | is_open)
+    events = {
+        "placed": (placed, F.lit(True)),
+        "untraced": (placed, ~is_traced),
+        "dispatched": (dispatched, is_traced & dispatched.isNotNull()),
+        "delivered": (delivered, is_traced & delivered.isNotNull()),
+    }
+    entries = (
+        F.when(happened, F.struct(F.lit(name).alias("event"), time.cast("date").alias("day")))
+        for name, (time, happened) in events.items()
+    )
+    eventful_days = (
+        shop.orders.select(F.inline(F.array_compact(F.array(*entries))))
         .groupBy("day")
-        .agg(*(F.count_if(F.col("milestone") == name).alias(name) for name in MILESTONES))
-        .withColumn("awaiting_dispatch", so_far["placed"] - so_far["dispatched"])
-        .withColumn("with_carrier", so_far["dispatched"] - so_far["delivered"])
+        .agg(*(F.count_if(F.col("event") == name).alias(name) for name in events))
+    )
+    in_order = Window.orderBy("day")
+    so_far = {name: F.sum(name).over(in_order) for name in events}
+    until_next = F.sequence("day", F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day"))
+    backlog = {
+        "awaiting_dispatch": so_far["placed"] - so_far["untraced"] - so_far["dispatched"],
+        "with_carrier": so_far["dispatched"] - so_far["delivered"],
+    }
+    days = eventful_days.withColumns({"days": until_next, **backlog}).drop("day")
+    return days.select("*", F.posexplode_outer("days").alias("days_later", "day")).select(
+        "day", *(F.when(F.col("days_later") > 0, 0).otherwise(F.col(name)).alias(name) for name in events), *backlog
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.exact import amount, percent, ratio, wide
 from marketlake.functions.geography import valid_state
+from marketlake.functions.orders import is_standing
 from marketlake.marketing import facts
 from marketlake.marketing.customers import PERSON, person_totals
 from marketlake.operators.frames import sum_by
@@ -21,12 +22,13 @@ REACTIVATION_DAYS = 30
 
 
 def audiences(shop: Shop, today: date | None = None) -> DataFrame:
-    """The ``audience`` of every person with a delivered order.
+    """The ``audience`` of every person with an order that was not lost, whether or not it has arrived yet.
 
-    It is ``vip`` from five orders and ``loyalty_offer`` from two. Who bought once is a ``newcomer``
-    for thirty days and then due for ``reactivation``. ``today`` defaults to the day of the last purchase.
+    It is ``vip`` from five such orders and ``loyalty_offer`` from two. Who ordered once is a ``newcomer``
+    for thirty days and then due for ``reactivation``; without a purchase time they are ``undated``.
+    ``today`` defaults to the day of the last purchase.
     """
-    persons = person_totals(shop)
+    persons = person_totals(shop, shop.table("shop_orders", is_standing()))
     if today is None:
         persons = materialize(persons, "persons")
     idle_days = F.datediff(F.lit(today) if today else persons.agg(F.max("last_purchase")).scalar(), "last_purchase")
@@ -34,10 +36,11 @@ def audiences(shop: Shop, today: date | None = None) -> DataFrame:
         F.when(F.col("order_count") >= VIP_ORDERS, "vip")
         .when(F.col("order_count") > 1, "loyalty_offer")
         .when(F.col("days_since_purchase") < REACTIVATION_DAYS, "newcomer")
-        .otherwise("reactivation")
+        .when(F.col("days_since_purchase").isNotNull(), "reactivation")
+        .otherwise("undated")
     )
     return persons.select(
-        PERSON, "order_count", amount("price_cents").alias("revenue_total"), idle_days.alias("days_since_purchase")
+        PERSON, "order_count", amount("price_cents").alias("ordered_total"), idle_days.alias("days_since_purchase")
     ).withColumn("audience", audience)
 
 

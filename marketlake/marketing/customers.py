@@ -85,18 +85,18 @@ def acquisition(purchases: DataFrame) -> DataFrame:
     )
 
 
-def person_totals(shop: Shop) -> DataFrame:
-    """Per person: delivered orders, their prices in cents, and the first and last purchase time."""
+def person_totals(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """Per person: the delivered or else the given orders, their prices in cents, and the first and last purchase."""
     totals = [
         F.sum("order_count").alias("order_count"),
         F.zeroifnull(F.sum("price_cents")).alias("price_cents"),
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
     ]
-    orders = facts.order_sales(shop).withColumns(
+    sales = facts.order_sales(shop, orders).withColumns(
         {"order_count": F.lit(1), "first_purchase": F.col(PURCHASED_AT), "last_purchase": F.col(PURCHASED_AT)}
     )
-    return _by_person(shop.per_customer(orders, *totals)).agg(*totals)
+    return _by_person(shop.per_customer(sales, *totals)).agg(*totals)
 
 
 def value_per_person(shop: Shop) -> DataFrame:
@@ -129,16 +129,31 @@ def cohorts(shop: Shop) -> DataFrame:
 def cohort_activity(shop: Shop) -> DataFrame:
     """By month of first purchase and months since: the persons who bought, and their share of the cohort.
 
+    Every cohort has a row for each month up to the last one with a purchase, also if nobody bought in it.
     A person is reduced to the set of months in which they bought, which the calendar keeps short.
     """
     orders = shop.with_customer(shop.delivered_orders.dropna(subset=[PURCHASED_AT]))
     months_since = F.months_between("month", "first_month").cast("int").alias("months_since")
-    cohort_size = total_of(F.when(F.col("months_since") == 0, F.col("active_customers")), "mois_acquisition")
-    return (
+    buyers_by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    by_cohort = (
         _by_person(orders)
         .agg(F.collect_set(month_start(PURCHASED_AT)).alias("months"))
         .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
-        .groupBy(month_label("first_month").alias("mois_acquisition"), months_since)
-        .agg(F.count("*").alias("active_customers"))
-        .withColumn("active_pct", percent("active_customers", cohort_size))
+        .groupBy("first_month", "month")
+        .count()
+        .groupBy("first_month")
+        .agg(buyers_by_month.alias("buyers"), F.max("month").alias("last"))
+    )
+    last_month = F.max("last").over(Window.partitionBy())
+    every_month = F.sequence("first_month", last_month, F.make_ym_interval(months=F.lit(1)))
+    active, cohort_size = (F.zeroifnull(F.col("buyers")[F.col(month)]) for month in ("month", "first_month"))
+    return (
+        by_cohort.withColumn("months", every_month)
+        .withColumn("month", F.explode("months"))
+        .select(
+            month_label("first_month").alias("mois_acquisition"),
+            months_since,
+            active.alias("active_customers"),
+            percent(active, cohort_size).alias("active_pct"),
+        )
     )

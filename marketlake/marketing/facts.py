@@ -46,9 +46,10 @@ def wide_table(shop: Shop) -> DataFrame:
     return join_children(orders, [lines, payments, reviews], "order_id", crowded)
 
 
-def order_sales(shop: Shop) -> DataFrame:
-    """One row per delivered order with its line totals, which are null if it has no lines."""
-    return shop.delivered_orders.join(line_totals(shop.lines, "order_id"), "order_id", "left")
+def order_sales(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """The delivered or else the given orders with their line totals, which are null for one without lines."""
+    orders = shop.delivered_orders if orders is None else orders
+    return orders.join(line_totals(shop.lines, "order_id"), "order_id", "left")
 
 
 def category_sales(shop: Shop, lines: DataFrame | None = None) -> DataFrame:
@@ -122,9 +123,10 @@ def shared_facts(shop: Shop) -> SharedFacts:
         F.collect_list(F.struct(CATEGORY, *_LINE_TOTALS)).alias("by_category"),
         *(F.sum(name).alias(name) for name in _LINE_TOTALS),
     )
-    delivered = _with_payments_and_reviews(shop.delivered_orders, shop).withColumn("is_delivered", F.lit(True))
+    addressed = shop.with_customer(shop.delivered_orders)
+    delivered = _with_payments_and_reviews(addressed, shop).withColumn("is_delivered", F.lit(True))
     # Baskets count whatever their order's status, so those without a delivered order stay.
-    joined = shop.with_customer(delivered.join(baskets, "order_id", "full"))
+    joined = delivered.join(baskets, "order_id", "full")
     stored = materialize(joined.select("is_delivered", "by_category", *_LINE_TOTALS, *_ORDER_FACTS), "order-facts")
 
     orders = stored.where("is_delivered")

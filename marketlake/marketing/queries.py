@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.marketing import campaigns, categories, customers, facts, kpi, sales, satisfaction
+from marketlake.marketing import campaigns, categories, channels, customers, diagnosis, facts, kpi, sales, satisfaction
 from marketlake.silver.shop import Shop
+from marketlake.sources.tables import open_exports
 
 
 def marketing_fact_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,7 @@ def top_categories_per_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's median price and outlier cuts, estimated from small sketches instead of a sort."""
+    """Each category's median price and outlier cuts, read from counts by price instead of a sort of all lines."""
     return categories.price_percentiles(Shop.open(spark, folder))
 
 
@@ -183,3 +184,25 @@ def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
 def state_market_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The states to grow, to repair and to advertise in, by their volume and their satisfaction."""
     return campaigns.state_positions(Shop.open(spark, folder))
+
+
+def channel_acquisition_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Acquisition cost, lifetime value and return on spend of each channel and month, to steer the budget."""
+    feeds = open_exports(spark, folder)
+    return channels.acquisition_value(Shop.open(spark, folder), feeds["customer_channels"], feeds["marketing_spend"])
+
+
+def satisfaction_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """The score band of each state and month, and whether a monthly drop came with shrinking or growing volume."""
+    shop = Shop.open(spark, folder)
+    return diagnosis.satisfaction_trends(sales.by_state_and_by_month(shop.with_customer(facts.weighted_orders(shop))))
+
+
+def category_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories by demand and rating, to tell top performers from those that sell well but disappoint."""
+    return diagnosis.category_positions(top_categories(spark, folder))
+
+
+def review_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that mark each category's bad reviews, to learn from the comments why its scores are low."""
+    return diagnosis.complaint_words(Shop.open(spark, folder))

@@ -15,12 +15,16 @@ from marketlake.silver.enrichment import with_price_flags
 from marketlake.silver.shop import CATEGORY, Shop
 
 
-def _weighted_by(weighted: DataFrame, key: ColumnOrName) -> DataFrame:
-    return weighted.groupBy(key).agg(
+def _weighted_measures() -> list[Column]:
+    return [
         F.sum("wide_rows").alias("nombre_commandes"),
         amount(F.sum("wide_price_cents")).alias("chiffre_affaires"),
         ratio(F.sum("wide_score_sum"), F.sum("wide_scored")).alias("note_moyenne"),
-    )
+    ]
+
+
+def _weighted_by(weighted: DataFrame, key: ColumnOrName) -> DataFrame:
+    return weighted.groupBy(key).agg(*_weighted_measures())
 
 
 def _safe_measures() -> list[Column]:
@@ -50,6 +54,15 @@ def by_month(weighted: DataFrame) -> DataFrame:
     return _weighted_by(weighted, month_label(PURCHASED_AT).alias("mois")).orderBy("mois")
 
 
+def by_state_and_by_month(weighted: DataFrame) -> DataFrame:
+    """The totals of ``by_state`` and of ``by_month`` as two ``level``s of one aggregation."""
+    keys = ("customer_state", "mois")
+    level = F.when(F.grouping("mois") == 1, "state").otherwise("month").alias("level")
+    groups = weighted.withColumn("mois", month_label(PURCHASED_AT)).groupingSets([[key] for key in keys], *keys)
+    totals = groups.agg(*_weighted_measures(), level)
+    return totals.select("level", *totals.columns[:-1])
+
+
 def by_category_safe(reviewed_categories: DataFrame) -> DataFrame:
     """Revenue, distinct orders and mean order score of each translated category."""
     return reviewed_categories.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(*_safe_measures())

@@ -1,7 +1,6 @@
 SELECT
     customer_unique_id,
     strftime(min(order_purchase_timestamp), '%Y-%m') AS mois_acquisition,
-    max(order_purchase_timestamp) AS last_purchase,
     count(*) AS order_count,
     sum(order_revenue) AS revenue
 FROM order_facts
