@@ -2,8 +2,8 @@
 
 A merge appends the rows that win to a log of changes inside the table's folder, and rewrites nothing.
 ``KeyedTable.read`` lets the latest change of a key stand for its stored row. Compaction, a job of its
-own, folds the log into the partitions, after which any Parquet reader sees the current rows too.
-One job may write to a table at a time.
+own, folds the log into the partitions and starts a new one, after which any Parquet reader sees the
+current rows too. Earlier logs stay as the history of changes. One job may write to a table at a time.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class KeyedTable:
         if not storage.exists(self.spark, self.path):
             storage.mark_complete(self.spark, self.path)
         if storage.has_unfinished_work(self.spark, self.path):
-            self._apply_journal()
+            self._apply_journal(max(self._journals()))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys and replace older versions.
@@ -78,7 +78,7 @@ class KeyedTable:
             writer.mode("append").parquet(self.path)
 
     def compact(self) -> None:
-        """Rewrite the partitions that have changes in the log, and empty the log.
+        """Rewrite the partitions that have changes in the log, and start a new log.
 
         Their new contents first go to a journal and are then copied into place. A compaction that stops
         before the copy has changed nothing; one that stops during it is completed by the next writing job.
@@ -90,22 +90,20 @@ class KeyedTable:
         places = stored.select(self.key, F.col(self.partition).alias("_held_in"))
         first_place = F.coalesce("_held_in", self.partition)
         filed = changes.join(places, self.key, "left").withColumn(self.partition, first_place).drop("_held_in")
-        with scratch_scope(self.spark):
+        attempt = f"{len(self._journals()):06}"
+        journal_folder = storage.temporary_folder(self.spark, f"{self.path}/_journal", attempt, keep_on_failure=True)
+        with scratch_scope(self.spark), journal_folder as journal:
             filed = materialize(filed, "changes")
             neighbours = stored.where(F.col(self.partition).isin(self._partitions_of(filed)))
             rewritten = neighbours.join(filed, self.key, "left_anti").unionByName(filed)
-            rewritten.hint("rebalance", self.partition).write.mode("overwrite").parquet(self._journal)
-        self._apply_journal()
+            rewritten.hint("rebalance", self.partition).write.parquet(f"{journal}/rows")
+            self._apply_journal(journal)
 
-    def _apply_journal(self) -> None:
+    def _apply_journal(self, journal: str) -> None:
+        writer = self._rows_at(f"{journal}/rows").write.partitionBy(self.partition)
         with storage.work_in_progress(self.spark, self.path):
-            self._replace(self.path, self._rows_at(self._journal), "dynamic")
-        for folder in (self._log, self._journal):
-            self._replace(folder, self._rows_at(self.path).limit(0), "static")
-
-    def _replace(self, folder: str, rows: DataFrame, partitions: str) -> None:
-        writer = rows.write.partitionBy(self.partition).option("partitionOverwriteMode", partitions)
-        writer.mode("overwrite").parquet(folder)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        storage.mark_complete(self.spark, f"{self._log}/_folded")
 
     def _not_stored(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
@@ -118,11 +116,11 @@ class KeyedTable:
 
     @property
     def _log(self) -> str:
-        return f"{self.path}/_changes/rows"
+        folded_logs = storage.matching_paths(self.spark, f"{self.path}/_changes/*/_folded")
+        return f"{self.path}/_changes/{len(folded_logs)}"
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
+    def _journals(self) -> list[str]:
+        return storage.matching_paths(self.spark, f"{self.path}/_journal/*")
 
     def _holds_files(self, folder: str) -> bool:
         return bool(storage.matching_paths(self.spark, f"{folder}/*.parquet"))

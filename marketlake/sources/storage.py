@@ -47,14 +47,16 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, *, remove_on_exit:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str, *, keep_on_failure: bool = False) -> Iterator[str]:
     """A ``new_folder`` that goes away, with all that was put in it, when the block ends."""
-    path = new_folder(spark, parent, prefix)
+    path, succeeded = new_folder(spark, parent, prefix), False
     try:
         yield path
+        succeeded = True
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        if succeeded or not keep_on_failure:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

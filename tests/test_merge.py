@@ -55,14 +55,14 @@ def test_a_merge_that_stored_only_some_of_its_rows_can_be_run_again(spark, table
     assert rows_of(table.read()) == MERGED
 
 
-def test_compaction_leaves_plain_parquet_no_stale_rows_and_other_partitions_alone(spark, table):
+def test_compaction_leaves_plain_parquet_no_journal_and_other_partitions_alone(spark, table):
     before = file_stamps(f"{table.path}/month=2024-02")
     table.merge(frame(spark, SCHEMA, [*CHANGES, ("c", 0, "older", "2024-02")]))
     table.compact()
     assert file_stamps(f"{table.path}/month=2024-02") == before
     assert rows_of(spark.read.schema(SCHEMA).parquet(table.path)) == MERGED
     table.merge(frame(spark, SCHEMA, CHANGES[:1]))
-    assert rows_of(table.read()) == MERGED and stored_rows(table) == len(MERGED)
+    assert rows_of(table.read()) == MERGED and not file_stamps(f"{table.path}/_journal")
 
 
 def test_a_key_stays_in_its_first_partition(spark, table):
@@ -73,7 +73,7 @@ def test_a_key_stays_in_its_first_partition(spark, table):
 
 @pytest.mark.parametrize("loses_partition", [False, True], ids=["before the copy", "during the copy"])
 def test_a_stopped_compaction_can_be_run_again(spark, table, monkeypatch, loses_partition):
-    def stop(self):
+    def stop(self, _journal):
         if loses_partition:
             with storage.work_in_progress(spark, self.path):
                 shutil.rmtree(Path(self.path, "month=2024-01"))
@@ -87,7 +87,7 @@ def test_a_stopped_compaction_can_be_run_again(spark, table, monkeypatch, loses_
     assert storage.is_complete(spark, table.path) != loses_partition
 
     table.compact()
-    assert rows_of(table.read()) == MERGED and stored_rows(table) == len(MERGED)
+    assert rows_of(table.read()) == MERGED and rows_of(spark.read.schema(SCHEMA).parquet(table.path)) == MERGED
     assert storage.is_complete(spark, table.path)
 
 
