@@ -12,8 +12,8 @@ def day(text):
     return text and datetime.fromisoformat(text)
 
 
-def order(name, bought, status="delivered", customer="c", approved=None, sent=None, arrived=None):
-    return name, customer, status, day(bought), day(approved), day(sent), day(arrived), None
+def order(name, bought, status="delivered", customer="c", approved=None, sent=None, arrived=None, promised=None):
+    return name, customer, status, day(bought), day(approved), day(sent), day(arrived), day(promised)
 
 
 def line(name, price=None, product="p"):
@@ -24,6 +24,14 @@ def persons(*names):
     return [{"customer_id": name, "customer_unique_id": name} for name in names]
 
 
+def residents(*states):
+    return [{"customer_id": state, "customer_state": state} for state in states]
+
+
+def reviews(name, scores):
+    return [{"order_id": name, "review_score": score} for score in scores]
+
+
 def catalogue(*names):
     products = [{"product_id": name, "product_category_name": name} for name in names]
     return {"products": products, "category_translation": [(name, name) for name in names]}
@@ -163,6 +171,97 @@ def test_a_falling_score_is_read_by_the_change_in_volume(report):
 
 def test_a_complaint_word_counts_once_per_review_and_category(report):
     comments = [("1", "Veio QUEBRADO, quebrado!"), ("5", "veio bem"), ("4", "ótimo"), ("1", "123 !"), ("9", "quebrado")]
-    reviews = [{"order_id": "o", "review_score": score, "review_comment_message": text} for score, text in comments]
-    rows = report("review_complaint_words", order_reviews=reviews, order_items=[line("o")] * 2, **catalogue("p"))
+    written = [{"order_id": "o", "review_score": score, "review_comment_message": text} for score, text in comments]
+    rows = report("review_complaint_words", order_reviews=written, order_items=[line("o")] * 2, **catalogue("p"))
     assert rows == [("p", "quebrado", 1, 1, 3.0, False), ("p", "veio", 2, 1, 1.5, False)]
+
+
+def test_stage_times_skip_orders_whose_stages_are_out_of_order(report):
+    stages = {"approved": "2024-01-01 12:00", "sent": "2024-01-03", "arrived": "2024-01-07", "promised": "2024-01-06"}
+    orders = [order("late", "2024-01-01", **stages), order("disordered", "2024-01-02", **stages)]
+    assert report("delivery_stage_times", shop_orders=orders) == [("2024-01", 1, 1, 0.5, 1.5, 4.0)]
+
+
+def test_a_shipment_is_judged_by_its_last_deadline(report):
+    deadlines = [("kept", "2024-01-02"), ("kept", "2024-01-04"), ("missed", "2024-01-02")]
+    times = {"sent": "2024-01-03", "arrived": "2024-01-09", "promised": "2024-01-08"}
+    assert report(
+        "seller_dispatch_compliance",
+        shop_orders=[order(name, None, **times) for name in ("kept", "missed")],
+        order_items=[line(name) | {"shipping_limit_date": day(deadline)} for name, deadline in deadlines],
+    ) == [("s", 2, 1, 50.0, 2, 1)]
+
+
+def test_the_safe_promise_covers_nineteen_of_twenty_deliveries(report):
+    orders = [
+        order(str(days), "2024-01-01", customer="BA", arrived=f"2024-01-{1 + days:02}", promised="2024-01-11")
+        for days in range(1, 21)
+    ]
+    rows = report("delivery_promise_calibration", shop_orders=orders, customers=residents("BA"))
+    assert rows == [("BA", 20, 10.0, 10.5, 50.0, 19)]
+
+
+def test_an_update_moves_revenue_from_one_segment_to_another(report):
+    assert report(
+        "revenue_update_bridge",
+        shop_orders=[order("stays", "2024-01-01"), order("arrives", "2024-01-02", "shipped")],
+        order_items=[line("stays", 10.0), line("arrives", 5.0)],
+        order_updates=[(1, day("2024-02-01"), *order("arrives", "2024-01-02"))],
+    ) == [("2024-01", "delivered", 10.0, 5.0, 0.0, 15.0), ("2024-01", "in_transit", 5.0, 0.0, 5.0, 0.0)]
+
+
+def test_a_drop_of_more_than_three_standard_errors_raises_an_alert(report):
+    orders = [order("good", "2024-01-01"), order("bad", "2024-02-01"), order("silent", "2024-02-01")]
+    scores = reviews("good", "345") + reviews("bad", "111")
+    rows = report("satisfaction_alerts", shop_orders=orders, order_reviews=scores)
+    z_score = pytest.approx(-3 / (2 / 3) ** 0.5)
+    assert rows == [("2024-01", 1, 100.0, 4.0, None, None, False), ("2024-02", 2, 50.0, 1.0, 4.0, z_score, True)]
+
+
+def test_states_are_placed_by_volume_and_rating(report):
+    scored = list(enumerate([("SP", "5"), ("SP", "4"), ("RJ", "1"), ("RJ", "2"), ("BA", "5"), ("AM", "1")]))
+    rows = report(
+        "state_market_positions",
+        shop_orders=[order(str(number), None, customer=state) for number, (state, _) in scored],
+        order_reviews=[{"order_id": str(number), "review_score": score} for number, (_, score) in scored],
+        customers=residents("SP", "RJ", "BA", "AM"),
+    )
+    assert [row[-1] for row in rows] == ["marginal", "underserved", "at_risk", "high_potential"]
+
+
+def test_a_rating_gap_that_lateness_explains_is_not_blamed_on_the_products(report):
+    rows = report(
+        "category_score_drivers",
+        shop_orders=[order("fast", None), order("slow", None, arrived="2024-01-09", promised="2024-01-01")],
+        order_items=[line(name, product=name) for name in ("fast", "slow")],
+        order_reviews=reviews("fast", "5") + reviews("slow", "1"),
+        **catalogue("fast", "slow"),
+    )
+    assert rows == [("fast", 1, 5.0, 0.0, 2.0, 2.0, 0.0), ("slow", 1, 1.0, 100.0, -2.0, -2.0, 0.0)]
+
+
+def test_a_state_without_orders_of_a_common_category_is_underserved(report):
+    sold = list(enumerate([("SP", "teas")] * 20 + [("BA", "pots")] * 20))
+    rows = report(
+        "regional_category_gaps",
+        shop_orders=[order(str(number), None, customer=state) for number, (state, _) in sold],
+        order_items=[line(str(number), product=product) for number, (_, product) in sold],
+        customers=residents("SP", "BA"),
+        **catalogue("teas"),
+    )
+    assert rows == [("BA", "teas", 0, 10.0, 0.0, True), ("SP", "teas", 20, 10.0, 2.0, False)]
+
+
+def test_audits_of_a_few_sellers(report):
+    sellers = [("a", "01037", " vila", "SP"), ("b", None, "", None), ("b", None, "", None), ("c", "1", None, "SP")]
+    assert report("audit_null_patterns", sellers=sellers) == [
+        ("sellers", "seller_city", 1, 25.0),
+        ("sellers", "seller_zip_code_prefix,seller_state", 2, 50.0),
+    ]
+    cities = ("sellers", "seller_city", "string", 3, "", " vila", 2, 1, 5)
+    assert cities in report("profile_text_columns", sellers=sellers)
+    assert [row for row in report("quality_scorecard", sellers=sellers) if row[5] == "failed"] == [
+        ("uniqueness", "sellers", "seller_id", 4, 1, "failed", 75.0),
+        ("validity", "sellers", "seller_state", 4, 2, "failed", 50.0),
+        ("validity", "sellers", "seller_zip_code_prefix", 4, 3, "failed", 25.0),
+    ]
