@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
+from bisect import insort
 from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
 from itertools import count
 
 
@@ -60,11 +60,12 @@ class Lattice:
             end = starts[end]
         return pieces[::-1], best[-1], lead
 
-    def paths(self, words: list[str]) -> Iterator[tuple[float, list[list[str]]]]:
-        """All paths through consecutive words, best first: how far each is behind the best, and its pieces by word.
+    def paths(self, words: list[str], wanted: int) -> Iterator[tuple[float, list[list[str]]]]:
+        """The best paths through consecutive words, in order: how far each is behind the first, and its pieces by word.
 
         The search grows paths from the end. The forward scores say exactly how well a partial path
         can be completed, and equals are followed depth first, so every step belongs to a path that is returned.
+        For the same reason the agenda needs no more entries than there are paths still wanted.
         """
         text = "".join(words)
         # For each position: the word that ends or continues there, where it starts, and its forward scores.
@@ -75,16 +76,18 @@ class Lattice:
         arrival = count()
         agenda = [(0.0, len(text), next(arrival), None)]
         while agenda:
-            loss, end, _, tail = heappop(agenda)
+            loss, end, _, tail = agenda.pop(0)
             if end == 0:
                 yield loss, _by_word(tail, len(words))
+                wanted -= 1
                 continue
             number, origin, best = places[end]
             for start in range(max(origin, end - self._longest), end):
                 piece = text[start:end]
                 if (score := self._score(piece)) is not None:
                     detour = best[end - origin] - (best[start - origin] + score)
-                    heappush(agenda, (loss + detour, start, next(arrival), (number, piece, tail)))
+                    insort(agenda, (loss + detour, start, next(arrival), (number, piece, tail)))
+            del agenda[wanted:]
 
 
 def _by_word(path: tuple | None, words: int) -> list[list[str]]:

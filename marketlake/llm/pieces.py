@@ -10,10 +10,11 @@ Both directions are projections: nothing is shuffled, and a lost task is simply
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Collection, Iterator
 from functools import cached_property
-from heapq import nsmallest
-from itertools import islice
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,21 @@ REMEMBERED_WORDS = 600_000
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(r" *[^ ]+| +")
 _ID = np.dtype("<i4")
+# What is remembered of a word is one string of bytes: its best score and that score's lead, and then its ids.
+_HEADER = struct.Struct("<2d")
 _SEGMENTATIONS = "array<struct<score: double, piece_ids: array<int>, round_trip: boolean>>"
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern[str]:
+    """Cuts texts where no piece can bridge: before spaces, and around the characters that combine with letters."""
+    letters, spellings = set(ascii_letters), [set(piece) - {" "} for piece in pieces]
+    while more := set().union(*(spelling for spelling in spellings if spelling & letters)) - letters:
+        letters |= more
+    alphabet = re.escape("".join(sorted(letters)))
+    return re.compile(f" *(?:[{alphabet}]+|[^ {alphabet}]+)| +")
+
+
 class PieceModel:
     """A SentencePiece model that leaves texts as they are and spells unknown characters in bytes."""
 
@@ -56,6 +67,7 @@ class PieceModel:
 
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         self._lattice = Lattice(scores, min(scores.values()) - UNKNOWN_PENALTY)
+        self._word = _word_pattern(ids)
         self._byte_ids = np.array(byte_ids, _ID)
         self._packed_ids = {piece: np.array(number, _ID).tobytes() for piece, number in ids.items()}
         surfaces = {number: piece.encode() for piece, number in ids.items()}
@@ -70,14 +82,22 @@ class PieceModel:
         """
         if not text:
             return [(0.0, np.empty(0, _ID))]
-        words = _WORD.findall(" " + text)
-        best_ids, scores, leads = zip(*map(self._best_by_word.__getitem__, words))
-        contested = sorted(nsmallest(n_best - 1, range(len(words)), key=leads.__getitem__))
-        best_score, ids, found = sum(scores), list(best_ids), []
-        for loss, pieces_by_word in islice(self._lattice.paths([words[place] for place in contested]), n_best):
-            for place, pieces in zip(contested, pieces_by_word, strict=True):
-                ids[place] = self._pack(pieces)
-            found.append((best_score - loss, np.frombuffer(b"".join(ids), _ID)))
+        words = self._word.findall(" " + text)
+        entries = list(map(self._best_by_word.__getitem__, words))
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // _ID.itemsize
+        flat, starts = np.frombuffer(b"".join(entries), _ID), np.cumsum(sizes) - sizes
+        headers = starts[:, None] + np.arange(_HEADER.size // _ID.itemsize)
+        scores, leads = flat[headers].view("<f8").T
+        is_id = np.ones(len(flat), bool)
+        is_id[headers] = False
+
+        contested = np.sort(np.argsort(leads, kind="stable")[: n_best - 1])
+        gaps = map(slice, [0, *(starts + sizes)[contested]], [*starts[contested], None])
+        first, *settled = (flat[gap][is_id[gap]].tobytes() for gap in gaps)
+        best_score, found = float(scores.sum()), []
+        for loss, pieces_by_word in self._lattice.paths([words[place] for place in contested], n_best):
+            ids = b"".join(chain([first], *zip(map(self._pack, pieces_by_word), settled, strict=True)))
+            found.append((best_score - loss, np.frombuffer(ids, _ID)))
         return found
 
     def decode(self, piece_ids: pa.ListArray) -> list[str | None]:
@@ -95,9 +115,9 @@ class PieceModel:
 
     @cached_property
     def _best_by_word(self) -> Memo:
-        def best(word: str) -> tuple[bytes, float, float]:
+        def best(word: str) -> bytes:
             pieces, score, lead = self._lattice.best_path(word)
-            return self._pack(pieces), score, lead
+            return _HEADER.pack(score, lead) + self._pack(pieces)
 
         return Memo(best, REMEMBERED_WORDS)
 

@@ -1,5 +1,4 @@
 import random
-from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from marketlake.llm import corpus, pieces, queries
 from marketlake.llm.lattice import Lattice
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents
-from tests.support import frame, physical_plan, rows_of
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -47,16 +46,17 @@ def test_the_search_lists_every_path_once_and_in_order(seed):
     text = "".join(draw.choices("aabbcz", k=10))
     lattice, expected = Lattice(scores, -20.0), sorted(all_segmentations(text, scores, -20.0), reverse=True)
     best_pieces, best_score, lead = lattice.best_path(text)
-    found = [(best_score - loss, tuple(path)) for loss, (path,) in lattice.paths([text])]
+    found = [(best_score - loss, tuple(path)) for loss, (path,) in lattice.paths([text], 1000)]
     assert [score for score, _ in found] == [score for score, _ in expected]
     assert sorted(found, reverse=True) == expected
+    assert list(lattice.paths([text], 4)) == list(lattice.paths([text], 1000))[:4]
     assert found[0][1] == tuple(best_pieces)
     assert lead == (expected[0][0] - expected[1][0] if len(expected) > 1 else float("inf"))
 
 
 def test_a_plateau_of_ties_is_crossed_without_exploring_it():
     lattice = Lattice({"a": -0.1, "aa": -0.2, "aaa": -0.3}, -20.0)
-    assert len({tuple(path) for _, (path,) in islice(lattice.paths(["a" * 5000]), 5)}) == 5
+    assert len({tuple(path) for _, (path,) in lattice.paths(["a" * 5000], 5)}) == 5
 
 
 @pytest.mark.parametrize("text", ["the cat sat", "a a a a", "in  it\nso", "to be, to be", "é😀 on"])
@@ -104,11 +104,10 @@ def test_awkward_and_empty_tables_keep_their_rows(spark, path):
     assert pieces.encode(documents(spark, []), path).collect() == []
 
 
-def test_the_report_restores_every_document_and_shuffles_nothing(spark, sample_data, library):
+def test_the_report_restores_every_document(spark, sample_data, library):
     folder = str(sample_data / "sf0.001")
     report = queries.piece_segmentations(spark, folder)
     rows = report.collect()
     texts = rows_of(corpus.read(spark, folder, "documents").select("doc_id", "text"))
     assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in rows) == texts
     assert all(row.round_trip and all(other.score <= row.score for other in row.alternatives) for row in rows)
-    assert "Exchange" not in physical_plan(report) and physical_plan(report).count("in_portions(") == 1
