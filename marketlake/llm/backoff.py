@@ -7,7 +7,7 @@
 There are several n-grams for every word, so they do not travel as a row each. Documents are packed
 into blocks; a block sends each of its distinct n-grams once, in one array per hash bucket, and gets the
 counts back in the same order. That also removes all skew: the most frequent n-gram weighs as much as one
-that occurs once per block. N-grams are identified by 64-bit hashes, so counts are exact up to collisions.
+that occurs once per block. N-grams are identified by 63-bit hashes, so counts are exact up to collisions.
 """
 
 from __future__ import annotations
@@ -55,31 +55,36 @@ def _in_waves(step: Callable[[int], DataFrame], waves: int, purpose: str) -> Dat
 def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int) -> DataFrame:
     """For each ``block`` and each ``bucket`` of a wave: its distinct ``ngrams`` in order, and their ``counts``."""
     first, beyond = _buckets_of(wave, waves, buckets)
-
-    def bucket_of(ngrams: np.ndarray) -> np.ndarray:
-        return ((ngrams >> 32) * buckets >> 32).view(np.int64)
+    width = 2**63 // buckets + 1
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in WordBlock.read(batches):
-            ngrams = np.concatenate([hashes[is_whole] for hashes, is_whole in block.ngrams(order)])
-            bucket = bucket_of(ngrams)
-            ngrams, counts = np.unique(ngrams[(bucket >= first) & (bucket < beyond)], return_counts=True)
-            bucket = bucket_of(ngrams)
+            in_wave = [
+                np.compress(is_whole & (hashes >= first * width) & (hashes < beyond * width), hashes)
+                for hashes, is_whole in block.ngrams(order)
+            ]
+            ngrams, counts = np.unique(np.concatenate(in_wave), return_counts=True)
+            bucket = (ngrams.view(np.uint64) // width).view(np.int64)
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            offsets = np.append(starts, len(ngrams))
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in (ngrams.view(np.int64), counts)]
-            columns = [np.full(len(starts), block.number), bucket[starts], *lists]
+            cells = [_as_cells(numbers, np.append(starts, len(ngrams))) for numbers in (ngrams, counts)]
+            columns = [np.full(len(starts), block.number), bucket[starts], *cells]
             yield pa.record_batch(columns, ["block", "bucket", "ngrams", "counts"])
 
-    return blocks.mapInArrow(explode, "block long, bucket long, ngrams array<long>, counts array<long>")
+    return blocks.mapInArrow(explode, "block long, bucket long, ngrams binary, counts binary")
 
 
 def _buckets_of(wave: int, waves: int, buckets: int) -> tuple[int, int]:
     return wave * buckets // waves, (wave + 1) * buckets // waves
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _as_cells(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers as binary values, which Spark moves without looking at each number."""
+    buffers = [None, pa.py_buffer(offsets * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _numbers(cells: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_numpy()), np.int64)
 
 
 def count_ngrams(
@@ -95,8 +100,8 @@ def count_ngrams(
     waves = min(waves, buckets)
 
     def add_up(cells: pa.Table) -> pa.Table:
-        ngrams, place = np.unique(_flat(cells["ngrams"]), return_inverse=True)
-        counts = np.bincount(place, _flat(cells["counts"])).astype(np.int64)
+        ngrams, place = np.unique(_numbers(cells["ngrams"]), return_inverse=True)
+        counts = np.bincount(place, _numbers(cells["counts"])).astype(np.int64)
         bucket = np.full(len(ngrams), cells["bucket"][0].as_py())
         return pa.table({"bucket": bucket, "ngram": ngrams, "count": counts}).filter(counts >= min_count)
 
@@ -109,9 +114,9 @@ def count_ngrams(
 
 def _join_counts(cells: pa.Table, table: pa.Table) -> pa.Table:
     """Left-join the exploded n-grams of one bucket to that bucket of the count table."""
-    found = pc.index_in(pc.list_flatten(cells["ngrams"]), table["ngram"].combine_chunks())
+    found = pc.index_in(_numbers(cells["ngrams"]), table["ngram"].combine_chunks())
     counts = table["count"].take(found).fill_null(0).to_numpy()
-    offsets = np.append(0, np.cumsum(pc.list_value_length(cells["ngrams"]).to_numpy()))
+    offsets = np.append(0, np.cumsum(pc.binary_length(cells["ngrams"]).to_numpy() // counts.itemsize))
     return cells.select(["block", "bucket"]).append_column("counts", pa.ListArray.from_arrays(offsets, counts))
 
 
@@ -151,7 +156,7 @@ def score_blocks(
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = WordBlock.read(rows.to_batches())
-        counts = _flat(answers.sort_by("bucket")["counts"])
+        counts = pc.list_flatten(answers.sort_by("bucket")["counts"]).to_numpy()
         return _score_block(block, counts, order, model_words, leave_own_out, discount)
 
     joined = _in_waves(join, join_waves, "joined-counts")
@@ -167,12 +172,17 @@ def score_blocks(
 def _counts_by_word(block: WordBlock, distinct_counts: np.ndarray, order: int, leave_own_out: bool) -> np.ndarray:
     """For each order and word, the count of the n-gram that ends there; zero if it would begin before the text."""
     hashes, is_whole = map(np.stack, zip(*block.ngrams(order)))
-    _, ngram = np.unique(hashes[is_whole], return_inverse=True)
-    found = distinct_counts[ngram]
+    ngrams, found = hashes[is_whole], np.empty(is_whole.sum(), np.int64)
+    # Sorting the same n-grams again lines them up with the counts that came back.
+    by_ngram = np.argsort(ngrams)
+    number = np.cumsum(np.diff(ngrams[by_ngram], prepend=-1) > 0) - 1
+    found[by_ngram] = distinct_counts[number]
     if leave_own_out:
-        document = np.broadcast_to(block.document_of_word, is_whole.shape)[is_whole]
-        _, pair, own = np.unique(document * len(distinct_counts) + ngram, return_inverse=True, return_counts=True)
-        found = np.maximum(found - own[pair], 0)
+        is_counted = distinct_counts[number] > 0
+        places, number = by_ngram[is_counted], number[is_counted]
+        document = np.broadcast_to(block.document_of_word, is_whole.shape)[is_whole][places]
+        _, pair, own = np.unique(number * len(block.lengths) + document, return_inverse=True, return_counts=True)
+        found[places] = np.maximum(found[places] - own[pair], 0)
     counts = np.zeros(is_whole.shape, np.int64)
     counts[is_whole] = found
     return counts

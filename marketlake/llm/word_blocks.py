@@ -55,11 +55,15 @@ class WordBlock:
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1: the hash of the n-gram that ends at each word, and whether it lies in one text."""
         hashes = self.words
+        is_whole, starts = np.ones(len(hashes), bool), np.cumsum(self.lengths) - self.lengths
         for length in range(1, order + 1):
             if length > 1:
-                context = np.roll(hashes, 1)
-                hashes = (context ^ (context >> 29)) * _ODD_MULTIPLIER + self.words
-            yield hashes, self.place_in_document >= length - 1
+                hashes, is_whole = np.roll(hashes, 1), is_whole.copy()
+                hashes ^= hashes >> 29
+                hashes *= _ODD_MULTIPLIER
+                hashes += self.words
+                is_whole[starts[self.lengths >= length - 1] + length - 2] = False
+            yield (hashes >> 1).view(np.int64), is_whole
 
 
 def _pack(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
