@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from marketlake.llm.factorization import FactorizationMachine, Training, fit_machine
+from marketlake.llm.sampling import seeded_sample
 from marketlake.llm.workers import per_text
 from marketlake.sources.scratch import materialize
 
@@ -76,12 +77,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a seeded sample of at most ``max_examples`` labels of 0 or 1, and the texts with their ids.
 
-    Other labels and null ids are ignored. Texts with the same terms and label count once, so a group of
-    copies cannot outvote the rest. Without any toxic example the model rejects nothing.
+    Other labels and null ids are ignored, and an id with both labels is toxic. Texts with the same terms and
+    label count once, so a group of copies cannot outvote the rest. Without a toxic example nothing is rejected.
     """
     usable = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    usable = usable.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    sample = usable.orderBy(F.xxhash64("id", F.lit(training.seed)), "label").limit(max_examples)
+    usable = usable.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    sample = seeded_sample(usable.groupBy("id").agg(F.max("label").alias("label")), max_examples, training.seed)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
     terms = per_text("text", "array<int>", lambda some: pa.array(map(hashed_terms, some), pa.list_(pa.int32())))
     examples = materialize(texts.select("label", terms.alias("terms")).distinct(), "toxicity-examples")

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.sampling import seeded_sample
+
 
 def one_per_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Each ``id`` with its ``vector``, or the greatest if it has several. Rows without an id are left out."""
@@ -43,5 +45,5 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def sample_matrix(vectors: DataFrame, rows: int, width: int, seed: int) -> np.ndarray:
     """At most ``rows`` of the vectors, the same ones however the table is partitioned."""
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(rows).select("vector")
+    sample = seeded_sample(vectors, rows, seed).select("vector")
     return as_matrix(pa.array([row.vector for row in sample.collect()], pa.list_(pa.float64())), width)
