@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.llm.copies import distinct_values, with_outcomes
 from marketlake.llm.tiles import TILE, in_tiles, unite
 from marketlake.llm.vectors import as_lists, as_matrix, extent, is_finite, one_per_id, sample_matrix
 from marketlake.llm.workers import ship_library
 from marketlake.operators.components import connected_components
-from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import materialize
 
 # Large groups are looked for in a sample of this size, and must have this many members in it.
@@ -87,20 +87,20 @@ def near_duplicate_vectors(
     ship_library(rows.sparkSession)
     vectors = one_per_id(rows, id_column, vector_column)
     has_direction = is_finite("vector") & F.exists("vector", lambda component: component != 0)
-    distinct = vectors.where(has_direction).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "distinct-vectors")
-    found = materialize(_find_links(distinct, search), "vector-links")
+    distinct = distinct_values(vectors.where(has_direction), "vector")
+    found = materialize(_find_links(distinct.drop("salts"), search), "vector-links")
 
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root").distinct(), "id", "root")
     groups = distinct.join(totals, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select(
         "vector",
+        "salts",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
         F.coalesce("component", "id").alias("component"),
     )
     component = F.coalesce("component", "id")
-    return lookup(vectors, groups, "vector").select(
+    return with_outcomes(vectors, groups, "vector").select(
         F.col("id").alias(id_column),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

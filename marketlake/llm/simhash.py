@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from marketlake.llm.copies import distinct_values, with_outcomes
 from marketlake.llm.tiles import TILE, in_tiles, unite
 from marketlake.llm.workers import per_text, ship_library
 from marketlake.operators.components import connected_components
-from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -61,16 +61,16 @@ def covering_masks(max_distance: int) -> list[int]:
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give each row of ``id`` and ``fingerprint`` the least id that it reaches in steps of ``max_distance`` bits."""
     ship_library(prints.sparkSession)
-    distinct = prints.dropna(subset=["id"]).groupBy("fingerprint").agg(F.min("id").alias("node"))
-    distinct = materialize(distinct, "distinct-fingerprints")
+    distinct = distinct_values(prints, "fingerprint").dropna(subset=["id"])
     masked = distinct.withColumn("mask", F.explode(F.lit(covering_masks(max_distance)).cast("array<long>")))
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    tiles = in_tiles(masked.select("node", "fingerprint", bucket.alias("bucket")), "fingerprint", block_rows)
-    edge_schema = distinct.select("node", F.col("node").alias("root")).schema
+    tiles = in_tiles(masked.select("id", "fingerprint", bucket.alias("bucket")), "fingerprint", block_rows)
+    edge_schema = distinct.select("id", F.col("id").alias("root")).schema
     edges = tiles.sortWithinPartitions(*TILE).mapInArrow(partial(_spanning_links, max_distance), edge_schema)
-    groups = distinct.join(connected_components(edges.distinct(), "node", "root"), "node", "left")
-    groups = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return lookup(prints, groups, "fingerprint")
+    components = connected_components(edges.distinct(), "id", "root").withColumnRenamed("node", "id")
+    groups = distinct.join(components, "id", "left")
+    groups = groups.select("fingerprint", "salts", F.coalesce("component", "id").alias("component_id"))
+    return with_outcomes(prints, groups, "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -100,7 +100,7 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
             close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
             unite(roots, close, close + gap)
         linked = np.flatnonzero(roots != places)
-        yield pa.record_batch({"node": rows["node"].take(linked), "root": rows["node"].take(roots[linked])})
+        yield pa.record_batch({"id": rows["id"].take(linked), "root": rows["id"].take(roots[linked])})
 
 
 def near_duplicate_groups(
@@ -112,9 +112,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: its id, its ``fingerprint``, and as ``component_id`` the least id that links reach from it.
 
-    Texts without words have the fingerprint zero and link like any other. Rows that share an id stay
-    apart in the result but are one node of the graph. A row without an id links nothing: it takes the
-    group of an equal fingerprint, or null. Other columns are ignored, and an empty table stays empty.
+    Texts without words have the fingerprint zero and link like any other. Repeated rows stay
+    repeated, and groups that have an id in common may be joined by it. A row without an id links nothing: it
+    takes the group of an equal fingerprint, or null. Other columns are ignored, and an empty table stays empty.
     """
     prints = docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint"))
     groups = link_fingerprints(materialize(prints, "fingerprints"), max_distance)

@@ -10,7 +10,7 @@ from marketlake.llm import corpus, queries, simhash
 from marketlake.llm.tiles import TILE, in_tiles, unite
 from tests.llm.brute_force import least_reachable, words_of
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, prose, write_corpus
-from tests.support import frame, rows_of
+from tests.support import MANY_PARTITIONS, frame, rows_of, session_settings
 
 
 def plain_fingerprint(text):
@@ -67,6 +67,15 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, block_rows):
     assert dict(rows_of(linked.select("id", "component_id"))) == plain_groups(dict(enumerate(values)))
 
 
+def test_a_third_of_all_rows_with_one_fingerprint_is_spread_over_the_tasks(spark):
+    prints = spark.range(9000).select("id", F.xxhash64(F.when(F.col("id") % 3 > 0, F.col("id"))).alias("fingerprint"))
+    settings = MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, settings):
+        linked = simhash.link_fingerprints(prints).groupBy(F.spark_partition_id())
+        copies = [row[1] for row in linked.agg(F.count_if(F.col("component_id") == 0)).collect()]
+    assert sum(copies) == 3000 and max(copies) < 300
+
+
 def test_tiles_are_bounded_and_any_two_members_meet_unless_their_clique_settles_it(spark):
     members = spark.range(300).select("id", F.lit(7).alias("bucket"), F.when(F.col("id") < 200, 1).alias("clique"))
     tiles = in_tiles(members, "id", 20, "clique").groupBy(*TILE).agg(F.collect_list("id").alias("ids")).collect()
