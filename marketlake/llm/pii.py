@@ -73,7 +73,7 @@ def _candidates(text: Column, base: Column) -> Column:
 def fit_span_classifier(
     docs: DataFrame, labelers: Sequence[Labeler] = LABELERS, text_column: str = "text"
 ) -> SpanClassifier:
-    """Learn from the votes on all candidates of all texts. Without candidates, the classifier accepts nothing."""
+    """Learn from the votes on all candidates of all texts. Labelers that never vote keep their prior weight."""
     if len(labelers) > MAX_LABELERS:
         raise ValueError(f"at most {MAX_LABELERS} labelers can be combined")
     text = F.coalesce(text_column, F.lit(""))
@@ -84,11 +84,16 @@ def fit_span_classifier(
     names = [*(labeler.name for labeler in labelers), *TRAITS]
     features = np.array([pattern["features"] for pattern in patterns], float).reshape(-1, len(names))
     counts = np.array([pattern["count"] for pattern in patterns], float)
-    votes = features[:, : len(labelers)] * [labeler.vote for labeler in labelers]
+    signs = np.array([labeler.vote for labeler in labelers])
+    votes = features[:, : len(labelers)] * signs
     prior = np.array([weak_labels.PRIOR_ACCURACY[labeler.vote] for labeler in labelers])
     accuracies = weak_labels.estimate_accuracies(votes, counts, prior)
     soft_labels = np.where(votes.any(axis=1), weak_labels.posterior(votes, accuracies), UNSUPPORTED_CHANCE)
-    weights = weak_labels.fit_logistic(features, soft_labels, counts)
+
+    doubt = weak_labels.log_odds(UNSUPPORTED_CHANCE)
+    of_labelers = signs * (weak_labels.log_odds(accuracies) - doubt)
+    of_traits = [doubt if name.startswith("is_") else 0.0 for name in TRAITS]
+    weights = weak_labels.fit_logistic(features, soft_labels, counts, np.append(of_labelers, of_traits))
     return SpanClassifier(labelers, dict(zip(names, accuracies.tolist())), dict(zip(names, weights.tolist())))
 
 

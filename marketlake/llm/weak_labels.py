@@ -19,9 +19,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def log_odds(chance: np.ndarray | float) -> np.ndarray:
+    """The inverse of ``sigmoid``."""
+    return np.log(chance / (1 - chance))
+
+
 def posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     """The chance that each row of votes (1, -1, or 0 to abstain) is about a positive, from even odds."""
-    return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+    return sigmoid(votes @ log_odds(accuracies))
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray, steps: int = 1000) -> np.ndarray:
@@ -37,12 +42,17 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray
     return accuracies
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 0.01) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression on probabilities as targets, by damped Newton steps."""
-    weights = np.zeros(features.shape[1])
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray, penalty: float = 0.01
+) -> np.ndarray:
+    """Weights of a logistic regression on probabilities as targets, by damped Newton steps.
+
+    A ridge penalty draws them to the ``prior`` weights, which so stay in force for features that never occur.
+    """
+    weights = prior.astype(float)
     for _ in range(200):
         predicted = sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - targets)) + penalty * weights
+        gradient = features.T @ (counts * (predicted - targets)) + penalty * (weights - prior)
         curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + penalty * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(step).max())
