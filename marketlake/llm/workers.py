@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from zipfile import ZipFile
 
@@ -19,19 +20,21 @@ PORTION_BYTES = 2**20
 LONGEST_REMEMBERED = 48
 
 _ARCHIVE = "marketlake-tasks.zip"
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let Spark hand the library's sources to every executor, present or future, once per application."""
     package, context = Path(__file__).parents[1], spark.sparkContext
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
-    archive.parent.mkdir(exist_ok=True)
-    with ZipFile(archive, "w") as sources:
-        for source in package.rglob("*.py"):
-            sources.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for source in package.rglob("*.py"):
+                sources.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
 
 
 def utf8(text: Column | str) -> Column:
