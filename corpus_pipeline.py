@@ -41,7 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, under its own id, so that the sources, the null one too, meet their targets."""
-    return mixing.apply_mix(corpus.mix_plan(docs))
+    return mixing.apply_mix(corpus.mix_plan(docs, mixing.word_count("text")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,9 +41,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     return toxicity.fit_toxicity(read(spark, folder, "documents"), labels)
 
 
-def mix_plan(docs: DataFrame) -> DataFrame:
+def mix_plan(docs: DataFrame, words: Column) -> DataFrame:
     """The plan of a mix with as many words as ``docs``, whose sources take the ``SOURCE_WEIGHTS`` in turn."""
-    return mixing.plan_mix(docs, mixing.word_count("text"), mixing.cycled_weights(SOURCE_WEIGHTS))
+    return mixing.plan_mix(docs, words, mixing.cycled_weights(SOURCE_WEIGHTS))
 
 
 def piece_encodings(docs: DataFrame) -> DataFrame:

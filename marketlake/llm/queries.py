@@ -12,6 +12,7 @@ from marketlake.llm import (
     byte_pairs,
     corpus,
     embedding_dedup,
+    mixing,
     pii,
     pivot_search,
     secret_scan,
@@ -20,6 +21,7 @@ from marketlake.llm import (
     toxicity,
 )
 from marketlake.llm.word_blocks import word_blocks
+from marketlake.sources.scratch import materialize
 
 CONTEXT_TOKENS = 512
 QUERY_SPACING = 50
@@ -33,7 +35,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a training mix takes from each document, so that every source meets its target."""
-    plan = corpus.mix_plan(corpus.read(spark, folder, "documents"))
+    docs = corpus.read(spark, folder, "documents")
+    sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("words"))
+    plan = corpus.mix_plan(materialize(sizes, "sizes"), F.col("words"))
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -90,7 +90,7 @@ def test_named_weights_leave_other_sources_out(spark):
 
 def test_awkward_rows_are_documents_of_their_own_and_keep_their_columns(spark):
     docs = awkward_documents(spark)
-    plan = corpus.mix_plan(docs)
+    plan = corpus.mix_plan(docs, mixing.word_count("text"))
     assert rows_of(plan.select("row.*")) == rows_of(docs)
     assert rows_of(plan.select("row.source", "target").distinct()) == [("a", 100.0), ("b", 40.0), (None, 20.0)]
     mixed = mixing.apply_mix(plan)
@@ -99,7 +99,7 @@ def test_awkward_rows_are_documents_of_their_own_and_keep_their_columns(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words_give_an_empty_mix(spark, texts):
-    plan = corpus.mix_plan(documents(spark, texts))
+    plan = corpus.mix_plan(documents(spark, texts), mixing.word_count("text"))
     assert rows_of(plan.drop("row")) == [(0, 0, 0.0, 0)] * len(texts)
 
 
