@@ -13,6 +13,7 @@ from marketlake.sources.tables import export_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
+ROW_GROUP_BYTES = 128 * 2**20
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -22,6 +23,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(export_path(folder, table))
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for work on their texts. One small file may be a single row group, so it is dealt out first."""
+    docs = read(spark, folder, "documents")
+    if len(docs.inputFiles()) > 1 or docs.where(F.col("_metadata.file_size") <= ROW_GROUP_BYTES).isEmpty():
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file, by default in the folder that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -38,7 +47,7 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model of the corpus's labels that are not held out."""
     labels = read(spark, folder, "labels").where(~is_held_out())
-    return toxicity.fit_toxicity(read(spark, folder, "documents"), labels)
+    return toxicity.fit_toxicity(documents(spark, folder), labels)
 
 
 def mix_plan(docs: DataFrame, words: Column) -> DataFrame:

@@ -35,8 +35,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a training mix takes from each document, so that every source meets its target."""
-    docs = corpus.read(spark, folder, "documents")
-    sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("words"))
+    sizes = corpus.documents(spark, folder).select("doc_id", "source", mixing.word_count("text").alias("words"))
     plan = corpus.mix_plan(materialize(sizes, "sizes"), F.col("words"))
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -44,31 +43,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 512 tokens."""
     tokenizer = corpus.tokenizer_file(corpus.BYTE_PAIR_TOKENIZER)
-    counted = byte_pairs.count_tokens(corpus.read(spark, folder, "documents"), tokenizer)
+    counted = byte_pairs.count_tokens(corpus.documents(spark, folder), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's three best SentencePiece segmentations, checked by decoding them."""
-    return corpus.piece_encodings(corpus.read(spark, folder, "documents"))
+    return corpus.piece_encodings(corpus.documents(spark, folder))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those in exact formats."""
-    docs = corpus.read(spark, folder, "documents")
+    docs = corpus.documents(spark, folder)
     return _span_report(pii.find_personal_data(docs, pii.fit_span_classifier(docs)), pii.BASE_KINDS)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of the training."""
-    scored = toxicity.score_toxicity(corpus.read(spark, folder, "documents"), corpus.toxicity_model(spark, folder))
+    scored = toxicity.score_toxicity(corpus.documents(spark, folder), corpus.toxicity_model(spark, folder))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a trigram model of all the other documents predicts each one. Junk has a high perplexity."""
-    blocks = word_blocks(corpus.read(spark, folder, "documents"))
+    blocks = word_blocks(corpus.documents(spark, folder))
     scores = backoff.score_blocks(blocks, backoff.count_ngrams(blocks, min_count=2), leave_own_out=True)
     matches = ("n_unknown", "n_unigram", "n_bigram", "n_trigram")
     return scores.select(
@@ -89,13 +88,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and its group of documents whose fingerprints are linked within four bits."""
-    groups = simhash.near_duplicate_groups(corpus.read(spark, folder, "documents"))
+    groups = simhash.near_duplicate_groups(corpus.documents(spark, folder))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of secrets, with counts and a digest of those in known formats."""
-    return _span_report(secret_scan.scan_for_secrets(corpus.read(spark, folder, "documents")), secret_scan.BASE_KINDS)
+    return _span_report(secret_scan.scan_for_secrets(corpus.documents(spark, folder)), secret_scan.BASE_KINDS)
 
 
 def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from marketlake.llm import corpus, queries
 from marketlake.llm.byte_pairs import TokenCounter, count_tokens, merged_length
 from marketlake.llm.workers import Memo
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents
-from tests.support import physical_plan, rows_of
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +54,11 @@ def test_odd_texts_are_counted_whole(spark, path, library_count):
     assert rows_of(counted) == expected
 
 
-def test_the_report_equals_the_library_and_shuffles_nothing(spark, sample_folder, library_count):
+def test_the_report_equals_the_library(spark, sample_folder, library_count):
     texts = rows_of(corpus.read(spark, sample_folder, "documents").select("doc_id", "text"))
     report = queries.token_counts(spark, sample_folder)
     expected = [(number, len(text.encode()), (count := library_count(text)), count > 512) for number, text in texts]
     assert rows_of(report) == expected
-    assert "Exchange" not in physical_plan(report)
 
 
 def test_awkward_and_empty_tables_keep_their_rows(spark, path):
