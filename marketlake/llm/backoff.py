@@ -13,7 +13,7 @@ that occurs once per block. N-grams are identified by 63-bit hashes, so counts a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.waves import in_waves
 from marketlake.llm.word_blocks import WordBlock
-from marketlake.operators.frames import spread, union_all
-from marketlake.sources.scratch import materialize, shuffles_freed
+from marketlake.operators.frames import spread
+from marketlake.session import SHUFFLE_PARTITIONS
 
 ORDER = 3
 DISCOUNT = 0.4
 NGRAMS_PER_BUCKET = 2**21
+# With only a bucket or two for each task, some tasks would by chance get several times the work of others.
+BUCKETS_PER_TASK = 4
 WAVES = 4
 
 _SCORES = "id long, n_words long, log10_score double, words_by_order array<long>"
@@ -45,13 +48,6 @@ class NgramModel:
     min_count: int
 
 
-def _in_waves(step: Callable[[int], DataFrame], waves: int, purpose: str) -> DataFrame:
-    """Store a result part by part, so that the cluster holds the shuffle files of only one part at a time."""
-    parts = [step(wave) for wave in range(waves)]
-    with shuffles_freed(parts[0].sparkSession):
-        return union_all([materialize(part, purpose) for part in parts])
-
-
 def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int) -> DataFrame:
     """For each ``block`` and each ``bucket`` of a wave: its distinct ``ngrams`` in order, and their ``counts``."""
     first, beyond = _buckets_of(wave, waves, buckets)
@@ -83,8 +79,8 @@ def _as_cells(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def _numbers(cells: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(cells.to_numpy()), np.int64)
+def _numbers(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_numpy(zero_copy_only=False)), np.int64)
 
 
 def count_ngrams(
@@ -98,18 +94,21 @@ def count_ngrams(
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(1, math.ceil(words * order / ngrams_per_bucket))
     waves = min(waves, buckets)
+    buckets = max(buckets, waves * BUCKETS_PER_TASK * int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
-    def add_up(cells: pa.Table) -> pa.Table:
-        ngrams, place = np.unique(_numbers(cells["ngrams"]), return_inverse=True)
-        counts = np.bincount(place, _numbers(cells["counts"])).astype(np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams = counts = np.empty(0, np.int64)
+        for cells in batches:
+            ngrams, place = np.unique(np.append(ngrams, _numbers(cells["ngrams"])), return_inverse=True)
+            counts = np.bincount(place, np.append(counts, _numbers(cells["counts"]))).astype(np.int64)
         bucket = np.full(len(ngrams), cells["bucket"][0].as_py())
-        return pa.table({"bucket": bucket, "ngram": ngrams, "count": counts}).filter(counts >= min_count)
+        yield pa.record_batch({"bucket": bucket, "ngram": ngrams, "count": counts}).filter(counts >= min_count)
 
     def count(wave: int) -> DataFrame:
         cells = spread(_exploded(blocks, order, buckets, wave, waves), "bucket")
         return cells.groupBy("bucket").applyInArrow(add_up, "bucket long, ngram long, count long")
 
-    return NgramModel(_in_waves(count, waves, "ngram-counts"), order, buckets, words, min_count)
+    return NgramModel(in_waves(map(count, range(waves)), "ngram-counts"), order, buckets, words, min_count)
 
 
 def _join_counts(cells: pa.Table, table: pa.Table) -> pa.Table:
@@ -141,13 +140,14 @@ def score_blocks(
         raise ValueError("leaving documents out needs all n-grams that were seen twice")
     n_blocks, words = blocks.agg(F.count("*"), F.sum("n_words")).first()
     order, model_words = model.order, model.words
-    # Texts far larger than the model would crowd its buckets, so each bucket is offered to several groups.
-    salts = max(1, math.ceil((words or 0) * order / ngrams_per_bucket / model.buckets))
-    join_waves, sum_waves = min(waves, model.buckets), max(1, min(waves, n_blocks))
+    # Texts far larger than the model, or very many blocks, would crowd a bucket. It is then offered to several groups.
+    ngrams = (words or 0) * order
+    salts = max(1, math.ceil(max(ngrams / model.buckets, n_blocks) / ngrams_per_bucket))
+    waves = max(1, min(waves, math.ceil(ngrams / ngrams_per_bucket)))
 
     def join(wave: int) -> DataFrame:
-        first, beyond = _buckets_of(wave, join_waves, model.buckets)
-        cells = _exploded(blocks, order, model.buckets, wave, join_waves).drop("counts")
+        first, beyond = _buckets_of(wave, waves, model.buckets)
+        cells = _exploded(blocks, order, model.buckets, wave, waves).drop("counts")
         cells = cells.withColumn("salt", F.pmod(F.hash("block"), F.lit(salts)))
         table = model.counts.where((F.col("bucket") >= first) & (F.col("bucket") < beyond))
         table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -159,32 +159,42 @@ def score_blocks(
         counts = pc.list_flatten(answers.sort_by("bucket")["counts"]).to_numpy()
         return _score_block(block, counts, order, model_words, leave_own_out, discount)
 
-    joined = _in_waves(join, join_waves, "joined-counts")
+    wave_of_block = F.pmod(F.xxhash64("block"), F.lit(waves))
+    joined = in_waves((join(wave).withColumn("wave", wave_of_block) for wave in range(waves)), "joined-counts", "wave")
 
     def sum_per_document(wave: int) -> DataFrame:
-        in_wave = F.pmod("block", F.lit(sum_waves)) == wave
-        packed, answers = (spread(side.where(in_wave), "block").groupBy("block") for side in (blocks, joined))
+        sides = (blocks.where(wave_of_block == wave), joined.where(F.col("wave") == wave))
+        packed, answers = (spread(side, "block").groupBy("block") for side in sides)
         return packed.cogroup(answers).applyInArrow(add_up, _SCORES)
 
-    return _in_waves(sum_per_document, sum_waves, "backoff-scores")
+    return in_waves(map(sum_per_document, range(waves)), "backoff-scores")
+
+
+def _occurrences(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of an n-gram: its rank among the distinct ones, and its place in a grid of orders by words.
+
+    They are sorted by both. The ranks line up with the counts that came back.
+    """
+    hashes = np.concatenate([np.where(is_whole, hashes, -1) for hashes, is_whole in block.ngrams(order)])
+    places = np.argsort(hashes)[np.count_nonzero(hashes < 0) :]
+    keys = np.cumsum(np.diff(hashes[places], prepend=-1) > 0) - 1
+    keys <<= 32
+    keys |= places
+    keys.sort()
+    return (keys >> 32).astype(np.int32), keys.astype(np.int32)
 
 
 def _counts_by_word(block: WordBlock, distinct_counts: np.ndarray, order: int, leave_own_out: bool) -> np.ndarray:
     """For each order and word, the count of the n-gram that ends there; zero if it would begin before the text."""
-    hashes, is_whole = map(np.stack, zip(*block.ngrams(order)))
-    ngrams, found = hashes[is_whole], np.empty(is_whole.sum(), np.int64)
-    # Sorting the same n-grams again lines them up with the counts that came back.
-    by_ngram = np.argsort(ngrams)
-    number = np.cumsum(np.diff(ngrams[by_ngram], prepend=-1) > 0) - 1
-    found[by_ngram] = distinct_counts[number]
+    ranks, places = _occurrences(block, order)
+    found = distinct_counts[ranks]
     if leave_own_out:
-        is_counted = distinct_counts[number] > 0
-        places, number = by_ngram[is_counted], number[is_counted]
-        document = np.broadcast_to(block.document_of_word, is_whole.shape)[is_whole][places]
-        _, pair, own = np.unique(number * len(block.lengths) + document, return_inverse=True, return_counts=True)
-        found[places] = np.maximum(found[places] - own[pair], 0)
-    counts = np.zeros(is_whole.shape, np.int64)
-    counts[is_whole] = found
+        document = block.document_of_word[places % max(len(block.words), 1)]
+        starts_run = (np.diff(ranks, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0)
+        run = np.cumsum(starts_run, dtype=np.int32)
+        found -= np.bincount(run).astype(np.int32)[run]
+    counts = np.zeros((order, len(block.words)), np.int64)
+    counts.ravel()[places] = np.maximum(found, 0, out=found)
     return counts
 
 

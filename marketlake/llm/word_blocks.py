@@ -45,7 +45,7 @@ class WordBlock:
     @cached_property
     def document_of_word(self) -> np.ndarray:
         """For each word, the place of its document in the block."""
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
 
     @cached_property
     def place_in_document(self) -> np.ndarray:
