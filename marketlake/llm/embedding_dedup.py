@@ -28,13 +28,16 @@ from pyspark.sql.types import StructType
 from marketlake.llm.copies import distinct_values, with_outcomes
 from marketlake.llm.tiles import TILE, in_tiles, unite
 from marketlake.llm.vectors import as_lists, as_matrix, extent, is_finite, one_per_id, sample_matrix
+from marketlake.llm.waves import in_waves
 from marketlake.llm.workers import ship_library
 from marketlake.operators.components import connected_components
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, shuffles_freed
 
 # Large groups are looked for in a sample of this size, and must have this many members in it.
 CLIQUE_SAMPLE = 1024
 CLIQUE_WITNESSES = 8
+# Every deal shuffles all vectors, so only this many are under way at once.
+DEALS_PER_WAVE = 4
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,9 @@ def near_duplicate_vectors(
     ship_library(rows.sparkSession)
     vectors = one_per_id(rows, id_column, vector_column)
     has_direction = is_finite("vector") & F.exists("vector", lambda component: component != 0)
-    distinct = distinct_values(vectors.where(has_direction), "vector")
-    found = materialize(_find_links(distinct.drop("salts"), search), "vector-links")
+    with shuffles_freed(rows.sparkSession):
+        distinct = distinct_values(vectors.where(has_direction), "vector")
+    found = _find_links(distinct.drop("salts"), search)
 
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root").distinct(), "id", "root")
@@ -134,8 +138,13 @@ def _find_links(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     placed = materialize(distinct.mapInArrow(place, schema), "vector-cells")
     members = placed.select("*", F.posexplode("cells").alias("deal", "cell"))
     members = members.withColumn("bucket", F.col("cell") * deals + F.col("deal")).drop("cell")
-    tiles = in_tiles(members, "id", 2 * search.cell_rows, clique="clique")
-    counted = tiles.groupBy(*TILE).applyInArrow(link, "id long, links long, root long")
+
+    def count_in_cells(first_deal: int) -> DataFrame:
+        dealt = members.where(F.col("deal").between(first_deal, first_deal + DEALS_PER_WAVE - 1))
+        tiles = in_tiles(dealt, "id", 2 * search.cell_rows, clique="clique")
+        return tiles.groupBy(*TILE).applyInArrow(link, "id long, links long, root long")
+
+    counted = in_waves(map(count_in_cells, range(0, deals, DEALS_PER_WAVE)), "vector-links")
 
     # There are at most CLIQUE_SAMPLE / CLIQUE_WITNESSES cliques.
     cliques = placed.groupBy("clique").agg(F.sum("copies").alias("members"), F.min("id").alias("root"))
