@@ -16,18 +16,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.vectors import as_lists, as_matrix, extent, is_finite, one_per_id, sample_matrix
+from marketlake.llm.waves import in_waves
 from marketlake.llm.workers import ship_library
 from marketlake.operators.frames import spread
+from marketlake.operators.ordered import top_per_key
+from marketlake.session import SHUFFLE_PARTITIONS
 from marketlake.sources.scratch import materialize
 
 SCALE = 256
 PIVOTS = 32
 PIVOT_SAMPLE = 1024
-BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1024, 65_536
+# Every block of queries shuffles all candidates, so only this many are under way at once.
+QUERY_BLOCKS_PER_WAVE = 4
 
 _QUERIES_AT_ONCE = 16
 _FIRST_STEP, _LARGEST_STEP = 16, 512
@@ -107,21 +112,18 @@ def _far_apart(sample: np.ndarray, count: int) -> list[np.ndarray]:
     return chosen
 
 
-def top_inner_products(table: PivotTable, query_ids: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_inner_products(table: PivotTable, query_ids: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
     """The ``k`` best other vectors, or all if fewer, for each indexed id in the single column of ``query_ids``.
 
     Rows hold ``query_id``, ``rank`` from 1, ``id`` and ``score``. Ties go to the smaller id, and an
-    empty table gives no rows.
+    empty table gives no rows. Unless ``block_rows`` is given, blocks are as large as still keeps all tasks busy.
     """
     queries = table.rows.join(query_ids.toDF("id").distinct(), "id", "left_semi")
     queries = materialize(queries, "query-vectors")
-    counts = [max(1, math.ceil(rows / block_rows)) for rows in (queries.count(), table.size)]
-    blocks = dict(zip(_BLOCKS, counts, strict=True))
-    width, pivots = table.width, table.pivots
-
-    def meeting_every_block(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
-        return spread(rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))), *_BLOCKS)
+    n_queries, width, pivots = queries.count(), table.width, table.pivots
+    pairs_per_task = n_queries * table.size // int(queries.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    block_rows = block_rows or min(max(math.isqrt(pairs_per_task), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    query_blocks, candidate_blocks = (range(max(1, math.ceil(rows / block_rows))) for rows in (n_queries, table.size))
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         candidates = Block.of(candidate_rows, width, pivots)
@@ -131,11 +133,24 @@ def top_inner_products(table: PivotTable, query_ids: DataFrame, k: int, block_ro
             found.extend(_best(some.ids, candidates.ids, score_in_bound_order(some, candidates, k), k))
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
 
-    asking = meeting_every_block(queries, *_BLOCKS).groupBy(*_BLOCKS)
-    offered = meeting_every_block(table.rows, *reversed(_BLOCKS)).groupBy(*_BLOCKS)
-    by_block = asking.cogroup(offered).applyInArrow(search, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return by_block.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    def search_wave(first: int) -> DataFrame:
+        wave = query_blocks[first : first + QUERY_BLOCKS_PER_WAVE]
+        asking = queries.withColumns({"query_block": _one_of(query_blocks), "candidate_block": _all(candidate_blocks)})
+        offered = table.rows.withColumns({"query_block": _all(wave), "candidate_block": _one_of(candidate_blocks)})
+        sides = (asking.where(F.col("query_block").isin(*wave)), offered)
+        asking, offered = (spread(side, *_BLOCKS).groupBy(*_BLOCKS) for side in sides)
+        by_block = asking.cogroup(offered).applyInArrow(search, "query_id long, id long, score long")
+        return top_per_key(by_block, "query_id", k, F.desc("score"), "id").select("query_id", "rank", "id", "score")
+
+    return in_waves(map(search_wave, query_blocks[::QUERY_BLOCKS_PER_WAVE]), "neighbours")
+
+
+def _one_of(blocks: range) -> Column:
+    return F.pmod(F.hash("id"), F.lit(len(blocks)))
+
+
+def _all(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
 
 
 def _upper_bounds(queries: Block, candidates: Block) -> np.ndarray:
