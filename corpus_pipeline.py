@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import corpus, mixing, pii, simhash, toxicity
 from marketlake.session import build_session
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a corpus folder."""
+    """Apply all stages to the ``documents`` of a corpus folder. A stage's working tables are freed when it ends."""
     docs = corpus.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        output = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
 
 
