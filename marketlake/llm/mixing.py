@@ -55,7 +55,7 @@ def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
     """Add to each ``source_size`` and ``weight`` its ``target``: its part of ``share`` times all sizes.
 
     A target stops at ``max_repeats`` times its source's size, and the excess is shared again by weight
-    until none is above. Each round is one aggregate, and the level of words per weight only rises.
+    until none is above. Each step is one aggregate, and the level of words per weight only rises.
     """
     sources = materialize(sources, "sources")
     size, weight = F.col("source_size"), F.col("weight")

@@ -37,7 +37,7 @@ class CharacterClass:
     min_entropy: float
 
 
-# From narrow to wide. About 19 in 20 random strings of 24 characters reach their class's entropy in some window.
+# From narrow to wide. About 97% of random strings of 24 characters reach their class's entropy in some window.
 CHARACTER_CLASSES = (
     CharacterClass("hex", digits + "abcdef", 3.1),
     CharacterClass("hex", digits + "ABCDEF", 3.1),
