@@ -31,7 +31,8 @@ ORDER = 3
 DISCOUNT = 0.4
 NGRAMS_PER_BUCKET = 2**21
 # With only a bucket or two for each task, some tasks would by chance get several times the work of others.
-BUCKETS_PER_TASK = 4
+# So the buckets of a small corpus are cut further, into no more than this many parts each.
+BUCKETS_PER_TASK, MAX_BUCKET_PARTS = 4, 8
 WAVES = 4
 
 _SCORES = "id long, n_words long, log10_score double, words_by_order array<long>"
@@ -69,6 +70,10 @@ def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int
     return blocks.mapInArrow(explode, "block long, bucket long, ngrams binary, counts binary")
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
 def _buckets_of(wave: int, waves: int, buckets: int) -> tuple[int, int]:
     return wave * buckets // waves, (wave + 1) * buckets // waves
 
@@ -94,7 +99,7 @@ def count_ngrams(
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(1, math.ceil(words * order / ngrams_per_bucket))
     waves = min(waves, buckets)
-    buckets = max(buckets, waves * BUCKETS_PER_TASK * int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    buckets = max(buckets, min(waves * BUCKETS_PER_TASK * _tasks(blocks), buckets * MAX_BUCKET_PARTS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = counts = np.empty(0, np.int64)
@@ -159,7 +164,9 @@ def score_blocks(
         counts = pc.list_flatten(answers.sort_by("bucket")["counts"]).to_numpy()
         return _score_block(block, counts, order, model_words, leave_own_out, discount)
 
-    wave_of_block = F.pmod(F.xxhash64("block"), F.lit(waves))
+    # A block is one task's work, so a wave of fewer blocks than tasks would leave the cluster idle.
+    block_waves = max(1, min(waves, math.ceil(n_blocks / _tasks(blocks))))
+    wave_of_block = F.pmod(F.xxhash64("block"), F.lit(block_waves))
     joined = in_waves((join(wave).withColumn("wave", wave_of_block) for wave in range(waves)), "joined-counts", "wave")
 
     def sum_per_document(wave: int) -> DataFrame:
@@ -167,7 +174,7 @@ def score_blocks(
         packed, answers = (spread(side, "block").groupBy("block") for side in sides)
         return packed.cogroup(answers).applyInArrow(add_up, _SCORES)
 
-    return in_waves(map(sum_per_document, range(waves)), "backoff-scores")
+    return in_waves(map(sum_per_document, range(block_waves)), "backoff-scores")
 
 
 def _occurrences(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
