@@ -29,7 +29,7 @@ from marketlake.llm.copies import distinct_values, with_outcomes
 from marketlake.llm.tiles import TILE, in_tiles, unite
 from marketlake.llm.vectors import as_lists, as_matrix, extent, is_finite, one_per_id, sample_matrix
 from marketlake.llm.waves import in_waves
-from marketlake.llm.workers import ship_library
+from marketlake.llm.workers import prepare_workers
 from marketlake.operators.components import connected_components
 from marketlake.sources.scratch import materialize, shuffles_freed
 
@@ -87,7 +87,7 @@ def near_duplicate_vectors(
     an id are one vector, rows without an id are left out, other columns are ignored, and an empty table
     stays empty.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     vectors = one_per_id(rows, id_column, vector_column)
     has_direction = is_finite("vector") & F.exists("vector", lambda component: component != 0)
     with shuffles_freed(rows.sparkSession):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.workers import ship_library
+from marketlake.llm.workers import prepare_workers
 from marketlake.operators.joins import lookup
 from marketlake.operators.ordered import with_global_rank
 from marketlake.sources.scratch import materialize
@@ -169,7 +169,7 @@ def plan_mix(
     rows and rows without an id count as documents of their own. Reruns agree, up to the order of rows
     that are equal in id, source and size. An empty table stays empty. ``docs`` is read twice.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Inside a struct, a null source groups and joins like a value.
     keyed = docs.select(
         F.struct("*").alias("row"),

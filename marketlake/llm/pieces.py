@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlake.llm.lattice import Lattice
-from marketlake.llm.workers import Memo, per_text, ship_library
+from marketlake.llm.workers import Memo, per_text, prepare_workers
 
 N_BEST = 3
 REMEMBERED_WORDS = 600_000
@@ -152,7 +152,7 @@ def decode(rows: DataFrame, model_path: str, ids_column: str = "piece_ids") -> D
     Control pieces spell nothing, and bytes that are no UTF-8 become U+FFFD. The text is null if the
     list is null, or holds a null or an id that the model lacks.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(PieceModel(model_path))
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.vectors import as_lists, as_matrix, extent, is_finite, one_per_id, sample_matrix
 from marketlake.llm.waves import in_waves
-from marketlake.llm.workers import ship_library
+from marketlake.llm.workers import prepare_workers
 from marketlake.operators.frames import spread
 from marketlake.operators.ordered import top_per_key
 from marketlake.session import SHUFFLE_PARTITIONS
@@ -83,7 +83,7 @@ def build_pivot_table(
     square overflows 64 bits. Shorter vectors count as padded with zeros. Rows that share an id are one
     vector, rows without an id are left out, and other columns are ignored.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     scaled = F.transform("vector", lambda component: component.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
     vectors = one_per_id(rows, id_column, vector_column).where(is_finite("vector") & (squared_norm < _MAX_SQUARED_NORM))

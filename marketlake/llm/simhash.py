@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from marketlake.llm.copies import distinct_values, with_outcomes
 from marketlake.llm.tiles import TILE, in_tiles, unite
-from marketlake.llm.workers import per_text, ship_library
+from marketlake.llm.workers import per_text, prepare_workers
 from marketlake.operators.components import connected_components
 from marketlake.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def covering_masks(max_distance: int) -> list[int]:
 
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give each row of ``id`` and ``fingerprint`` the least id that it reaches in steps of ``max_distance`` bits."""
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     distinct = distinct_values(prints, "fingerprint").dropna(subset=["id"])
     masked = distinct.withColumn("mask", F.explode(F.lit(covering_masks(max_distance)).cast("array<long>")))
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketlake.llm.workers import portions, ship_library, utf8
+from marketlake.llm.workers import portions, prepare_workers, utf8
 from marketlake.sources.scratch import materialize
 
 BLOCK_BYTES = 2**22
@@ -94,7 +94,7 @@ def word_blocks(
     Words are parted by ASCII white space, with A-Z in lower case. A null text has no words. Repeated rows
     and rows without an id are documents of their own, other columns are ignored, and an empty table has no blocks.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,6 +16,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 PORTION_BYTES = 2**20
 LONGEST_REMEMBERED = 48
 
@@ -23,7 +25,18 @@ _ARCHIVE = "marketlake-tasks.zip"
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for the library's Python tasks.
+
+    Unless the session says otherwise, rows reach Python in small batches. Spark's default holds tens of
+    megabytes of text, of which each task keeps several copies outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let Spark hand the library's sources to every executor, present or future, once per application."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
@@ -52,7 +65,7 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
 
 def per_text(text: Column | str, result_type: str, compute: Callable[[list[bytes]], pa.Array]) -> Column:
     """A column that ``compute`` makes from the UTF-8 bytes of the texts, one portion at a time."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
