@@ -26,7 +26,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, for work on their texts. One small file may be a single row group, so it is dealt out first."""
     docs = read(spark, folder, "documents")
-    if len(docs.inputFiles()) > 1 or docs.where(F.col("_metadata.file_size") <= ROW_GROUP_BYTES).isEmpty():
+    is_small = docs.metadataColumn("_metadata")["file_size"] <= ROW_GROUP_BYTES
+    if len(docs.inputFiles()) > 1 or docs.where(is_small).isEmpty():
         return docs
     return docs.repartition(spark.sparkContext.defaultParallelism)
 

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """
 id row size count score spans base_spans fingerprint bucket block place origin slice draw copies target label terms
-vector node component_id n_tokens segmentations candidate col
+vector node component_id n_tokens segmentations candidate col salt words _metadata
 """.split()
 
 
