@@ -21,6 +21,7 @@ from marketlake.silver.stored import ORDERS, orders_table, stored_silver
 from marketlake.sources import storage
 from marketlake.sources.catalog import BIGINT, SOURCE_SCHEMAS, SOURCE_TABLES, TEXT, schema_of
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import materialize, scratch_scope
 from marketlake.streaming import bronze, runner
 from marketlake.threads import run_together
 
@@ -46,7 +47,8 @@ def start_silver_load(
     def clean(batch: DataFrame, batch_id: int) -> None:
         # The stream's limit on files per batch bounds these lists of folder names.
         arrived = batch.groupBy("dataset").agg(F.collect_set("part")).collect()
-        run_together(lake.spark, *(partial(_clean_parts, lake, table, names, batch_id) for table, names in arrived))
+        with scratch_scope(lake.spark):
+            run_together(lake.spark, *(partial(_clean_parts, lake, table, names, batch_id) for table, names in arrived))
 
     return runner.start(parts, clean, state, interval)
 
@@ -58,8 +60,12 @@ def _clean_parts(lake: Lake, table: str, parts: Sequence[str], batch_id: int) ->
         orders_table(lake).append_new(with_filing_month(rows))
         return
     if (key := CLEANING[table].key) and batch_id > 0:
+        # Once the batch is stored its size is known, and a small one is matched without shuffling the table.
+        rows = materialize(rows, "arrivals")
         earlier = lake.silver.read(table, schema_of(**{key: TEXT}, batch=BIGINT)).where(F.col("batch") < batch_id)
-        rows = rows.join(earlier, rows[key].eqNullSafe(earlier[key]), "left_anti")
+        same_key = F.col(key).eqNullSafe(F.col("_stored"))
+        repeated = earlier.select(F.col(key).alias("_stored")).join(rows, same_key, "left_semi")
+        rows = rows.join(repeated, same_key, "left_anti")
     lake.silver.write(f"{table}/batch={batch_id}", rows)
 
 
