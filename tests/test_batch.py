@@ -26,7 +26,7 @@ from marketlake.quality.scorecard import QualityError
 from marketlake.silver.shop import Shop
 from marketlake.sources.catalog import SCHEMAS, SOURCE_SCHEMAS
 from marketlake.sources.delivery import open_delivery
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import IncompleteLayerError, Lake, Layer
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_same_table, file_stamps, frame, rows_of, specified, write_csv_files, write_exports
 
@@ -182,6 +182,20 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_depends_on_orders(spar
     assert untouched() == before
 
 
+def test_a_refresh_that_stopped_after_the_merge_can_be_run_again(spark, built, monkeypatch):
+    def stop(*_arguments):
+        raise OSError("disk full")
+
+    updates = frame(spark, SCHEMAS["order_updates"], awkward_tables(seed=3)["order_updates"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Layer, "write", stop)
+        refresh_gold(updates, built, ["logistique"])
+    with pytest.raises(IncompleteLayerError, match="did not finish"):
+        built.gold("logistique").require([])
+    refresh_gold(updates, built, ["logistique"])
+    require_balance(reconcile_marts(built, ["logistique"]))
+
+
 def test_enriching_stores_the_reports_and_leaves_the_other_layers_alone(built, exports):
     before = file_stamps(built.root)
     for _ in range(2):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from marketlake.cli import main
+from marketlake.models.evaluation import LATE_DELIVERY_QUALITY
 from marketlake.reports import all_reports
 from marketlake.sources.catalog import SOURCE_SCHEMAS
 from marketlake.streaming.monthly import MONTHLY_REVENUE
@@ -61,6 +62,17 @@ def test_a_lake_is_built_checked_updated_and_followed(spark, lake, tmp_path, cap
     assert "broken quality rules: integrity of order_items.sellers" in capsys.readouterr().err
 
 
+def test_the_batch_jobs_build_on_a_streamed_lake(spark, lake, tmp_path):
+    at_lake = ["--lake", lake.root]
+    assert main(["stream", "silver", *at_lake]) == 1
+    assert main(["stream", "bronze", "--source", deliver(tmp_path / "raw", RECORDS), *at_lake]) == 0
+    assert main(["stream", "silver", *at_lake]) == 0
+    assert main(["run", "--start-at", "gold", "--marts", "logistique", *at_lake]) == 0
+    assert rows_of(lake.gold("logistique").read("freight_costs")) == [("o1", 2.25, 1, 2.25)]
+    assert main(["evaluate", *at_lake]) == 0
+    assert rows_of(lake.reports.read(LATE_DELIVERY_QUALITY)) == [(0, None, None, None, None)]
+
+
 def test_a_missing_layer_is_reported_without_a_traceback(lake, capsys):
     assert main(["run", "--start-at", "gold", "--lake", lake.root]) == 1
     assert "the gold layer failed: missing or half-written" in capsys.readouterr().err
