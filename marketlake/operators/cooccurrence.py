@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import spread
@@ -27,13 +27,16 @@ SMALL_BASKET_ROWS = 100
 BLOCK_ITEMS = 2000
 TILES_PER_PARTITION = 8
 
+_TILE = ("block_a", "block_b")
+
 
 @dataclass(frozen=True)
 class Twins:
     """The bulk baskets in condensed form.
 
     ``items`` has each ``item`` with its ``leader`` and its number of bulk ``baskets``. ``links`` has
-    the leaders ``item_a`` and ``item_b`` that have enough of these in common, with the number ``shared``.
+    the leaders ``item_a`` and ``item_b`` that have enough of these in common, with the number ``shared``
+    and the tile by which they are partitioned.
     """
 
     items: DataFrame
@@ -67,7 +70,7 @@ class Cooccurrence:
         if not self.twins:
             return links
         to_leaders = self._linked_twins().select(F.col("leader").alias("item_a"), F.col("item").alias("item_b"))
-        return links.unionByName(to_leaders).unionByName(self.twins.links.select("item_a", "item_b"))
+        return links.unionByName(to_leaders).unionByName(_thinned_out(self.twins.links))
 
     def _linked_twins(self) -> DataFrame:
         return self.twins.items.where(F.col("baskets") >= self.min_shared)
@@ -167,15 +170,29 @@ def _count_leader_pairs(condensed: DataFrame) -> DataFrame:
 
     sides = side(members.where(is_probe), "a", "b").unionByName(side(members, "b", "a"), allowMissingColumns=True)
     return (
-        spread(sides, "block_a", "block_b")
-        .groupBy("block_a", "block_b", "basket")
+        spread(sides, *_TILE)
+        .groupBy(*_TILE, "basket")
         .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))
         .where(F.col("a") > F.col("b"))
-        .groupBy("block_a", "block_b", F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .groupBy(*_TILE, F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
         .agg((F.count("*") + F.max(_same_largest())).alias("shared"))
-        .drop("block_a", "block_b")
+    )
+
+
+def _thinned_out(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same leaders, found without moving a tile.
+
+    A leader keeps only its least partner in a tile, and hands its other partners on to that one. In a dense
+    tile most leaders have the same least partner, so that what they hand on is mostly repeats.
+    """
+    least, partner = F.col("least"), F.col("item_b")
+    return (
+        links.withColumn("least", F.min(partner).over(Window.partitionBy(*_TILE, "item_a")))
+        .select(least, F.when(partner == least, F.col("item_a")).otherwise(partner))
+        .toDF("item_a", "item_b")
+        .distinct()
     )
 
 
@@ -196,7 +213,7 @@ def _add_bulk_baskets(pairs: DataFrame, twins: DataFrame, condensed: DataFrame,
     have_two_leaders = F.coalesce(F.col("first") != F.col("second"), F.lit(False))
     asking, others = pairs.where(have_two_leaders), pairs.where(~have_two_leaders)
     questions = materialize(asking.select(*leaders).distinct(), "leader-pairs")
-    answers = leader_pairs.toDF(*leaders, "counted").join(questions, list(leaders), "left_semi")
+    answers = leader_pairs.drop(*_TILE).toDF(*leaders, "counted").join(questions, list(leaders), "left_semi")
     answered = others.unionByName(lookup_measured(asking, answers, *leaders), allowMissingColumns=True)
     as_twins = F.when(F.col("a.leader") == F.col("b.leader"), F.col("a.baskets"))
     in_bulk = F.coalesce("counted", as_twins, _same_largest(), F.lit(0))

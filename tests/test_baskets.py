@@ -72,11 +72,12 @@ def test_large_baskets_that_all_overlap_differently_are_paired_up_evenly(spark):
     leaders = np.unique(holds, axis=1).astype(np.int32)
     shared = np.triu(leaders.T @ leaders, 1)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        links = find_cooccurrence(frame(spark, "basket int, item int", np.argwhere(holds).tolist())).twins.links
-        tasks = links.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("shared")).collect()
+        found = find_cooccurrence(frame(spark, "basket int, item int", np.argwhere(holds).tolist()))
+        tasks = found.twins.links.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("shared")).collect()
     _, pairs, meetings = np.array(tasks).T
     assert (pairs.sum(), meetings.sum()) == ((shared > 1).sum(), shared[shared > 1].sum())
     assert meetings.max() < 0.1 * meetings.sum()
+    assert found.spanning_links().count() < 0.02 * pairs.sum()
 
 
 def test_every_pair_of_categories_gives_its_rules_and_rare_ones_are_marked(spark):
