@@ -7,57 +7,73 @@ from bisect import insort
 from collections.abc import Iterator, Mapping
 from itertools import count
 
+from marketlake.llm.merge_order import MergeOrder
+
+# Far more than another choice of pieces can gain, so that paths rank first by how seldom they depart from the merges.
+DEPARTURE_PENALTY = 1000.0
+
 
 class Lattice:
-    """Segments strings. A character that is no piece stands alone and scores ``unknown_score``."""
+    """Segments strings. A character that is no piece stands alone and scores ``unknown_score``.
+
+    Given ``merges``, a piece pays the ``DEPARTURE_PENALTY`` unless merging the text up to its end would end in
+    it. Only one path pays nothing, and that is the text's byte-pair encoding.
+    """
 
-    def __init__(self, scores: Mapping[str, float], unknown_score: float):
+    def __init__(self, scores: Mapping[str, float], unknown_score: float, merges: MergeOrder | None = None):
         self._scores = dict(scores)
         self._unknown_score = unknown_score
+        self._merges = merges
+        self._penalty = DEPARTURE_PENALTY if merges else 0.0
         self._longest = max(map(len, scores), default=1)
-        # A tree by character. Each entry holds the score of the piece that ends there, if any, and its subtree.
-        self._tree: dict[str, tuple[float | None, dict]] = {}
+        # A tree by character. Each entry holds the string so far, its score if it is a piece, and its subtree.
+        self._tree: dict[str, tuple[str, float | None, dict]] = {}
         for piece in scores:
             branches = self._tree
             for length, character in enumerate(piece, start=1):
-                branches = branches.setdefault(character, (self._score(piece[:length]), {}))[1]
+                branches = branches.setdefault(character, (piece[:length], self._score(piece[:length]), {}))[2]
 
     def _score(self, piece: str) -> float | None:
         return self._scores.get(piece, self._unknown_score if len(piece) == 1 else None)
 
-    def forward(self, text: str) -> tuple[list[float], list[int], float]:
-        """Each prefix's best score, where its last piece starts, and the best path's lead over the second best."""
+    def forward(self, text: str) -> tuple[list[float], list[str], list[str], float]:
+        """Each prefix's best score, its last piece, and its last piece by merging; and the best path's lead."""
         size = len(text)
         best = [0.0] + [-math.inf] * size
         second = [-math.inf] * (size + 1)
-        starts = [0] * (size + 1)
-        tree, longest = self._tree, self._longest
+        last, last_merged = [""] * (size + 1), [""] * (size + 1)
+        tree, longest, penalty = self._tree, self._longest, self._penalty
+        is_stable = self._merges.stable_pairs if self._merges else None
         for start, first in enumerate(text):
-            branches = tree if first in tree else {first: (self._unknown_score, {})}
+            branches = tree if first in tree else {first: (first, self._unknown_score, {})}
             best_so_far, second_so_far, end = best[start], second[start], start
             for character in text[start : start + longest]:
                 if character not in branches:
                     break
-                score, branches = branches[character]
+                piece, score, branches = branches[character]
                 end += 1
                 if score is None:
                     continue
+                if penalty and not last_merged[end] and is_stable[last_merged[start], piece]:
+                    last_merged[end] = piece
+                else:
+                    score -= penalty
                 total, rival = best_so_far + score, best[end]
                 if total > rival:
                     runner_up = second_so_far + score
-                    best[end], starts[end] = total, start
+                    best[end], last[end] = total, piece
                     second[end] = rival if rival > runner_up else runner_up
                 elif total > second[end]:
                     second[end] = total
-        return best, starts, best[size] - second[size]
+        return best, last, last_merged, best[size] - second[size]
 
     def best_path(self, text: str) -> tuple[list[str], float, float]:
         """The pieces of the best path, its score, and its lead. Among equals, the longer last piece wins."""
-        best, starts, lead = self.forward(text)
+        best, last, _, lead = self.forward(text)
         pieces, end = [], len(text)
         while end:
-            pieces.append(text[starts[end] : end])
-            end = starts[end]
+            pieces.append(last[end])
+            end -= len(last[end])
         return pieces[::-1], best[-1], lead
 
     def paths(self, words: list[str], wanted: int) -> Iterator[tuple[float, list[list[str]]]]:
@@ -68,10 +84,11 @@ class Lattice:
         For the same reason the agenda needs no more entries than there are paths still wanted.
         """
         text = "".join(words)
-        # For each position: the word that ends or continues there, where it starts, and its forward scores.
-        places: list[tuple[int, int, list[float]] | None] = [None]
+        # For each position: the word that ends or continues there, where it starts, and its forward pass.
+        places: list[tuple[int, int, list[float], list[str]] | None] = [None]
         for number, word in enumerate(words):
-            places += [(number, len(places) - 1, self.forward(word)[0])] * len(word)
+            best, _, last_merged, _ = self.forward(word)
+            places += [(number, len(places) - 1, best, last_merged)] * len(word)
 
         arrival = count()
         agenda = [(0.0, len(text), next(arrival), None)]
@@ -81,10 +98,11 @@ class Lattice:
                 yield loss, _by_word(tail, len(words))
                 wanted -= 1
                 continue
-            number, origin, best = places[end]
+            number, origin, best, last_merged = places[end]
             for start in range(max(origin, end - self._longest), end):
                 piece = text[start:end]
                 if (score := self._score(piece)) is not None:
+                    score -= self._penalty * (piece != last_merged[end - origin])
                     detour = best[end - origin] - (best[start - origin] + score)
                     insort(agenda, (loss + detour, start, next(arrival), (number, piece, tail)))
             del agenda[wanted:]

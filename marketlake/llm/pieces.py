@@ -1,8 +1,9 @@
 """N-best SentencePiece encoding, and decoding back to the exact text.
 
-A segmentation scores the sum of its pieces' scores in the model file. For a unigram model that is its
-log probability. A BPE model stores negated merge ranks instead: its segmentations here are valid ids
-that any decoder reads, but the best one need not be the one that greedy merging arrives at.
+A segmentation scores the sum of its pieces' log probabilities. A unigram model stores them. A BPE model
+stores only the order of its merges, so they are estimated from that, and every departure from the merges
+is penalised. Either way the best segmentation is the model's usual encoding, which a network trained
+with it expects, and the next best are the likeliest variations on it.
 
 Both directions are projections: nothing is shuffled, and a lost task is simply run again.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlake.llm.lattice import Lattice
+from marketlake.llm.merge_order import MergeOrder
 from marketlake.llm.workers import Memo, per_text, prepare_workers
 
 N_BEST = 3
@@ -48,6 +50,14 @@ def _word_pattern(pieces: Collection[str]) -> re.Pattern[str]:
     return re.compile(f" *(?:[{alphabet}]+|[^ {alphabet}]+)| +")
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's kind, but it ranks segmentations only where it has log probabilities."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 class PieceModel:
     """A SentencePiece model that leaves texts as they are and spells unknown characters in bytes."""
 
@@ -66,7 +76,9 @@ class PieceModel:
             raise ValueError(f"{path} has pieces that span several words")
 
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
-        self._lattice = Lattice(scores, min(scores.values()) - UNKNOWN_PENALTY)
+        merges = None if _is_unigram(model) else MergeOrder(scores)
+        scores = merges.log_probabilities() if merges else scores
+        self._lattice = Lattice(scores, min(scores.values()) - UNKNOWN_PENALTY, merges)
         self._word = _word_pattern(ids)
         self._byte_ids = np.array(byte_ids, _ID)
         self._packed_ids = {piece: np.array(number, _ID).tobytes() for piece, number in ids.items()}
@@ -128,7 +140,8 @@ def encode(docs: DataFrame, model_path: str, n_best: int = N_BEST, text_column:
     They are the ``n_best`` best, or all if there are fewer, best first and in a fixed order among equals.
     Each has a ``score``, its ``piece_ids``, and ``round_trip``: whether decoding them gave the text back.
     A null or empty text has one segmentation, without pieces. Repeated rows stay repeated, and an
-    empty table stays empty. Only the submitting machine needs the model's file.
+    empty table stays empty. A ``SPACE_MARK`` in a text is spelled in bytes, so that it does not come back
+    as a space. Only the submitting machine needs the model's file.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

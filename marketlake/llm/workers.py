@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -76,17 +76,17 @@ def per_text(text: Column | str, result_type: str, compute: Callable[[list[bytes
 
 
 class Memo(dict):
-    """Results of ``compute`` for up to ``capacity`` short words.
+    """Results of ``compute`` for up to ``capacity`` short words, or tuples of them.
 
     When full it forgets its latest entries, because the frequent words are among the first to be met.
     """
 
-    def __init__(self, compute: Callable[[str], Any], capacity: int):
+    def __init__(self, compute: Callable[[Sequence[str]], Any], capacity: int):
         super().__init__()
         self._compute = compute
         self._capacity = capacity
 
-    def __missing__(self, word: str) -> Any:
+    def __missing__(self, word: Sequence[str]) -> Any:
         result = self._compute(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= self._capacity:

@@ -1,4 +1,5 @@
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlake.llm import corpus, pieces, queries
-from marketlake.llm.lattice import Lattice
+from marketlake.llm.lattice import DEPARTURE_PENALTY, Lattice
+from marketlake.llm.merge_order import MergeOrder
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents
 from tests.support import frame, rows_of
 
@@ -29,6 +31,32 @@ def library(path):
     return SentencePieceProcessor(model_file=path)
 
 
+@pytest.fixture(scope="module")
+def unigram_path(path, tmp_path_factory):
+    copy = tmp_path_factory.mktemp("tokenizer") / "unigram.model"
+    # A second, two-byte trainer specification, which sets the model's type to unigram.
+    copy.write_bytes(Path(path).read_bytes() + b"\x12\x02\x18\x01")
+    return str(copy)
+
+
+@pytest.fixture(scope="module")
+def unigram_model(unigram_path):
+    return pieces.PieceModel(unigram_path)
+
+
+@pytest.fixture(scope="module")
+def stored_scores(library):
+    return {library.id_to_piece(n).replace("▁", " "): library.get_score(n) for n in range(259, len(library))}
+
+
+def merge_greedily(text, priorities):
+    symbols = list(text)
+    while places := [n for n in range(len(symbols) - 1) if symbols[n] + symbols[n + 1] in priorities]:
+        first = max(places, key=lambda n: priorities[symbols[n] + symbols[n + 1]])
+        symbols[first : first + 2] = [symbols[first] + symbols[first + 1]]
+    return symbols
+
+
 def all_segmentations(text, scores, unknown_score):
     if not text:
         yield 0.0, ()
@@ -60,20 +88,52 @@ def test_a_plateau_of_ties_is_crossed_without_exploring_it():
 
 
 @pytest.mark.parametrize("text", ["the cat sat", "a a a a", "in  it\nso", "to be, to be", "é😀 on"])
-def test_the_best_of_several_words_equal_brute_force(model, library, text):
-    scores = {library.id_to_piece(n).replace("▁", " "): library.get_score(n) for n in range(259, len(library))}
-    expected = sorted((score for score, _ in all_segmentations(" " + text, scores, -1e9 - 10)), reverse=True)
+def test_the_best_of_several_words_equal_brute_force(unigram_model, stored_scores, text):
+    expected = sorted((score for score, _ in all_segmentations(" " + text, stored_scores, -1e9 - 10)), reverse=True)
     for n_best in (1, 2, 3, 12):
-        found = model.encode(text, n_best)
+        found = unigram_model.encode(text, n_best)
         assert [score for score, _ in found] == expected[:n_best]
         assert len({ids.tobytes() for _, ids in found}) == len(found)
 
 
-def test_the_best_equal_those_of_the_library_when_it_reads_the_scores_as_unigram(model, path):
-    # A second, two-byte trainer specification, which sets the model's type to unigram.
-    unigram = SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
+def test_the_best_equal_those_of_the_library_when_it_reads_the_scores_as_unigram(unigram_model, unigram_path):
+    unigram = SentencePieceProcessor(model_file=unigram_path)
     for text in ("international trade", "segmentation of whole sentences", "die schönsten Wörter"):
-        assert [ids.tolist() for _, ids in model.encode(text, 5)] == unigram.nbest_encode(text, nbest_size=5)
+        assert [ids.tolist() for _, ids in unigram_model.encode(text, 5)] == unigram.nbest_encode(text, nbest_size=5)
+
+
+@pytest.mark.parametrize("text", ["the cat sat", "a a a a", "in   it\nso", "to be, to be", "é😀 on", "unbearable"])
+def test_the_best_under_merges_equal_brute_force(model, stored_scores, text):
+    spaced, scores = " " + text, MergeOrder(stored_scores).log_probabilities()
+    last_merged = {end: merge_greedily(spaced[:end], stored_scores)[-1] for end in range(1, len(spaced) + 1)}
+
+    def departures(path):
+        return sum(piece != last_merged[end] for piece, end in zip(path, accumulate(map(len, path))))
+
+    paths = all_segmentations(spaced, scores, min(scores.values()) - pieces.UNKNOWN_PENALTY)
+    expected = sorted((score - DEPARTURE_PENALTY * departures(path) for score, path in paths), reverse=True)
+    for n_best in (1, 2, 3, 12):
+        assert [score for score, _ in model.encode(text, n_best)] == expected[:n_best]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_best_path_is_the_greedy_one_even_with_tied_and_disordered_merges(seed):
+    draw = random.Random(seed)
+    priorities = {"".join(draw.choices("abc", k=draw.randint(1, 4))): -draw.randint(1, 6) for _ in range(50)}
+    merges = MergeOrder(priorities)
+    lattice, text = Lattice(merges.log_probabilities(), -20.0, merges), "".join(draw.choices("aaabbbccz", k=200))
+    assert lattice.best_path(text)[0] == merge_greedily(text, priorities)
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(text=st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text("  aethin.=-_'1\n<s>", max_size=80))
+def test_the_best_segmentation_is_the_encoding_of_the_library(model, library, text):
+    assert model.encode(text, 3)[0][1].tolist() == library.encode(text)
+
+
+def test_odd_texts_and_long_runs_get_the_encoding_of_the_library(model, library):
+    for text in [*filter(None, ODD_TEXTS), "=" * 5001, "ab" * 3000 + "a", "." * 777]:
+        assert model.encode(text, 3)[0][1].tolist() == library.encode(text)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -110,4 +170,5 @@ def test_the_report_restores_every_document(spark, sample_data, library):
     rows = report.collect()
     texts = rows_of(corpus.read(spark, folder, "documents").select("doc_id", "text"))
     assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in rows) == texts
+    assert sorted((row.doc_id, row.piece_ids) for row in rows) == [(n, library.encode(text)) for n, text in texts]
     assert all(row.round_trip and all(other.score <= row.score for other in row.alternatives) for row in rows)
