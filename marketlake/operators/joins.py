@@ -20,10 +20,6 @@ from marketlake.sources.scratch import materialize
 COMBINATIONS_PER_TASK = 1_000_000
 MAX_SLICES = 100_000
 
-# A sieve has at most this many 64-bit words. With ten million keys it lets about 1% of the other rows pass.
-SIEVE_WORDS = 2**21
-SIEVE_BITS_PER_KEY = 4
-
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows to a dimension that has one row, or a fixed few, per key. Null keys match nothing.
@@ -51,20 +47,12 @@ def lookup_measured(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFr
     return lookup(rows, materialize(dimension, "dimension"), *keys)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
-    """All rows whose key is among those ``wanted``, and a few others, found without shuffling the rows.
+def referred_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a batch. It goes before the join of that batch to a far larger table.
 
-    It goes before the join of a batch to a far larger table. The keys are folded into a Bloom filter
-    of a fixed number of ``words``, so it can be broadcast even when the batch itself is too large for that.
+    Spark broadcasts the batch's keys if it finds them small enough, and the other rows are then never shuffled.
     """
-    code = F.xxhash64(key)
-    word = F.pmod(code, F.lit(words))
-    positions = (F.shiftright(code, 58 - 6 * number).bitwiseAND(63) for number in range(SIEVE_BITS_PER_KEY))
-    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")) for place in positions)
-    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
-    return rows.join(F.broadcast(bloom_filter), passes, "left_semi")
+    return rows.join(batch.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def crowded_keys(children: Sequence[DataFrame], key: str, per_task: int = COMBINATIONS_PER_TASK) -> DataFrame:

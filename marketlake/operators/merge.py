@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.operators.duplicates import best_per_key
-from marketlake.operators.joins import sieve
+from marketlake.operators.joins import referred_to
 from marketlake.sources import storage
 from marketlake.sources.scratch import materialize, scratch_scope
 
@@ -59,7 +59,7 @@ class KeyedTable:
         winners = self._latest(changes.select(*self.schema.names))
         versioned = self._every_version().where(F.col(self.version[0]).isNotNull())
         if not versioned.isEmpty():
-            held = sieve(versioned, changes, self.key).select(self.key, self._version()).toDF("_key", "_version")
+            held = referred_to(versioned, changes, self.key).select(self.key, self._version()).toDF("_key", "_version")
             is_outdated = (F.col(self.key) == F.col("_key")) & (self._version() <= F.col("_version"))
             winners = winners.join(held, is_outdated, "left_anti")
         winners.write.mode("append").parquet(self._log)
@@ -108,7 +108,7 @@ class KeyedTable:
     def _not_stored(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         is_nearby = F.col(self.partition).isin(self._partitions_of(arrivals))
         versioned_elsewhere = stored.where(~is_nearby & F.col(self.version[0]).isNotNull())
-        known = sieve(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals, self.key)
+        known = referred_to(stored.where(is_nearby).unionByName(versioned_elsewhere), arrivals, self.key)
         return arrivals.join(known, self.key, "left_anti")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:

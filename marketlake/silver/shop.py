@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlake.functions.orders import is_delivered
-from marketlake.operators.joins import lookup, sieve
+from marketlake.operators.joins import lookup, referred_to
 from marketlake.silver.cleaning import CLEANING
 from marketlake.silver.stored import stored_silver
 from marketlake.sources import storage
@@ -53,8 +53,9 @@ class Shop:
         return self.table("shop_orders", is_delivered())
 
     def delivered_orders_for(self, batch: DataFrame) -> DataFrame:
-        """The delivered orders that a batch refers to by ``order_id``, and a few more. The rest are not shuffled."""
-        return self._cleaned("shop_orders", sieve(self._tables["shop_orders"].where(is_delivered()), batch, "order_id"))
+        """The delivered orders that a batch refers to by ``order_id``. They are picked out before cleaning."""
+        delivered = self._tables["shop_orders"].where(is_delivered())
+        return self._cleaned("shop_orders", referred_to(delivered, batch, "order_id"))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -53,12 +53,9 @@ class RunningReport:
         def add(batch: DataFrame, batch_id: int) -> None:
             # The sums alternate between two tables, so a repeated batch finds its predecessor's intact.
             own, previous = (f"totals_{number % 2}" for number in (batch_id, batch_id - 1))
-            if batch_id == 0:
-                # The first batch catches up on the history, so thinning out the orders would cost more than it saves.
-                totals = self.totals(batch, open_shop().delivered_orders)
-            else:
-                added = self.totals(batch, open_shop().delivered_orders_for(batch))
-                totals = sum_by(added.unionByName(state.read(previous, added.schema)), added.columns[0])
+            totals = self.totals(batch, open_shop().delivered_orders_for(batch))
+            if batch_id > 0:
+                totals = sum_by(totals.unionByName(state.read(previous, totals.schema)), totals.columns[0])
             mart.write(self.name, self.present(state.write(own, totals)))
 
         if not storage.exists(lake.spark, mart.path(self.name)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.census import nulls_by_column, repeats_by_table, take_census
 from marketlake.operators.duplicates import best_per_key, count_copies, restore_copies
-from marketlake.operators.joins import crowded_keys, join_children, lookup, sieve
+from marketlake.operators.joins import crowded_keys, join_children, lookup, referred_to
 from marketlake.operators.ordered import (
     exact_percentile,
     top_per_key,
@@ -51,12 +51,10 @@ def test_a_null_key_finds_nothing_in_a_lookup(spark, how, expected):
     assert rows_of(lookup(rows, dimension, "key", how=how)) == expected
 
 
-@pytest.mark.parametrize(("words", "most_strays"), [(1, 19_000), (200, 400), (2**21, 0)])
-def test_a_sieve_never_loses_a_wanted_row(spark, words, most_strays):
-    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).cast("string").alias("key"), "id")
-    passed = [row.id for row in sieve(rows, rows.where(F.col("id") < 1000), "key", words).collect()]
-    assert sorted(passed)[:1000] == list(range(1000))
-    assert len(passed) <= 1000 + most_strays
+def test_a_batch_picks_out_just_the_rows_that_it_refers_to(spark):
+    rows = frame(spark, "id int, key string", [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None)])
+    batch = frame(spark, "key string", zip(["a", "a", "c", "d", None]))
+    assert rows_of(referred_to(rows, batch, "key")) == [(1, "a"), (1, "a"), (3, "c")]
 
 
 @pytest.mark.parametrize("per_task", [1, 12, 10_000])

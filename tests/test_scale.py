@@ -71,10 +71,15 @@ def test_a_measured_lookup_does_not_shuffle_the_rows_of_one_key_together(spark,
         assert "hashpartitioning" not in physical_plan(lookup_measured(rows, dimension, "key"))
 
 
-def test_a_sieve_thins_out_the_orders_before_they_are_shuffled(spark, sample_folder):
-    shop = Shop.open(spark, sample_folder)
-    before_shuffle = physical_plan(shop.delivered_orders_for(shop.lines)).partition("Exchange")[2]
-    assert "BroadcastHashJoin" in before_shuffle
+def test_a_small_micro_batch_thins_out_the_orders_before_they_are_shuffled(spark, sample_folder, tmp_path):
+    shop, arrivals, plans = Shop.open(spark, sample_folder), str(tmp_path / "arrivals"), []
+    shop.lines.limit(20).coalesce(1).write.parquet(arrivals)
+    stream = spark.readStream.schema(shop.lines.schema).parquet(arrivals).writeStream.trigger(availableNow=True)
+    stream = stream.foreachBatch(lambda batch, _: plans.append(physical_plan(shop.delivered_orders_for(batch))))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        stream.option("checkpointLocation", str(tmp_path / "progress")).start().awaitTermination()
+    before_shuffle = plans[0].partition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", before_shuffle) and "SortMergeJoin" not in before_shuffle
 
 
 def test_the_children_of_a_hot_parent_are_spread_over_tasks(skewed):
