@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 from bisect import insort
 from collections.abc import Iterator, Mapping
+from heapq import merge
 from itertools import count
+from operator import itemgetter
+
+from ahocorasick import Automaton
 
 from marketlake.llm.merge_order import MergeOrder
 
@@ -25,47 +29,46 @@ class Lattice:
         self._unknown_score = unknown_score
         self._merges = merges
         self._penalty = DEPARTURE_PENALTY if merges else 0.0
-        self._longest = max(map(len, scores), default=1)
-        # A tree by character. Each entry holds the string so far, its score if it is a piece, and its subtree.
-        self._tree: dict[str, tuple[str, float | None, dict]] = {}
-        for piece in scores:
-            branches = self._tree
-            for length, character in enumerate(piece, start=1):
-                branches = branches.setdefault(character, (piece[:length], self._score(piece[:length]), {}))[2]
+        self._longest = max(map(len, scores))
+        self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
+        self._pieces = Automaton()
+        for piece, score in scores.items():
+            self._pieces.add_word(piece, (piece, len(piece), score))
+        self._pieces.make_automaton()
 
     def _score(self, piece: str) -> float | None:
         return self._scores.get(piece, self._unknown_score if len(piece) == 1 else None)
 
+    def _edges(self, text: str) -> Iterator[tuple[int, tuple[str, int, float]]]:
+        """Each piece in a text, with its length and score, by the place of its last character and longest first."""
+        known = self._pieces.iter(text)
+        if self._alphabet.issuperset(text):
+            return known
+        places = (place for place, character in enumerate(text) if character not in self._alphabet)
+        return merge(known, ((place, (text[place], 1, self._unknown_score)) for place in places), key=itemgetter(0))
+
     def forward(self, text: str) -> tuple[list[float], list[str], list[str], float]:
         """Each prefix's best score, its last piece, and its last piece by merging; and the best path's lead."""
-        size = len(text)
-        best = [0.0] + [-math.inf] * size
-        second = [-math.inf] * (size + 1)
-        last, last_merged = [""] * (size + 1), [""] * (size + 1)
-        tree, longest, penalty = self._tree, self._longest, self._penalty
-        is_stable = self._merges.stable_pairs if self._merges else None
-        for start, first in enumerate(text):
-            branches = tree if first in tree else {first: (first, self._unknown_score, {})}
-            best_so_far, second_so_far, end = best[start], second[start], start
-            for character in text[start : start + longest]:
-                if character not in branches:
-                    break
-                piece, score, branches = branches[character]
-                end += 1
-                if score is None:
-                    continue
-                if penalty and not last_merged[end] and is_stable[last_merged[start], piece]:
-                    last_merged[end] = piece
-                else:
-                    score -= penalty
-                total, rival = best_so_far + score, best[end]
-                if total > rival:
-                    runner_up = second_so_far + score
-                    best[end], last[end] = total, piece
-                    second[end] = rival if rival > runner_up else runner_up
-                elif total > second[end]:
-                    second[end] = total
-        return best, last, last_merged, best[size] - second[size]
+        second, last = [-math.inf] * (len(text) + 1), [""] * (len(text) + 1)
+        best, last_merged, penalty = second.copy(), last.copy(), self._penalty
+        best[0] = 0.0
+        is_stable = self._merges.stable_pairs.__getitem__ if self._merges else None
+        for place, (piece, length, score) in self._edges(text):
+            end = place + 1
+            start = end - length
+            # Merging ends in some piece, so where no longer one fits, it is the single character.
+            if last_merged[end] or (length > 1 and is_stable and not is_stable((last_merged[start], piece))):
+                score -= penalty
+            else:
+                last_merged[end] = piece
+            total = best[start] + score
+            if total > best[end]:
+                rival, runner_up = best[end], second[start] + score
+                best[end], last[end] = total, piece
+                second[end] = rival if rival > runner_up else runner_up
+            elif total > second[end]:
+                second[end] = total
+        return best, last, last_merged, best[-1] - second[-1]
 
     def best_path(self, text: str) -> tuple[list[str], float, float]:
         """The pieces of the best path, its score, and its lead. Among equals, the longer last piece wins."""
