@@ -4,6 +4,9 @@ A source is taken whole as often as its target allows. For the rest of the budge
 by exact size, a bounded knapsack decides how many of each size to take once more, and a seeded order picks
 them. Only those counts meet in one task: a source of n words has fewer than sqrt(2n) + 1 different sizes.
 Neither the sources nor the documents are collected, so there may be any number of them.
+
+The seeded order is cut into slices, and a quota takes whole slices until it runs out within one. Only
+the documents of that slice are ranked. The others are decided by a lookup in one row per source and size.
 """
 
 from __future__ import annotations
@@ -21,13 +24,18 @@ from marketlake.operators.ordered import with_global_rank
 from marketlake.sources.scratch import materialize
 
 MAX_REPEATS = 3
-# The documents of one source and size are ranked in this many slices, so no task sorts all of a hot class.
+# The documents of one source and size fall into this many slices, so no task sorts all of a hot class.
 SLICES = 1024
 # The least and the most of a budget that is left to the knapsack, in words.
 RESERVES = (2**10, 2**14, 2**18)
+# A plan of up to this size is broadcast, so that the documents stay where they are.
+BROADCAST_BYTES = 2**25
 
 Weigher = Callable[[DataFrame], DataFrame]
 
+_CLASS = ("origin", "size")
+_PLAN_ROW_BYTES = 96
+
 
 def word_count(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. Null counts zero."""
@@ -130,9 +138,12 @@ def _quotas_of_source(classes: pa.Table) -> pa.Table:
     return classes.select(["origin", "size"]).append_column("quota", pa.array(quotas))
 
 
-def _plan_slices(counts: DataFrame, weigh: Weigher, share: float, max_repeats: int, seed: int) -> DataFrame:
-    """For each slice: its source's size, target and whole ``passes``, and how many documents get an ``extra`` one."""
-    classes = counts.groupBy("origin", "size").agg(F.sum("documents").alias("documents"))
+def _plan_classes(counts: DataFrame, weigh: Weigher, share: float, max_repeats: int, seed: int) -> DataFrame:
+    """For each class: its source's size, target and whole ``passes``, and which documents are taken once more.
+
+    Those are all in the slices before the ``cut``, and ``extra`` many in that slice.
+    """
+    classes = counts.groupBy(*_CLASS).agg(F.sum("documents").alias("documents"))
     sources = counts.groupBy("origin").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     budget = F.round("target").cast("long")
     passes = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
@@ -146,10 +157,35 @@ def _plan_slices(counts: DataFrame, weigh: Weigher, share: float, max_repeats: i
         .groupBy("origin")
         .applyInArrow(_quotas_of_source, "origin struct<source: string>, size long, quota long")
     )
-    so_far = F.sum("documents").over(Window.partitionBy("origin", "size").orderBy("slice"))
+    so_far = F.sum("documents").over(Window.partitionBy(*_CLASS).orderBy("slice"))
     extra = F.coalesce("quota", F.lit(0)) - (so_far - F.col("documents"))
-    slices = counts.join(quotas, ["origin", "size"], "left").select("origin", "size", "slice", extra.alias("extra"))
-    return lookup(slices, sources.select("origin", "source_size", "target", "passes"), "origin")
+    slices = counts.join(quotas, list(_CLASS), "left").withColumn("extra", extra)
+    cut = F.min(F.when(F.col("extra") < F.col("documents"), F.col("slice")))
+    left_for_cut = F.max(F.when(F.col("extra") < F.col("documents"), F.col("extra")))
+    cuts = slices.groupBy(*_CLASS).agg(
+        F.coalesce(cut, F.lit(SLICES)).alias("cut"), F.coalesce(left_for_cut, F.lit(0)).alias("extra")
+    )
+    return lookup(cuts, sources.select("origin", "source_size", "target", "passes"), "origin")
+
+
+def _with_plans(rows: DataFrame, plans: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give each row the plan of its class. Those too large to broadcast are joined by slice, to split hot classes."""
+    plans = materialize(plans, "mix-plan")
+    (plan_bytes,) = plans.agg(F.sum(F.zeroifnull(F.octet_length("origin.source")) + _PLAN_ROW_BYTES)).first()
+    if (plan_bytes or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(plans), list(_CLASS))
+    by_slice = lookup(counts.drop("documents"), plans, *_CLASS)
+    return lookup(rows, by_slice, *_CLASS, "slice")
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each row's ``place`` by ``draw`` in its class. Equal draws are numbered by input part, not in one task."""
+    rows = materialize(rows.withColumn("part", F.spark_partition_id()), "cut-slice-rows")
+    tie = [*_CLASS, "draw", "part"]
+    so_far = F.sum("count").over(Window.partitionBy(*_CLASS).orderBy("draw", "part"))
+    ties = rows.groupBy(*tie).count().select(*tie, (so_far - F.col("count")).alias("before"))
+    within_tie = F.row_number().over(Window.partitionBy(*tie).orderBy("draw"))
+    return rows.join(ties, tie).withColumn("place", F.col("before") + within_tie)
 
 
 def plan_mix(
@@ -167,7 +203,7 @@ def plan_mix(
     ``weigh`` adds a ``weight`` to each ``source`` of a frame. The null source is a source like any other.
     A null or negative size counts zero; such a document goes along with its source's whole passes. Repeated
     rows and rows without an id count as documents of their own. Reruns agree, up to the order of rows
-    that are equal in id, source and size. An empty table stays empty. ``docs`` is read twice.
+    that are equal in id, source and size. An empty table stays empty. ``docs`` is read three times.
     """
     prepare_workers(docs.sparkSession)
     # Inside a struct, a null source groups and joins like a value.
@@ -177,14 +213,16 @@ def plan_mix(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(id_column, F.lit(seed)).alias("draw"),
     ).withColumn("slice", F.pmod("draw", F.lit(SLICES)))
-    keys = ["origin", "size", "slice"]
-    counts = materialize(keyed.groupBy(*keys).agg(F.count("*").alias("documents")), "size-counts")
-    slices = materialize(_plan_slices(counts, weigh, share, max_repeats, seed), "mix-plan")
-
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-    copies = F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")
-    placed = keyed.withColumn("place", place).join(slices, keys)
-    return placed.select("row", "size", "source_size", "target", copies.alias("copies"))
+    counts = materialize(keyed.groupBy(*_CLASS, "slice").agg(F.count("*").alias("documents")), "size-counts")
+    planned = _with_plans(keyed, _plan_classes(counts, weigh, share, max_repeats, seed), counts)
+
+    def decide(rows: DataFrame, is_chosen: Column) -> DataFrame:
+        copies = F.col("passes") + is_chosen.cast("long")
+        return rows.select("row", "size", "source_size", "target", copies.alias("copies"))
+
+    is_in_cut = (F.col("slice") == F.col("cut")) & (F.col("extra") > 0)
+    settled = decide(planned.where(~is_in_cut), F.col("slice") < F.col("cut"))
+    return settled.union(decide(_with_places(planned.where(is_in_cut)), F.col("place") <= F.col("extra")))
 
 
 def apply_mix(plan: DataFrame) -> DataFrame:

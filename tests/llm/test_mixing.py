@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import corpus, mixing, queries
 from tests.llm.brute_force import words_of
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents
-from tests.support import frame, rows_of
+from tests.support import MANY_PARTITIONS, frame, physical_plan, rows_of, session_settings
 
 
 def plain_targets(sizes):
@@ -88,6 +88,36 @@ def test_named_weights_leave_other_sources_out(spark):
     assert rows_of(mixing.apply_mix(plan).groupBy("source").count()) == [("s0", 120), ("s1", 30)]
 
 
+@pytest.mark.parametrize("hot_id", [7, None], ids=["repeated", "null"])
+def test_rows_that_share_an_id_meet_their_quota_in_many_tasks(spark, hot_id):
+    is_hot = F.col("id") % 3 == 0
+    docs = spark.range(30_000, numPartitions=24).select(
+        F.when(is_hot, hot_id).otherwise(F.col("id")).alias("doc_id"), is_hot.cast("string").alias("source")
+    )
+    with session_settings(spark, MANY_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
+        plan = mixing.plan_mix(docs, F.lit(2), mixing.named_weights({"true": 1, "false": 1}), share=0.5)
+        by_task = rows_of(plan.groupBy(F.spark_partition_id(), "row.source").agg(F.count("*"), F.sum("copies")))
+    hot = [(rows, copies) for _, source, rows, copies in by_task if source == "true"]
+    assert sum(copies for _, copies in hot) == 7500
+    assert max(rows for rows, _ in hot) < 3000
+
+
+def test_most_texts_are_mixed_without_a_shuffle(spark, corpus_folder):
+    plan = corpus.mix_plan(corpus.documents(spark, corpus_folder), mixing.word_count("text"))
+    from_the_corpus = physical_plan(mixing.apply_mix(plan)).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in from_the_corpus and "Exchange" not in from_the_corpus
+
+
+def test_a_plan_too_large_to_broadcast_takes_the_same_documents(spark, corpus_folder, monkeypatch):
+    def taken():
+        plan = corpus.mix_plan(corpus.documents(spark, corpus_folder), mixing.word_count("text") % 3)
+        return rows_of(plan.select("row.doc_id", "target", "copies"))
+
+    broadcast = taken()
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    assert taken() == broadcast
+
+
 def test_awkward_rows_are_documents_of_their_own_and_keep_their_columns(spark):
     docs = awkward_documents(spark)
     plan = corpus.mix_plan(docs, mixing.word_count("text"))
