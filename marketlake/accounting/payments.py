@@ -84,6 +84,11 @@ def customer_state_totals(shop: Shop) -> DataFrame:
     return sum_by(customers.drop("customer_id"), "customer_state", "is_known")
 
 
+def order_state_totals(orders: DataFrame) -> DataFrame:
+    """``customer_state_totals`` of orders that already carry their payment totals and their customer."""
+    return _paid_by(orders.where(F.col("payment_count").isNotNull()), "customer_state", "is_known")
+
+
 def by_customer_state(totals: DataFrame) -> DataFrame:
     """The state report of ``customer_state_totals``. Shares are of all paid orders, even of unknown customers."""
     return (

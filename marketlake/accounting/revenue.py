@@ -23,9 +23,9 @@ ABC_CUTS_PCT, ABC_CLASSES = (80, 95), ("A", "B", "C")
 _MEASURES = ("line_count", "priced_count", "price_cents", "freight_cents")
 
 
-def _segmented_orders(shop: Shop) -> DataFrame:
+def _segmented_orders(shop: Shop, *further: Column) -> DataFrame:
     orders = shop.table("shop_orders", F.col("order_status").isin(*ORDER_STATUSES))
-    return orders.select("order_id", revenue_segment().alias("segment"), "customer_id", PURCHASED_AT)
+    return orders.select("order_id", revenue_segment().alias("segment"), "customer_id", PURCHASED_AT, *further)
 
 
 def turnover_columns() -> list[Column]:
@@ -46,10 +46,13 @@ def _share_columns() -> list[Column]:
     ]
 
 
-def segmented_lines(shop: Shop) -> DataFrame:
-    """Every line of an order with a known status, with the order's segment, customer and purchase time."""
-    lines = lookup(shop.lines, _segmented_orders(shop), "order_id", how="inner")
-    return lines.select("segment", *shop.lines.columns, "customer_id", PURCHASED_AT)
+def segmented_lines(shop: Shop, *further: Column) -> DataFrame:
+    """Every line of an order with a known status, with the order's segment, customer and purchase time.
+
+    Any ``further`` columns of the order follow.
+    """
+    lines = lookup(shop.lines, _segmented_orders(shop, *further), "order_id", how="inner")
+    return lines.select("segment", *lines.drop("segment").columns)
 
 
 def by_segment(shop: Shop) -> DataFrame:

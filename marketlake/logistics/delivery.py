@@ -18,10 +18,13 @@ from marketlake.operators.summaries import frequencies
 from marketlake.silver.shop import Shop
 
 
+def outcome_columns() -> list[Column]:
+    """An order's delivery time, and whether it came on time."""
+    return [F.col("actual_delivery_days"), (~missed_promised_time()).alias("is_on_time")]
+
+
 def _outcomes(shop: Shop) -> DataFrame:
-    return shop.delivered_orders.select(
-        "order_id", "customer_id", "actual_delivery_days", (~missed_promised_time()).alias("is_on_time")
-    )
+    return shop.delivered_orders.select("order_id", "customer_id", *outcome_columns())
 
 
 def _tallies() -> list[Column]:
@@ -83,9 +86,17 @@ def late_days(shop: Shop) -> DataFrame:
 
 def by_customer_state(shop: Shop) -> DataFrame:
     """Orders, mean delivery time and punctuality by the state of known customers, fastest first."""
-    customers = shop.per_customer(_outcomes(shop), *_tallies(), how="inner")
+    return _state_report(shop.per_customer(_outcomes(shop), *_tallies(), how="inner"))
+
+
+def orders_by_state(orders: DataFrame) -> DataFrame:
+    """``by_customer_state`` of delivered orders that already carry their ``outcome_columns`` and their customer."""
+    return _state_report(orders.where("is_known").groupBy("customer_state").agg(*_tallies()))
+
+
+def _state_report(tallies: DataFrame) -> DataFrame:
     return (
-        sum_by(customers.select("customer_state", "total_orders", "on_time", "days", "dated"), "customer_state")
+        sum_by(tallies.select("customer_state", "total_orders", "on_time", "days", "dated"), "customer_state")
         .select("customer_state", *_performance_columns())
         .orderBy(F.asc_nulls_last("avg_delivery_delay_days"), "customer_state")
     )
@@ -93,11 +104,15 @@ def by_customer_state(shop: Shop) -> DataFrame:
 
 def by_seller(shop: Shop) -> DataFrame:
     """Delivery time, punctuality and freight of each known seller. Every measure counts lines, not orders."""
+    return lines_by_seller(lookup(shop.lines, _outcomes(shop), "order_id", how="inner"), shop.sellers)
+
+
+def lines_by_seller(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """``by_seller`` of delivered lines that already carry the ``outcome_columns`` of their order."""
     return (
-        lookup(shop.lines, _outcomes(shop), "order_id", how="inner")
-        .groupBy("seller_id")
+        lines.groupBy("seller_id")
         .agg(*_tallies(), F.sum(cents("freight_value")).alias("freight_cents"))
-        .join(shop.sellers, "seller_id")
+        .join(sellers, "seller_id")
         .select(
             "seller_id",
             "seller_city",

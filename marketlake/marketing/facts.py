@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import wide
-from marketlake.functions.orders import PURCHASED_AT
+from marketlake.functions.orders import PURCHASED_AT, is_delivered
 from marketlake.operators.joins import crowded_keys, join_children, lookup
 from marketlake.silver.shop import CATEGORY, Shop
 from marketlake.silver.totals import line_totals, payment_totals, review_totals
@@ -116,19 +116,33 @@ class SharedFacts(NamedTuple):
     baskets: DataFrame
 
 
-def shared_facts(shop: Shop) -> SharedFacts:
-    """The facts for a job that makes many reports: all joins run once, into a stored table of one row per order."""
+def order_facts(shop: Shop, orders: DataFrame, *further: Column) -> DataFrame:
+    """One row per order id of the given orders or of the lines, with its customer, totals and ``further`` columns.
+
+    ``is_known`` is null for an unknown customer.
+    """
     sales = line_totals(shop.with_category(shop.lines), "order_id", CATEGORY)
     baskets = sales.groupBy("order_id").agg(
         F.collect_list(F.struct(CATEGORY, *_LINE_TOTALS)).alias("by_category"),
         *(F.sum(name).alias(name) for name in _LINE_TOTALS),
     )
-    addressed = shop.with_customer(shop.delivered_orders)
-    delivered = _with_payments_and_reviews(addressed, shop).withColumn("is_delivered", F.lit(True))
-    # Baskets count whatever their order's status, so those without a delivered order stay.
-    joined = delivered.join(baskets, "order_id", "full")
-    stored = materialize(joined.select("is_delivered", "by_category", *_LINE_TOTALS, *_ORDER_FACTS), "order-facts")
+    carried = [is_delivered().alias("is_delivered"), *further]
+    labelled = orders.select("order_id", "customer_id", PURCHASED_AT, "is_late", *carried)
+    addressed = lookup(labelled, shop.customers.withColumn("is_known", F.lit(True)), "customer_id")
+    # Baskets count whatever their order's status, so those without one of the orders stay.
+    joined = _with_payments_and_reviews(addressed, shop).join(baskets, "order_id", "full")
+    facts = ("by_category", *_LINE_TOTALS, *_ORDER_FACTS, "is_known", "paid_cents")
+    return joined.select("order_id", *orders.select(*carried).columns, *facts)
+
+
+def shared_facts(shop: Shop) -> SharedFacts:
+    """The facts for a job that makes many reports: all joins run once, into a stored table of one row per order."""
+    needed = ("is_delivered", "by_category", *_LINE_TOTALS, *_ORDER_FACTS)
+    return shared_facts_from(materialize(order_facts(shop, shop.delivered_orders).select(*needed), "order-facts"))
+
 
+def shared_facts_from(stored: DataFrame) -> SharedFacts:
+    """``shared_facts`` from ``order_facts`` that are already stored."""
     orders = stored.where("is_delivered")
     return SharedFacts(
         orders=_with_weights(orders),

@@ -42,6 +42,11 @@ class KeyedTable:
         changes = self._rows_at(self._log)
         return self._rows_at(self.path).join(changes, self.key, "left_anti").unionByName(self._latest(changes))
 
+    def changed_keys(self) -> DataFrame:
+        """The key of each change that was merged since the last compaction."""
+        changes = self._rows_at(self._log) if self._holds_files(self._log) else self._rows_at(self.path).limit(0)
+        return changes.select(self.key)
+
     def prepare(self) -> None:
         """Create the table if it does not exist, and complete a compaction that stopped halfway."""
         if not storage.exists(self.spark, self.path):

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all, with_blank_rows
+from marketlake.plans.facts import build_facts
 from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS, DataSet
 from marketlake.plans.orders import merge_updates
 from marketlake.silver.shop import Shop
 from marketlake.sources import storage
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import scratch_scope
+from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
 
 
@@ -23,10 +25,11 @@ def silver_tables_for(marts: Iterable[str]) -> list[str]:
     return sorted({table for mart in marts for table in MARTS[mart].needs})
 
 
-def build_mart(lake: Lake, mart: str, keep: Collection[str] = ()) -> DataFrame:
+def build_mart(lake: Lake, mart: str, keep: Collection[str] = (), facts: Tables | None = None) -> DataFrame:
     """Replace the data sets of one mart, whatever state it was left in.
 
     Those to ``keep`` are left untouched, unless they are incomplete or the mart's last build did not finish.
+    The mart builds its own fact tables unless it is given current ``facts``.
     Returns each ``dataset`` as read back: its ``row_count`` and its exact ``control_total``.
     """
     lake.silver.require(MARTS[mart].needs)
@@ -43,7 +46,8 @@ def build_mart(lake: Lake, mart: str, keep: Collection[str] = ()) -> DataFrame:
         )
 
     with scratch_scope(lake.spark):
-        datasets = MARTS[mart].datasets(Shop.from_silver(lake))
+        facts = build_facts(lake, MARTS[mart].facts) if facts is None else facts
+        datasets = MARTS[mart].datasets(Shop.from_silver(lake), facts)
         with layer.rebuilding():
             stored = run_together(lake.spark, *(partial(write, dataset) for dataset in datasets))
     return (
@@ -53,14 +57,21 @@ def build_mart(lake: Lake, mart: str, keep: Collection[str] = ()) -> DataFrame:
     )
 
 
-def build_gold(lake: Lake, marts: Sequence[str] = tuple(MARTS), keep: Collection[str] = ()) -> DataFrame:
-    """Build marts side by side, touching none unless silver is complete for all. Returns their control totals."""
+def build_gold(
+    lake: Lake, marts: Sequence[str] = tuple(MARTS), keep: Collection[str] = (), *, reuse_facts: bool = False
+) -> DataFrame:
+    """Build marts side by side, touching none unless silver is complete for all. Returns their control totals.
+
+    They share their fact tables. With ``reuse_facts``, those of an earlier build serve as far as they are current.
+    """
     lake.silver.require(silver_tables_for(marts))
 
-    def build(mart: str) -> DataFrame:
-        return build_mart(lake, mart, keep).select(F.lit(mart).alias("mart"), "*")
+    def build(mart: str, facts: Tables) -> DataFrame:
+        return build_mart(lake, mart, keep, facts).select(F.lit(mart).alias("mart"), "*")
 
-    return union_all(run_together(lake.spark, *(partial(build, mart) for mart in marts)))
+    with scratch_scope(lake.spark):
+        facts = build_facts(lake, (name for mart in marts for name in MARTS[mart].facts), reuse=reuse_facts)
+        return union_all(run_together(lake.spark, *(partial(build, mart, facts) for mart in marts)))
 
 
 def refresh_gold(updates: DataFrame, lake: Lake, marts: Sequence[str] = tuple(MARTS)) -> DataFrame:
@@ -70,4 +81,4 @@ def refresh_gold(updates: DataFrame, lake: Lake, marts: Sequence[str] = tuple(MA
     """
     lake.silver.require(silver_tables_for(marts))
     merge_updates(updates, lake)
-    return build_gold(lake, marts, keep=UNAFFECTED_BY_ORDERS)
+    return build_gold(lake, marts, keep=UNAFFECTED_BY_ORDERS, reuse_facts=True)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from marketlake.accounting import payments, revenue
 from marketlake.baskets import categories as baskets
-from marketlake.functions.orders import SEGMENT_STATUSES
+from marketlake.functions.orders import PURCHASED_AT, SEGMENT_STATUSES
 from marketlake.logistics import delivery, freight
 from marketlake.marketing import categories, customers, facts, sales, satisfaction
+from marketlake.plans.facts import LINE_FACTS, ORDER_FACTS
 from marketlake.silver.shop import Shop
 from marketlake.sources.scratch import materialize
-from marketlake.threads import run_together
+from marketlake.sources.tables import Tables
 
 
 class DataSet(NamedTuple):
@@ -27,19 +28,22 @@ class DataSet(NamedTuple):
 
 
 class Mart(NamedTuple):
-    """The silver tables that a mart needs, and how it derives its data sets from them."""
+    """The silver and fact tables that a mart needs, and how it derives its data sets from them.
+
+    It is also offered the fact tables of the marts that are built with it, which spare it joins of its own.
+    """
 
     needs: tuple[str, ...]
-    datasets: Callable[[Shop], list[DataSet]]
+    facts: tuple[str, ...]
+    datasets: Callable[[Shop, Tables], list[DataSet]]
 
 
-def _accounting(shop: Shop) -> list[DataSet]:
+def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
     # Lines meet their orders once for five data sets, and payments their customers once for two.
-    lines, paid_by_state = run_together(
-        shop.lines.sparkSession,
-        lambda: materialize(revenue.segmented_lines(shop), "segmented-lines", partition_by="segment"),
-        lambda: materialize(payments.customer_state_totals(shop), "paid-by-state"),
-    )
+    lines = joined[LINE_FACTS].select("segment", *shop.lines.columns, "customer_id", PURCHASED_AT)
+    orders = joined.get(ORDER_FACTS)
+    paid = payments.customer_state_totals(shop) if orders is None else payments.order_state_totals(orders)
+    paid_by_state = materialize(paid, "paid-by-state")
     lines_of = {segment: lines.where(F.col("segment") == segment).drop("segment") for segment in SEGMENT_STATUSES}
     return [
         *(DataSet(f"revenue_{segment}", rows, "price") for segment, rows in lines_of.items()),
@@ -54,17 +58,25 @@ def _accounting(shop: Shop) -> list[DataSet]:
     ]
 
 
-def _logistics(shop: Shop) -> list[DataSet]:
+def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
+    if ORDER_FACTS in joined:
+        by_state = delivery.orders_by_state(joined[ORDER_FACTS].where("is_delivered"))
+    else:
+        by_state = delivery.by_customer_state(shop)
+    if LINE_FACTS in joined:
+        by_seller = delivery.lines_by_seller(joined[LINE_FACTS].where(F.col("segment") == "delivered"), shop.sellers)
+    else:
+        by_seller = delivery.by_seller(shop)
     return [
         DataSet("delivery_delays", delivery.delivery_times(shop), "delivery_delay_days"),
-        DataSet("performance_by_state", delivery.by_customer_state(shop), "late_orders"),
+        DataSet("performance_by_state", by_state, "late_orders"),
         DataSet("freight_costs", freight.per_order(shop), "total_freight_cost"),
-        DataSet("seller_performance", delivery.by_seller(shop), "total_freight_value"),
+        DataSet("seller_performance", by_seller, "total_freight_value"),
     ]
 
 
-def _marketing(shop: Shop) -> list[DataSet]:
-    shared = facts.shared_facts(shop)
+def _marketing(_shop: Shop, joined: Tables) -> list[DataSet]:
+    shared = facts.shared_facts_from(joined[ORDER_FACTS])
     return [
         DataSet("satisfaction_globale", satisfaction.overall(shared.orders), "nombre_avis"),
         DataSet("retard_satisfaction", satisfaction.by_lateness(shared.orders), "nombre_commandes"),
@@ -95,7 +107,9 @@ UNAFFECTED_BY_ORDERS = (
 
 # The marts by the name of their folder under gold.
 MARTS = {
-    "account": Mart((*_SALES_TABLES, *_CATALOGUE_TABLES, "order_payments", "sellers"), _accounting),
-    "logistique": Mart((*_SALES_TABLES, "sellers"), _logistics),
-    "marketing": Mart((*_SALES_TABLES, *_CATALOGUE_TABLES, "order_payments", "order_reviews"), _marketing),
+    "account": Mart((*_SALES_TABLES, *_CATALOGUE_TABLES, "order_payments", "sellers"), (LINE_FACTS,), _accounting),
+    "logistique": Mart((*_SALES_TABLES, "sellers"), (), _logistics),
+    "marketing": Mart(
+        (*_SALES_TABLES, *_CATALOGUE_TABLES, "order_payments", "order_reviews"), (ORDER_FACTS,), _marketing
+    ),
 }

@@ -13,6 +13,9 @@ from marketlake.sources import storage
 from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.tables import BRONZE, LazyTables, Tables, declared_columns
 
+# Ids make up most of the tables. Snappy, Spark's default, shortens only what repeats and leaves them at full length.
+COMPRESSION = "zstd"
+
 
 class IncompleteLayerError(RuntimeError):
     """A job needs stored tables that are missing or only partly written."""
@@ -36,7 +39,8 @@ class Layer:
         else:
             # Rebalancing gives each partition few files while still splitting the large ones.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(dataset))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(dataset), compression=COMPRESSION)
         return self.read(dataset, rows.schema)
 
     def read(self, dataset: str, schema: StructType | None = None) -> DataFrame:
@@ -70,6 +74,7 @@ class Lake:
         self.bronze = Layer(spark, f"{self.root}/{BRONZE}")
         self.silver = Layer(spark, f"{self.root}/silver")
         self.enriched = Layer(spark, f"{self.root}/enriched")
+        self.facts = Layer(spark, f"{self.root}/facts")
         self.quarantine = Layer(spark, f"{self.root}/quarantine")
         self.reports = Layer(spark, f"{self.root}/reports")
 
