Shuffle the n-grams only once in backoff_scores

Symptom: backoff_scores shuffled 10.8 times its input, 5,491 MB for 0.51 GB of documents.
Evidence: Each block sent its n-grams to the hash buckets to be counted (2,160 MB), then again to look the counts up (2,009 MB), and the count table was shuffled to meet them (277 MB).
Fix: count_ngrams(join_blocks=True) joins a bucket to its counts in the task that counts it, and score_blocks reuses that for the same blocks. The whole count table is still stored. Buckets are dealt to tasks in turn, so that the combined step needs no larger task.
Effect: at 0.6 GB of input CPU 1074 -> 938 s, shuffle 5.98 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 105 -> 101 MB; at 6 GB of input CPU 6844 -> 5478 s, shuffle 60.12 -> 36.41 GB, spill 0.00 -> 0.00 GB, read 75.61 -> 52.01 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 304 -> 152 MB; with hot keys, at 0.6 GB of input CPU 606 -> 470 s, shuffle 1.64 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.99 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 103 -> 68 MB.

@@ -8,6 +8,9 @@ There are several n-grams for every word, so they do not travel as a row each. D
 into blocks; a block sends each of its distinct n-grams once, in one array per hash bucket, and gets the
 counts back in the same order. That also removes all skew: the most frequent n-gram weighs as much as one
 that occurs once per block. N-grams are identified by 63-bit hashes, so counts are exact up to collisions.
+
+If the counted texts are also the ones to be scored, the first step has already brought their n-grams to
+the buckets. Each bucket can then be joined as soon as it is counted, and the n-grams travel only once.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketlake.llm.waves import in_waves
@@ -35,9 +38,19 @@ NGRAMS_PER_BUCKET = 2**21
 BUCKETS_PER_TASK, MAX_BUCKET_PARTS = 4, 8
 WAVES = 4
 
+_COUNTS = "bucket long, ngram long, count long"
 _SCORES = "id long, n_words long, log10_score double, words_by_order array<long>"
 
 
+@dataclass(frozen=True)
+class JoinedCounts:
+    """Stored ``rows`` with the ``counts`` that each of the ``blocks`` found in each bucket, by the block's ``wave``."""
+
+    blocks: DataFrame
+    rows: DataFrame
+    waves: int
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """Stored ``counts`` with a row per ``bucket``, ``ngram`` and ``count``, and the ``words`` that were counted."""
@@ -47,6 +60,7 @@ class NgramModel:
     buckets: int
     words: int
     min_count: int
+    joined: JoinedCounts | None = None
 
 
 def _exploded(blocks: DataFrame, order: int, buckets: int, wave: int, waves: int) -> DataFrame:
@@ -78,6 +92,20 @@ def _buckets_of(wave: int, waves: int, buckets: int) -> tuple[int, int]:
     return wave * buckets // waves, (wave + 1) * buckets // waves
 
 
+def _salts(ngrams: int, n_blocks: int, buckets: int, ngrams_per_bucket: int) -> int:
+    """Texts far larger than the model, or very many blocks, would crowd a bucket. It is offered to so many groups."""
+    return max(1, math.ceil(max(ngrams / buckets, n_blocks) / ngrams_per_bucket))
+
+
+def _block_waves(waves: int, n_blocks: int, tasks: int) -> int:
+    """A block is one task's work, so a wave of fewer blocks than tasks would leave the cluster idle."""
+    return max(1, min(waves, math.ceil(n_blocks / tasks)))
+
+
+def _wave_of_block(waves: int) -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(waves))
+
+
 def _as_cells(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of 64-bit numbers as binary values, which Spark moves without looking at each number."""
     buffers = [None, pa.py_buffer(offsets * numbers.itemsize), pa.py_buffer(numbers)]
@@ -94,9 +122,14 @@ def count_ngrams(
     min_count: int = 1,
     waves: int = WAVES,
     ngrams_per_bucket: int = NGRAMS_PER_BUCKET,
+    *,
+    join_blocks: bool = False,
 ) -> NgramModel:
-    """Count all n-grams up to ``order`` words in the ``word_blocks``, and store those seen ``min_count`` times."""
-    words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    """Count all n-grams up to ``order`` words in the ``word_blocks``, and store those seen ``min_count`` times.
+
+    With ``join_blocks`` the same pass joins the blocks to the counts, so ``score_blocks`` need not do that for them.
+    """
+    n_blocks, words = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_words"))).first()
     buckets = max(1, math.ceil(words * order / ngrams_per_bucket))
     waves = min(waves, buckets)
     buckets = max(buckets, min(waves * BUCKETS_PER_TASK * _tasks(blocks), buckets * MAX_BUCKET_PARTS))
@@ -109,11 +142,30 @@ def count_ngrams(
         bucket = np.full(len(ngrams), cells["bucket"][0].as_py())
         yield pa.record_batch({"bucket": bucket, "ngram": ngrams, "count": counts}).filter(counts >= min_count)
 
-    def count(wave: int) -> DataFrame:
-        cells = spread(_exploded(blocks, order, buckets, wave, waves), "bucket")
-        return cells.groupBy("bucket").applyInArrow(add_up, "bucket long, ngram long, count long")
+    def add_up_and_join(cells: pa.Table) -> pa.Table:
+        table = pa.Table.from_batches(add_up(iter(cells.to_batches())))
+        return pa.concat_tables([table, _join_counts(cells, table)], promote_options="default")
+
+    def by_bucket(wave: int) -> GroupedData:
+        # Buckets are equally large, so they are dealt out in turn. A hash would give some tasks twice their share.
+        cells = _exploded(blocks, order, buckets, wave, waves).withColumn("turn", F.col("bucket").cast("int"))
+        return cells.repartitionById(_tasks(blocks), "turn").groupBy("turn")
+
+    if not join_blocks or _salts(words * order, n_blocks, buckets, ngrams_per_bucket) > 1:
+        counted = (by_bucket(wave).applyInArrow(add_up, _COUNTS) for wave in range(waves))
+        return NgramModel(in_waves(counted, "ngram-counts"), order, buckets, words, min_count)
+
+    block_waves = _block_waves(waves, n_blocks, _tasks(blocks))
 
-    return NgramModel(in_waves(map(count, range(waves)), "ngram-counts"), order, buckets, words, min_count)
+    def count_and_join(wave: int) -> DataFrame:
+        # The rows of the count table have no block and no wave, so they are stored in a folder of their own.
+        both = by_bucket(wave).applyInArrow(add_up_and_join, f"{_COUNTS}, block long, counts array<long>")
+        return both.withColumn("wave", F.when(F.col("block").isNotNull(), _wave_of_block(block_waves)))
+
+    stored = in_waves(map(count_and_join, range(waves)), "ngram-counts", "wave")
+    counts = stored.where(F.col("wave").isNull()).select("bucket", "ngram", "count")
+    joined = stored.where(F.col("wave").isNotNull()).select("block", "bucket", "counts", "wave")
+    return NgramModel(counts, order, buckets, words, min_count, JoinedCounts(blocks, joined, block_waves))
 
 
 def _join_counts(cells: pa.Table, table: pa.Table) -> pa.Table:
@@ -124,6 +176,27 @@ def _join_counts(cells: pa.Table, table: pa.Table) -> pa.Table:
     return cells.select(["block", "bucket"]).append_column("counts", pa.ListArray.from_arrays(offsets, counts))
 
 
+def _join_blocks(blocks: DataFrame, model: NgramModel, waves: int, ngrams_per_bucket: int) -> JoinedCounts:
+    """Send the n-grams of any blocks to the buckets of a stored count table, and store what they find."""
+    n_blocks, words = blocks.agg(F.count("*"), F.sum("n_words")).first()
+    ngrams = (words or 0) * model.order
+    salts = _salts(ngrams, n_blocks, model.buckets, ngrams_per_bucket)
+    waves = max(1, min(waves, math.ceil(ngrams / ngrams_per_bucket)))
+
+    def join(wave: int) -> DataFrame:
+        first, beyond = _buckets_of(wave, waves, model.buckets)
+        cells = _exploded(blocks, model.order, model.buckets, wave, waves).drop("counts")
+        cells = cells.withColumn("salt", F.pmod(F.hash("block"), F.lit(salts)))
+        table = model.counts.where((F.col("bucket") >= first) & (F.col("bucket") < beyond))
+        table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        asking, offered = (spread(side, "bucket", "salt").groupBy("bucket", "salt") for side in (cells, table))
+        return asking.cogroup(offered).applyInArrow(_join_counts, "block long, bucket long, counts array<long>")
+
+    block_waves = _block_waves(waves, n_blocks, _tasks(blocks))
+    parts = (join(wave).withColumn("wave", _wave_of_block(block_waves)) for wave in range(waves))
+    return JoinedCounts(blocks, in_waves(parts, "joined-counts", "wave"), block_waves)
+
+
 def score_blocks(
     blocks: DataFrame,
     model: NgramModel,
@@ -143,38 +216,21 @@ def score_blocks(
     """
     if leave_own_out and model.min_count > 2:
         raise ValueError("leaving documents out needs all n-grams that were seen twice")
-    n_blocks, words = blocks.agg(F.count("*"), F.sum("n_words")).first()
-    order, model_words = model.order, model.words
-    # Texts far larger than the model, or very many blocks, would crowd a bucket. It is then offered to several groups.
-    ngrams = (words or 0) * order
-    salts = max(1, math.ceil(max(ngrams / model.buckets, n_blocks) / ngrams_per_bucket))
-    waves = max(1, min(waves, math.ceil(ngrams / ngrams_per_bucket)))
-
-    def join(wave: int) -> DataFrame:
-        first, beyond = _buckets_of(wave, waves, model.buckets)
-        cells = _exploded(blocks, order, model.buckets, wave, waves).drop("counts")
-        cells = cells.withColumn("salt", F.pmod(F.hash("block"), F.lit(salts)))
-        table = model.counts.where((F.col("bucket") >= first) & (F.col("bucket") < beyond))
-        table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        asking, offered = (spread(side, "bucket", "salt").groupBy("bucket", "salt") for side in (cells, table))
-        return asking.cogroup(offered).applyInArrow(_join_counts, "block long, bucket long, counts array<long>")
+    order, model_words, joined = model.order, model.words, model.joined
+    if joined is None or joined.blocks is not blocks:
+        joined = _join_blocks(blocks, model, waves, ngrams_per_bucket)
 
     def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = WordBlock.read(rows.to_batches())
         counts = pc.list_flatten(answers.sort_by("bucket")["counts"]).to_numpy()
         return _score_block(block, counts, order, model_words, leave_own_out, discount)
 
-    # A block is one task's work, so a wave of fewer blocks than tasks would leave the cluster idle.
-    block_waves = max(1, min(waves, math.ceil(n_blocks / _tasks(blocks))))
-    wave_of_block = F.pmod(F.xxhash64("block"), F.lit(block_waves))
-    joined = in_waves((join(wave).withColumn("wave", wave_of_block) for wave in range(waves)), "joined-counts", "wave")
-
     def sum_per_document(wave: int) -> DataFrame:
-        sides = (blocks.where(wave_of_block == wave), joined.where(F.col("wave") == wave))
+        sides = (blocks.where(_wave_of_block(joined.waves) == wave), joined.rows.where(F.col("wave") == wave))
         packed, answers = (spread(side, "block").groupBy("block") for side in sides)
         return packed.cogroup(answers).applyInArrow(add_up, _SCORES)
 
-    return in_waves(map(sum_per_document, range(block_waves)), "backoff-scores")
+    return in_waves(map(sum_per_document, range(joined.waves)), "backoff-scores")
 
 
 def _occurrences(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -68,7 +68,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a trigram model of all the other documents predicts each one. Junk has a high perplexity."""
     blocks = word_blocks(corpus.documents(spark, folder))
-    scores = backoff.score_blocks(blocks, backoff.count_ngrams(blocks, min_count=2), leave_own_out=True)
+    model = backoff.count_ngrams(blocks, min_count=2, join_blocks=True)
+    scores = backoff.score_blocks(blocks, model, leave_own_out=True)
     matches = ("n_unknown", "n_unigram", "n_bigram", "n_trigram")
     return scores.select(
         F.col("id").alias("doc_id"),

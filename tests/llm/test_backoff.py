@@ -8,7 +8,7 @@ from marketlake.llm.backoff import count_ngrams, score_blocks
 from marketlake.llm.word_blocks import word_blocks
 from tests.llm.brute_force import words_of
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, prose, run_statement
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, stages_of
 
 
 def ngram_counts(text, order):
@@ -74,6 +74,51 @@ def test_tables_with_nothing_to_learn_from_are_scored(spark, texts):
     assert [row[2] for row in rows_of(scores)] == pytest.approx([plain_score(text, Counter(), 3) for text in texts])
 
 
+def assert_joining_while_counting_changes_nothing(blocks, **options):
+    apart, together = (count_ngrams(blocks, **options, join_blocks=join) for join in (False, True))
+    assert_same_table(together.counts, apart.counts)
+    expected, actual = (rows_of(score_blocks(blocks, model, leave_own_out=True)) for model in (apart, together))
+    assert actual == expected
+    return together
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_joining_while_counting_gives_the_same_counts_and_scores_across_waves(spark, min_count):
+    texts = [*ODD_TEXTS, *(prose(seed, 10 * seed, 20) for seed in range(10, 40)), *["the same words again"] * 20]
+    blocks = word_blocks(documents(spark, texts), block_bytes=2000)
+    model = assert_joining_while_counting_changes_nothing(blocks, min_count=min_count, waves=2, ngrams_per_bucket=5000)
+    assert model.joined.waves == 2
+
+
+def test_joining_while_counting_keeps_null_and_repeated_rows(spark):
+    assert_joining_while_counting_changes_nothing(word_blocks(awkward_documents(spark), block_bytes=1), min_count=2)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["alone"]])
+def test_joining_while_counting_copes_with_an_empty_count_table(spark, texts):
+    assert_joining_while_counting_changes_nothing(word_blocks(documents(spark, texts)), min_count=2)
+
+
+def test_blocks_that_would_crowd_a_bucket_are_still_joined_under_a_salt(spark):
+    blocks = word_blocks(documents(spark, ["again"] * 12), block_bytes=1)
+    assert assert_joining_while_counting_changes_nothing(blocks, waves=1, ngrams_per_bucket=5).joined is None
+
+
+def test_a_model_that_was_joined_to_its_own_blocks_still_scores_others(spark):
+    known, text = prose(0, 300, 20), prose(1, 200, 30)
+    model = count_ngrams(word_blocks(documents(spark, [known])), join_blocks=True)
+    (row,) = score_blocks(word_blocks(documents(spark, [text])), model).collect()
+    assert row.log10_score == pytest.approx(plain_score(text, ngram_counts(known, 3), 3))
+
+
+def test_the_report_shuffles_its_ngrams_once(spark, sample_folder):
+    def bytes_shuffled_by(action):
+        return sum(stage.bytes_shuffled for stage in stages_of(spark, action))
+
+    counting = bytes_shuffled_by(lambda: count_ngrams(word_blocks(corpus.documents(spark, sample_folder))))
+    assert counting < bytes_shuffled_by(lambda: queries.backoff_scores(spark, sample_folder)) < 1.8 * counting
+
+
 def test_the_report_equals_its_statement(spark, sample_folder):
     expected = run_statement(statements.BACKOFF_SCORES, documents=corpus.read(spark, sample_folder, "documents"))
     assert_same_table(queries.backoff_scores(spark, sample_folder), expected)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +132,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class Stage(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
+    """What each stage that an action runs reads from files and writes to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    spark.sparkContext.setJobGroup(group := f"measured-{uuid.uuid4().hex}", "")
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return [Stage(stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in attempts]
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after the frame has been collected, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
