@@ -48,9 +48,10 @@ def _performance_columns() -> list[Column]:
     ]
 
 
-def delivery_times(shop: Shop) -> DataFrame:
-    """The delivery time of each delivered order in calendar days."""
-    return shop.delivered_orders.select("order_id", F.col("actual_delivery_days").alias("delivery_delay_days"))
+def delivery_times(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """The delivery time in calendar days of the delivered or else the given orders."""
+    orders = shop.delivered_orders if orders is None else orders
+    return orders.select("order_id", F.col("actual_delivery_days").alias("delivery_delay_days"))
 
 
 def punctuality(shop: Shop) -> DataFrame:

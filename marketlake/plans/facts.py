@@ -8,6 +8,7 @@ its rows are current for every order that is not in that log.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from marketlake.silver.stored import ORDERS, orders_table, stored_silver
 from marketlake.sources import storage
 from marketlake.sources.lake import Lake, Layer
 from marketlake.sources.scratch import materialize, scratch_folder
-from marketlake.sources.tables import LazyTables, Tables
+from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
 
 LINE_FACTS, ORDER_FACTS = "lines", "orders"
@@ -59,9 +60,12 @@ def build_facts(lake: Lake, names: Iterable[str], *, reuse: bool = False) -> Tab
     names = sorted(set(names))
     reusable = [name for name in names if reuse and _matches_silver(lake, name)]
     changed = _changed_orders(lake) if reusable else None
+    changed_shop = None if changed is None else _shop_of_changed_orders(lake, changed, reusable)
 
     def build(name: str) -> DataFrame:
-        return _patched(lake, name, changed) if name in reusable and changed is not None else _replaced(lake, name)
+        if changed is None or name not in reusable:
+            return _replaced(lake, name)
+        return _patched(lake, name, changed, changed_shop)
 
     return dict(zip(names, run_together(lake.spark, *(partial(build, name) for name in names)), strict=True))
 
@@ -74,17 +78,30 @@ def _replaced(lake: Lake, name: str) -> DataFrame:
     return stored
 
 
-def _patched(lake: Lake, name: str, changed: DataFrame) -> DataFrame:
-    """An order that merely shares its hash with a changed one is taken out and derived again like it."""
+def _shop_of_changed_orders(lake: Lake, changed: DataFrame, names: Iterable[str]) -> Shop:
+    """What the named fact tables need of silver for the changed orders. Rows that are used twice are stored."""
     silver = stored_silver(lake)
+    uses = Counter(table for name in names for table in FACT_TABLES[name].needs)
+    # Unlike a semi-join, a filter is applied before the orders meet their log, so the others are never shuffled.
+    orders = materialize(silver[ORDERS].where(F.xxhash64("order_id").isin(F.broadcast(changed))), "changed-rows")
 
     def of_changed_orders(table: str) -> DataFrame:
+        if table == ORDERS:
+            return orders
         rows = silver[table]
         if table == "customers":
-            return _by_hash(rows, "customer_id", _hashes(of_changed_orders(ORDERS), "customer_id"), "left_semi")
-        return _by_hash(rows, "order_id", changed, "left_semi") if "order_id" in rows.columns else rows
+            return _by_hash(rows, "customer_id", _hashes(orders, "customer_id"), "left_semi")
+        if "order_id" not in rows.columns:
+            return rows
+        rows = _by_hash(rows, "order_id", changed, "left_semi")
+        return materialize(rows, "changed-rows") if uses[table] > 1 else rows
+
+    return Shop({table: of_changed_orders(table) for table in uses}, already_clean=True)
 
-    fresh = FACT_TABLES[name].derive(Shop(LazyTables(silver, of_changed_orders), already_clean=True))
+
+def _patched(lake: Lake, name: str, changed: DataFrame, changed_shop: Shop) -> DataFrame:
+    """An order that merely shares its hash with a changed one is taken out and derived again like it."""
+    fresh = FACT_TABLES[name].derive(changed_shop)
     unchanged = _by_hash(lake.facts.read(name, fresh.schema), "order_id", changed, "left_anti")
     return Layer(lake.spark, scratch_folder(lake.spark, "facts")).write(name, unchanged.unionByName(fresh))
 

@@ -59,16 +59,14 @@ def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
 
 
 def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
-    if ORDER_FACTS in joined:
-        by_state = delivery.orders_by_state(joined[ORDER_FACTS].where("is_delivered"))
-    else:
-        by_state = delivery.by_customer_state(shop)
+    delivered = joined[ORDER_FACTS].where("is_delivered") if ORDER_FACTS in joined else None
+    by_state = delivery.by_customer_state(shop) if delivered is None else delivery.orders_by_state(delivered)
     if LINE_FACTS in joined:
         by_seller = delivery.lines_by_seller(joined[LINE_FACTS].where(F.col("segment") == "delivered"), shop.sellers)
     else:
         by_seller = delivery.by_seller(shop)
     return [
-        DataSet("delivery_delays", delivery.delivery_times(shop), "delivery_delay_days"),
+        DataSet("delivery_delays", delivery.delivery_times(shop, delivered), "delivery_delay_days"),
         DataSet("performance_by_state", by_state, "late_orders"),
         DataSet("freight_costs", freight.per_order(shop), "total_freight_cost"),
         DataSet("seller_performance", by_seller, "total_freight_value"),

@@ -16,21 +16,11 @@ from marketlake.silver.stored import orders_table
 from marketlake.sources.catalog import SCHEMAS
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import open_exports
-from tests.support import assert_same_table, file_stamps, frame, session_settings, tables
+from tests.support import assert_same_table, file_stamps, frame, session_settings, stages_of, tables
 
 
 def rows_shuffled_by(spark, action):
-    context = spark.sparkContext._jsc.sc()
-    spark.sparkContext.setJobGroup(group := f"measured-{datetime.now().isoformat()}", "")
-    try:
-        action()
-    finally:
-        context.clearJobGroup()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return sum(stage.rows_shuffled for stage in stages_of(spark, action))
 
 
 def test_a_build_shares_its_joins_of_the_lines_and_a_refresh_does_not_repeat_them(spark, lake):
@@ -51,6 +41,33 @@ def test_a_build_shares_its_joins_of_the_lines_and_a_refresh_does_not_repeat_the
     assert counts == [19_600, 400]
 
 
+def test_a_refresh_scans_silver_once_for_both_fact_tables_and_shuffles_no_unchanged_order(spark, lake):
+    orders = [{"order_id": f"o{number}", "customer_id": "c", "order_status": "delivered"} for number in range(5000)]
+    lines = [{"order_id": order["order_id"], "product_id": "p", "seller_id": "s", "price": 1.0} for order in orders]
+    cancellation = orders[0] | {"update_id": 1, "exported_at": datetime(2024, 7, 2), "order_status": "canceled"}
+    updates = frame(spark, SCHEMAS["order_updates"], [cancellation])
+    write_silver(tables(spark, shop_orders=orders, order_items=lines), lake, silver_tables_for(MARTS))
+    build_gold(lake)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled_by(spark, lambda: refresh_gold(updates, lake)) < 0.1 * len(orders)
+        patching = stages_of(spark, lambda: facts.build_facts(lake, facts.FACT_TABLES, reuse=True))
+    # Once in silver, and once in their fact table.
+    assert 2 <= sum(stage.rows_read for stage in patching) / (len(orders) + len(lines)) < 2.1
+    assert lake.gold("logistique").read("delivery_delays").count() == len(orders) - 1
+
+
+@pytest.mark.parametrize("changed_ids", [[], [None], ["old", "old", "new", None]])
+def test_no_updates_keyless_ones_and_repeated_ones_leave_current_facts(spark, lake, changed_ids):
+    orders = [{"order_id": order, "customer_id": "c", "order_status": "shipped"} for order in ("old", "other", None)]
+    lines = [{"order_id": order, "product_id": "p"} for order in ("old", "other", "new", "orphan", None)]
+    write_silver(tables(spark, shop_orders=orders * 2, order_items=lines * 2), lake, silver_tables_for(MARTS))
+    facts.build_facts(lake, facts.FACT_TABLES)
+    update = {"update_id": 1, "exported_at": datetime(2024, 7, 2), "customer_id": "d", "order_status": "delivered"}
+    merge_updates(frame(spark, SCHEMAS["order_updates"], [update | {"order_id": order} for order in changed_ids]), lake)
+    assert_reused_facts_are_current(lake)
+
+
 @pytest.fixture(scope="module")
 def merged_once(spark, awkward_folder, tmp_path_factory):
     lake, exports = Lake(spark, str(tmp_path_factory.mktemp("merged"))), open_exports(spark, awkward_folder)
@@ -101,6 +118,13 @@ def test_facts_that_are_missing_or_lost_a_file_are_built_again(merged):
     assert_reused_facts_are_current(merged)
 
 
+def test_one_fact_table_is_reused_while_the_other_is_built_again(merged):
+    shutil.rmtree(merged.facts.path(facts.ORDER_FACTS))
+    before = file_stamps(merged.facts.path(facts.LINE_FACTS))
+    assert_reused_facts_are_current(merged)
+    assert file_stamps(merged.facts.path(facts.LINE_FACTS)) == before
+
+
 def test_more_changes_than_can_be_broadcast_replace_the_facts(merged, monkeypatch):
     monkeypatch.setattr(facts, "MAX_BROADCAST_ORDERS", 1)
     before = file_stamps(merged.facts.folder)
