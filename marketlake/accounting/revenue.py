@@ -115,9 +115,13 @@ def recognised_lines(shop: Shop) -> DataFrame:
     return lookup(shop.lines, shop.delivered_orders.select("order_id"), "order_id", how="left_semi")
 
 
-def seller_ranking(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Every known seller of the lines, ranked by descending revenue and then by id."""
-    sales = line_totals(lines, "seller_id").join(sellers, "seller_id")
+def seller_ranking(lines: DataFrame, sellers: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """Every known seller of the lines, ranked by descending revenue and then by id.
+
+    A job that has already joined the sellers to their ``line_totals`` can pass the result as ``sales``.
+    """
+    if sales is None:
+        sales = line_totals(lines, "seller_id").join(sellers, "seller_id")
     report = sales.select(
         "seller_id",
         "seller_city",

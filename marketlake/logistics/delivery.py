@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.exact import amount, cents, exact_mean, mean_amount, percent, ratio
+from marketlake.functions.exact import amount, exact_mean, mean_amount, percent, ratio
 from marketlake.functions.orders import missed_promised_time
 from marketlake.operators.frames import sum_by
 from marketlake.operators.joins import lookup
 from marketlake.operators.summaries import frequencies
 from marketlake.silver.shop import Shop
+from marketlake.silver.totals import line_totals
 
 
 def outcome_columns() -> list[Column]:
@@ -108,18 +109,23 @@ def by_seller(shop: Shop) -> DataFrame:
     return lines_by_seller(lookup(shop.lines, _outcomes(shop), "order_id", how="inner"), shop.sellers)
 
 
-def lines_by_seller(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    """``by_seller`` of delivered lines that already carry the ``outcome_columns`` of their order."""
-    return (
-        lines.groupBy("seller_id")
-        .agg(*_tallies(), F.sum(cents("freight_value")).alias("freight_cents"))
-        .join(sellers, "seller_id")
-        .select(
-            "seller_id",
-            "seller_city",
-            "seller_state",
-            *_performance_columns(),
-            amount("freight_cents").alias("total_freight_value"),
-            mean_amount("freight_cents", "total_orders").alias("avg_freight_value"),
-        )
+def seller_totals(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each known seller with the ``line_totals`` and delivery tallies of lines that carry ``outcome_columns``."""
+    return line_totals(lines, "seller_id", further=_tallies()).join(sellers, "seller_id")
+
+
+def lines_by_seller(lines: DataFrame, sellers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """``by_seller`` of delivered lines that already carry the ``outcome_columns`` of their order.
+
+    A job that already has their ``seller_totals`` can pass them as ``totals``.
+    """
+    if totals is None:
+        totals = seller_totals(lines, sellers)
+    return totals.select(
+        "seller_id",
+        "seller_city",
+        "seller_state",
+        *_performance_columns(),
+        amount("freight_cents").alias("total_freight_value"),
+        mean_amount("freight_cents", "total_orders").alias("avg_freight_value"),
     )

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.dates import month_start
 from marketlake.functions.exact import wide
 from marketlake.functions.orders import PURCHASED_AT, is_delivered
 from marketlake.operators.joins import crowded_keys, join_children, lookup
@@ -149,3 +150,21 @@ def shared_facts_from(stored: DataFrame) -> SharedFacts:
         categories=_with_weights(orders.select(*_ORDER_FACTS, F.inline_outer("by_category"))),
         baskets=stored.select(F.sort_array(F.array_compact(f"by_category.{CATEGORY}")).alias("categories")),
     )
+
+
+def order_summary(orders: DataFrame) -> DataFrame:
+    """``SharedFacts.orders`` summed by state, lateness and month. It stands in for them in reports by any of these."""
+    keys = ("customer_state", "is_late", month_start(PURCHASED_AT).alias("month"))
+    return orders.groupBy(*keys).agg(*_summed(orders, "identified_count", "scored_count", "score_sum"))
+
+
+def category_summary(categories: DataFrame) -> DataFrame:
+    """``SharedFacts.categories`` summed by category, state and calendar month, for reports by any of these."""
+    keys = (CATEGORY, "customer_state", F.month(PURCHASED_AT).alias("month"))
+    return categories.groupBy(*keys).agg(*_summed(categories))
+
+
+def _summed(weighted: DataFrame, *further: str) -> list[Column]:
+    """The sums of the weights and of ``further`` columns, and one purchase time from which reports take the month."""
+    names = (*(name for name in weighted.columns if name.startswith("wide_")), *further)
+    return [F.min(PURCHASED_AT).alias(PURCHASED_AT), *(F.sum(name).alias(name) for name in names)]

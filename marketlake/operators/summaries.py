@@ -14,6 +14,11 @@ from marketlake.functions import ColumnOrName
 from marketlake.functions.exact import whole_quotient
 
 
+def in_one_task(stored: DataFrame) -> DataFrame:
+    """A stored summary as a single partition, which Spark groups and sorts without a shuffle or a sampling pass."""
+    return stored.coalesce(1)
+
+
 def total_of(value: ColumnOrName, *within: str) -> Column:
     """The sum of a value over the whole summary, or over its rows that agree in ``within``."""
     return F.sum(value).over(Window.partitionBy(*within))

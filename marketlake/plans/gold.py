@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all, with_blank_rows
 from marketlake.plans.facts import build_facts
-from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS, DataSet
+from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS, DataSet, with_shared_totals
 from marketlake.plans.orders import merge_updates
 from marketlake.silver.shop import Shop
 from marketlake.sources import storage
@@ -71,6 +71,7 @@ def build_gold(
 
     with scratch_scope(lake.spark):
         facts = build_facts(lake, (name for mart in marts for name in MARTS[mart].facts), reuse=reuse_facts)
+        facts = with_shared_totals(Shop.from_silver(lake), facts, marts)
         return union_all(run_together(lake.spark, *(partial(build, mart, facts) for mart in marts)))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,14 @@ from marketlake.baskets import categories as baskets
 from marketlake.functions.orders import PURCHASED_AT, SEGMENT_STATUSES
 from marketlake.logistics import delivery, freight
 from marketlake.marketing import categories, customers, facts, sales, satisfaction
+from marketlake.operators.summaries import in_one_task
 from marketlake.plans.facts import LINE_FACTS, ORDER_FACTS
 from marketlake.silver.shop import Shop
 from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import Tables
 
+SELLER_TOTALS = "seller_totals"
+
 
 class DataSet(NamedTuple):
     """A gold table, and the column whose sum serves as its control total."""
@@ -38,13 +41,29 @@ class Mart(NamedTuple):
     datasets: Callable[[Shop, Tables], list[DataSet]]
 
 
+def _delivered_lines(joined: Tables) -> DataFrame:
+    return joined[LINE_FACTS].where(F.col("segment") == "delivered")
+
+
+def with_shared_totals(shop: Shop, joined: Tables, marts: Collection[str]) -> Tables:
+    """The fact tables of the marts, and the totals by seller if both marts that report on sellers are among them."""
+    if not {"account", "logistique"} <= set(marts):
+        return joined
+    totals = delivery.seller_totals(_delivered_lines(joined), shop.sellers)
+    return {**joined, SELLER_TOTALS: materialize(totals, "seller-totals")}
+
+
 def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
     # Lines meet their orders once for five data sets, and payments their customers once for two.
     lines = joined[LINE_FACTS].select("segment", *shop.lines.columns, "customer_id", PURCHASED_AT)
     orders = joined.get(ORDER_FACTS)
     paid = payments.customer_state_totals(shop) if orders is None else payments.order_state_totals(orders)
-    paid_by_state = materialize(paid, "paid-by-state")
-    lines_of = {segment: lines.where(F.col("segment") == segment).drop("segment") for segment in SEGMENT_STATUSES}
+    paid_by_state = in_one_task(materialize(paid, "paid-by-state"))
+    # Most orders end up delivered, so one scan sets the remaining lines aside for both other segments.
+    undelivered = materialize(lines.where(F.col("segment") != "delivered"), "undelivered-lines")
+    sources = dict.fromkeys(SEGMENT_STATUSES, undelivered) | {"delivered": lines}
+    lines_of = {segment: rows.where(F.col("segment") == segment).drop("segment") for segment, rows in sources.items()}
+    top_sellers = revenue.seller_ranking(lines_of["delivered"], shop.sellers, joined.get(SELLER_TOTALS))
     return [
         *(DataSet(f"revenue_{segment}", rows, "price") for segment, rows in lines_of.items()),
         DataSet("monthly_revenue", revenue.by_month(revenue.monthly_line_totals(lines_of["delivered"])), "ca_total"),
@@ -53,7 +72,7 @@ def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
         DataSet("payments_by_customer_state", payments.by_customer_state(paid_by_state), "valeur_totale"),
         DataSet("payments_by_customer_region", payments.by_customer_region(paid_by_state), "valeur_totale"),
         DataSet("revenue_by_seller_state", revenue.by_seller_state(shop), "valeur_totale"),
-        DataSet("top_sellers", revenue.seller_ranking(lines_of["delivered"], shop.sellers), "ca_genere"),
+        DataSet("top_sellers", top_sellers, "ca_genere"),
         DataSet("revenue_by_category", revenue.by_category(shop), "valeur_totale"),
     ]
 
@@ -62,7 +81,7 @@ def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
     delivered = joined[ORDER_FACTS].where("is_delivered") if ORDER_FACTS in joined else None
     by_state = delivery.by_customer_state(shop) if delivered is None else delivery.orders_by_state(delivered)
     if LINE_FACTS in joined:
-        by_seller = delivery.lines_by_seller(joined[LINE_FACTS].where(F.col("segment") == "delivered"), shop.sellers)
+        by_seller = delivery.lines_by_seller(_delivered_lines(joined), shop.sellers, joined.get(SELLER_TOTALS))
     else:
         by_seller = delivery.by_seller(shop)
     return [
@@ -75,17 +94,22 @@ def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
 
 def _marketing(_shop: Shop, joined: Tables) -> list[DataSet]:
     shared = facts.shared_facts_from(joined[ORDER_FACTS])
+    # Each summary serves four data sets. Only those on persons and baskets need the single orders.
+    order_summary = materialize(facts.order_summary(shared.orders), "order-summary")
+    category_summary = materialize(facts.category_summary(shared.categories), "category-summary")
+    order_sums, category_sums = in_one_task(order_summary), in_one_task(category_summary)
     return [
-        DataSet("satisfaction_globale", satisfaction.overall(shared.orders), "nombre_avis"),
-        DataSet("retard_satisfaction", satisfaction.by_lateness(shared.orders), "nombre_commandes"),
-        DataSet("top_categories", sales.by_category(shared.categories), "nombre_commandes"),
-        DataSet("geo_clients", sales.by_state(shared.orders), "nombre_commandes"),
-        DataSet("evolution_mensuelle", sales.by_month(shared.orders), "nombre_commandes"),
+        DataSet("satisfaction_globale", satisfaction.overall(order_sums), "nombre_avis"),
+        DataSet("retard_satisfaction", satisfaction.by_lateness(order_sums), "nombre_commandes"),
+        DataSet("top_categories", sales.by_category(category_sums), "nombre_commandes"),
+        DataSet("geo_clients", sales.by_state(order_sums), "nombre_commandes"),
+        DataSet("evolution_mensuelle", sales.by_month(order_sums), "nombre_commandes"),
         DataSet("fidelite_clients", customers.loyalty(shared.orders), "nombre_clients"),
         DataSet("acquisition_mensuelle", customers.acquisition(shared.orders), "nouveaux_clients"),
-        DataSet("nps_par_categorie", satisfaction.nps(shared.categories), "nb_avis"),
-        DataSet("saisonnalite_categories", categories.seasonality(shared.categories), "nb_commandes"),
-        DataSet("penetration_geo_categorie", categories.penetration(shared.categories), "nb_commandes"),
+        DataSet("nps_par_categorie", satisfaction.nps(category_sums), "nb_avis"),
+        # This one sorts three times, and a single task would hold the buffers of all three at once.
+        DataSet("saisonnalite_categories", categories.seasonality(category_summary), "nb_commandes"),
+        DataSet("penetration_geo_categorie", categories.penetration(category_sums), "nb_commandes"),
         DataSet("affinite_produit", baskets.affinity(shared.baskets), "achetes_ensemble"),
     ]
 

@@ -6,7 +6,9 @@ the join reuses the aggregation's partitioning. Spark leaves out the measures th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.exact import cents
@@ -18,13 +20,14 @@ PROMOTER_SCORE = 5
 MAX_DETRACTOR_SCORE = 2
 
 
-def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """Number of lines, of priced lines, and price and freight in cents, for each value of ``keys``."""
+def line_totals(lines: DataFrame, *keys: str, further: Sequence[Column] = ()) -> DataFrame:
+    """Number of lines, of priced lines, price and freight in cents, and any ``further`` aggregates, by ``keys``."""
     return lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.count("price").alias("priced_count"),
         F.sum(cents("price")).alias("price_cents"),
         F.sum(cents("freight_value")).alias("freight_cents"),
+        *further,
     )
 
 
