@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +18,32 @@ from marketlake.silver.totals import order_costs, payment_totals
 RECONCILIATION_TOLERANCE_CENTS = 1
 
 
-def _paid_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key: the number of rows, how many of them have a value, and the cents paid."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
+def paid_tallies(counted: str = "*") -> list[Column]:
+    """Aggregates: the number of rows with a ``counted`` column, how many have a value, and the cents paid."""
+    return [
+        F.count(counted).alias("row_count"),
         F.count("paid_cents").alias("valued_count"),
         F.sum("paid_cents").alias("paid_cents"),
-    )
+    ]
+
+
+def _paid_by(rows: DataFrame, *keys: str, further: Sequence[Column] = ()) -> DataFrame:
+    return rows.groupBy(*keys).agg(*paid_tallies(), *further)
 
 
 def _share_paid() -> Column:
     return percent("paid_cents", total_of("paid_cents")).alias("pourcentage_valeur")
 
 
-def by_type(shop: Shop) -> DataFrame:
+def type_totals(shop: Shop) -> DataFrame:
+    """One row per payment type, which a job can pass as ``totals`` to both ``by_type`` and ``installments``."""
+    paid = shop.payments.withColumn("paid_cents", cents("payment_value"))
+    return _paid_by(paid, "payment_type", further=[exact_mean("payment_installments").alias("parcelles_moyennes")])
+
+
+def by_type(shop: Shop, totals: DataFrame | None = None) -> DataFrame:
     """Value, number, mean and share of all payments by payment type, whatever their order."""
-    totals = _paid_by(shop.payments.withColumn("paid_cents", cents("payment_value")), "payment_type")
+    totals = type_totals(shop) if totals is None else totals
     return totals.select(
         "payment_type",
         amount("paid_cents").alias("valeur_totale"),
@@ -41,13 +53,11 @@ def by_type(shop: Shop) -> DataFrame:
     ).orderBy(F.desc("valeur_totale"), "payment_type")
 
 
-def installments(shop: Shop) -> DataFrame:
+def installments(shop: Shop, totals: DataFrame | None = None) -> DataFrame:
     """The mean number of installments of a payment, by payment type."""
-    return (
-        shop.payments.groupBy("payment_type")
-        .agg(exact_mean("payment_installments").alias("parcelles_moyennes"), F.count("*").alias("nb_transactions"))
-        .orderBy(F.desc("nb_transactions"), "payment_type")
-    )
+    totals = type_totals(shop) if totals is None else totals
+    report = totals.select("payment_type", "parcelles_moyennes", F.col("row_count").alias("nb_transactions"))
+    return report.orderBy(F.desc("nb_transactions"), "payment_type")
 
 
 def per_order(shop: Shop) -> DataFrame:
@@ -84,9 +94,11 @@ def customer_state_totals(shop: Shop) -> DataFrame:
     return sum_by(customers.drop("customer_id"), "customer_state", "is_known")
 
 
-def order_state_totals(orders: DataFrame) -> DataFrame:
-    """``customer_state_totals`` of orders that already carry their payment totals and their customer."""
-    return _paid_by(orders.where(F.col("payment_count").isNotNull()), "customer_state", "is_known")
+def order_state_totals(summary: DataFrame) -> DataFrame:
+    """``customer_state_totals`` from a finer summary of orders that holds the ``paid_tallies`` of the paid ones."""
+    keys = ("customer_state", "is_known")
+    paid = summary.where(F.col("row_count") > 0)
+    return sum_by(paid.select(*keys, "row_count", "valued_count", "paid_cents"), *keys)
 
 
 def by_customer_state(totals: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def _outcomes(shop: Shop) -> DataFrame:
     return shop.delivered_orders.select("order_id", "customer_id", *outcome_columns())
 
 
-def _tallies() -> list[Column]:
-    """Aggregates of ``_outcomes`` that can be added up further."""
+def outcome_tallies() -> list[Column]:
+    """Aggregates of ``outcome_columns`` that can be added up further."""
     return [
         F.count("*").alias("total_orders"),
         F.count_if("is_on_time").alias("on_time"),
@@ -39,7 +39,7 @@ def _tallies() -> list[Column]:
 
 
 def _performance_columns() -> list[Column]:
-    """The published measures, from ``_tallies``. A delivery that cannot be shown to be on time counts as late."""
+    """The published measures, from ``outcome_tallies``. A delivery not shown to be on time counts as late."""
     total = F.col("total_orders")
     return [
         total,
@@ -88,12 +88,12 @@ def late_days(shop: Shop) -> DataFrame:
 
 def by_customer_state(shop: Shop) -> DataFrame:
     """Orders, mean delivery time and punctuality by the state of known customers, fastest first."""
-    return _state_report(shop.per_customer(_outcomes(shop), *_tallies(), how="inner"))
+    return _state_report(shop.per_customer(_outcomes(shop), *outcome_tallies(), how="inner"))
 
 
-def orders_by_state(orders: DataFrame) -> DataFrame:
-    """``by_customer_state`` of delivered orders that already carry their ``outcome_columns`` and their customer."""
-    return _state_report(orders.where("is_known").groupBy("customer_state").agg(*_tallies()))
+def orders_by_state(summary: DataFrame) -> DataFrame:
+    """``by_customer_state`` from a finer summary of delivered orders that holds their ``outcome_tallies``."""
+    return _state_report(summary.where("is_known"))
 
 
 def _state_report(tallies: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def by_seller(shop: Shop) -> DataFrame:
 
 def seller_totals(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each known seller with the ``line_totals`` and delivery tallies of lines that carry ``outcome_columns``."""
-    return line_totals(lines, "seller_id", further=_tallies()).join(sellers, "seller_id")
+    return line_totals(lines, "seller_id", further=outcome_tallies()).join(sellers, "seller_id")
 
 
 def lines_by_seller(lines: DataFrame, sellers: DataFrame, totals: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from marketlake.functions.exact import amount, mean_amount, percent
 from marketlake.functions.labels import band
 from marketlake.functions.orders import PURCHASED_AT
 from marketlake.marketing import facts
-from marketlake.operators.frames import with_blank_rows
+from marketlake.operators.frames import sum_by, with_blank_rows
 from marketlake.operators.summaries import frequencies, total_of
 from marketlake.silver.shop import Shop
 
@@ -28,8 +28,13 @@ def _by_person(rows: DataFrame) -> GroupedData:
     return rows.where(F.col(PERSON).isNotNull()).groupBy(PERSON)
 
 
-def _distribution(buyers: GroupedData, purchases: Column) -> DataFrame:
-    return frequencies(buyers.agg(purchases.alias("nombre_commandes")), "nombre_commandes", "nombre_clients")
+def _distribution(buyers: GroupedData, purchases: Column, **within: Column) -> DataFrame:
+    totals = buyers.agg(purchases.alias("nombre_commandes"), *(value.alias(name) for name, value in within.items()))
+    return frequencies(totals, "nombre_commandes", "nombre_clients", *within)
+
+
+def _first_month() -> Column:
+    return month_label(F.min(PURCHASED_AT))
 
 
 def _segment() -> Column:
@@ -41,9 +46,16 @@ def loyalty_of_records(shop: Shop) -> DataFrame:
     return _distribution(shop.delivered_orders.groupBy("customer_id"), F.count("*"))
 
 
-def loyalty(weighted: DataFrame) -> DataFrame:
+def person_summary(weighted: DataFrame) -> DataFrame:
+    """``loyalty`` by month of first purchase. A job can pass it as ``summary`` to ``loyalty`` and ``acquisition``."""
+    return _distribution(_by_person(weighted), F.sum("wide_rows"), mois_acquisition=_first_month())
+
+
+def loyalty(weighted: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The number of persons for each number of wide-table rows."""
-    return _distribution(_by_person(weighted), F.sum("wide_rows"))
+    if summary is None:
+        return _distribution(_by_person(weighted), F.sum("wide_rows"))
+    return sum_by(summary.drop("mois_acquisition"), "nombre_commandes").orderBy("nombre_commandes")
 
 
 def loyalty_safe(shop: Shop) -> DataFrame:
@@ -67,7 +79,7 @@ def first_purchases(shop: Shop) -> DataFrame:
     return shop.per_customer(shop.delivered_orders, F.min(PURCHASED_AT).alias(PURCHASED_AT))
 
 
-def acquisition(purchases: DataFrame) -> DataFrame:
+def acquisition(purchases: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """New persons per month of first purchase, with a centred three-month mean and the monthly change.
 
     Months without new persons are skipped, and persons without a purchase time stand outside the series.
@@ -75,11 +87,11 @@ def acquisition(purchases: DataFrame) -> DataFrame:
     month, new = F.col("mois_acquisition"), F.col("nouveaux_clients")
     series = Window.partitionBy(month.isNull()).orderBy(month)
     before, after = F.lag(new).over(series), F.lead(new).over(series)
+    if summary is None:
+        summary = _by_person(purchases).agg(_first_month().alias("mois_acquisition"), F.lit(1).alias("nombre_clients"))
     return (
-        _by_person(purchases)
-        .agg(month_label(F.min(PURCHASED_AT)).alias("mois_acquisition"))
-        .groupBy(month)
-        .agg(F.count("*").alias("nouveaux_clients"))
+        summary.groupBy(month)
+        .agg(F.sum("nombre_clients").alias("nouveaux_clients"))
         .withColumns({"moyenne_mobile": (before + new + after) / 3, "variation_pct": (new - before) * 100 / before})
         .orderBy(month)
     )

@@ -152,10 +152,14 @@ def shared_facts_from(stored: DataFrame) -> SharedFacts:
     )
 
 
-def order_summary(orders: DataFrame) -> DataFrame:
-    """``SharedFacts.orders`` summed by state, lateness and month. It stands in for them in reports by any of these."""
-    keys = ("customer_state", "is_late", month_start(PURCHASED_AT).alias("month"))
-    return orders.groupBy(*keys).agg(*_summed(orders, "identified_count", "scored_count", "score_sum"))
+def order_summary(stored: DataFrame, *further: Column) -> DataFrame:
+    """Stored ``order_facts`` summed by state, lateness and month, with any ``further`` aggregates.
+
+    Its rows with ``is_delivered`` stand in for ``SharedFacts.orders`` in reports by any of the three.
+    """
+    orders = _with_weights(stored)
+    keys = ("is_delivered", "is_known", "customer_state", "is_late", month_start(PURCHASED_AT).alias("month"))
+    return orders.groupBy(*keys).agg(*_summed(orders, "identified_count", "scored_count", "score_sum"), *further)
 
 
 def category_summary(categories: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def rank_by(value: ColumnOrName, name: ColumnOrName, *within: str) -> Column:
     return F.dense_rank().over(order).cast("bigint")
 
 
-def frequencies(rows: DataFrame, value: str, count_name: str) -> DataFrame:
-    """How many rows have each value, by ascending value."""
-    return rows.groupBy(value).agg(F.count("*").alias(count_name)).orderBy(value)
+def frequencies(rows: DataFrame, value: str, count_name: str, *within: str) -> DataFrame:
+    """How many rows have each value, by ascending value. Rows that differ in ``within`` are counted apart."""
+    return rows.groupBy(value, *within).agg(F.count("*").alias(count_name)).orderBy(value)
 
 
 def equal_width_histogram(summary: DataFrame, integer: str, bins: int, *aggregates: Column) -> DataFrame:

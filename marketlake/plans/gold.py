@@ -71,7 +71,7 @@ def build_gold(
 
     with scratch_scope(lake.spark):
         facts = build_facts(lake, (name for mart in marts for name in MARTS[mart].facts), reuse=reuse_facts)
-        facts = with_shared_totals(Shop.from_silver(lake), facts, marts)
+        facts = with_shared_totals(Shop.from_silver(lake), facts, marts, keep)
         return union_all(run_together(lake.spark, *(partial(build, mart, facts) for mart in marts)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from marketlake.plans.facts import LINE_FACTS, ORDER_FACTS
 from marketlake.silver.shop import Shop
 from marketlake.sources.scratch import materialize
 from marketlake.sources.tables import Tables
+from marketlake.threads import run_together
 
-SELLER_TOTALS = "seller_totals"
+ORDER_SUMMARY, PAYMENT_TOTALS, SELLER_TOTALS = "order-summary", "payment-totals", "seller-totals"
 
 
 class DataSet(NamedTuple):
@@ -45,20 +47,29 @@ def _delivered_lines(joined: Tables) -> DataFrame:
     return joined[LINE_FACTS].where(F.col("segment") == "delivered")
 
 
-def with_shared_totals(shop: Shop, joined: Tables, marts: Collection[str]) -> Tables:
-    """The fact tables of the marts, and the totals by seller if both marts that report on sellers are among them."""
-    if not {"account", "logistique"} <= set(marts):
-        return joined
-    totals = delivery.seller_totals(_delivered_lines(joined), shop.sellers)
-    return {**joined, SELLER_TOTALS: materialize(totals, "seller-totals")}
+def with_shared_totals(shop: Shop, joined: Tables, marts: Collection[str], keep: Collection[str] = ()) -> Tables:
+    """The fact tables of the marts, and stored totals that each serve several data sets besides those to ``keep``."""
+    totals = {}
+    if ORDER_FACTS in joined:
+        tallies = (*payments.paid_tallies("payment_count"), *delivery.outcome_tallies())
+        totals[ORDER_SUMMARY] = facts.order_summary(joined[ORDER_FACTS], *tallies)
+    if {"account", "logistique"} <= set(marts):
+        totals[SELLER_TOTALS] = delivery.seller_totals(_delivered_lines(joined), shop.sellers)
+    if "account" in marts and {"payment_breakdown", "installments_by_type"}.isdisjoint(keep):
+        totals[PAYMENT_TOTALS] = payments.type_totals(shop)
+    writes = (partial(materialize, rows, name) for name, rows in totals.items())
+    return {**joined, **dict(zip(totals, run_together(shop.lines.sparkSession, *writes), strict=True))}
 
 
 def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
     # Lines meet their orders once for five data sets, and payments their customers once for two.
     lines = joined[LINE_FACTS].select("segment", *shop.lines.columns, "customer_id", PURCHASED_AT)
-    orders = joined.get(ORDER_FACTS)
-    paid = payments.customer_state_totals(shop) if orders is None else payments.order_state_totals(orders)
+    if ORDER_SUMMARY in joined:
+        paid = payments.order_state_totals(in_one_task(joined[ORDER_SUMMARY]))
+    else:
+        paid = payments.customer_state_totals(shop)
     paid_by_state = in_one_task(materialize(paid, "paid-by-state"))
+    paid_by_type = in_one_task(joined[PAYMENT_TOTALS]) if PAYMENT_TOTALS in joined else None
     # Most orders end up delivered, so one scan sets the remaining lines aside for both other segments.
     undelivered = materialize(lines.where(F.col("segment") != "delivered"), "undelivered-lines")
     sources = dict.fromkeys(SEGMENT_STATUSES, undelivered) | {"delivered": lines}
@@ -67,8 +78,8 @@ def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
     return [
         *(DataSet(f"revenue_{segment}", rows, "price") for segment, rows in lines_of.items()),
         DataSet("monthly_revenue", revenue.by_month(revenue.monthly_line_totals(lines_of["delivered"])), "ca_total"),
-        DataSet("payment_breakdown", payments.by_type(shop), "valeur_totale"),
-        DataSet("installments_by_type", payments.installments(shop), "nb_transactions"),
+        DataSet("payment_breakdown", payments.by_type(shop, paid_by_type), "valeur_totale"),
+        DataSet("installments_by_type", payments.installments(shop, paid_by_type), "nb_transactions"),
         DataSet("payments_by_customer_state", payments.by_customer_state(paid_by_state), "valeur_totale"),
         DataSet("payments_by_customer_region", payments.by_customer_region(paid_by_state), "valeur_totale"),
         DataSet("revenue_by_seller_state", revenue.by_seller_state(shop), "valeur_totale"),
@@ -79,7 +90,10 @@ def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
 
 def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
     delivered = joined[ORDER_FACTS].where("is_delivered") if ORDER_FACTS in joined else None
-    by_state = delivery.by_customer_state(shop) if delivered is None else delivery.orders_by_state(delivered)
+    if ORDER_SUMMARY in joined:
+        by_state = delivery.orders_by_state(in_one_task(joined[ORDER_SUMMARY].where("is_delivered")))
+    else:
+        by_state = delivery.by_customer_state(shop)
     if LINE_FACTS in joined:
         by_seller = delivery.lines_by_seller(_delivered_lines(joined), shop.sellers, joined.get(SELLER_TOTALS))
     else:
@@ -94,18 +108,21 @@ def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
 
 def _marketing(_shop: Shop, joined: Tables) -> list[DataSet]:
     shared = facts.shared_facts_from(joined[ORDER_FACTS])
-    # Each summary serves four data sets. Only those on persons and baskets need the single orders.
-    order_summary = materialize(facts.order_summary(shared.orders), "order-summary")
+    # Three summaries serve all data sets but the one on baskets.
+    order_summary = joined.get(ORDER_SUMMARY)
+    if order_summary is None:
+        order_summary = materialize(facts.order_summary(joined[ORDER_FACTS]), ORDER_SUMMARY)
     category_summary = materialize(facts.category_summary(shared.categories), "category-summary")
-    order_sums, category_sums = in_one_task(order_summary), in_one_task(category_summary)
+    persons = in_one_task(materialize(customers.person_summary(shared.orders), "person-summary"))
+    order_sums, category_sums = in_one_task(order_summary.where("is_delivered")), in_one_task(category_summary)
     return [
         DataSet("satisfaction_globale", satisfaction.overall(order_sums), "nombre_avis"),
         DataSet("retard_satisfaction", satisfaction.by_lateness(order_sums), "nombre_commandes"),
         DataSet("top_categories", sales.by_category(category_sums), "nombre_commandes"),
         DataSet("geo_clients", sales.by_state(order_sums), "nombre_commandes"),
         DataSet("evolution_mensuelle", sales.by_month(order_sums), "nombre_commandes"),
-        DataSet("fidelite_clients", customers.loyalty(shared.orders), "nombre_clients"),
-        DataSet("acquisition_mensuelle", customers.acquisition(shared.orders), "nouveaux_clients"),
+        DataSet("fidelite_clients", customers.loyalty(shared.orders, persons), "nombre_clients"),
+        DataSet("acquisition_mensuelle", customers.acquisition(shared.orders, persons), "nouveaux_clients"),
         DataSet("nps_par_categorie", satisfaction.nps(category_sums), "nb_avis"),
         # This one sorts three times, and a single task would hold the buffers of all three at once.
         DataSet("saisonnalite_categories", categories.seasonality(category_summary), "nb_commandes"),

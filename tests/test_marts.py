@@ -4,30 +4,73 @@ from datetime import datetime
 
 import pytest
 
+from marketlake.accounting import payments
+from marketlake.logistics import delivery
+from marketlake.marketing import customers, facts, sales
 from marketlake.plans.gold import build_gold, silver_tables_for
-from marketlake.plans.marts import MARTS
+from marketlake.plans.marts import MARTS, PAYMENT_TOTALS, UNAFFECTED_BY_ORDERS, with_shared_totals
 from marketlake.plans.silver import write_silver
+from marketlake.silver.shop import Shop
 from marketlake.sources.tables import open_exports
-from tests.support import stages_of, tables
+from tests.support import assert_same_table, stages_of, tables
 from tests.test_batch import assert_gold_is_right
 
 
-def test_data_sets_share_their_scans_of_the_orders_and_lines(spark, lake):
+def test_data_sets_share_their_scans_of_the_orders_lines_and_payments(spark, lake):
     order = {"customer_id": "c", "order_status": "delivered", "order_purchase_timestamp": datetime(2024, 5, 1)}
     orders = [order | {"order_id": f"o{number}"} for number in range(2000)]
     lines = [{"order_id": order["order_id"], "product_id": "p", "seller_id": "s", "price": 1.0} for order in orders] * 3
     for number in range(0, len(orders), 100):
         orders[number]["order_status"], orders[number + 1]["order_status"] = "shipped", "canceled"
-    source = tables(spark, shop_orders=orders, order_items=lines, sellers=[{"seller_id": "s"}])
+    paid = [{"order_id": order["order_id"], "payment_type": "boleto", "payment_value": 1.5} for order in orders] * 2
+    source = tables(spark, shop_orders=orders, order_items=lines, order_payments=paid, sellers=[{"seller_id": "s"}])
     write_silver(source, lake, silver_tables_for(MARTS))
 
     rows_read = [stage.rows_read for stage in stages_of(spark, lambda: build_gold(lake))]
-    # Twice in silver; in their facts for two summaries, two reports by state, two by person, baskets and delays.
-    assert 2 < rows_read.count(len(orders)) <= 10
+    # Twice in silver; in their facts for three summaries, baskets and delays.
+    assert 2 < rows_read.count(len(orders)) <= 7
+    # By order and by type.
+    assert rows_read.count(len(paid)) == 2
     # Five times in silver; in their facts for the delivered ones, the others, months and sellers.
     assert 5 < rows_read.count(len(lines)) <= 9
 
 
+def test_payments_are_not_totalled_for_data_sets_that_are_kept(spark):
+    assert PAYMENT_TOTALS not in with_shared_totals(Shop(tables(spark)), {}, ["account"], UNAFFECTED_BY_ORDERS)
+
+
+def test_summaries_keep_null_keys_repeated_rows_and_unpaid_orders_as_the_single_reports_do(spark, lake):
+    buyers = [("known", "p", "SP"), ("stateless", "p", None), ("nameless", None, "SP"), ("unpaid", "q", "RJ")]
+    people = [dict(zip(("customer_id", "customer_unique_id", "customer_state"), buyer)) for buyer in buyers]
+    orders = [
+        {"order_id": f"{buyer}-{status}", "customer_id": buyer, "order_status": status}
+        for buyer in ("known", "stateless", "nameless", "unpaid", "unknown", None)
+        for status in ("delivered", "canceled", None)
+    ]
+    orders[0]["order_purchase_timestamp"] = datetime(2024, 5, 1)
+    ids = [None, "orphan", *(order["order_id"] for order in orders if order["customer_id"] != "unpaid")]
+    lines = [{"order_id": order, "product_id": "p", "price": 2.0} for order in ids[1:]]
+    voucher = {"payment_type": "voucher", "payment_value": 1.25, "payment_installments": 3}
+    paid = [{"order_id": order} for order in ids] + [voucher | {"order_id": order} for order in ids[::2]]
+    source = tables(spark, shop_orders=orders * 2, customers=people * 2, order_items=lines * 2, order_payments=paid * 2)
+    write_silver(source, lake, silver_tables_for(MARTS))
+    build_gold(lake)
+
+    shop = Shop.from_silver(lake)
+    weighted = facts.shared_facts(shop).orders
+    reports = {
+        ("account", "payment_breakdown"): payments.by_type(shop),
+        ("account", "installments_by_type"): payments.installments(shop),
+        ("account", "payments_by_customer_state"): payments.by_customer_state(payments.customer_state_totals(shop)),
+        ("logistique", "performance_by_state"): delivery.by_customer_state(shop),
+        ("marketing", "geo_clients"): sales.by_state(weighted),
+        ("marketing", "fidelite_clients"): customers.loyalty(weighted),
+        ("marketing", "acquisition_mensuelle"): customers.acquisition(weighted),
+    }
+    for (mart, dataset), expected in reports.items():
+        assert_same_table(lake.gold(mart).read(dataset), expected)
+
+
 @pytest.mark.parametrize("exports", ["awkward_folder", "empty_folder", "sample_folder"])
 def test_marts_that_share_their_totals_hold_the_specified_rows(spark, lake, request, exports):
     folder = request.getfixturevalue(exports)
