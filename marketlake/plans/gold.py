@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.operators.frames import union_all, with_blank_rows
 from marketlake.plans.facts import build_facts
@@ -14,7 +15,7 @@ from marketlake.plans.marts import MARTS, UNAFFECTED_BY_ORDERS, DataSet, with_sh
 from marketlake.plans.orders import merge_updates
 from marketlake.silver.shop import Shop
 from marketlake.sources import storage
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Layer
 from marketlake.sources.scratch import scratch_scope
 from marketlake.sources.tables import Tables
 from marketlake.threads import run_together
@@ -36,20 +37,20 @@ def build_mart(lake: Lake, mart: str, keep: Collection[str] = (), facts: Tables
     layer = lake.gold(mart)
     trusted = () if storage.has_unfinished_work(lake.spark, layer.folder) else keep
 
-    def write(dataset: DataSet) -> DataFrame:
+    def write(dataset: DataSet) -> None:
         is_current = dataset.name in trusted and storage.is_complete(lake.spark, layer.path(dataset.name))
-        rows = layer.read(dataset.name, dataset.rows.schema) if is_current else layer.write(dataset.name, dataset.rows)
-        return rows.select(
-            F.lit(dataset.name).alias("dataset"),
-            F.lit(True).alias("is_row"),
-            F.col(dataset.control_column).cast("decimal(38,2)").alias("control"),
-        )
+        if not is_current:
+            layer.write(dataset.name, dataset.rows)
 
     with scratch_scope(lake.spark):
         facts = build_facts(lake, MARTS[mart].facts) if facts is None else facts
         datasets = MARTS[mart].datasets(Shop.from_silver(lake), facts)
         with layer.rebuilding():
-            stored = run_together(lake.spark, *(partial(write, dataset) for dataset in datasets))
+            run_together(lake.spark, *(partial(write, dataset) for dataset in datasets))
+    # A shared scan looks at the file path of every row, which pays only for the summaries.
+    scans = [[dataset] for dataset in datasets if dataset.is_detailed]
+    scans.append([dataset for dataset in datasets if not dataset.is_detailed])
+    stored = (_read_back(layer, scanned) for scanned in scans if scanned)
     return (
         with_blank_rows(union_all(stored), "dataset", (dataset.name for dataset in datasets))
         .groupBy("dataset")
@@ -57,6 +58,21 @@ def build_mart(lake: Lake, mart: str, keep: Collection[str] = (), facts: Tables
     )
 
 
+def _read_back(layer: Layer, datasets: Sequence[DataSet]) -> DataFrame:
+    """The ``dataset`` and the ``control`` value of every stored row of the data sets, from a single scan."""
+    fields = {dataset.control_column: dataset.rows.schema[dataset.control_column] for dataset in datasets}
+    reader = layer.spark.read.schema(StructType(list(fields.values())))
+    rows = reader.parquet(*(layer.path(dataset.name) for dataset in datasets))
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    name = folder if len(datasets) > 1 else F.lit(datasets[0].name)
+    controls = (
+        F.when(F.col("dataset") == dataset.name, F.col(dataset.control_column).cast("decimal(38,2)"))
+        for dataset in datasets
+    )
+    named = rows.withColumn("dataset", name)
+    return named.select("dataset", F.lit(True).alias("is_row"), F.coalesce(*controls).alias("control"))
+
+
 def build_gold(
     lake: Lake, marts: Sequence[str] = tuple(MARTS), keep: Collection[str] = (), *, reuse_facts: bool = False
 ) -> DataFrame:

@@ -25,11 +25,15 @@ ORDER_SUMMARY, PAYMENT_TOTALS, SELLER_TOTALS = "order-summary", "payment-totals"
 
 
 class DataSet(NamedTuple):
-    """A gold table, and the column whose sum serves as its control total."""
+    """A gold table, and the column whose sum serves as its control total.
+
+    A detailed one has a row per line, order or seller. Within a mart, columns of one name have one type.
+    """
 
     name: str
     rows: DataFrame
     control_column: str
+    is_detailed: bool = False
 
 
 class Mart(NamedTuple):
@@ -76,14 +80,14 @@ def _accounting(shop: Shop, joined: Tables) -> list[DataSet]:
     lines_of = {segment: rows.where(F.col("segment") == segment).drop("segment") for segment, rows in sources.items()}
     top_sellers = revenue.seller_ranking(lines_of["delivered"], shop.sellers, joined.get(SELLER_TOTALS))
     return [
-        *(DataSet(f"revenue_{segment}", rows, "price") for segment, rows in lines_of.items()),
+        *(DataSet(f"revenue_{segment}", rows, "price", is_detailed=True) for segment, rows in lines_of.items()),
         DataSet("monthly_revenue", revenue.by_month(revenue.monthly_line_totals(lines_of["delivered"])), "ca_total"),
         DataSet("payment_breakdown", payments.by_type(shop, paid_by_type), "valeur_totale"),
         DataSet("installments_by_type", payments.installments(shop, paid_by_type), "nb_transactions"),
         DataSet("payments_by_customer_state", payments.by_customer_state(paid_by_state), "valeur_totale"),
         DataSet("payments_by_customer_region", payments.by_customer_region(paid_by_state), "valeur_totale"),
         DataSet("revenue_by_seller_state", revenue.by_seller_state(shop), "valeur_totale"),
-        DataSet("top_sellers", top_sellers, "ca_genere"),
+        DataSet("top_sellers", top_sellers, "ca_genere", is_detailed=True),
         DataSet("revenue_by_category", revenue.by_category(shop), "valeur_totale"),
     ]
 
@@ -99,10 +103,10 @@ def _logistics(shop: Shop, joined: Tables) -> list[DataSet]:
     else:
         by_seller = delivery.by_seller(shop)
     return [
-        DataSet("delivery_delays", delivery.delivery_times(shop, delivered), "delivery_delay_days"),
+        DataSet("delivery_delays", delivery.delivery_times(shop, delivered), "delivery_delay_days", is_detailed=True),
         DataSet("performance_by_state", by_state, "late_orders"),
-        DataSet("freight_costs", freight.per_order(shop), "total_freight_cost"),
-        DataSet("seller_performance", by_seller, "total_freight_value"),
+        DataSet("freight_costs", freight.per_order(shop), "total_freight_cost", is_detailed=True),
+        DataSet("seller_performance", by_seller, "total_freight_value", is_detailed=True),
     ]
 
 

@@ -12,7 +12,7 @@ from marketlake.plans.marts import MARTS, PAYMENT_TOTALS, UNAFFECTED_BY_ORDERS,
 from marketlake.plans.silver import write_silver
 from marketlake.silver.shop import Shop
 from marketlake.sources.tables import open_exports
-from tests.support import assert_same_table, stages_of, tables
+from tests.support import assert_same_table, physical_plan, specified, stages_of, tables
 from tests.test_batch import assert_gold_is_right
 
 
@@ -75,5 +75,15 @@ def test_summaries_keep_null_keys_repeated_rows_and_unpaid_orders_as_the_single_
 def test_marts_that_share_their_totals_hold_the_specified_rows(spark, lake, request, exports):
     folder = request.getfixturevalue(exports)
     write_silver(open_exports(spark, folder), lake, silver_tables_for(MARTS))
-    build_gold(lake)
+    totals = build_gold(lake)
     assert_gold_is_right(lake, folder)
+
+    # One scan for each of the seven detailed data sets, and one for all the summaries of each mart.
+    assert physical_plan(totals).count("FileScan") == 7 + len(MARTS)
+    for mart, report, total_type in (
+        ("account", "gold_accounting_build", "double"),
+        ("logistique", "gold_logistics_build", "double"),
+        ("marketing", "gold_marketing_build", "bigint"),
+    ):
+        columns = ("dataset", "row_count", totals.control_total.cast(total_type))
+        assert_same_table(totals.where(totals.mart == mart).select(*columns), specified(report, folder))
